@@ -1,0 +1,77 @@
+"""Streaming jobs that recompute the series of the symbols in each batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from barframe.operators.cleaning import clean_bars, clean_bars_with_feed, first_arrivals, typed_bars
+from barframe.operators.features import latest_indicators
+from barframe.operators.labels import with_label
+from barframe.plans.refresh import apply_delivery
+from barframe.plans.warehouse import Warehouse
+from barframe.schemas import BAR_KEY
+from barframe.sources.keyed_table import KeyedTable
+from barframe.streaming.feed import winning_bars
+from barframe.streaming.job import StreamJob, for_each_revision
+
+
+class RefreshJob(StreamJob):
+    """Applies every batch of the feed to a warehouse as one delivery."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse.spark, f"{warehouse.root}/stream")
+        self.warehouse = warehouse
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"refresh": for_each_revision(stream, self._save)}
+
+    def read(self) -> DataFrame:
+        """Every row of the feature stage with its saved spike flag and its label."""
+        flags = self.warehouse.views["volatility_spikes"].read().drop("volatility_abs")
+        return with_label(self.warehouse.features.read().join(flags, list(BAR_KEY)))
+
+    def _save(self, bars: DataFrame, revision: int) -> None:
+        apply_delivery(self.warehouse, f"batch-{revision}", bars)
+
+
+class IndicatorStateJob(StreamJob):
+    """Publishes each symbol's newest indicator values after every batch that touches it."""
+
+    _PUBLISHED = (
+        *BAR_KEY,
+        "row_count",
+        "close",
+        "ema_10",
+        "macd",
+        "macd_signal",
+        "rsi_14",
+        "bb_upper",
+        "bb_lower",
+        "atr_14",
+        "obv",
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = KeyedTable(spark, f"{folder}/history", BAR_KEY)
+        self.feed = KeyedTable(spark, f"{folder}/feed", BAR_KEY)
+        self.latest = KeyedTable(spark, f"{folder}/latest", ["symbol"])
+
+    def load(self, history: DataFrame) -> None:
+        """Publish the values of raw history. Call this once, before the first start."""
+        self.history.overwrite(first_arrivals(typed_bars(history)))
+        self.latest.overwrite(self._values(clean_bars(self.history.read())))
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"latest": for_each_revision(winning_bars(stream), self._save)}
+
+    def read(self) -> DataFrame:
+        return self.latest.read()
+
+    def _values(self, clean: DataFrame) -> DataFrame:
+        return latest_indicators(clean).selectExpr(*self._PUBLISHED)
+
+    def _save(self, winners: DataFrame, revision: int) -> None:
+        self.feed.upsert(winners, revision=revision)
+        symbols = self.feed.changes(revision).select("symbol").distinct()
+        clean = clean_bars_with_feed(self.history.read(), self.feed.read(revision), symbols=symbols)
+        self.latest.upsert(self._values(clean), revision=revision)
