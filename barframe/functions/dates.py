@@ -50,7 +50,7 @@ def business_day_number(date: str = "date") -> Column:
 
 def business_day(number: str) -> Column:
     """The date that has the given :func:`business_day_number`."""
-    return F.expr(f"date_add({_FIRST_MONDAY}, int(({number}) div 7 * 7 + ({number}) % 5))")
+    return F.expr(f"date_add({_FIRST_MONDAY}, int(({number}) div 5 * 7 + ({number}) % 5))")
 
 
 def week_end(date: str = "date") -> Column:
