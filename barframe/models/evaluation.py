@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.windows import Series
-from barframe.sources.scratch import save_parquet
+from barframe.sources.parquet import save_parquet
 
 logger = logging.getLogger(__name__)
 

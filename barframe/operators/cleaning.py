@@ -6,7 +6,7 @@ first copy is bad is filled in rather than taken from a later copy.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
@@ -81,7 +81,7 @@ def first_arrivals(
     series: Series = DAILY,
     copies: str | None = None,
 ) -> DataFrame:
-    """Keep the row of each series and time that comes first by ``order``, valid or not.
+    """Keep the typed row of each series and time that comes first by ``order``, valid or not.
 
     Rows without a full key are dropped. Rows that tie in ``order`` must be copies of each other.
     ``copies`` names an optional column that counts the rows of the key.
@@ -90,24 +90,27 @@ def first_arrivals(
     the shuffle, and a symbol that was downloaded again and again spreads over all its days. It
     also runs on a stream, where it yields each key's current winner.
     """
-    key = series.row_key
-    payload = [f"`{name}`" for name in bars.columns if name not in key]
-    counted = [f"count(*) AS {copies}"] if copies else []
-    groups = bars.where(has_key(series)).groupBy(*key)
-    if len(order) == 1:
-        # Buffers of plain numbers keep Spark on its hash aggregate, which is twice as fast as
-        # the sorting aggregate that a struct needs.
-        firsts = [f"min_by({name}, `{order[0]}`) AS {name}" for name in payload]
-        return groups.agg(*map(F.expr, firsts + counted))
-    first = f"min_by(struct({', '.join(payload)}), struct({', '.join(order)})) AS _first"
-    return groups.agg(*map(F.expr, [first, *counted])).select("*", "_first.*").drop("_first")
+    return _first_rows(bars.where(has_key(series)), series.row_key, order, copies)
+
+
+def first_bars(
+    raw: DataFrame, order: Sequence[str] = ("seq",), series: Series = DAILY
+) -> DataFrame:
+    """The typed first arrival of each day, with ``is_usable`` in place of the ``order`` columns.
+
+    Judging rows before the shuffle lets Spark prune every measure that a later step does not
+    read. Rows without a key collapse into unusable ones, because Spark would parse every date a
+    second time to filter them out at the scan.
+    """
+    judged = typed_bars(raw, series).withColumn("is_usable", has_key(series) & is_valid())
+    return _first_rows(judged, series.row_key, order).drop(*order)
 
 
 def valid_bars(
     raw: DataFrame, order: Sequence[str] = ("seq",), series: Series = DAILY
 ) -> DataFrame:
-    """The first arrival of each day where that is a valid bar, without the ``order`` columns."""
-    return keep_valid(_first_bars(raw, order, series))
+    """The first arrival of each day where that is a valid bar."""
+    return _usable(first_bars(raw, order, series))
 
 
 def clean_bars(
@@ -122,38 +125,34 @@ def clean_bars(
     the prices and the volume, such as ``adj_close``, pass through and are null on filled days.
     ``partitions`` fixes the number of tasks that the series are spread over.
     """
-    return fill_calendar(_spread(valid_bars(raw, order, series), series, partitions), series)
+    return clean_first_bars(first_bars(raw, order, series), series=series, partitions=partitions)
 
 
-def clean_bars_with_feed(
+def clean_first_bars(
     history: DataFrame,
-    feed: DataFrame,
-    order: Sequence[str] = ("seq",),
+    feed: DataFrame | None = None,
     symbols: DataFrame | None = None,
+    series: Series = DAILY,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Clean a history together with the feed that arrived after it, in order of its ``seq``.
+    """Finish cleaning the :func:`first_bars` of a history, and of a feed that came after it.
 
-    The feed only adds days that the history never delivered, validly or not. ``symbols`` limits
-    the work to the symbols that it lists, once each.
+    The feed only adds days that the history never delivered, validly or not, and only the columns
+    that the history has. ``symbols`` limits the work to the symbols that it lists, once each.
     """
-    earlier = _first_bars(history, order, DAILY)
-    shared = [name for name in earlier.columns if name in feed.columns]
-    later = _first_bars(feed.select("seq", *shared), ("seq",), DAILY)
-    offers = earlier.selectExpr("*", "false AS _from_feed").unionByName(
-        later.selectExpr("*", "true AS _from_feed"), allowMissingColumns=True
-    )
+    offers = history
+    if feed is not None:
+        later = feed.drop(*set(feed.columns) - set(history.columns))
+        offers = history.selectExpr("*", "false AS _from_feed").unionByName(
+            later.selectExpr("*", "true AS _from_feed"), allowMissingColumns=True
+        )
     if symbols is not None:
         offers = of_symbols(offers, symbols)
-    # At most two rows per day are left, so the sort that filling needs anyway can settle them.
-    previous_date = "lag(date) OVER (PARTITION BY symbol ORDER BY date, _from_feed)"
-    winners = (
-        _spread(offers, DAILY, partitions)
-        .selectExpr("*", f"date <=> {previous_date} AS _is_repeat")
-        .where("NOT _is_repeat")
-        .drop("_from_feed", "_is_repeat")
-    )
-    return fill_calendar(keep_valid(winners))
+    if partitions is not None:
+        offers = offers.repartition(partitions, *series.keys)
+    if feed is not None:
+        offers = _prefer_history(offers, series)
+    return fill_calendar(_usable(offers), series)
 
 
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -165,9 +164,30 @@ def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     return rows.join(symbols.select("symbol"), "symbol")
 
 
-def _first_bars(raw: DataFrame, order: Sequence[str], series: Series) -> DataFrame:
-    return first_arrivals(typed_bars(raw, series), order, series).drop(*order)
+def _first_rows(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], copies: str | None = None
+) -> DataFrame:
+    payload = [f"`{name}`" for name in rows.columns if name not in key]
+    counted = [f"count(*) AS {copies}"] if copies else []
+    groups = rows.groupBy(*key)
+    if len(order) == 1:
+        # Buffers of plain numbers keep Spark on its hash aggregate, which is twice as fast as
+        # the sorting aggregate that a struct needs.
+        firsts = [f"min_by({name}, `{order[0]}`) AS {name}" for name in payload]
+        return groups.agg(*map(F.expr, firsts + counted))
+    first = f"min_by(struct({', '.join(payload)}), struct({', '.join(order)})) AS _first"
+    return groups.agg(*map(F.expr, [first, *counted])).select("*", "_first.*").drop("_first")
+
+
+def _prefer_history(offers: DataFrame, series: Series) -> DataFrame:
+    """Settle the at most two offers of a day in the sort that filling needs anyway."""
+    in_turn = Window.partitionBy(*series.keys).orderBy(series.time, "_from_feed")
+    return (
+        offers.withColumn("_previous", F.lag(series.time).over(in_turn))
+        .where(f"_previous IS DISTINCT FROM {series.time}")
+        .drop("_from_feed", "_previous")
+    )
 
 
-def _spread(bars: DataFrame, series: Series, partitions: int | None) -> DataFrame:
-    return bars.repartition(partitions, *series.keys) if partitions else bars
+def _usable(judged: DataFrame) -> DataFrame:
+    return judged.where("is_usable").drop("is_usable")

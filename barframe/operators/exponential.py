@@ -48,20 +48,24 @@ class ExponentialMean(NamedTuple):
 
 
 def with_exponential_means(
-    rows: DataFrame, *layers: Mapping[str, ExponentialMean], series: Series = DAILY
+    rows: DataFrame,
+    *layers: Mapping[str, ExponentialMean],
+    series: Series = DAILY,
+    position: str | None = None,
 ) -> DataFrame:
     """Add one column per named mean. A layer may use the columns of the layers before it.
 
-    Means of similar span share their blocks, and with them a single sort.
+    Means of similar span share their blocks, and with them a single sort. ``position`` may name a
+    column that already numbers each series' rows from 0, which saves a pass.
     """
     means = [(name, mean) for layer in layers for name, mean in layer.items()]
     block_rows = min(mean.longest_block for _, mean in means)
     if any(mean.memory_rows > block_rows for _, mean in means):
         for name, mean in means:
-            rows = with_exponential_means(rows, {name: mean}, series=series)
+            rows = with_exponential_means(rows, {name: mean}, series=series, position=position)
         return rows
 
-    rows = rows.withColumn("_row", series.position()).selectExpr(
+    rows = rows.withColumn("_row", F.expr(position) if position else series.position()).selectExpr(
         "*", f"_row div {block_rows} AS _block", f"_row % {block_rows} AS _slot"
     )
     for layer in layers:
@@ -75,19 +79,20 @@ def _with_layer(
     # Both windows sort by keys, block and slot, so the second reuses the first one's order.
     keys = [f"`{key}`" for key in series.keys]
     by_series = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    in_block = f"PARTITION BY {', '.join([*keys, '_block'])} ORDER BY _slot ROWS UNBOUNDED PRECEDING"
+    by_block = f"PARTITION BY {', '.join([*keys, '_block'])}"
+    in_block = f"{by_block} ORDER BY _slot ROWS UNBOUNDED PRECEDING"
     earlier = f"{by_series} ORDER BY _block, _slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    factors, sums, carries, results = {}, {}, {}, {}
+    factors, sums, results = {}, {}, {}
     for index, (name, mean) in enumerate(layer.items()):
-        decay = f"{mean.decay!r}D"
-        factor, total, carry = f"_factor_{index}", f"_sum_{index}", f"_carry_{index}"
+        decay, factor, total = f"{mean.decay!r}D", f"_factor_{index}", f"_sum_{index}"
         handed_on = f"IF(_slot = {block_rows - 1}, {total} / {factor} * {decay}, NULL)"
+        carried = f"coalesce(last({handed_on}, true) OVER ({earlier}), 0)"
         weights = f"({factor} - IF(_block = 0, {decay}, 0)) / (1 - {decay})"
-        factors[factor] = F.expr(f"pow({decay}, -_slot)")
-        sums[total] = F.expr(f"sum(({mean.value}) * {factor}) OVER ({in_block})")
-        carries[carry] = F.expr(f"last({handed_on}, true) OVER ({earlier})")
-        results[name] = F.expr(f"({total} + coalesce({carry}, 0)) / ({weights})")
-    for step in (factors, sums, carries, results):
-        rows = rows.withColumns(step)
-    return rows.drop(*factors, *sums, *carries)
+        factors[factor] = f"pow({decay}, -_slot)"
+        sums[total] = f"sum(({mean.value}) * {factor}) OVER ({in_block})"
+        results[name] = f"({total} + {carried}) / ({weights})"
+    for step in (factors, sums):
+        rows = rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in step.items()])
+    means = {name: F.expr(formula) for name, formula in results.items()}
+    return rows.withColumns(means).drop(*factors, *sums)

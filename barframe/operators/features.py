@@ -45,16 +45,19 @@ def with_moving_averages(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 def with_moves(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Set each bar against the one before it.
 
-    Adds ``lag_close_1d``, ``lag_volume_1d``, ``close_diff``, ``gain``, ``loss``, ``true_range``
-    and ``signed_volume``. The indicators that need these call this themselves, and only the first
-    call does any work.
+    Adds ``position``, ``lag_close_1d``, ``lag_volume_1d``, ``close_diff``, ``gain``, ``loss``,
+    ``true_range`` and ``signed_volume``. The indicators that need these call this themselves, and
+    only the first call does any work.
     """
-    if "close_diff" in bars.columns:
+    if _has_moves(bars):
         return bars
     change = "close - lag_close_1d"
-    return bars.withColumns(
-        {"lag_close_1d": series.previous("close"), "lag_volume_1d": series.previous("volume")}
-    ).withColumns(
+    neighbours = {
+        "position": series.position(),
+        "lag_close_1d": series.previous("close"),
+        "lag_volume_1d": series.previous("volume"),
+    }
+    return bars.withColumns(neighbours).withColumns(
         {
             "close_diff": F.expr(change),
             "gain": indicators.gain(change),
@@ -122,9 +125,10 @@ def with_macd(
     """
     closes = {f"ema_{span}": ExponentialMean("close", span) for span in (*other_spans, fast, slow)}
     line = f"ema_{fast} - ema_{slow}"
-    return with_exponential_means(
-        bars, closes, {"macd_signal": ExponentialMean(line, signal)}, series=series
-    ).withColumn("macd", F.expr(line))
+    signal_line = {"macd_signal": ExponentialMean(line, signal)}
+    position = "position" if _has_moves(bars) else None
+    means = with_exponential_means(bars, closes, signal_line, series=series, position=position)
+    return means.withColumn("macd", F.expr(line))
 
 
 def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -132,12 +136,12 @@ def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     # Neighbours that do not depend on each other merge into one pass over the series: first the
     # windows over the bars themselves, then those over the moves.
     return (
-        bars.transform(with_moving_averages, series=series)
+        bars.transform(with_moves, series=series)
+        .transform(with_moving_averages, series=series)
         .transform(with_bollinger_bands, series=series)
-        .transform(with_moves, series=series)
-        .transform(with_rsi, series=series)
-        .transform(with_average_true_range, series=series)
         .transform(with_on_balance_volume, series=series)
+        .transform(with_average_true_range, series=series)
+        .transform(with_rsi, series=series)
         .transform(with_macd, series=series, other_spans=(10,))
         .transform(with_volatility)
     )
@@ -159,16 +163,19 @@ def latest_indicators(clean: DataFrame, series: Series = DAILY) -> DataFrame:
     far more per row, see just enough to fill them once.
     """
     tails = (
-        clean.withColumns({"row_count": series.whole("count(*)"), "_at": series.position()})
+        clean.withColumn("row_count", series.whole("count(*)"))
         .transform(with_on_balance_volume, series=series)
         .transform(with_macd, series=series, other_spans=(10,))
-        .where(f"_at >= row_count - {TREND_ROWS}")
+        .where(f"position >= row_count - {TREND_ROWS}")
     )
     return (
         tails.transform(with_moving_averages, series=series)
         .transform(with_bollinger_bands, series=series)
         .transform(with_rsi, series=series)
         .transform(with_average_true_range, series=series)
-        .where("_at = row_count - 1")
-        .drop("_at")
+        .where("position = row_count - 1")
     )
+
+
+def _has_moves(bars: DataFrame) -> bool:
+    return "close_diff" in bars.columns

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barframe.concurrency import map_concurrently
 from barframe.operators.charts import CHARTS
-from barframe.operators.cleaning import clean_bars, clean_bars_with_feed
+from barframe.operators.cleaning import clean_first_bars, first_bars
 from barframe.operators.features import add_features
 from barframe.operators.labels import training_set
 from barframe.operators.views import VIEWS
@@ -35,27 +35,29 @@ def save_raw(warehouse: Warehouse, source: DataFrame) -> None:
     warehouse.raw.overwrite(parse_files(source))
 
 
-def clean_raw_stage(
-    warehouse: Warehouse, buckets: Collection[int] | None = None, symbols: DataFrame | None = None
-) -> DataFrame:
-    """The clean bars that follow from the saved history and all deliveries since.
-
-    A refresh narrows them to the ``buckets`` and ``symbols`` of its delivery.
-    """
-    history, feed = warehouse.raw.history(buckets), warehouse.raw.feed(buckets)
+def first_history_bars(warehouse: Warehouse) -> DataFrame:
+    """The first arrival of each day in the saved history. Its extra columns play no part."""
+    history = warehouse.raw.history()
     order = ("seq",) if "seq" in history.columns else LINE_ORDER
-    bars = history.selectExpr(*order, *[name for name in BAR_COLUMNS if name in history.columns])
-    if feed is None:
-        return clean_bars(bars, order, partitions=warehouse.buckets)
-    return clean_bars_with_feed(bars, feed, order, symbols, warehouse.buckets)
+    known = [name for name in BAR_COLUMNS if name in history.columns]
+    return first_bars(history.selectExpr(*order, *known), order)
+
+
+def first_feed_bars(
+    warehouse: Warehouse, buckets: Collection[int] | None = None
+) -> DataFrame | None:
+    """The first arrival of each day over all deliveries; ``None`` if there has been none."""
+    feed = warehouse.raw.feed(buckets)
+    return None if feed is None else first_bars(feed)
 
 
 def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Clean the raw stage, or a table of ``raw`` bars that is already stored somewhere else."""
     if raw is None:
-        warehouse.clean.overwrite(clean_raw_stage(warehouse))
+        history, feed = first_history_bars(warehouse), first_feed_bars(warehouse)
     else:
-        warehouse.clean.overwrite(clean_bars(raw, partitions=warehouse.buckets))
+        history, feed = first_bars(raw), None
+    warehouse.clean.overwrite(clean_first_bars(history, feed, partitions=warehouse.buckets))
 
 
 def save_features(warehouse: Warehouse) -> None:

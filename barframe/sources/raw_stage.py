@@ -4,22 +4,27 @@ import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barframe.sources import completion
 from barframe.sources.files import Files
-from barframe.sources.symbol_table import in_buckets, symbol_bucket
+from barframe.sources.parquet import parquet_writer
+from barframe.sources.symbol_table import SymbolTable, in_buckets, symbol_bucket
 
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
 class RawStage:
-    """A history and the named feed deliveries after it, partitioned by delivery and bucket."""
+    """A history and the named feed deliveries after it, in one partition each.
+
+    The history is saved without a shuffle, because one symbol can hold a large share of its rows.
+    ``first_bars`` is a deduplicated copy of it, laid out by symbol, that the first refresh makes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.spark = spark
         self.path = path
         self.buckets = buckets
+        self.first_bars = SymbolTable(spark, f"{path}/_derived/first_bars", buckets)
         self._files = Files(spark)
         self._history_folder = f"{path}/delivery=history"
 
@@ -29,15 +34,16 @@ class RawStage:
 
     def overwrite(self, history: DataFrame) -> None:
         """Start afresh from a history, without any feed delivery."""
-        rows = self._bucketed(history).withColumn("delivery", F.lit("history"))
-        self._write(rows, self.path, "delivery", "bucket")
+        _overwrite(history.selectExpr("*", "'history' AS delivery"), self.path, "delivery")
         completion.mark_finished(self._history_folder, history)
 
     def add_delivery(self, name: str, bars: DataFrame) -> list[int]:
         """Save a delivery, replacing one of the same name, and return the buckets it touches."""
         folder = self._feed_folder(name)
-        self._write(self._bucketed(bars), folder, "bucket")
-        completion.mark_finished(folder, bars)
+        # A rebalance gathers each bucket's rows but splits an oversized bucket over several tasks.
+        rows = bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
+        _overwrite(rows, folder, "bucket")
+        completion.mark_finished(folder, rows)
         return [int(path.rpartition("=")[2]) for path in self._files.glob(f"{folder}/bucket=*")]
 
     def mark_applied(self, name: str) -> None:
@@ -48,37 +54,32 @@ class RawStage:
         """Whether :meth:`mark_applied` was called for a delivery."""
         return self._files.read_record(f"{self._feed_folder(name)}/_applied.json") is not None
 
-    def history(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The history's rows, or those of the given buckets."""
-        return self._read([self._history_folder], buckets)
+    def history(self) -> DataFrame:
+        """The history's rows."""
+        return self._read([self._history_folder])
 
     def delivery(self, name: str) -> DataFrame:
         """The rows of one delivery."""
-        return self._read([self._feed_folder(name)], None)
+        return self._read([self._feed_folder(name)]).drop("bucket")
 
     def feed(self, buckets: Collection[int] | None = None) -> DataFrame | None:
-        """The rows of all finished deliveries; ``None`` if there is no such delivery."""
+        """The rows of all finished deliveries, or of some buckets; ``None`` without deliveries."""
         folders = completion.finished_folders(self.spark, f"{self.path}/delivery=feed-*")
-        return self._read(folders, buckets) if folders else None
-
-    def _bucketed(self, bars: DataFrame) -> DataFrame:
-        # Raw rows are not deduplicated, so one symbol can hold a large share of them. A rebalance
-        # gathers each bucket's rows but splits an oversized bucket over several tasks.
-        return bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, *partitions: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partitions).parquet(path)
+        if not folders:
+            return None
+        rows = self._read(folders)
+        return (rows if buckets is None else rows.where(in_buckets(buckets))).drop("bucket")
 
-    def _read(self, folders: list[str], buckets: Collection[int] | None) -> DataFrame:
-        schema = completion.finished_schema(self.spark, folders[0]).add("bucket", "integer")
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if buckets is not None:
-            rows = rows.where(in_buckets(buckets))
-        return rows.drop("delivery", "bucket")
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
+        return reader.option("basePath", self.path).parquet(*folders).drop("delivery")
 
     def _feed_folder(self, name: str) -> str:
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery name takes letters, digits and . _ - only, got {name!r}")
         return f"{self.path}/delivery=feed-{name}"
+
+
+def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
+    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(partition).save(path)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barframe.sources.parquet import save_parquet
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,12 +39,6 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return save_parquet(rows, new_folder(rows.sparkSession, purpose))
 
 
-def save_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return the rows as they were saved."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="barframe-", ignore_cleanup_errors=True)

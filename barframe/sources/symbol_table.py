@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from barframe.sources.completion import finished_schema, is_finished, mark_finished
 from barframe.sources.csv_tables import csv_writer, read_csv
 from barframe.sources.files import Files
+from barframe.sources.parquet import parquet_writer
 
 # The feature table is about eight times the size of its compressed input.
 _INPUT_BYTES_PER_BUCKET = 32 << 20
@@ -78,11 +79,15 @@ class SymbolTable:
     ) -> None:
         """Replace all rows of ``symbols``, which lie in ``buckets``, by ``rows``."""
         kept = self.read(buckets).join(symbols.select("symbol"), "symbol", "left_anti")
-        self.overwrite_buckets(buckets, rows.unionByName(kept))
+        # A union of sides that are spread alike stays so, and new rows are not shuffled again.
+        self.overwrite_buckets(buckets, self._spread(rows).unionByName(self._spread(kept)))
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, "symbol")
 
     def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
         arranged = (
-            rows.repartition(self.buckets, "symbol")
+            self._spread(rows)
             .withColumn("bucket", symbol_bucket(self.buckets))
             .sortWithinPartitions("bucket", "symbol", "date")
         )
@@ -91,7 +96,7 @@ class SymbolTable:
         return self._format(arranged).mode("overwrite").partitionBy("bucket")
 
     def _format(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
+        return parquet_writer(rows)
 
     def _scan(self, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from barframe.operators.cleaning import clean_bars, clean_bars_with_feed, first_arrivals, typed_bars
+from barframe.operators.cleaning import clean_first_bars, first_bars
 from barframe.operators.features import latest_indicators
 from barframe.operators.labels import with_label
 from barframe.plans.refresh import apply_delivery
 from barframe.plans.warehouse import Warehouse
 from barframe.schemas import BAR_KEY
 from barframe.sources.keyed_table import KeyedTable
-from barframe.streaming.feed import winning_bars
 from barframe.streaming.job import StreamJob, for_each_revision
 
 
@@ -58,11 +57,11 @@ class IndicatorStateJob(StreamJob):
 
     def load(self, history: DataFrame) -> None:
         """Publish the values of raw history. Call this once, before the first start."""
-        self.history.overwrite(first_arrivals(typed_bars(history)))
-        self.latest.overwrite(self._values(clean_bars(self.history.read())))
+        self.history.overwrite(first_bars(history))
+        self.latest.overwrite(self._values(clean_first_bars(self.history.read())))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"latest": for_each_revision(winning_bars(stream), self._save)}
+        return {"latest": for_each_revision(first_bars(stream), self._save)}
 
     def read(self) -> DataFrame:
         return self.latest.read()
@@ -73,5 +72,5 @@ class IndicatorStateJob(StreamJob):
     def _save(self, winners: DataFrame, revision: int) -> None:
         self.feed.upsert(winners, revision=revision)
         symbols = self.feed.changes(revision).select("symbol").distinct()
-        clean = clean_bars_with_feed(self.history.read(), self.feed.read(revision), symbols=symbols)
+        clean = clean_first_bars(self.history.read(), self.feed.read(revision), symbols)
         self.latest.upsert(self._values(clean), revision=revision)
