@@ -14,7 +14,7 @@ from barframe.schemas import INPUT_SCHEMAS
 from barframe.session import create_session
 from barframe.sources.csv_files import read_download_folder
 from barframe.sources.symbol_table import buckets_for
-from barframe.streaming.series import RefreshJob
+from barframe.streaming.refresh import RefreshJob
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -95,15 +95,15 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
     for command in (_run, _resume, _rerun, _refresh, _stream, _status, _query, _list):
-        name = command.__name__.lstrip("_")
-        commands[name] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        commands[name] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[name].set_defaults(command=command)
         if command not in (_query, _list):
             commands[name].add_argument("warehouse", help="the folder that holds all outputs")
 
     source = commands["run"].add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="a SYMBOL_*.csv file, or a folder of them")
-    source.add_argument("--bars", help="a Parquet table of raw bars with their arrival order in seq")
+    source.add_argument("--bars", help="a Parquet table of raw bars, numbered by arrival in seq")
     commands["run"].add_argument("--buckets", type=int, help="default: from the input's size")
     commands["run"].add_argument("--stop-after", help="a stage, or one output as views/daily_trend")
     commands["rerun"].add_argument("stage", choices=[name for name in STAGES if name != "raw"])

@@ -46,6 +46,7 @@ def save_with_report(
 ) -> DataFrame:
     """Save ``scores`` and their ``metrics`` under a folder, log the metrics, return the scores."""
     saved = save_parquet(scored, f"{folder}/scores")
-    for metrics in save_parquet(evaluate(saved, label, score, groups), f"{folder}/metrics").collect():
-        logger.info("held-out %s: %s", label, metrics.asDict())
+    metrics = save_parquet(evaluate(saved, label, score, groups), f"{folder}/metrics")
+    for group in metrics.collect():
+        logger.info("held-out %s: %s", label, group.asDict())
     return saved

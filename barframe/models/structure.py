@@ -1,9 +1,12 @@
 """Structure in the features that needs no label: market states, components and unusual days."""
 
+from collections.abc import Collection
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barframe.functions.numbers import TOLERANCE
 from barframe.functions.windows import DAILY, Series
 from barframe.models.kmeans import fit_kmeans
 from barframe.models.logistic import with_predictors
@@ -45,7 +48,8 @@ def indicator_regimes(training: DataFrame, centres_path: str, regimes: int = 4)
     axes = list(REGIME_AXES)
     cluster, means = fit_kmeans(points, axes, slices, regimes)
 
-    ranked = sorted(means, key=lambda label: (means[label][axes.index("band_position")], means[label]))
+    band_position = axes.index("band_position")
+    ranked = sorted(means, key=lambda label: (means[label][band_position], means[label]))
     small_table(
         training.sparkSession,
         [(regime, *means[label]) for regime, label in enumerate(ranked)],
@@ -90,19 +94,7 @@ def abnormal_days(features: DataFrame, series: Series = DAILY) -> DataFrame:
     usual = {"usual_range": series.previous("atr_14"), "usual_volume": series.previous("ma_vol_7d")}
     days = keep_traded(with_spike_flag(features, series=series).withColumns(usual))
     aspects = with_predictors(days, DAY_ASPECTS, *series.row_key, "is_spike")
-    moments = {
-        f"{name}_{moment}": series.whole(f"{moment}({name})")
-        for name in DAY_ASPECTS
-        for moment in ("avg", "stddev_pop")
-    }
-    standardised = aspects.withColumns(moments).selectExpr(
-        "*",
-        *[
-            f"coalesce(IF({name}_stddev_pop > 1e-9, ({name} - {name}_avg) / {name}_stddev_pop, 0), 0)"
-            f" AS {name}_z"
-            for name in DAY_ASPECTS
-        ],
-    )
+    standardised = _with_standard_scores(aspects, DAY_ASPECTS, series)
     x, y, z = (f"{name}_z" for name in DAY_ASPECTS)
     links = {
         name: series.whole(f"avg({_CORRELATION_SHRINKAGE} * {left} * {right})")
@@ -128,3 +120,15 @@ def abnormal_days(features: DataFrame, series: Series = DAILY) -> DataFrame:
             "is_spike",
         )
     )
+
+
+def _with_standard_scores(rows: DataFrame, columns: Collection[str], series: Series) -> DataFrame:
+    """Add ``<column>_z``, which is 0 where the value is null or does not vary in its series."""
+    means = {f"{name}_mean": series.whole(f"avg({name})") for name in columns}
+    deviations = {f"{name}_std": series.whole(f"stddev_pop({name})") for name in columns}
+    scores = [
+        f"IF({name}_std > {TOLERANCE}, coalesce({name} - {name}_mean, 0) / {name}_std, 0)"
+        f" AS {name}_z"
+        for name in columns
+    ]
+    return rows.withColumns({**means, **deviations}).selectExpr("*", *scores)

@@ -45,7 +45,8 @@ def align_to_calendar(bars: DataFrame, series: Series = DAILY) -> DataFrame:
         stretches.withColumn("_origin", series.whole("min(_after)"))
         .where("_day > _after")
         .selectExpr("*", "explode(sequence(_after + 1, _day)) AS _slot")
-        .withColumns({time: business_day("_slot"), "has_bar": F.expr("_on_calendar AND _slot = _day")})
+        .selectExpr("*", "_on_calendar AND _slot = _day AS has_bar")
+        .withColumn(time, business_day("_slot"))
     )
     return days.selectExpr(
         *series.row_key,

@@ -21,16 +21,17 @@ class Chart(NamedTuple):
 
     def points(self, view: DataFrame) -> DataFrame:
         """One row per plotted point: ``series``, ``symbol``, ``date`` and ``value``."""
-        needed = {"symbol", "date", *(name for line in self.lines.values() for name in line if name)}
-        missing = sorted(needed - set(view.columns))
+        plotted = {name for line in self.lines.values() for name in line if name}
+        missing = sorted({"symbol", "date", *plotted} - set(view.columns))
         if missing:
             raise ValueError(f"view {self.view} lacks the columns {missing} that its chart needs")
         points = ", ".join(
             f"'{name}', IF({line.flag or 'true'}, {line.column}, NULL)"
             for name, line in self.lines.items()
         )
+        stacked = f"stack({len(self.lines)}, {points}) AS (series, value)"
         return (
-            view.selectExpr("symbol", "date", f"stack({len(self.lines)}, {points}) AS (series, value)")
+            view.selectExpr("symbol", "date", stacked)
             .where("value IS NOT NULL")
             .selectExpr("series", "symbol", "date", "value")
         )

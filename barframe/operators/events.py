@@ -18,12 +18,11 @@ def release_days(releases: DataFrame, time_zones: DataFrame) -> DataFrame:
     listings from multiplying rows in any later join.
     """
     timed = releases.select("symbol", "release_id", "released_at").dropna()
+    latest_first = "struct(-unix_micros(released_at), release_id)"
     return (
         with_local_date(timed, time_zones, "released_at")
         .groupBy(*BAR_KEY)
-        .agg(
-            F.expr("min_by(release_id, struct(-unix_micros(released_at), release_id)) AS release_id")
-        )
+        .agg(F.expr(f"min_by(release_id, {latest_first}) AS release_id"))
     )
 
 

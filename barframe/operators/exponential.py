@@ -24,10 +24,15 @@ _NEGLIGIBLE_WEIGHT = 1e-30
 
 
 class ExponentialMean(NamedTuple):
-    """The mean of ``value``, a column name or SQL expression that is never null."""
+    """The mean of ``value``, a column name or SQL expression that is never null.
+
+    To continue an earlier computation, let a series' first value be the mean reached so far, and
+    give the number of rows behind that mean as the expression ``head_rows``.
+    """
 
     value: str
     span: float
+    head_rows: str = "1"
 
     @property
     def decay(self) -> float:
@@ -86,12 +91,14 @@ def _with_layer(
     factors, sums, results = {}, {}, {}
     for index, (name, mean) in enumerate(layer.items()):
         decay, factor, total = f"{mean.decay!r}D", f"_factor_{index}", f"_sum_{index}"
+        head_decay = f"pow({decay}, {mean.head_rows})"
+        weight = f"IF(_block + _slot = 0, (1 - {head_decay}) / (1 - {decay}), {factor})"
         handed_on = f"IF(_slot = {block_rows - 1}, {total} / {factor} * {decay}, NULL)"
         carried = f"coalesce(last({handed_on}, true) OVER ({earlier}), 0)"
-        weights = f"({factor} - IF(_block = 0, {decay}, 0)) / (1 - {decay})"
+        all_weights = f"({factor} - IF(_block = 0, {head_decay}, 0)) / (1 - {decay})"
         factors[factor] = f"pow({decay}, -_slot)"
-        sums[total] = f"sum(({mean.value}) * {factor}) OVER ({in_block})"
-        results[name] = f"({total} + {carried}) / ({weights})"
+        sums[total] = f"sum(({mean.value}) * {weight}) OVER ({in_block})"
+        results[name] = f"({total} + {carried}) / ({all_weights})"
     for step in (factors, sums):
         rows = rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in step.items()])
     means = {name: F.expr(formula) for name, formula in results.items()}

@@ -156,26 +156,5 @@ def add_features(clean: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
-def latest_indicators(clean: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Each series' last row with its indicators and the series' ``row_count``.
-
-    Only the indicators that remember the whole past see all rows. The sliding windows, which cost
-    far more per row, see just enough to fill them once.
-    """
-    tails = (
-        clean.withColumn("row_count", series.whole("count(*)"))
-        .transform(with_on_balance_volume, series=series)
-        .transform(with_macd, series=series, other_spans=(10,))
-        .where(f"position >= row_count - {TREND_ROWS}")
-    )
-    return (
-        tails.transform(with_moving_averages, series=series)
-        .transform(with_bollinger_bands, series=series)
-        .transform(with_rsi, series=series)
-        .transform(with_average_true_range, series=series)
-        .where("position = row_count - 1")
-    )
-
-
 def _has_moves(bars: DataFrame) -> bool:
     return "close_diff" in bars.columns

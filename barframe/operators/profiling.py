@@ -105,7 +105,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("sum(n) AS row_count"),
             F.expr(f"{varies} AS both_vary"),
-            *[F.expr(f"sum({x}{y} + n * offset_{x} * offset_{y}) AS {x}{y}") for x, y in ("aa", "bb", "ab")],
+            F.expr("sum(aa + n * offset_a * offset_a) AS aa"),
+            F.expr("sum(bb + n * offset_b * offset_b) AS bb"),
+            F.expr("sum(ab + n * offset_a * offset_b) AS ab"),
         )
         .selectExpr(
             f"{_name_at(names, 'a')} AS feature_a",
@@ -159,7 +161,7 @@ def distinct_estimates(raw: DataFrame, precision: int = 14) -> DataFrame:
             F.expr("count(*) AS rows"),
             # Hashed first, because a sketch would ignore the empty symbol.
             F.expr(f"hll_sketch_agg(xxhash64(symbol), {precision}) AS symbols"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(symbol, date), {precision})) AS bars"),
+            F.expr(f"hll_sketch_agg(xxhash64(symbol, date), {precision}) AS bars"),
         )
     )
     labels = "array(left(string(month), 7), left(string(month), 4), 'all')"
@@ -169,6 +171,6 @@ def distinct_estimates(raw: DataFrame, precision: int = 14) -> DataFrame:
         .agg(
             F.expr("sum(rows) AS row_count"),
             F.expr("hll_sketch_estimate(hll_union_agg(symbols)) AS symbol_estimate"),
-            F.expr("sum(bars) AS bar_estimate"),
+            F.expr("sum(hll_sketch_estimate(bars)) AS bar_estimate"),
         )
     )

@@ -169,6 +169,58 @@ def gap_runs(clean: DataFrame, instruments: DataFrame, holidays: DataFrame) -> D
     )
 
 
+def stale_price_runs(bars: DataFrame, min_bars: int = 5) -> DataFrame:
+    """Each run of at least ``min_bars`` traded weekday bars that all have the same close.
+
+    A feed that keeps repeating its last price passes cleaning, but it flattens every indicator
+    and labels each of those days as not rising.
+    """
+    return (
+        keep_traded(bars)
+        .where(is_business_day())
+        .withColumn("change", DAILY.change("close"))
+        .withColumn("run", DAILY.so_far("count_if(change != 0)"))
+        .groupBy("symbol", "run")
+        .agg(
+            F.expr("min(date) AS start_date"),
+            F.expr("max(date) AS end_date"),
+            F.expr("count(*) AS bar_count"),
+            F.expr("max(close) AS close"),
+            F.expr("sum(volume) AS volume_sum"),
+        )
+        .where(f"bar_count >= {min_bars}")
+        .drop("run")
+    )
+
+
+def price_jumps(bars: DataFrame, min_ratio: float = 1.25) -> DataFrame:
+    """The traded weekdays whose close is ``min_ratio`` times the previous one, up or down.
+
+    The features use prices as traded, so a split distorts them like a crash. ``cause`` is
+    ``adjustment`` if the adjusted close makes no such jump, ``market`` if it does too, and
+    ``unknown`` if either day lacks one.
+    """
+
+    def jumps(ratio: str) -> str:
+        return f"({ratio} >= {min_ratio} OR {ratio} * {min_ratio} <= 1)"
+
+    return (
+        keep_traded(bars)
+        .where(is_business_day() & F.expr("close > 0"))
+        .selectExpr(*BAR_KEY, "close", "IF(adj_close > 0, adj_close, NULL) AS adjusted")
+        .withColumns({f"previous_{name}": DAILY.previous(name) for name in ("close", "adjusted")})
+        .selectExpr(
+            *BAR_KEY,
+            "previous_close",
+            "close",
+            "close / previous_close AS ratio",
+            f"""CASE {jumps("adjusted / previous_adjusted")}
+                WHEN true THEN 'market' WHEN false THEN 'adjustment' ELSE 'unknown' END AS cause""",
+        )
+        .where(jumps("ratio"))
+    )
+
+
 def reconcile_volume(
     valid: DataFrame, clean: DataFrame, weekly: DataFrame, monthly: DataFrame
 ) -> DataFrame:

@@ -34,9 +34,10 @@ def trailing_stops(features: DataFrame, ranges: float = 3) -> DataFrame:
 
 def _follow_series(days: pa.Table) -> pa.Table:
     days = days.sort_by("date")
+    closes, distances = (days[name].to_numpy().tolist() for name in ("close", "distance"))
     is_long, stop = True, float("-inf")
     steps = []
-    for close, distance in zip(days["close"].to_numpy().tolist(), days["distance"].to_numpy().tolist()):
+    for close, distance in zip(closes, distances):
         broken = (stop - close if is_long else close - stop) > TOLERANCE
         if broken:
             is_long = not is_long

@@ -9,12 +9,13 @@ from barframe.operators.charts import CHARTS
 from barframe.schemas import VIEW_SCHEMAS
 from barframe.sources.export import CsvExport
 from barframe.sources.files import Files
+from barframe.sources.parquet import ParquetTable
 from barframe.sources.raw_stage import RawStage
-from barframe.sources.symbol_table import CsvSymbolTable, SymbolTable
+from barframe.sources.symbol_table import CsvSymbolTable, SymbolTable, settle_buckets
 
 
 class StageLog:
-    """One JSON record per stage, with its ``state``: running, finished, stopped, failed or stale."""
+    """A JSON record of each stage's ``state``: running, finished, stopped, failed or stale."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files = Files(spark)
@@ -45,7 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = root
-        self.buckets = buckets = _settled_buckets(Files(spark), root, buckets)
+        self.buckets = buckets = settle_buckets(spark, root, buckets)
         self.log = StageLog(spark, f"{root}/status")
         self.raw = RawStage(spark, f"{root}/raw", buckets)
         self.clean = SymbolTable(spark, f"{root}/clean", buckets)
@@ -55,21 +56,10 @@ class Warehouse:
             name: CsvSymbolTable(spark, f"{root}/views/{name}", buckets, schema)
             for name, schema in VIEW_SCHEMAS.items()
         }
-        self.charts = {name: SymbolTable(spark, f"{root}/charts/{name}", buckets) for name in CHARTS}
+        self.charts = {name: ParquetTable(spark, f"{root}/charts/{name}") for name in CHARTS}
         self.export = CsvExport(spark, f"{root}/export")
         self.refused_files_path = f"{root}/refused_files"
 
     def by_symbol(self, series_rows: DataFrame) -> DataFrame:
         """Spread rows as the buckets do, so that their windows and their write share a shuffle."""
         return series_rows.repartition(self.buckets, "symbol")
-
-
-def _settled_buckets(files: Files, root: str, proposed: int | None) -> int:
-    path = f"{root}/layout.json"
-    layout = files.read_record(path)
-    if layout is not None:
-        return layout["buckets"]
-    if proposed is None:
-        raise FileNotFoundError(f"{root} holds no warehouse yet; start one with a full run")
-    files.write_record(path, {"buckets": proposed})
-    return proposed

@@ -23,8 +23,11 @@ def valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's clean bars."""
-    return clean_bars(read_table(spark, data_dir, "raw_bars"))
+    """The history's clean bars.
+
+    Left to itself Spark sizes tasks by the few bytes they read, not by the windows that follow.
+    """
+    return clean_bars(read_table(spark, data_dir, "raw_bars"), partitions=buckets(spark, data_dir))
 
 
 def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +59,8 @@ def clean_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars of history and feed together, for the symbols that the feed mentions."""
     history = first_bars(read_table(spark, data_dir, "raw_bars"))
     feed = first_bars(read_table(spark, data_dir, "bar_updates"))
-    return clean_first_bars(history, feed, fed_symbols(spark, data_dir))
+    symbols = fed_symbols(spark, data_dir)
+    return clean_first_bars(history, feed, symbols, partitions=buckets(spark, data_dir))
 
 
 def time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +69,11 @@ def time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_time_zones(instruments, read_table(spark, data_dir, "exchanges"))
 
 
+def buckets(spark: SparkSession, data_dir: str, source: str = "raw_bars") -> int:
+    """Over how many buckets, or tasks, the series of an input table should be spread."""
+    return buckets_for(spark, table_path(data_dir, source))
+
+
 def new_warehouse(spark: SparkSession, data_dir: str, source: str = "raw_bars") -> Warehouse:
     """An empty warehouse that is sized for one of the input tables."""
-    buckets = buckets_for(spark, table_path(data_dir, source))
-    return Warehouse(spark, new_folder(spark, "warehouse"), buckets)
+    return Warehouse(spark, new_folder(spark, "warehouse"), buckets(spark, data_dir, source))

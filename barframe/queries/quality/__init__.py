@@ -47,6 +47,16 @@ def gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of five or more traded days on which the close never moved."""
+    return quality.stale_price_runs(inputs.valid(spark, data_dir))
+
+
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large moves of the close, put down to a split or dividend or to the market."""
+    return quality.price_jumps(inputs.valid(spark, data_dir))
+
+
 def view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume from the valid bars through to the weekly and monthly views."""
     valid = inputs.valid(spark, data_dir)

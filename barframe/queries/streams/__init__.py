@@ -9,15 +9,16 @@ from barframe.sources.scratch import new_folder
 from barframe.sources.tables import read_table
 from barframe.streaming.downloads import CsvIngestJob
 from barframe.streaming.feed import FirstBarsJob, SpikeAlertJob, WeeklyVolumeJob
+from barframe.streaming.indicators import IndicatorStateJob
+from barframe.streaming.refresh import RefreshJob
 from barframe.streaming.replay import replay
 from barframe.streaming.rollups import DailyBarJob, FeedHealthJob
-from barframe.streaming.series import IndicatorStateJob, RefreshJob
 
 
 def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the saved features, views and training table current as the feed streams in."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    run(warehouse, read_table(spark, data_dir, "raw_bars"), stop_after="training")
+    run(warehouse, read_table(spark, data_dir, "raw_bars"))
     days = replay(RefreshJob(warehouse), read_table(spark, data_dir, "bar_updates"))
     values = ("close", "volume", "ma_close_30d", "rsi_14", "ema_10", "obv")
     return days.selectExpr(*BAR_KEY, *values, "is_spike", "target_up")
@@ -43,7 +44,8 @@ def stream_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indicator_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve each symbol's newest indicator values, continuing from its history."""
-    job = IndicatorStateJob(spark, new_folder(spark, "indicator-stream"))
+    folder = new_folder(spark, "indicator-stream")
+    job = IndicatorStateJob(spark, folder, inputs.buckets(spark, data_dir))
     job.load(read_table(spark, data_dir, "raw_bars"))
     return replay(job, read_table(spark, data_dir, "bar_updates"))
 

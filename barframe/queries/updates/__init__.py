@@ -21,7 +21,7 @@ from barframe.sources.tables import read_table
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the feed into the saved stages and views, and return the feature table."""
     warehouse = inputs.new_warehouse(spark, data_dir)
-    run(warehouse, read_table(spark, data_dir, "raw_bars"), stop_after="training")
+    run(warehouse, read_table(spark, data_dir, "raw_bars"))
     apply_delivery(warehouse, "updates", read_table(spark, data_dir, "bar_updates"))
     return warehouse.features.read()
 
@@ -82,5 +82,6 @@ def spike_flag_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save what each daily update showed: the touched symbols' newest values as of that day."""
     store = SnapshotStore(spark, new_folder(spark, "snapshots"))
-    store.record(read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "bar_updates"))
+    history = read_table(spark, data_dir, "raw_bars")
+    store.record(history, read_table(spark, data_dir, "bar_updates"))
     return store.read()

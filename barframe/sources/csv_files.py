@@ -16,6 +16,8 @@ REQUIRED_COLUMNS = ("date", *OHLCV)
 LINE_ORDER = ("file_id", "line_no")
 
 _KNOWN_COLUMNS = ("date", *MEASURES)
+_MISSING_NAMES = f"array_except(array{REQUIRED_COLUMNS}, header)"
+_OTHER_NAMES = f"array_remove(array_except(header, array{_KNOWN_COLUMNS}), '')"
 
 
 def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -55,10 +57,10 @@ def check_files(files: DataFrame) -> DataFrame:
     The status is ``empty``, ``missing_columns``, ``no_rows`` or ``ok``. Header names must match
     exactly but may come in any order.
     """
-    missing = f"array_except(array{REQUIRED_COLUMNS}, header)"
+    missing = f"array_join({_MISSING_NAMES}, ',')"
     status = (
         F.when(F.expr("coalesce(content, '') = ''"), "empty")
-        .when(F.expr(f"size({missing}) > 0"), "missing_columns")
+        .when(F.expr(f"size({_MISSING_NAMES}) > 0"), "missing_columns")
         .when(csv_text.has_data_line("content"), "ok")
         .otherwise("no_rows")
     )
@@ -66,9 +68,7 @@ def check_files(files: DataFrame) -> DataFrame:
         files.withColumn("header", csv_text.header_line("content"))
         .withColumn("header", csv_text.fields("header"))
         .withColumns({"symbol": file_symbol(), "status": status})
-        .selectExpr(
-            "*", f"IF(status = 'missing_columns', array_join({missing}, ','), NULL) AS missing_columns"
-        )
+        .selectExpr("*", f"IF(status = 'missing_columns', {missing}, NULL) AS missing_columns")
     )
 
 
@@ -88,24 +88,23 @@ def parse_files(files: DataFrame) -> DataFrame:
     null, and the row stays. Named columns that the library does not know go into the map
     ``extras``. Works on a stream of files too.
     """
-    other_names = f"array_remove(array_except(header, array{_KNOWN_COLUMNS}), '')"
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in _KNOWN_COLUMNS]
     data_lines = (
         check_files(files)
-        .where(f"size(array_except(array{REQUIRED_COLUMNS}, header)) = 0")
+        .where(f"size({_MISSING_NAMES}) = 0")
         .withColumn("content", csv_text.lines("content"))
-        .selectExpr("file_id", "symbol", "content", "header", f"{other_names} AS others", *places)
+        .selectExpr("file_id", "symbol", "content", "header", f"{_OTHER_NAMES} AS others", *places)
         .selectExpr("* EXCEPT (content)", "posexplode(content) AS (line_index, line)")
         .where("line_index > 0 AND line != ''")
         .withColumn("fields", csv_text.fields("line"))
     )
-    other_values = "transform(others, name -> trim(get(fields, int(array_position(header, name)) - 1)))"
+    other_value = "trim(get(fields, int(array_position(header, name)) - 1))"
     texts = data_lines.selectExpr(
         "file_id",
         "line_index + 1 AS line_no",
         "symbol",
         *[f"trim(get(fields, {name})) AS {name}" for name in _KNOWN_COLUMNS],
-        f"map_from_arrays(others, {other_values}) AS extras",
+        f"map_from_arrays(others, transform(others, name -> {other_value})) AS extras",
     )
     numbers = texts.withColumns({name: decimal_number(name) for name in MEASURES})
     return typed_bars(numbers).selectExpr(*LINE_ORDER, *BAR_COLUMNS, "extras")

@@ -1,8 +1,31 @@
-"""Writing Parquet tables that consist mostly of doubles."""
+"""Parquet tables that consist mostly of doubles."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import DoubleType
 
+from barframe.sources.completion import finished_schema, is_finished, mark_finished
+
+
+class ParquetTable:
+    """A plain Parquet folder that is written whole and read by a later run."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+
+    def is_complete(self) -> bool:
+        """Whether the last overwrite ran to its end."""
+        return is_finished(self.spark, self.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table."""
+        parquet_writer(rows).mode("overwrite").save(self.path)
+        mark_finished(self.path, rows)
+
+    def read(self) -> DataFrame:
+        """The saved rows."""
+        return self.spark.read.schema(finished_schema(self.spark, self.path)).parquet(self.path)
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that builds no dictionaries for doubles.

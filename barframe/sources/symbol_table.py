@@ -18,14 +18,28 @@ from barframe.sources.parquet import parquet_writer
 
 # The feature table is about eight times the size of its compressed input.
 _INPUT_BYTES_PER_BUCKET = 32 << 20
-_SMALLEST_USEFUL_BUCKET = 512 << 10
+_SMALLEST_USEFUL_BUCKET = 256 << 10
+# Beyond this, listing folders and tracking shuffle blocks costs more than smaller tasks gain.
+_MOST_BUCKETS = 100_000
 
 
 def buckets_for(spark: SparkSession, input_path: str) -> int:
     """How many buckets suit an input: files of a few hundred MB, and work for all cores."""
     size = Files(spark).size(input_path)
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_USEFUL_BUCKET)
-    return max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET))
+    return min(max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET)), _MOST_BUCKETS)
+
+
+def settle_buckets(spark: SparkSession, folder: str, proposed: int | None) -> int:
+    """The number of buckets of the tables under a folder. The first proposal stays for good."""
+    files, path = Files(spark), f"{folder}/layout.json"
+    layout = files.read_record(path)
+    if layout is not None:
+        return layout["buckets"]
+    if proposed is None:
+        raise FileNotFoundError(f"{folder} holds no tables yet; a new one needs a bucket count")
+    files.write_record(path, {"buckets": proposed})
+    return proposed
 
 
 def symbol_bucket(buckets: int) -> Column:

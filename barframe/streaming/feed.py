@@ -106,7 +106,7 @@ class SpikeAlertJob(StreamJob):
     def load(self, history: DataFrame) -> None:
         """Fix the thresholds from raw history. Call this once, before the first start."""
         statistics = range_statistics(with_volatility(clean_bars(history)))
-        self.thresholds.overwrite(statistics.selectExpr("symbol", "threshold", "last_date").dropna())
+        self.thresholds.overwrite(statistics.select("symbol", "threshold", "last_date").dropna())
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": for_each_revision(winning_bars(stream, copies="copies"), self._save)}

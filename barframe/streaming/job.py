@@ -38,8 +38,10 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start the queries from their checkpoints, for example with ``processingTime="1 min"``."""
+        # A checkpoint fixes the number of state stores, and each costs a commit in every batch.
+        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         queries = []
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with _unless_set(self.spark, {**_STATE_SETTINGS, **stores}):
             for name, writer in self.writers(stream).items():
                 writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())

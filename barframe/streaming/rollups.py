@@ -91,6 +91,7 @@ class DailyBarJob(StreamJob):
         dated = with_local_date(winners, self.time_zones, "bar_time")
         bars = _upsert_and_read_days(self.intraday, dated, revision, "date")
         touched = self.intraday.changes(revision).select(*BAR_KEY).distinct()
-        days = roll_up_days(bars.join(touched, list(BAR_KEY), "left_semi"))
+        totals = roll_up_days(bars.join(touched, list(BAR_KEY), "left_semi"))
         # A touched day without a total has lost its last valid bar.
-        self.daily.upsert(touched.join(days, list(BAR_KEY), "left"), F.isnull("bar_count"), revision)
+        days = touched.join(totals, list(BAR_KEY), "left")
+        self.daily.upsert(days, F.isnull("bar_count"), revision)

@@ -34,7 +34,8 @@ def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     """Rows as dicts or tuples, typed by a DDL string or by the name of an input table."""
     fields = [field.split() for field in INPUT_SCHEMAS.get(schema, schema).split(", ")]
     arrow_schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-    records = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    records = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(records, arrow_schema)
 
 

@@ -34,7 +34,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 got.to_numpy(), wanted.to_numpy(), RELATIVE_ERROR, ABSOLUTE_ERROR, err_msg=name
             )
         else:
-            differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if pair[0] != pair[1]]
+            differing = [(a, b) for a, b in zip(got.to_pylist(), wanted.to_pylist()) if a != b]
             assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[0]}"
 
 

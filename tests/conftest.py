@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from barframe.session import create_session
 from tests.odd_data import write_odd_data
 
+# Tiny inputs never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,8 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.log.level": "ERROR",

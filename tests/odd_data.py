@@ -16,6 +16,9 @@ BAD_DATES = [None, "", "2024-02-30", "0000-01-01", " 2024-05-06", "2024-5-6", "2
 BAD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -1.0]
 BAD_FIELDS = ["", "abc", "NaN", "inf", "1e999", "1d", "0x1p3", '"1,2"', " 7 ", "+.5", "5.", "1e2"]
 DATE_STYLES = ["{}", "{} 00:00:00-05:00", "{}T23:30:00+13:00"]
+TIME_ZONES = {"NY": "America/New_York", "NZ": "Pacific/Auckland", "XX": "Mars/X"}
+LISTINGS = [*TIME_ZONES, "??", None]
+SECTORS = ["all", "tech", None]
 
 
 def write_odd_data(folder: str, seed: int = 1) -> None:
@@ -29,12 +32,13 @@ def write_odd_data(folder: str, seed: int = 1) -> None:
         intraday_bars=_numbered(rng, _intraday(rng)),
         earnings_releases=_releases(rng),
         instruments=[
-            (symbol, f"Name, {n}", ["NY", "NZ", "XX", "??", None][n % 5], ["all", "tech", None][n % 3], n % 2)
+            (symbol, f"Name, {n}", LISTINGS[n % 5], SECTORS[n % 3], n % 2)
             for n, symbol in enumerate([*SYMBOLS[:-1], "FLAT", "STUCK", "UNTRADED"])
         ],
-        exchanges=[("NY", "", "America/New_York"), ("NZ", "", "Pacific/Auckland"), ("XX", "", "Mars/X")],
+        exchanges=[(code, "", zone) for code, zone in TIME_ZONES.items()],
         exchange_holidays=[
-            (rng.choice(["NY", "NZ"]), _days_before_end(rng.randrange(200)), None) for _ in range(150)
+            (rng.choice(["NY", "NZ"]), _days_before_end(rng.randrange(200)), None)
+            for _ in range(150)
         ],
         macro_events=[
             (n, _days_before_end(rng.randrange(200)) if n else None, None) for n in range(80)
@@ -95,7 +99,7 @@ def _history(rng: random.Random) -> Iterator[dict]:
         return {"symbol": symbol, "date": date, **prices, "adj_close": close, "volume": volume}
 
     yield from (plain("FLAT", age, 10.1) for age in range(150))
-    yield from (plain("STUCK", age, 20.3 + (0 if 40 < age < 110 else age % 11)) for age in range(200))
+    yield from (plain("STUCK", age, 20.3 + age % 11 * (not 40 < age < 110)) for age in range(200))
     yield from (plain("RISING", age, 300.0 - age) for age in range(70))
     yield from (plain("UNTRADED", age, 5.0, volume=0.0) for age in range(5))
     yield from (plain("WEEKENDS", age, 5.0) for age in (3, 4, 18))
@@ -135,12 +139,14 @@ def _files(rng: random.Random) -> list[tuple]:
         lines = [",".join(rng.choice(["{}", '"{}"']).format(name) for name in names)]
         for row in _walk(rng, symbol, range(rng.randrange(70, 110), rng.randrange(20), -1)):
             row["note"] = '"halted, then ""resumed"""'
-            fields = [str(row.get(n)) if rng.random() > 0.01 else rng.choice(BAD_FIELDS) for n in names]
+            values = [str(row.get(name)) for name in names]
+            fields = [text if rng.random() > 0.01 else rng.choice(BAD_FIELDS) for text in values]
             shapes = [fields] * 40 + [fields[:3], [*fields, "surplus"], [], names]
             lines.append(",".join(rng.choice(shapes)))
         text = rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(lines)
         contents.append((f"{symbol}_x_y.csv", text))
-    contents += [("C_late.csv", "Download refused"), ("D_late.csv", f"{usual}\n2024-01-02,1,1,1,1,1,0")]
+    contents.append(("C_late.csv", "Download refused"))
+    contents.append(("D_late.csv", f"{usual}\n2024-01-02,1,1,1,1,1,0"))
     received = datetime.datetime(2025, 1, 1, tzinfo=UTC)
     return [(n, name, received, content) for n, (name, content) in enumerate(contents)]
 
@@ -150,14 +156,16 @@ def _intraday(rng: random.Random) -> Iterator[dict]:
     for symbol in SYMBOLS[:6]:
         for step in range(120):
             time = start + datetime.timedelta(minutes=47 * step, microseconds=step)
-            row = {"symbol": symbol, "bar_time": time, **_measures(rng, float(rng.randrange(40, 44)))}
+            close = float(rng.randrange(40, 44))
+            row = {"symbol": symbol, "bar_time": time, **_measures(rng, close)}
             yield from _dirtied(rng, row, "bar_time", [None])
 
 
 def _releases(rng: random.Random) -> list[tuple]:
     end = datetime.datetime(2024, 12, 25, tzinfo=UTC)
+    symbols = [*SYMBOLS, None, "ONE_BAR"]
     releases = [
-        (rng.choice([*SYMBOLS, None, "ONE_BAR"]), end - datetime.timedelta(hours=rng.randrange(6500)))
+        (rng.choice(symbols), end - datetime.timedelta(hours=rng.randrange(6500)))
         for _ in range(500)
     ]
     listed = [*releases, *releases[:100], ("A", None)]

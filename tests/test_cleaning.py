@@ -117,8 +117,8 @@ def test_instants_before_1970_fall_on_their_own_day(spark):
 
 
 def test_text_measures_are_cast_and_junk_drops_its_row(spark):
-    texts = [("2024-01-02", "10"), ("2024-01-03", "abc"), ("2024-01-04", "NaN"), ("2024-01-05", "13")]
-    raw = table(spark, texts, "date STRING, close STRING").selectExpr(
+    texts = {"2024-01-02": "10", "2024-01-03": "abc", "2024-01-04": "NaN", "2024-01-05": "13"}
+    raw = table(spark, texts.items(), "date STRING, close STRING").selectExpr(
         "*", "'A' AS symbol", "date AS seq", "1 AS open", "1 AS high", "1 AS low", "'5' AS volume"
     )
     clean = columns(cleaning.clean_bars(raw))

@@ -44,7 +44,8 @@ def test_each_file_is_read_by_its_own_header(spark):
 def test_only_plain_finite_numbers_are_read(spark):
     texts = ["-1.5e2", ".5", "NaN", "inf", "1e999", "1d", "0x10", '"1,204.50"', "1.2.3", "\t1", ""]
     content = "\n".join([HEADER, *[f"2024-01-02,{text},1,1,1,1,1" for text in texts]])
-    assert columns(parse_files(files(spark, content)), "line_no")["open"] == [-150, 0.5] + [None] * 9
+    lines = columns(parse_files(files(spark, content)), "line_no")
+    assert lines["open"] == [-150, 0.5] + [None] * 9
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -55,7 +56,8 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 
 
 def test_files_without_bars_are_refused_with_the_reason(spark):
-    downloads = files(spark, None, "", "Download refused", "Date;Open", f"{HEADER}\n\r\n", "date,low")
+    contents = [None, "", "Download refused", "Date;Open", f"{HEADER}\n\r\n", "date,low"]
+    downloads = files(spark, *contents)
     refused = refused_files(downloads)
     got = columns(refused, "file_id")
     assert refused.columns == StructType.fromDDL(REFUSED_FILES).names
@@ -94,7 +96,11 @@ def test_a_view_that_lacks_a_column_fails_clearly(spark, tmp_path):
 
 
 def test_the_export_holds_each_symbol_in_date_order_without_its_keys(spark, tmp_path):
-    rows = [(symbol, date, code, n) for code, symbol in enumerate("ABCDE") for n, date in enumerate(weekdays(9))]
+    rows = [
+        (symbol, date, code, n)
+        for code, symbol in enumerate("ABCDE")
+        for n, date in enumerate(weekdays(9))
+    ]
     training = table(spark, rows[::-1], "symbol STRING, date DATE, code DOUBLE, n BIGINT")
     CsvExport(spark, str(tmp_path)).overwrite(training.repartition(4))
     lines = []

@@ -15,9 +15,9 @@ def data_dir(request) -> str:
 
 
 def assert_is_quantile(estimate: float, ordered: np.ndarray, fraction: float, error: float) -> None:
-    low = math.floor((fraction - error) * len(ordered))
-    high = math.ceil((fraction + error) * len(ordered)) + 1
-    assert ordered[max(low, 1) - 1] - 1e-8 <= estimate <= ordered[min(high, len(ordered)) - 1] + 1e-8
+    low = max(math.floor((fraction - error) * len(ordered)), 1)
+    high = min(math.ceil((fraction + error) * len(ordered)) + 1, len(ordered))
+    assert ordered[low - 1] - 1e-8 <= estimate <= ordered[high - 1] + 1e-8
 
 
 def test_feature_quantiles(spark, data_dir):

@@ -59,7 +59,8 @@ def test_worked_example(spark):
 def test_exponential_means_stay_exact_far_beyond_one_block(spark, spans):
     closes = random_walk(12_000)
     means = {f"mean_{n}": ExponentialMean("close", span) for n, span in enumerate(spans)}
-    got = columns(with_exponential_means(clean_table(spark, series(closes, start="1976-01-05")), means))
+    days = clean_table(spark, series(closes, start="1976-01-05"))
+    got = columns(with_exponential_means(days, means))
     for name, mean in means.items():
         np.testing.assert_allclose(got[name], pd.Series(closes).ewm(span=mean.span).mean(), 1e-12)
 

@@ -114,9 +114,8 @@ def test_scores_of_newly_delivered_days(spark, sample_dir):
     last_known = exact("clean_bars", sample_dir).groupby("symbol").date.max()
     is_new = days.date > days.symbol.map(lambda name: last_known.get(name, datetime.date.min))
     labelled = days.assign(next_close=days.groupby("symbol").close.shift(-1))
-    rows = joined(
-        models.direction_daily_scores(spark, sample_dir), labelled[is_new & days.notna().all(axis=1)]
-    )
+    expected = labelled[is_new & days.notna().all(axis=1)]
+    rows = joined(models.direction_daily_scores(spark, sample_dir), expected)
     assert (rows.actual_up.isna() == rows.next_close.isna()).all()
     judged = rows.dropna()
     assert (judged.actual_up == (judged.next_close > judged.close)).all()
@@ -124,7 +123,8 @@ def test_scores_of_newly_delivered_days(spark, sample_dir):
 
 
 def test_a_feature_that_gives_the_label_away_is_the_most_important(spark, training):
-    rows = spark.createDataFrame(training.tail(3000).assign(target_up=lambda t: 1 * (t.weekday == 2)))
+    rigged = training.assign(target_up=(training.weekday == 2).astype("int64"))
+    rows = spark.createDataFrame(rigged.tail(3000))
     ranking = direction.feature_importance(rows).orderBy("place").toPandas()
     assert ranking.feature[0] == "weekday" and sorted(ranking.feature) == sorted(FEATURES)
     assert ranking.importance.is_monotonic_decreasing
@@ -135,7 +135,8 @@ def test_spike_risk_rivals_the_range_over_its_threshold(spark, sample_dir, train
     spikes = exact("trailing_spikes", sample_dir)
     following = spikes.groupby("symbol")[["is_trailing_spike", "trailing_threshold"]].shift(-1)
     samples = training.merge(spikes[KEY].join(following).dropna(), on=KEY)
-    rows = joined(models.spike_risk(spark, sample_dir), samples[samples.date >= models.HELD_OUT_FROM])
+    held_out = samples[samples.date >= models.HELD_OUT_FROM]
+    rows = joined(models.spike_risk(spark, sample_dir), held_out)
     assert (rows.next_spike == rows.is_trailing_spike).all() and rows.p_spike.between(0, 1).all()
     rule = (rows.volatility_abs / rows.trailing_threshold).where(rows.trailing_threshold > 0, 0)
     assert auc(rows.next_spike, rows.p_spike) >= auc(rows.next_spike, rule) - 0.01
@@ -214,7 +215,8 @@ def test_a_wide_range_on_thin_volume_is_abnormal_though_neither_is_alone(spark):
     for n, row in enumerate(bars):
         wide, busy = (0.45, -0.45) if n == 300 else (activity[n], activity[n])
         row.update(high=row["close"] + np.exp(wide), low=row["close"], volume=1000 * np.exp(busy))
-    days = structure.abnormal_days(add_features(clean_table(spark, bars))).orderBy("date").toPandas()
+    features = add_features(clean_table(spark, bars))
+    days = structure.abnormal_days(features).orderBy("date").toPandas()
 
     scores = days[["range_z", "volume_z", "momentum_z"]].to_numpy()
     links = 0.95 * scores.T @ scores / len(scores)

@@ -38,36 +38,37 @@ def shuffle_keys(rows) -> list[str]:
         quality.series_coverage,
     ],
 )
-def test_a_series_query_shuffles_once_by_day_and_once_by_symbol(spark, odd_dir, query):
-    rows = query(spark, odd_dir)
+def test_a_series_query_shuffles_once_by_day_and_once_by_symbol(spark, sample_dir, query):
+    rows = query(spark, sample_dir)
     assert shuffle_keys(rows) == ["symbol", "symbol, date"]
     assert not re.search("SinglePartition|Python|Join", plan_of(rows))
 
 
-def test_copies_are_reduced_by_a_hash_aggregate_before_the_first_shuffle(spark, odd_dir):
-    below_the_shuffles = plan_of(inputs.clean(spark, odd_dir)).rpartition("Exchange")[2]
+def test_copies_are_reduced_by_a_hash_aggregate_before_the_first_shuffle(spark, sample_dir):
+    below_the_shuffles = plan_of(inputs.clean(spark, sample_dir)).rpartition("Exchange")[2]
     assert re.search(r"\+- HashAggregate.*partial_min_by", below_the_shuffles)
 
 
-def test_spreading_series_over_buckets_costs_no_extra_shuffle(spark, odd_dir):
-    clean = clean_bars(read_table(spark, odd_dir, "raw_bars"), partitions=5)
+def test_spreading_series_over_buckets_costs_no_extra_shuffle(spark, sample_dir):
+    clean = clean_bars(read_table(spark, sample_dir, "raw_bars"), partitions=5)
     assert shuffle_keys(add_features(clean).repartition(5, "symbol")) == ["symbol", "symbol, date"]
 
 
-def test_a_symbol_filter_reaches_the_scan_and_unused_work_is_pruned(spark, odd_dir):
-    plan = plan_of(inputs.features(spark, odd_dir).where("symbol = 'A'").select("sma_10"))
+def test_a_symbol_filter_reaches_the_scan_and_unused_work_is_pruned(spark, sample_dir):
+    plan = plan_of(inputs.features(spark, sample_dir).where("symbol = 'A'").select("sma_10"))
     assert "EqualTo(symbol,A)" in plan
     assert not re.search("adj_close|stddev|POWER", plan)
 
 
-def test_leaders_are_limited_before_they_are_shuffled(spark, odd_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(market.weekly_volume_leaders(spark, odd_dir)))
+def test_leaders_are_limited_before_they_are_shuffled(spark, sample_dir):
+    plan = plan_of(market.weekly_volume_leaders(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_rejected_rows_are_never_gathered_by_day(spark, odd_dir):
-    plan = plan_of(rejected_rows(read_table(spark, odd_dir, "raw_bars")))
+def test_rejected_rows_are_never_gathered_by_day(spark, sample_dir):
+    plan = plan_of(rejected_rows(read_table(spark, sample_dir, "raw_bars")))
     assert "Window" not in plan and re.search(r"Join \[seq#\d+L\]", plan)
 
 
-def test_the_text_of_earnings_releases_is_not_read(spark, odd_dir):
-    assert "summary" not in plan_of(market.spike_event_alignment(spark, odd_dir))
+def test_the_text_of_earnings_releases_is_not_read(spark, sample_dir):
+    assert "summary" not in plan_of(market.spike_event_alignment(spark, sample_dir))

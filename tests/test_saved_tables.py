@@ -50,8 +50,9 @@ def test_an_overwrite_that_fails_while_writing_is_not_taken_for_a_table(spark, t
     saved = SymbolTable(spark, str(tmp_path), 2)
     bars = clean_table(spark, series([1, 2, 3])).repartition(2, "symbol")
     saved.overwrite(bars)
+    fails_in_a_task = "assert_true(spark_partition_id() < 0, 'made-up failure') IS NULL"
     with pytest.raises(PySparkException, match="made-up failure"):
-        saved.overwrite(bars.where("assert_true(rand() < 0, 'made-up failure') IS NULL"))
+        saved.overwrite(bars.where(fails_in_a_task))
     assert not saved.is_complete()
     with pytest.raises(UnfinishedOutputError):
         saved.read()
@@ -60,7 +61,7 @@ def test_an_overwrite_that_fails_while_writing_is_not_taken_for_a_table(spark, t
 @pytest.mark.parametrize("neighbours", [True, False])
 @pytest.mark.parametrize("new_closes", [[7.0], []])
 def test_replacing_a_symbol_rewrites_only_its_bucket(spark, tmp_path, neighbours, new_closes):
-    bars = clean_table(spark, [row for symbol in "ABCDEFGH" for row in series([1, 2], symbol=symbol)])
+    bars = clean_table(spark, [row for name in "ABCDEFGH" for row in series([1, 2], symbol=name)])
     bucket_of = dict(bars.select("symbol", symbol_bucket(3)).collect())
     bucket = bucket_of["A"]
     others = [s for s in "BCDEFGH" if neighbours or bucket_of[s] != bucket]

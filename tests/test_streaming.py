@@ -1,15 +1,20 @@
 """Streaming results survive batches out of order, messages sent again, and crashes."""
 
+from functools import partial
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barframe.operators.cleaning import clean_bars
+from barframe.operators.features import add_features
 from barframe.queries import inputs
 from barframe.sources.tables import read_table
 from barframe.streaming.downloads import CsvIngestJob
 from barframe.streaming.feed import FirstBarsJob, SpikeAlertJob, WeeklyVolumeJob
+from barframe.streaming.indicators import IndicatorStateJob
 from barframe.streaming.replay import deliver, split_deliveries
 from barframe.streaming.rollups import DailyBarJob, FeedHealthJob
-from barframe.streaming.series import IndicatorStateJob
 from tests.builders import NOON, bar, columns, series, table
 from tests.comparison import assert_same_rows, defined_result
 
@@ -18,7 +23,7 @@ FEED_JOBS = {
     "stream_weekly_volume": WeeklyVolumeJob,
     "stream_feed_health": FeedHealthJob,
     "stream_spike_alerts": SpikeAlertJob,
-    "stream_indicator_state": IndicatorStateJob,
+    "stream_indicator_state": partial(IndicatorStateJob, buckets=3),
 }
 
 
@@ -47,6 +52,34 @@ def test_feed_jobs(spark, odd_dir, tmp_path, monkeypatch, name):
     assert_same_rows(job.read(), defined_result(name, odd_dir))
 
 
+def test_indicators_continue_without_the_history_until_a_settled_day_changes(spark, tmp_path):
+    bars = series([50 + (step * 7) % 13 for step in range(160)])
+    old_gap, recent_gap = bars.pop(10), bars.pop(95)
+    job = IndicatorStateJob(spark, str(tmp_path), buckets=2)
+    known = bars[:100]
+    job.load(table(spark, known, "raw_bars"))
+    job.history.read = Mock(wraps=job.history.read)
+
+    deliveries = [[recent_gap, *bars[100:130]], bars[130:], [old_gap]]
+    for delivery, history_reads in zip(deliveries, (0, 0, 1)):
+        deliver(job, table(spark, delivery, "bar_updates"))
+        known += delivery
+        rebuilt = add_features(clean_bars(table(spark, known, "raw_bars"))).toPandas()
+        (values,) = job.read().drop("symbol", "date").collect()
+        expected = rebuilt.assign(row_count=len(rebuilt)).sort_values("date").iloc[-1]
+        assert values.asDict() == pytest.approx(dict(expected[list(values.asDict())]), rel=1e-10)
+        assert job.history.read.call_count == history_reads
+
+
+def test_a_symbol_vanishes_when_its_only_bar_is_beaten_by_an_invalid_one(spark, tmp_path):
+    job = IndicatorStateJob(spark, str(tmp_path), buckets=1)
+    job.load(table(spark, [], "raw_bars"))
+    deliver(job, table(spark, [bar(2, "2024-02-01", 10)], "bar_updates"))
+    assert columns(job.read())["ema_10"] == [10]
+    deliver(job, table(spark, [bar(1, "2024-02-01", None)], "bar_updates"))
+    assert job.read().count() == 0
+
+
 def test_daily_bars(spark, odd_dir, tmp_path, monkeypatch):
     job = DailyBarJob(spark, str(tmp_path), inputs.time_zones(spark, odd_dir))
     deliver_backwards_with_a_crash(job, read_table(spark, odd_dir, "intraday_bars"), monkeypatch)

@@ -39,7 +39,8 @@ FEED = [
 
 
 def outputs(warehouse: Warehouse) -> list:
-    tables = [table for name in STAGES if name != "raw" for table in STAGES[name].outputs(warehouse)]
+    derived = [stage for stage in STAGES.values() if stage.reads]
+    tables = [saved for stage in derived for saved in stage.outputs(warehouse)]
     return map_concurrently(warehouse.spark, lambda saved: saved.read().toArrow(), tables)
 
 
@@ -128,7 +129,7 @@ def test_deliveries_in_any_order_and_twice_equal_a_rebuild(spark, warehouse, of_
     assert_same_outputs(warehouse, of_history_and_feed)
 
 
-def test_a_refresh_that_dies_while_swapping_files_loses_nothing(spark, warehouse, of_history_and_feed):
+def test_a_crash_while_swapping_files_loses_nothing(spark, warehouse, of_history_and_feed):
     def lose_the_buckets(symbols, buckets, rows):
         warehouse.training.overwrite_buckets(buckets, rows.limit(0))
         raise OSError("made-up failure")
@@ -158,7 +159,8 @@ def test_mistaken_arguments_are_refused(spark, warehouse, tmp_path):
 
 
 def test_the_command_line_goes_from_a_csv_file_to_a_refreshed_export(spark, tmp_path, capsys):
-    download, root, inbox = tmp_path / "A_2024_2025.csv", str(tmp_path / "out"), str(tmp_path / "in")
+    download = tmp_path / "A_2024_2025.csv"
+    root, inbox = str(tmp_path / "out"), str(tmp_path / "in")
     names = ["date", "open", "high", "low", "close", "adj_close", "volume"]
     lines = [[str(row[name]) for name in names] for row in HISTORY if row["symbol"] == "A"]
     download.write_text("\n".join(map(",".join, [names, *lines])))
