@@ -17,21 +17,21 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
 
     ``edges`` has the text columns ``a`` and ``b`` and an ``island`` that no path leaves, such as
     a peer group. It is read more than once. An island of up to ``max_edges`` edges is solved in
-    one task; the graph is contracted until all are that small.
+    one task; neighbours are merged until all are that small.
     """
     largest = edges.groupBy("island").count().agg(F.max("count")).first()[0] or 0
     if largest <= max_edges:
         return edges.groupBy("island").applyInArrow(_label_island, "node STRING, component STRING")
 
     leaders = materialise(_leaders(edges), "graph-leaders")
-    contracted = (
+    shrunk = (
         edges.join(leaders.selectExpr("node AS a", "leader AS x"), "a")
         .join(leaders.selectExpr("node AS b", "leader AS y"), "b")
         .where("x != y")
         .selectExpr("island", "least(x, y) AS a", "greatest(x, y) AS b")
         .distinct()
     )
-    merged = connected_components(materialise(contracted, "graph-edges"), max_edges)
+    merged = connected_components(materialise(shrunk, "graph-edges"), max_edges)
     labels = leaders.join(merged.withColumnRenamed("node", "leader"), "leader", "left").selectExpr(
         "node", "coalesce(component, leader) AS label"
     )
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
 def _leaders(edges: DataFrame) -> DataFrame:
     """Merge each node into the one of itself and its neighbours that has the lowest digest.
 
-    The digest becomes the merged node's name, so every contraction sees the nodes in a fresh
+    The digest becomes the merged node's name, so every pass sees the nodes in a fresh
     random order. That shrinks any graph by a constant factor, a long chain included.
     """
     return (
