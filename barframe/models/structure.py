@@ -36,8 +36,8 @@ ABNORMAL_SCORE = 4.03
 _CORRELATION_SHRINKAGE = 0.95
 
 
-def indicator_regimes(training: DataFrame, centres_path: str, regimes: int = 4) -> DataFrame:
-    """Cluster all days by :data:`REGIME_AXES` and save the centres.
+def indicator_regimes(training: DataFrame, folder: str, regimes: int = 4) -> DataFrame:
+    """Cluster all days by :data:`REGIME_AXES` and save the ``centres`` under ``folder``.
 
     The clusters start as equal slices of the band position and are numbered by its rising mean.
     """
@@ -54,7 +54,7 @@ def indicator_regimes(training: DataFrame, centres_path: str, regimes: int = 4)
         training.sparkSession,
         [(regime, *means[label]) for regime, label in enumerate(ranked)],
         ", ".join(["regime INT", *[f"{axis} DOUBLE" for axis in axes]]),
-    ).write.mode("overwrite").parquet(centres_path)
+    ).write.mode("overwrite").parquet(f"{folder}/centres")
     place = F.array_position(F.lit(ranked).cast("array<int>"), cluster)
     return points.withColumn("regime", (place - 1).cast("int"))
 

@@ -140,19 +140,17 @@ def clean_first_bars(
     The feed only adds days that the history never delivered, validly or not, and only the columns
     that the history has. ``symbols`` limits the work to the symbols that it lists, once each.
     """
-    offers = history
-    if feed is not None:
-        later = feed.drop(*set(feed.columns) - set(history.columns))
-        offers = history.selectExpr("*", "false AS _from_feed").unionByName(
-            later.selectExpr("*", "true AS _from_feed"), allowMissingColumns=True
-        )
-    if symbols is not None:
-        offers = of_symbols(offers, symbols)
-    if partitions is not None:
-        offers = offers.repartition(partitions, *series.keys)
+
+    def spread(bars: DataFrame) -> DataFrame:
+        if symbols is not None:
+            bars = of_symbols(bars, symbols)
+        return bars if partitions is None else bars.repartition(partitions, *series.keys)
+
+    # Each side is spread on its own, so that a history saved in buckets stays where it lies.
+    winners = spread(history)
     if feed is not None:
-        offers = _prefer_history(offers, series)
-    return fill_calendar(_usable(offers), series)
+        winners = _prefer_history(winners, spread(feed), series)
+    return fill_calendar(_usable(winners), series)
 
 
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -179,8 +177,12 @@ def _first_rows(
     return groups.agg(*map(F.expr, [first, *counted])).select("*", "_first.*").drop("_first")
 
 
-def _prefer_history(offers: DataFrame, series: Series) -> DataFrame:
+def _prefer_history(history: DataFrame, feed: DataFrame, series: Series) -> DataFrame:
     """Settle the at most two offers of a day in the sort that filling needs anyway."""
+    later = feed.drop(*set(feed.columns) - set(history.columns))
+    offers = history.selectExpr("*", "false AS _from_feed").unionByName(
+        later.selectExpr("*", "true AS _from_feed"), allowMissingColumns=True
+    )
     in_turn = Window.partitionBy(*series.keys).orderBy(series.time, "_from_feed")
     return (
         offers.withColumn("_previous", F.lag(series.time).over(in_turn))

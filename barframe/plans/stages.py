@@ -1,4 +1,7 @@
-"""The stages of a run. Each reads the saved output of the one before and overwrites its own."""
+"""The stages of a run. Each reads the saved output of the one before and overwrites its own.
+
+The clean, feature and training stages are bucketed by symbol, so nothing after cleaning shuffles.
+"""
 
 import logging
 from collections.abc import Collection, Iterable
@@ -62,12 +65,12 @@ def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
 
 def save_features(warehouse: Warehouse) -> None:
     """Add the features to the clean stage."""
-    warehouse.features.overwrite(add_features(warehouse.by_symbol(warehouse.clean.read())))
+    warehouse.features.overwrite(add_features(warehouse.clean.read()))
 
 
 def save_views(warehouse: Warehouse, names: Iterable[str] = VIEWS) -> None:
     """Publish the views of the feature stage as CSV."""
-    features = warehouse.by_symbol(warehouse.features.read())
+    features = warehouse.features.read()
 
     def save(name: str) -> None:
         warehouse.views[name].overwrite(VIEWS[name](features))
@@ -87,7 +90,7 @@ def save_charts(warehouse: Warehouse, names: Iterable[str] = CHARTS) -> None:
 
 def save_training(warehouse: Warehouse) -> None:
     """Label the feature stage and keep its complete rows."""
-    warehouse.training.overwrite(training_set(warehouse.by_symbol(warehouse.features.read())))
+    warehouse.training.overwrite(training_set(warehouse.features.read()))
 
 
 def save_export(warehouse: Warehouse) -> None:

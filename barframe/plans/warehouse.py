@@ -60,6 +60,12 @@ class Warehouse:
         self.export = CsvExport(spark, f"{root}/export")
         self.refused_files_path = f"{root}/refused_files"
 
-    def by_symbol(self, series_rows: DataFrame) -> DataFrame:
-        """Spread rows as the buckets do, so that their windows and their write share a shuffle."""
-        return series_rows.repartition(self.buckets, "symbol")
+    def tables(self) -> dict[str, DataFrame]:
+        """The saved clean, feature and training stages and the four views, by name."""
+        stages = {"clean": self.clean, "features": self.features, "training": self.training}
+        return {name: table.read() for name, table in {**stages, **self.views}.items()}
+
+    def create_temp_views(self) -> None:
+        """Make :meth:`tables` available to SQL in this session, as they are now."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)

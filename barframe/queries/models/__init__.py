@@ -71,8 +71,8 @@ def spike_risk(
 
 def indicator_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training day in one of four market states by momentum, band position and volume."""
-    centres_path = new_folder(spark, "regime-centres")
-    return structure.indicator_regimes(inputs.training(spark, data_dir), centres_path)
+    folder = new_folder(spark, "regimes")
+    return structure.indicator_regimes(inputs.training(spark, data_dir), folder)
 
 
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from barframe.operators.calendar import fill_calendar
 from barframe.operators.features import with_volatility
 from barframe.queries import inputs
 from barframe.sources.csv_files import audit_files
-from barframe.sources.scratch import materialise
+from barframe.sources.parquet import save_parquet
+from barframe.sources.scratch import new_folder
 from barframe.sources.tables import read_table
 
 
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw row that cleaning discards, and list them with the reason."""
     rejected = quality.rejected_rows(read_table(spark, data_dir, "raw_bars"))
-    quarantine = materialise(rejected, "quarantine")
+    quarantine = save_parquet(rejected, new_folder(spark, "quarantine"))
     return quarantine.selectExpr("seq", "symbol", "date AS date_text", "reason")
 
 

@@ -34,6 +34,6 @@ def finished_schema(spark: SparkSession, folder: str) -> StructType:
     return StructType.fromJson(record)
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The finished ones among the folders that match a glob pattern."""
-    return [path.rpartition("/")[0] for path in Files(spark).glob(f"{pattern}/{_RECORD}")]
+def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The finished ones among the folders under ``parent`` that match a glob pattern."""
+    return [path.rpartition("/")[0] for path in Files(spark).glob(parent, f"{pattern}/{_RECORD}")]

@@ -1,6 +1,8 @@
 """Small records and listings on whichever file system a path names (local, HDFS, S3, ...)."""
 
 import json
+import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,9 +20,10 @@ class Files:
         system, target = self._resolve(path)
         return system.getContentSummary(target).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths of the folders and non-empty files that match a Hadoop glob pattern."""
-        system, target = self._resolve(pattern)
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The full paths of the folders and non-empty files in a folder that match a pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        system, target = self._resolve(f"{literal}/{pattern}")
         return [
             status.getPath().toString()
             for status in system.globStatus(target) or ()
@@ -61,6 +64,14 @@ class Files:
         finally:
             stream.close()
 
+    def make_temporary_folder(self, parent: str) -> str:
+        """Make a new folder under ``parent`` that goes, with its contents, when Spark exits."""
+        path = f"{parent}/barframe-temporary-{uuid.uuid4().hex}"
+        system, target = self._resolve(path)
+        system.mkdirs(target)
+        system.deleteOnExit(target)
+        return path
+
     def _resolve(self, path: str) -> tuple[Any, Any]:
         target = self._path_class(path)
         return target.getFileSystem(self._configuration), target

@@ -44,7 +44,7 @@ class RawStage:
         rows = bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
         _overwrite(rows, folder, "bucket")
         completion.mark_finished(folder, rows)
-        return [int(path.rpartition("=")[2]) for path in self._files.glob(f"{folder}/bucket=*")]
+        return [int(path.rpartition("=")[2]) for path in self._files.glob(folder, "bucket=*")]
 
     def mark_applied(self, name: str) -> None:
         """Record that all later stages reflect a delivery."""
@@ -64,7 +64,7 @@ class RawStage:
 
     def feed(self, buckets: Collection[int] | None = None) -> DataFrame | None:
         """The rows of all finished deliveries, or of some buckets; ``None`` without deliveries."""
-        folders = completion.finished_folders(self.spark, f"{self.path}/delivery=feed-*")
+        folders = completion.finished_folders(self.spark, self.path, "delivery=feed-*")
         if not folders:
             return None
         rows = self._read(folders)

@@ -1,13 +1,17 @@
 """Working folders on storage that all executors share and that outlives any one of them."""
 
 import functools
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barframe.sources.files import Files
 from barframe.sources.parquet import save_parquet
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,17 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/barframe-{purpose}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder, for a job's outputs. It is logged and kept."""
+    folder = f"{shared_folder(spark)}/barframe-{purpose}-{uuid.uuid4().hex}"
+    logger.info("saving under %s", folder)
+    return folder
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a plain scan of them.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the planner
-    the true size of the result.
+    the true size of the result. The table lasts until the application ends.
     """
-    return save_parquet(rows, new_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    folder = Files(spark).make_temporary_folder(shared_folder(spark))
+    return save_parquet(rows, f"{folder}/{purpose}")
 
 
 @functools.cache

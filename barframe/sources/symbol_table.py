@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barframe.functions.windows import DAILY
+from barframe.sources.bucketing import read_bucketed, save_bucketed
 from barframe.sources.completion import finished_schema, is_finished, mark_finished
 from barframe.sources.csv_tables import csv_writer, read_csv
 from barframe.sources.files import Files
 from barframe.sources.parquet import parquet_writer
 
-# The feature table is about eight times the size of its compressed input.
-_INPUT_BYTES_PER_BUCKET = 32 << 20
+# The feature table is about five times the size of its compressed input.
+_INPUT_BYTES_PER_BUCKET = 64 << 20
 _SMALLEST_USEFUL_BUCKET = 256 << 10
-# Beyond this, listing folders and tracking shuffle blocks costs more than smaller tasks gain.
+# Beyond this, listing folders and tracking shuffle blocks costs more than smaller tasks gain. It
+# is also Spark's default limit for a bucketed table.
 _MOST_BUCKETS = 100_000
 
 
@@ -31,13 +34,18 @@ def buckets_for(spark: SparkSession, input_path: str) -> int:
 
 
 def settle_buckets(spark: SparkSession, folder: str, proposed: int | None) -> int:
-    """The number of buckets of the tables under a folder. The first proposal stays for good."""
+    """The number of buckets of the tables under a folder. The first proposal stays for good.
+
+    Only an empty folder is taken on, so that no overwrite can hit somebody else's files.
+    """
     files, path = Files(spark), f"{folder}/layout.json"
     layout = files.read_record(path)
     if layout is not None:
         return layout["buckets"]
     if proposed is None:
         raise FileNotFoundError(f"{folder} holds no tables yet; a new one needs a bucket count")
+    if files.glob(folder, "*"):
+        raise FileExistsError(f"{folder} already holds other files; choose an empty folder")
     files.write_record(path, {"buckets": proposed})
     return proposed
 
@@ -56,8 +64,18 @@ def in_buckets(buckets: Collection[int]) -> Column:
     return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
 
 
+def in_time_order(rows: DataFrame, *leading: str) -> DataFrame:
+    """Bring each symbol's rows into one task, sorted by ``leading``, symbol and date.
+
+    The order comes from a window because that makes Spark shuffle exactly if it has to. After a
+    plain repartition it may skip the shuffle and still split a bucket's file between tasks.
+    """
+    numbered = rows.withColumn("_position", DAILY.position())
+    return numbered.sortWithinPartitions(*leading, "symbol", "_position").drop("_position")
+
+
 class SymbolTable:
-    """A Parquet table in which each symbol's rows lie together, in date order."""
+    """A Parquet table that Spark reads already spread by symbol, so windows need no shuffle."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.spark = spark
@@ -71,62 +89,67 @@ class SymbolTable:
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The saved rows, or those of the given buckets."""
         rows = self._scan(finished_schema(self.spark, self.path))
+        # An empty table has no partition to take the column from.
         if buckets is not None and "bucket" in rows.columns:
             rows = rows.where(in_buckets(buckets))
         return rows.drop("bucket")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
+        self._save(self._with_bucket(self._spread(rows)), "static")
         mark_finished(self.path, rows)
 
     def overwrite_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
         """Replace the given buckets by ``rows``, which must all belong to them."""
-        written = Observation()
-        self._writer(rows, written).option("partitionOverwriteMode", "dynamic").save(self.path)
-        # A dynamic overwrite leaves a bucket as it was if none of the new rows falls into it.
-        for bucket in set(buckets) - set(written.get.get("buckets") or ()):
-            self._format(rows.limit(0)).mode("overwrite").save(f"{self.path}/bucket={bucket}")
+        self._replace(buckets, self._spread(rows))
 
     def replace_symbols(
         self, symbols: DataFrame, buckets: Collection[int], rows: DataFrame
     ) -> None:
         """Replace all rows of ``symbols``, which lie in ``buckets``, by ``rows``."""
         kept = self.read(buckets).join(symbols.select("symbol"), "symbol", "left_anti")
-        # A union of sides that are spread alike stays so, and new rows are not shuffled again.
-        self.overwrite_buckets(buckets, self._spread(rows).unionByName(self._spread(kept)))
+        self._replace(buckets, self._spread(rows).unionByName(self._spread(kept)))
+
+    def _replace(self, buckets: Collection[int], rows: DataFrame) -> None:
+        written = Observation()
+        watched = self._with_bucket(rows).observe(written, F.expr("collect_set(bucket) AS buckets"))
+        self._save(watched, "dynamic")
+        # A dynamic overwrite leaves a bucket as it was if none of the new rows falls into it.
+        for bucket in set(buckets) - set(written.get.get("buckets") or ()):
+            nothing = self._with_bucket(rows.limit(0)).write
+            _by_bucket(nothing, "static").save(f"{self.path}/bucket={bucket}")
 
     def _spread(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket. Spark skips the shuffle for rows that already lie that way."""
         return rows.repartition(self.buckets, "symbol")
 
-    def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
-        arranged = (
-            self._spread(rows)
-            .withColumn("bucket", symbol_bucket(self.buckets))
-            .sortWithinPartitions("bucket", "symbol", "date")
-        )
-        if written is not None:
-            arranged = arranged.observe(written, F.expr("collect_set(bucket) AS buckets"))
-        return self._format(arranged).mode("overwrite").partitionBy("bucket")
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", symbol_bucket(self.buckets))
 
-    def _format(self, rows: DataFrame) -> DataFrameWriter:
-        return parquet_writer(rows)
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = _by_bucket(parquet_writer(rows), overwrite_mode)
+        save_bucketed(self.spark, writer, self.path, self.buckets)
 
     def _scan(self, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path)
+        return read_bucketed(self.spark, self.path, schema, self.buckets)
 
 
 class CsvSymbolTable(SymbolTable):
-    """A :class:`SymbolTable` of headed CSV files with a declared schema."""
+    """Headed CSV files with a declared schema, each symbol's rows together and in date order."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int, schema: str) -> None:
         super().__init__(spark, path, buckets)
         self.schema = schema
 
-    def _format(self, rows: DataFrame) -> DataFrameWriter:
-        return csv_writer(rows)
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        _by_bucket(csv_writer(in_time_order(rows, "bucket")), overwrite_mode).save(self.path)
 
     def _scan(self, schema: StructType) -> DataFrame:
         rows = read_csv(self.spark, self.path, StructType.fromDDL(self.schema))
         # Spark reads an empty field as null, and a saved symbol is never null.
         return rows.fillna({"symbol": ""})
+
+
+def _by_bucket(writer: DataFrameWriter, overwrite_mode: str) -> DataFrameWriter:
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    return writer.partitionBy("bucket")
