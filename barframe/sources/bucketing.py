@@ -27,7 +27,9 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: i
             f" CLUSTERED BY (symbol) INTO {buckets} BUCKETS LOCATION :path",
             args={"path": path},
         )
-        return spark.table(name)
+        rows = spark.table(name)
+    # Renaming takes the table's name off the columns; with it, a union forgets the bucketing.
+    return rows.toDF(*rows.columns)
 
 
 @contextmanager
