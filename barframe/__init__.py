@@ -5,7 +5,7 @@ from barframe.operators.cleaning import clean_bars
 from barframe.operators.features import add_features
 from barframe.operators.labels import training_set
 from barframe.operators.views import daily_trend, monthly_summary, volatility_spikes, weekly_summary
-from barframe.plans.refresh import apply_delivery
+from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import run, run_stage
 from barframe.plans.warehouse import Warehouse
 from barframe.session import create_session
@@ -18,6 +18,7 @@ __all__ = [
     "add_features",
     "apply_delivery",
     "clean_bars",
+    "compact",
     "create_session",
     "daily_trend",
     "monthly_summary",

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from barframe.plans.refresh import apply_delivery
+from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import STAGES, run, run_stage
 from barframe.plans.warehouse import Warehouse
 from barframe.queries.catalogue import all_queries
 from barframe.schemas import INPUT_SCHEMAS
 from barframe.session import create_session
+from barframe.sources.bucketing import buckets_for
 from barframe.sources.csv_files import read_download_folder
-from barframe.sources.symbol_table import buckets_for
 from barframe.streaming.refresh import RefreshJob
 
 
@@ -39,7 +39,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _resume(options: argparse.Namespace) -> None:
-    """Finish the stages that are missing, unfinished or stale."""
+    """Finish the stages that are missing, unfinished or stale, and publish patched views."""
     run(Warehouse(_session(), options.warehouse), resume=True)
 
 
@@ -67,10 +67,15 @@ def _stream(options: argparse.Namespace) -> None:
         job.drain(feed)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rebuild all outputs from the raw stage, as plain folders without patches."""
+    compact(Warehouse(_session(), options.warehouse))
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show the state of each stage."""
     log = Warehouse(_session(), options.warehouse).log
-    for name in (*STAGES, "refresh"):
+    for name in STAGES:
         record = log.read(name)
         print(f"{name:10}{record['state']:10}{record.get('at', '')} {record.get('error', '')}")
 
@@ -94,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barframe", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (_run, _resume, _rerun, _refresh, _stream, _status, _query, _list):
+    for command in (_run, _resume, _rerun, _refresh, _stream, _compact, _status, _query, _list):
         name, purpose = command.__name__.lstrip("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[name].set_defaults(command=command)

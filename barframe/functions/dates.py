@@ -6,8 +6,10 @@ Nothing here depends on the session's time zone or locale.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first day of the calendar, a Monday, as a SQL literal.
+FIRST_DAY = "DATE '0001-01-01'"
+
 _ISO_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_FIRST_MONDAY = "DATE '0001-01-01'"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -45,12 +47,12 @@ def is_business_day(date: str = "date") -> Column:
 
 def business_day_number(date: str = "date") -> Column:
     """The date's place in an unbroken count of business days; a weekend shares its Friday's."""
-    return F.expr(f"int(datediff({date}, {_FIRST_MONDAY}) div 7) * 5 + least(weekday({date}), 4)")
+    return F.expr(f"int(datediff({date}, {FIRST_DAY}) div 7) * 5 + least(weekday({date}), 4)")
 
 
 def business_day(number: str) -> Column:
     """The date that has the given :func:`business_day_number`."""
-    return F.expr(f"date_add({_FIRST_MONDAY}, int(({number}) div 5 * 7 + ({number}) % 5))")
+    return F.expr(f"date_add({FIRST_DAY}, int(({number}) div 5 * 7 + ({number}) % 5))")
 
 
 def week_end(date: str = "date") -> Column:

@@ -2,9 +2,13 @@
 
 No function drops a row. A rolling indicator is null until its window is full. RSI and the average
 true range use plain means, not Wilder's smoothing.
+
+The exponential means and on-balance volume remember the whole past. They can still be computed
+from the middle of a series, given the :func:`running_state` of the row to start on. ``start``
+names a column that holds this state on all rows of the series, or null where it is there whole.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions import indicators
@@ -13,16 +17,19 @@ from barframe.functions.windows import DAILY, Series
 from barframe.operators.exponential import ExponentialMean, with_exponential_means
 from barframe.schemas import FEATURES
 
-# The feature table's window lengths and MACD spans, in rows.
+# The feature table's window lengths and spans, in rows.
 TREND_ROWS = 30
 BAND_ROWS = 20
 RSI_ROWS = 14
 ATR_ROWS = 14
+EMA_SPAN = 10
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 # Rows further back than this affect no indicator but on-balance volume.
 MEMORY_ROWS = sum(ExponentialMean("close", span).memory_rows for span in (MACD_SLOW, MACD_SIGNAL))
 
+_RUNNING_INDICATORS = ("ema_10", "ema_12", "ema_26", "macd_signal", "obv")
+
 
 def with_volatility(bars: DataFrame) -> DataFrame:
     """Add the range, as ``volatility_abs``, and its fraction of the low, as ``volatility_pct``."""
@@ -49,7 +56,7 @@ def with_moves(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     ``true_range`` and ``signed_volume``. The indicators that need these call this themselves, and
     only the first call does any work.
     """
-    if _has_moves(bars):
+    if "close_diff" in bars.columns:
         return bars
     change = "close - lag_close_1d"
     neighbours = {
@@ -99,12 +106,17 @@ def with_average_true_range(
     return with_moves(bars, series).withColumn(f"atr_{rows}", average)
 
 
-def with_on_balance_volume(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def with_on_balance_volume(
+    bars: DataFrame, series: Series = DAILY, start: str | None = None
+) -> DataFrame:
     """Add ``obv``, the running total of the signed volume; null on a series' first row."""
-    return with_moves(bars, series).withColumn("obv", series.running_sum("signed_volume"))
+    totals = with_moves(bars, series).withColumn("obv", series.running_sum("signed_volume"))
+    if start is None:
+        return totals
+    return totals.withColumn("obv", F.expr(f"coalesce({start}.obv + obv, {start}.obv, obv)"))
 
 
-def with_ema(bars: DataFrame, span: int = 10, series: Series = DAILY) -> DataFrame:
+def with_ema(bars: DataFrame, span: int = EMA_SPAN, series: Series = DAILY) -> DataFrame:
     """Add ``ema_<span>``, the exponential mean of the close over the whole past."""
     return with_exponential_means(
         bars, {f"ema_{span}": ExponentialMean("close", span)}, series=series
@@ -118,20 +130,30 @@ def with_macd(
     signal: int = MACD_SIGNAL,
     series: Series = DAILY,
     other_spans: tuple[int, ...] = (),
+    start: str | None = None,
 ) -> DataFrame:
     """Add ``ema_<fast>``, ``ema_<slow>``, their difference ``macd`` and its mean ``macd_signal``.
 
     Exponential means of the close for ``other_spans`` are added in the same pass.
     """
-    closes = {f"ema_{span}": ExponentialMean("close", span) for span in (*other_spans, fast, slow)}
+
+    def mean(name: str, value: str, span: int) -> tuple[str, ExponentialMean]:
+        if start is None:
+            return name, ExponentialMean(value, span)
+        continued = f"coalesce(IF(position = 0, {start}.{name}, NULL), {value})"
+        return name, ExponentialMean(continued, span, _rows_at_start(start))
+
     line = f"ema_{fast} - ema_{slow}"
-    signal_line = {"macd_signal": ExponentialMean(line, signal)}
-    position = "position" if _has_moves(bars) else None
-    means = with_exponential_means(bars, closes, signal_line, series=series, position=position)
-    return means.withColumn("macd", F.expr(line))
+    return with_exponential_means(
+        with_moves(bars, series),
+        dict(mean(f"ema_{span}", "close", span) for span in (*other_spans, fast, slow)),
+        dict([mean("macd_signal", line, signal)]),
+        series=series,
+        position="position",
+    ).withColumn("macd", F.expr(line))
 
 
-def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def with_indicators(bars: DataFrame, series: Series = DAILY, start: str | None = None) -> DataFrame:
     """Add every indicator with its intermediate columns; Spark prunes the ones nobody selects."""
     # Neighbours that do not depend on each other merge into one pass over the series: first the
     # windows over the bars themselves, then those over the moves.
@@ -139,22 +161,26 @@ def with_indicators(bars: DataFrame, series: Series = DAILY) -> DataFrame:
         bars.transform(with_moves, series=series)
         .transform(with_moving_averages, series=series)
         .transform(with_bollinger_bands, series=series)
-        .transform(with_on_balance_volume, series=series)
         .transform(with_average_true_range, series=series)
+        .transform(with_on_balance_volume, series=series, start=start)
         .transform(with_rsi, series=series)
-        .transform(with_macd, series=series, other_spans=(10,))
+        .transform(with_macd, series=series, other_spans=(EMA_SPAN,), start=start)
         .transform(with_volatility)
     )
 
 
+def running_state(start: str | None = None) -> Column:
+    """All that a row's indicators remember of the past, with the ``row_count`` up to the row."""
+    row_count = f"bigint(position + {_rows_at_start(start)}) AS row_count"
+    return F.expr(f"struct({row_count}, {', '.join(_RUNNING_INDICATORS)})")
+
+
 def add_features(clean: DataFrame, series: Series = DAILY) -> DataFrame:
     """Append the 19 volatility, trend, momentum, volume, lag and calendar features."""
-    return (
-        with_indicators(clean, series)
-        .withColumns(calendar_parts(series.time))
-        .selectExpr(*[f"`{name}`" for name in (*clean.columns, *FEATURES)])
-    )
+    columns = [f"`{name}`" for name in (*clean.columns, *FEATURES)]
+    days = with_indicators(clean, series).withColumns(calendar_parts(series.time))
+    return days.selectExpr(*columns)
 
 
-def _has_moves(bars: DataFrame) -> bool:
-    return "close_diff" in bars.columns
+def _rows_at_start(start: str | None) -> str:
+    return "1" if start is None else f"coalesce({start}.row_count, 1)"

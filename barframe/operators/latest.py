@@ -1,21 +1,18 @@
 """Each symbol's newest indicator values, computed so that they can be continued later.
 
-Beside the values comes a ``resume`` point: the running indicators as they stood on a traded day
-some way before the end. As long as no bar up to its ``settled_until`` date changes, the series
-from that day on is all it takes to get the next values. The distance to the end leaves room for
-the sliding windows and for bars that come a few days late.
+Beside the values comes a ``resume`` point: the running ``state`` of a traded day some way before
+the end. As long as no bar up to its ``settled_until`` date changes, the series from its ``date``
+on is all it takes to get the next values. The distance to the end leaves room for the sliding
+windows and for bars that come a few days late.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barframe.functions.windows import DAILY
 from barframe.operators import features
-from barframe.operators.exponential import ExponentialMean, with_exponential_means
 from barframe.schemas import BAR_KEY
 
 LATEST_VALUES = (
-    "row_count",
     "close",
     "ema_10",
     "macd",
@@ -28,39 +25,31 @@ LATEST_VALUES = (
 )
 UNSETTLED_BARS = 20
 
-_CLOSE_SPANS = {"ema_10": 10, "fast": features.MACD_FAST, "slow": features.MACD_SLOW}
-_RUNNING = ("date", "row_count", "obv", "macd_signal", *_CLOSE_SPANS)
-_RESUME_POINT = (
-    "STRUCT<settled_until: DATE, date: DATE, row_count: BIGINT, obv: DOUBLE, macd_signal: DOUBLE,"
-    " ema_10: DOUBLE, fast: DOUBLE, slow: DOUBLE>"
-)
-
 
 def latest_indicators(clean: DataFrame, resume_points: DataFrame | None = None) -> DataFrame:
-    """Per symbol: its last date, :data:`LATEST_VALUES`, and ``resume``, null for a short series.
+    """Per symbol: its last date, ``row_count``, :data:`LATEST_VALUES` and ``resume``.
 
     A symbol with a ``resume`` in ``resume_points`` must start at ``resume.date`` in ``clean``.
-    Any other must be there whole.
+    Any other must be there whole. A short series gets no resume point.
     """
-    if resume_points is None:
-        days = clean.selectExpr("*", f"CAST(NULL AS {_RESUME_POINT}) AS resume")
-    else:
-        days = clean.join(resume_points.select("symbol", "resume"), "symbol", "left")
+    start, old_point = None, "NULL"
+    if resume_points is not None:
+        clean = clean.join(resume_points.select("symbol", "resume"), "symbol", "left")
+        start, old_point = "resume.state", "resume"
+
     traded = "count_if(volume > 0)"
     tail_bars = UNSETTLED_BARS + features.BAND_ROWS
     tails = (
-        days.withColumn("later_bars", DAILY.whole(traded) - DAILY.so_far(traded))
-        .transform(_with_running_indicators)
+        clean.withColumn("later_bars", DAILY.whole(traded) - DAILY.so_far(traded))
+        .transform(features.with_on_balance_volume, start=start)
+        .transform(features.with_macd, other_spans=(features.EMA_SPAN,), start=start)
         .where(f"later_bars <= {tail_bars}")
+        .withColumn("state", features.running_state(start))
     )
-
-    def on_traded_day(value: str, later_bars: int) -> str:
-        return f"max(IF(volume > 0 AND later_bars = {later_bars}, {value}, NULL))"
-
     marks = {
         "last_date": DAILY.whole("max(date)"),
-        "settled_until": DAILY.whole(on_traded_day("date", UNSETTLED_BARS)),
-        "point": DAILY.whole(on_traded_day(f"struct({', '.join(_RUNNING)})", tail_bars)),
+        "settled_until": DAILY.whole(_on_traded_day("date", UNSETTLED_BARS)),
+        "point": DAILY.whole(_on_traded_day("struct(date, state)", tail_bars)),
     }
     return (
         tails.withColumns(marks)
@@ -70,29 +59,13 @@ def latest_indicators(clean: DataFrame, resume_points: DataFrame | None = None)
         .where("date = last_date")
         .selectExpr(
             *BAR_KEY,
+            "state.row_count",
             *LATEST_VALUES,
-            "IF(point IS NULL, resume, struct(settled_until, point.*)) AS resume",
+            f"IF(point IS NULL, {old_point}, struct(settled_until, point.*)) AS resume",
         )
     )
 
 
-def _with_running_indicators(days: DataFrame) -> DataFrame:
-    """Add the indicators that remember the whole past, starting from ``resume`` if there is one."""
-    head_rows = "coalesce(resume.row_count, 1)"
-
-    def mean(name: str, value: str, span: int) -> ExponentialMean:
-        continued = f"coalesce(IF(position = 0, resume.{name}, NULL), {value})"
-        return ExponentialMean(continued, span, head_rows)
-
-    return with_exponential_means(
-        features.with_on_balance_volume(days),
-        {name: mean(name, "close", span) for name, span in _CLOSE_SPANS.items()},
-        {"macd_signal": mean("macd_signal", "fast - slow", features.MACD_SIGNAL)},
-        position="position",
-    ).withColumns(
-        {
-            "macd": F.expr("fast - slow"),
-            "obv": F.expr("coalesce(resume.obv + obv, resume.obv, obv)"),
-            "row_count": F.expr(f"position + {head_rows}"),
-        }
-    )
+def _on_traded_day(value: str, later_bars: int) -> str:
+    """An aggregate that picks a value from the traded day that has so many others after it."""
+    return f"max(IF(volume > 0 AND later_bars = {later_bars}, {value}, NULL))"

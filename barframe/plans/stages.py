@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barframe.concurrency import map_concurrently
 from barframe.operators.charts import CHARTS
 from barframe.operators.cleaning import clean_first_bars, first_bars
-from barframe.operators.features import add_features
 from barframe.operators.labels import training_set
+from barframe.operators.tails import continuable_features
 from barframe.operators.views import VIEWS
 from barframe.plans.warehouse import Warehouse
 from barframe.schemas import BAR_COLUMNS
@@ -50,8 +50,8 @@ def first_feed_bars(
     warehouse: Warehouse, buckets: Collection[int] | None = None
 ) -> DataFrame | None:
     """The first arrival of each day over all deliveries; ``None`` if there has been none."""
-    feed = warehouse.raw.feed(buckets)
-    return None if feed is None else first_bars(feed)
+    names = warehouse.raw.delivery_names()
+    return first_bars(warehouse.raw.deliveries(names, buckets)) if names else None
 
 
 def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
@@ -65,7 +65,7 @@ def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
 
 def save_features(warehouse: Warehouse) -> None:
     """Add the features to the clean stage."""
-    warehouse.features.overwrite(add_features(warehouse.clean.read()))
+    warehouse.features.overwrite(continuable_features(warehouse.clean.read()))
 
 
 def save_views(warehouse: Warehouse, names: Iterable[str] = VIEWS) -> None:

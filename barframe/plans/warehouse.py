@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators.charts import CHARTS
 from barframe.schemas import VIEW_SCHEMAS
+from barframe.sources.bucketing import settle_buckets
 from barframe.sources.export import CsvExport
 from barframe.sources.files import Files
 from barframe.sources.parquet import ParquetTable
 from barframe.sources.raw_stage import RawStage
-from barframe.sources.symbol_table import CsvSymbolTable, SymbolTable, settle_buckets
+from barframe.sources.symbol_table import CsvSymbolTable, SymbolTable
 
 
 class StageLog:
-    """A JSON record of each stage's ``state``: running, finished, stopped, failed or stale."""
+    """A JSON record of each stage's ``state``.
+
+    A stage is ``running``, ``stopped``, ``failed`` or ``finished``. A finished one turns ``stale``
+    when its input changes, or ``patched`` when a refresh has updated its rows but not yet the
+    files that it publishes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files = Files(spark)

@@ -12,8 +12,8 @@ from barframe.operators.features import (
 from barframe.operators.instruments import symbol_time_zones
 from barframe.operators.labels import training_set
 from barframe.plans.warehouse import Warehouse
+from barframe.sources.bucketing import buckets_for
 from barframe.sources.scratch import new_folder
-from barframe.sources.symbol_table import buckets_for
 from barframe.sources.tables import read_table, table_path
 
 

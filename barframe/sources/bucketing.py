@@ -1,31 +1,75 @@
-"""Spark's bucketing for Parquet folders that are known by their path alone.
+"""Spreading series over a fixed number of buckets, by a hash of the symbol.
 
-Windows, joins and aggregates by symbol need no shuffle over a table that is bucketed by symbol.
+Windows, joins and aggregates by symbol need no shuffle over a table that is bucketed this way.
 Spark only takes that from its catalog, so a folder is registered there for the moment of a read or
 write. The entry is an external table: dropping it leaves the files alone.
 """
 
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barframe.sources.files import Files
+
+# The feature table is about five times the size of its compressed input.
+_INPUT_BYTES_PER_BUCKET = 64 << 20
+_SMALLEST_USEFUL_BUCKET = 256 << 10
+# Spark's default limit for a bucketed table.
+_MOST_BUCKETS = 100_000
+
+
+def buckets_for(spark: SparkSession, input_path: str) -> int:
+    """How many buckets suit an input: files of a few hundred MB, and work for all cores."""
+    size = Files(spark).size(input_path)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_USEFUL_BUCKET)
+    return min(max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET)), _MOST_BUCKETS)
+
+
+def settle_buckets(spark: SparkSession, folder: str, proposed: int | None) -> int:
+    """The number of buckets of the tables under a folder. The first proposal stays for good.
+
+    Only an empty folder is taken on, so that no overwrite can hit somebody else's files.
+    """
+    files, path = Files(spark), f"{folder}/layout.json"
+    layout = files.read_record(path)
+    if layout is not None:
+        return layout["buckets"]
+    if proposed is None:
+        raise FileNotFoundError(f"{folder} holds no tables yet; a new one needs a bucket count")
+    if files.glob(folder, "*"):
+        raise FileExistsError(f"{folder} already holds other files; choose an empty folder")
+    files.write_record(path, {"buckets": proposed})
+    return proposed
+
+
+def symbol_bucket(buckets: int) -> Column:
+    """A row's bucket, by the hash that Spark's bucketing and ``repartition`` use too."""
+    return F.expr(f"pmod(hash(symbol), {buckets})")
+
+
+def in_buckets(buckets: Collection[int]) -> Column:
+    """A filter on the column ``bucket``, by which tables are also partitioned."""
+    return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
+
 
 def save_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str, buckets: int) -> None:
-    """Run a writer so that its files are bucketed by symbol."""
-    with _catalog_entry(spark) as name:
-        writer.bucketBy(buckets, "symbol").sortBy("symbol", "date").saveAsTable(name, path=path)
+    """Run a writer so that its files are bucketed by symbol, and sorted by symbol and date."""
+    with _catalog_entry(spark, path) as (name, location):
+        writer.bucketBy(buckets, "symbol").sortBy("symbol", "date").saveAsTable(name, path=location)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:
     """Read a folder that :func:`save_bucketed` wrote."""
-    with _catalog_entry(spark) as name:
+    with _catalog_entry(spark, path) as (name, location):
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY (symbol) INTO {buckets} BUCKETS LOCATION :path",
-            args={"path": path},
+            f" CLUSTERED BY (symbol) INTO {buckets} BUCKETS LOCATION :location",
+            args={"location": location},
         )
         rows = spark.table(name)
     # Renaming takes the table's name off the columns; with it, a union forgets the bucketing.
@@ -33,9 +77,10 @@ def read_bucketed(spark: SparkSession, path: str, schema: StructType, buckets: i
 
 
 @contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+def _catalog_entry(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """An unused table name, and the full path; the catalog has its own base for relative ones."""
     name = f"barframe_{uuid.uuid4().hex}"
     try:
-        yield name
+        yield name, Files(spark).full_path(path)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -15,6 +15,11 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def full_path(self, path: str) -> str:
+        """The absolute path with its file system's scheme."""
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, target = self._resolve(path)

@@ -1,16 +1,20 @@
 """The raw stage: bars as they were delivered, from which everything else can be rebuilt."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.sources import completion
+from barframe.sources.bucketing import in_buckets, symbol_bucket
 from barframe.sources.files import Files
 from barframe.sources.parquet import parquet_writer
-from barframe.sources.symbol_table import SymbolTable, in_buckets, symbol_bucket
+from barframe.sources.symbol_table import SymbolTable
 
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9._-]+")
+_FEED_FOLDER = "delivery=feed-"
+_APPLIED = "_applied.json"
 
 
 class RawStage:
@@ -37,38 +41,45 @@ class RawStage:
         _overwrite(history.selectExpr("*", "'history' AS delivery"), self.path, "delivery")
         completion.mark_finished(self._history_folder, history)
 
-    def add_delivery(self, name: str, bars: DataFrame) -> list[int]:
-        """Save a delivery, replacing one of the same name, and return the buckets it touches."""
+    def history(self) -> DataFrame:
+        """The history's rows."""
+        return self._read([self._history_folder])
+
+    def add_delivery(self, name: str, bars: DataFrame) -> None:
+        """Save a delivery, replacing one of the same name."""
         folder = self._feed_folder(name)
         # A rebalance gathers each bucket's rows but splits an oversized bucket over several tasks.
         rows = bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
         _overwrite(rows, folder, "bucket")
         completion.mark_finished(folder, rows)
-        return [int(path.rpartition("=")[2]) for path in self._files.glob(folder, "bucket=*")]
+
+    def delivery_names(self) -> list[str]:
+        """The deliveries that were saved to their end."""
+        return _names(completion.finished_folders(self.spark, self.path, f"{_FEED_FOLDER}*"))
+
+    def pending_deliveries(self) -> list[str]:
+        """The saved deliveries that are not marked as applied."""
+        marks = self._files.glob(self.path, f"{_FEED_FOLDER}*/{_APPLIED}")
+        applied = set(_names(mark.rpartition("/")[0] for mark in marks))
+        return [name for name in self.delivery_names() if name not in applied]
+
+    def deliveries(self, names: Iterable[str], buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of one or more deliveries, or their rows in the given buckets."""
+        rows = self._read([self._feed_folder(name) for name in names])
+        return (rows if buckets is None else rows.where(in_buckets(buckets))).drop("bucket")
+
+    def buckets_of(self, names: Iterable[str]) -> set[int]:
+        """The buckets in which the named deliveries have rows."""
+        folders = [self._files.glob(self._feed_folder(name), "bucket=*") for name in names]
+        return {int(folder.rpartition("=")[2]) for folder in chain.from_iterable(folders)}
 
     def mark_applied(self, name: str) -> None:
         """Record that all later stages reflect a delivery."""
-        self._files.write_record(f"{self._feed_folder(name)}/_applied.json", {"delivery": name})
+        self._files.write_record(f"{self._feed_folder(name)}/{_APPLIED}", {"delivery": name})
 
     def is_applied(self, name: str) -> bool:
         """Whether :meth:`mark_applied` was called for a delivery."""
-        return self._files.read_record(f"{self._feed_folder(name)}/_applied.json") is not None
-
-    def history(self) -> DataFrame:
-        """The history's rows."""
-        return self._read([self._history_folder])
-
-    def delivery(self, name: str) -> DataFrame:
-        """The rows of one delivery."""
-        return self._read([self._feed_folder(name)]).drop("bucket")
-
-    def feed(self, buckets: Collection[int] | None = None) -> DataFrame | None:
-        """The rows of all finished deliveries, or of some buckets; ``None`` without deliveries."""
-        folders = completion.finished_folders(self.spark, self.path, "delivery=feed-*")
-        if not folders:
-            return None
-        rows = self._read(folders)
-        return (rows if buckets is None else rows.where(in_buckets(buckets))).drop("bucket")
+        return self._files.read_record(f"{self._feed_folder(name)}/{_APPLIED}") is not None
 
     def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
@@ -77,7 +88,11 @@ class RawStage:
     def _feed_folder(self, name: str) -> str:
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery name takes letters, digits and . _ - only, got {name!r}")
-        return f"{self.path}/delivery=feed-{name}"
+        return f"{self.path}/{_FEED_FOLDER}{name}"
+
+
+def _names(feed_folders: Iterable[str]) -> list[str]:
+    return [folder.rpartition(_FEED_FOLDER)[2] for folder in feed_folders]
 
 
 def _overwrite(rows: DataFrame, path: str, partition: str) -> None:

@@ -1,77 +1,20 @@
-"""Saved tables of whole series, laid out so that single symbols can be replaced.
+"""Saved tables of whole series, whose ends can be replaced without rewriting them.
 
-A table is an ordinary Parquet or CSV folder, partitioned by ``bucket``, a hash of the symbol. Any
-tool can read it. Replacing symbols rewrites their buckets and leaves all other files alone.
+As written by a run, a table is an ordinary Parquet or CSV folder, partitioned by ``bucket``, a
+hash of the symbol. A refresh leaves those files alone and adds a patch: new rows for some symbols
+from a cut date on. Readers in this library apply the patches. Other tools skip them, and so see
+the table as of its last overwrite.
 """
 
-import math
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barframe.functions.windows import DAILY
-from barframe.sources.bucketing import read_bucketed, save_bucketed
-from barframe.sources.completion import finished_schema, is_finished, mark_finished
-from barframe.sources.csv_tables import csv_writer, read_csv
-from barframe.sources.files import Files
-from barframe.sources.parquet import parquet_writer
-
-# The feature table is about five times the size of its compressed input.
-_INPUT_BYTES_PER_BUCKET = 64 << 20
-_SMALLEST_USEFUL_BUCKET = 256 << 10
-# Beyond this, listing folders and tracking shuffle blocks costs more than smaller tasks gain. It
-# is also Spark's default limit for a bucketed table.
-_MOST_BUCKETS = 100_000
-
-
-def buckets_for(spark: SparkSession, input_path: str) -> int:
-    """How many buckets suit an input: files of a few hundred MB, and work for all cores."""
-    size = Files(spark).size(input_path)
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_USEFUL_BUCKET)
-    return min(max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET)), _MOST_BUCKETS)
-
-
-def settle_buckets(spark: SparkSession, folder: str, proposed: int | None) -> int:
-    """The number of buckets of the tables under a folder. The first proposal stays for good.
-
-    Only an empty folder is taken on, so that no overwrite can hit somebody else's files.
-    """
-    files, path = Files(spark), f"{folder}/layout.json"
-    layout = files.read_record(path)
-    if layout is not None:
-        return layout["buckets"]
-    if proposed is None:
-        raise FileNotFoundError(f"{folder} holds no tables yet; a new one needs a bucket count")
-    if files.glob(folder, "*"):
-        raise FileExistsError(f"{folder} already holds other files; choose an empty folder")
-    files.write_record(path, {"buckets": proposed})
-    return proposed
-
-
-def symbol_bucket(buckets: int) -> Column:
-    """A row's bucket.
-
-    This is the hash behind ``repartition(buckets, "symbol")``, so rows that were spread that way
-    for their windows are written without another shuffle, one file per bucket.
-    """
-    return F.expr(f"pmod(hash(symbol), {buckets})")
-
-
-def in_buckets(buckets: Collection[int]) -> Column:
-    """A partition filter for the given buckets."""
-    return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
-
-
-def in_time_order(rows: DataFrame, *leading: str) -> DataFrame:
-    """Bring each symbol's rows into one task, sorted by ``leading``, symbol and date.
-
-    The order comes from a window because that makes Spark shuffle exactly if it has to. After a
-    plain repartition it may skip the shuffle and still split a bucket's file between tasks.
-    """
-    numbered = rows.withColumn("_position", DAILY.position())
-    return numbered.sortWithinPartitions(*leading, "symbol", "_position").drop("_position")
+from barframe.sources import bucketing, completion
+from barframe.sources.csv_tables import csv_writer, in_time_order, read_csv
+from barframe.sources.parquet import ParquetTable, parquet_writer
 
 
 class SymbolTable:
@@ -81,57 +24,74 @@ class SymbolTable:
         self.spark = spark
         self.path = path
         self.buckets = buckets
+        self._patches = f"{path}/_refreshes/patches"
 
     def is_complete(self) -> bool:
         """Whether the last overwrite ran to its end."""
-        return is_finished(self.spark, self.path)
+        return completion.is_finished(self.spark, self.path)
 
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The saved rows, or those of the given buckets."""
-        rows = self._scan(finished_schema(self.spark, self.path))
+    def read(self, buckets: Collection[int] | None = None, with_hidden: bool = False) -> DataFrame:
+        """The current rows, or those of some buckets. Columns that start with ``_`` are hidden."""
+        schema = completion.finished_schema(self.spark, self.path)
+        rows = self._scan(schema)
         # An empty table has no partition to take the column from.
         if buckets is not None and "bucket" in rows.columns:
-            rows = rows.where(in_buckets(buckets))
-        return rows.drop("bucket")
+            rows = rows.where(bucketing.in_buckets(buckets))
+        rows = rows.drop("bucket")
+        if folders := self._patch_folders():
+            rows = self._apply_patches(rows, folders, buckets)
+        hidden = [] if with_hidden else [name for name in schema.names if name.startswith("_")]
+        return rows.drop(*hidden)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._save(self._with_bucket(self._spread(rows)), "static")
-        mark_finished(self.path, rows)
-
-    def overwrite_buckets(self, buckets: Collection[int], rows: DataFrame) -> None:
-        """Replace the given buckets by ``rows``, which must all belong to them."""
-        self._replace(buckets, self._spread(rows))
-
-    def replace_symbols(
-        self, symbols: DataFrame, buckets: Collection[int], rows: DataFrame
-    ) -> None:
-        """Replace all rows of ``symbols``, which lie in ``buckets``, by ``rows``."""
-        kept = self.read(buckets).join(symbols.select("symbol"), "symbol", "left_anti")
-        self._replace(buckets, self._spread(rows).unionByName(self._spread(kept)))
-
-    def _replace(self, buckets: Collection[int], rows: DataFrame) -> None:
-        written = Observation()
-        watched = self._with_bucket(rows).observe(written, F.expr("collect_set(bucket) AS buckets"))
-        self._save(watched, "dynamic")
-        # A dynamic overwrite leaves a bucket as it was if none of the new rows falls into it.
-        for bucket in set(buckets) - set(written.get.get("buckets") or ()):
-            nothing = self._with_bucket(rows.limit(0)).write
-            _by_bucket(nothing, "static").save(f"{self.path}/bucket={bucket}")
+        """Replace the whole table, patches included."""
+        self._save(self._spread(rows).withColumn("bucket", bucketing.symbol_bucket(self.buckets)))
+        completion.mark_finished(self.path, rows)
+
+    def patch(self, cuts: DataFrame, rows: DataFrame) -> None:
+        """Replace each ``symbol`` in ``cuts``, from its ``cut`` date on, by ``rows``."""
+        folder = f"{self._patches}/_patch={self.patch_count() + 1}"
+        markers = cuts.selectExpr("symbol", "cut AS _cut")
+        patch = rows.unionByName(markers, allowMissingColumns=True)
+        ParquetTable(self.spark, folder).overwrite(patch)
+
+    def patch_count(self) -> int:
+        """The number of finished patches since the last overwrite."""
+        return len(self._patch_folders())
+
+    def _patch_folders(self) -> list[str]:
+        return completion.finished_folders(self.spark, self._patches, "_patch=*")
+
+    def _apply_patches(
+        self, saved: DataFrame, folders: list[str], buckets: Collection[int] | None
+    ) -> DataFrame:
+        """Keep each row that no later patch cuts off. The saved rows are not shuffled for it."""
+        reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
+        patches = reader.option("basePath", self._patches).parquet(*folders)
+        if buckets is not None:
+            patches = patches.withColumn("bucket", bucketing.symbol_bucket(self.buckets))
+            patches = patches.where(bucketing.in_buckets(buckets))
+        cuts = patches.where("_cut IS NOT NULL").selectExpr(
+            "symbol AS _of", "_cut", "_patch AS _by"
+        )
+        added = self._spread(patches.where("_cut IS NULL").drop("_cut", "bucket"))
+        return (
+            saved.selectExpr("*", "0 AS _patch")
+            .unionByName(added)
+            .join(cuts, F.expr("symbol = _of AND date >= _cut AND _patch < _by"), "left_anti")
+            .drop("_patch")
+        )
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """One task per bucket. Spark skips the shuffle for rows that already lie that way."""
         return rows.repartition(self.buckets, "symbol")
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", symbol_bucket(self.buckets))
-
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = _by_bucket(parquet_writer(rows), overwrite_mode)
-        save_bucketed(self.spark, writer, self.path, self.buckets)
+    def _save(self, rows: DataFrame) -> None:
+        writer = _by_bucket(parquet_writer(rows))
+        bucketing.save_bucketed(self.spark, writer, self.path, self.buckets)
 
     def _scan(self, schema: StructType) -> DataFrame:
-        return read_bucketed(self.spark, self.path, schema, self.buckets)
+        return bucketing.read_bucketed(self.spark, self.path, schema, self.buckets)
 
 
 class CsvSymbolTable(SymbolTable):
@@ -141,8 +101,8 @@ class CsvSymbolTable(SymbolTable):
         super().__init__(spark, path, buckets)
         self.schema = schema
 
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
-        _by_bucket(csv_writer(in_time_order(rows, "bucket")), overwrite_mode).save(self.path)
+    def _save(self, rows: DataFrame) -> None:
+        _by_bucket(csv_writer(in_time_order(rows, "bucket"))).save(self.path)
 
     def _scan(self, schema: StructType) -> DataFrame:
         rows = read_csv(self.spark, self.path, StructType.fromDDL(self.schema))
@@ -150,6 +110,5 @@ class CsvSymbolTable(SymbolTable):
         return rows.fillna({"symbol": ""})
 
 
-def _by_bucket(writer: DataFrameWriter, overwrite_mode: str) -> DataFrameWriter:
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy("bucket")
+def _by_bucket(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket")

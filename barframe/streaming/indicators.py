@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from barframe.operators.cleaning import clean_first_bars, first_bars, has_key
 from barframe.operators.latest import latest_indicators
 from barframe.schemas import BAR_KEY
+from barframe.sources.bucketing import settle_buckets, symbol_bucket
 from barframe.sources.keyed_table import KeyedTable
 from barframe.sources.parquet import ParquetTable, save_parquet
-from barframe.sources.symbol_table import SymbolTable, settle_buckets, symbol_bucket
+from barframe.sources.symbol_table import SymbolTable
 from barframe.streaming.job import StreamJob, for_each_revision
 
 
@@ -32,7 +33,7 @@ class IndicatorStateJob(StreamJob):
         """Publish the values of raw history. Call this once, before the first start."""
         self.history.overwrite(first_bars(history))
         bars = self.history.read()
-        clean = clean_first_bars(bars, partitions=self.history.buckets)
+        clean = clean_first_bars(bars)
         self.latest.overwrite(latest_indicators(clean))
         self.recent_history.overwrite(_from_resume_point(bars, self.latest.read(), "left"))
 

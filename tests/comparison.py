@@ -12,12 +12,16 @@ RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-9
 
 
-def defined_result(name: str, data_dir: str) -> pa.Table:
-    """What the named SQL definition returns over a data folder."""
+def defined_result(name: str, data_dir: str, raw_bars: str | None = None) -> pa.Table:
+    """What the named SQL definition returns over a data folder.
+
+    ``raw_bars`` may name another definition to stand in for that table.
+    """
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return pa.table(connection.sql(definition(name)))
+        stand_in = f"WITH raw_bars AS MATERIALIZED ({definition(raw_bars)})" if raw_bars else ""
+        return pa.table(connection.sql(f"{stand_in} FROM ({definition(name)})"))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -5,11 +5,16 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from barframe.operators.cleaning import clean_bars
 from barframe.operators.features import add_features
+from barframe.operators.labels import training_set
 from barframe.operators.quality import rejected_rows
+from barframe.operators.views import VIEWS
 from barframe.queries import inputs, market, quality, signals, views
+from barframe.sources.csv_tables import in_time_order
+from barframe.sources.symbol_table import SymbolTable
 from barframe.sources.tables import read_table
 
 
@@ -54,6 +59,20 @@ def test_spreading_series_over_buckets_costs_no_extra_shuffle(spark, sample_dir)
     assert shuffle_keys(add_features(clean).repartition(5, "symbol")) == ["symbol", "symbol, date"]
 
 
+def test_nothing_that_is_built_on_a_saved_stage_shuffles(spark, sample_dir, tmp_path):
+    stage = SymbolTable(spark, str(tmp_path), 3)
+    stage.overwrite(inputs.clean(spark, sample_dir))
+    features = add_features(stage.read())
+    export = in_time_order(training_set(features))
+    for rows in (export, *(view(features) for view in VIEWS.values())):
+        assert shuffle_keys(rows) == [] and "Bucketed: true" in plan_of(rows)
+
+    patched = stage.read().where("date > '2024-12-01'")
+    stage.patch(patched.groupBy("symbol").agg(F.min("date").alias("cut")), patched)
+    above_the_saved_rows = plan_of(add_features(stage.read())).partition("Bucketed: true")[0]
+    assert "Exchange" not in above_the_saved_rows
+
+
 def test_a_symbol_filter_reaches_the_scan_and_unused_work_is_pruned(spark, sample_dir):
     plan = plan_of(inputs.features(spark, sample_dir).where("symbol = 'A'").select("sma_10"))
     assert "EqualTo(symbol,A)" in plan

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,10 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barframe.sources import scratch
+from barframe.sources.bucketing import symbol_bucket
 from barframe.sources.completion import UnfinishedOutputError
 from barframe.sources.keyed_table import KeyedTable
-from barframe.sources.symbol_table import SymbolTable, symbol_bucket
-from tests.builders import clean_table, series, table
+from barframe.sources.symbol_table import SymbolTable
+from tests.builders import clean_table, columns, day, series, table
+from tests.comparison import assert_same_rows
 
 
 def pairs(spark, **values):
@@ -58,23 +61,34 @@ def test_an_overwrite_that_fails_while_writing_is_not_taken_for_a_table(spark, t
         saved.read()
 
 
-@pytest.mark.parametrize("neighbours", [True, False])
-@pytest.mark.parametrize("new_closes", [[7.0], []])
-def test_replacing_a_symbol_rewrites_only_its_bucket(spark, tmp_path, neighbours, new_closes):
-    bars = clean_table(spark, [row for name in "ABCDEFGH" for row in series([1, 2], symbol=name)])
-    bucket_of = dict(bars.select("symbol", symbol_bucket(3)).collect())
-    bucket = bucket_of["A"]
-    others = [s for s in "BCDEFGH" if neighbours or bucket_of[s] != bucket]
-    saved = SymbolTable(spark, str(tmp_path), 3)
-    saved.overwrite(bars.where(F.col("symbol").isin("A", *others)))
-    untouched = {p for p in tmp_path.glob("*/*.parquet") if p.parent.name != f"bucket={bucket}"}
+def test_patches_replace_the_ends_of_series_and_leave_the_files_alone(spark, tmp_path):
+    def patch(symbol, start, closes):
+        cuts = table(spark, [(symbol, day(start))], "symbol STRING, cut DATE")
+        saved.patch(cuts, clean_table(spark, series(closes, start=start, symbol=symbol)))
+
+    bars = clean_table(spark, [row for name in "ABC" for row in series([1, 2, 3, 4], symbol=name)])
+    saved = SymbolTable(spark, str(tmp_path / "it's 100% mine"), 3)
+    saved.overwrite(bars)
+    patch("A", "2024-01-03", [30, 40, 50])
+    patch("A", "2024-01-04", [400])
+    patch("B", "2024-01-01", [])
+    patch("D", "2024-01-01", [7])
+
+    current = columns(saved.read(), "symbol", "date")
+    assert "".join(current["symbol"]) == "AAAACCCCD"
+    assert current["close"] == [1, 2, 30, 400, 1, 2, 3, 4, 7]
+    for bucket in range(3):
+        assert_same_rows(saved.read([bucket]), saved.read().where(symbol_bucket(3) == bucket))
+    assert_same_rows(spark.read.parquet(saved.path).drop("bucket"), bars)
+    saved.overwrite(bars)
+    assert saved.patch_count() == 0
 
-    symbols = table(spark, [("A",)], "symbol STRING")
-    saved.replace_symbols(symbols, [bucket], clean_table(spark, series(new_closes)))
 
-    expected = [("A", close) for close in new_closes] + [(s, c) for s in others for c in (1, 2)]
-    assert sorted(map(tuple, saved.read().select("symbol", "close").collect())) == expected
-    assert untouched and untouched <= set(tmp_path.glob("*/*.parquet"))
+def test_a_relative_path_means_the_working_directory(spark, tmp_path):
+    saved = SymbolTable(spark, os.path.relpath(tmp_path / "bars"), 2)
+    saved.overwrite(clean_table(spark, series([1, 2])))
+    assert saved.read().count() == 2 and list(tmp_path.glob("bars/bucket=*/*.parquet"))
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):

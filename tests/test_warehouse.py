@@ -2,8 +2,10 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from barframe.cli import main
 from barframe.concurrency import map_concurrently
@@ -12,9 +14,9 @@ from barframe.plans.refresh import apply_delivery
 from barframe.plans.run import STAGES, run, run_stage
 from barframe.plans.warehouse import Warehouse
 from barframe.sources.completion import UnfinishedOutputError
-from barframe.sources.symbol_table import symbol_bucket
-from tests.builders import bar, series, table, weekdays
-from tests.comparison import assert_same_rows
+from barframe.sources.tables import read_table
+from tests.builders import bar, columns, series, table, weekdays
+from tests.comparison import assert_same_rows, defined_result
 
 BUCKETS = 3
 
@@ -116,38 +118,59 @@ def test_a_failed_stage_stops_the_run_and_its_half_output_is_redone(warehouse, o
 
 def test_deliveries_in_any_order_and_twice_equal_a_rebuild(spark, warehouse, of_history_and_feed):
     later, earlier = (table(spark, rows, "bar_updates") for rows in (FEED[3:], FEED[:4]))
+    files_of_the_run = data_files(warehouse.root)
     assert apply_delivery(warehouse, "later", later)
-    before = data_files(warehouse.features.path)
     assert apply_delivery(warehouse, "earlier", earlier)
-    rewritten = {file.parent.name for file in before - data_files(warehouse.features.path)}
-    assert rewritten == {f"bucket={earlier.select(symbol_bucket(BUCKETS)).first()[0]}"}
-
-    before = data_files(warehouse.root)
+    files = data_files(warehouse.root)
     assert not apply_delivery(warehouse, "later", later)
-    assert data_files(warehouse.root) == before
-    assert run(warehouse, resume=True) == ["export", "charts"]
-    assert_same_outputs(warehouse, of_history_and_feed)
+    assert files_of_the_run < files == data_files(warehouse.root)
 
+    last_patch = spark.read.parquet(f"{warehouse.features.path}/_refreshes/patches/_patch=2")
+    assert columns(last_patch.dropna(subset="date"))["date"] == weekdays(48)[34:]
+    assert run(warehouse, resume=True) == ["views", "export", "charts"]
+    assert_same_outputs(warehouse, of_history_and_feed)
 
-def test_a_crash_while_swapping_files_loses_nothing(spark, warehouse, of_history_and_feed):
-    def lose_the_buckets(symbols, buckets, rows):
-        warehouse.training.overwrite_buckets(buckets, rows.limit(0))
-        raise OSError("made-up failure")
 
-    feed = table(spark, FEED, "bar_updates")
-    warehouse.training.replace_symbols = lose_the_buckets
+def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_history_and_feed):
+    warehouse.training.patch = Mock(side_effect=OSError("made-up failure"))
     with pytest.raises(OSError, match="made-up failure"):
-        apply_delivery(warehouse, "feed", feed)
+        apply_delivery(warehouse, "first", table(spark, FEED[:5], "bar_updates"))
 
     reopened = Warehouse(spark, warehouse.root)
-    assert apply_delivery(reopened, "feed", feed)
+    assert reopened.raw.pending_deliveries() == ["first"]
+    apply_delivery(reopened, "second", table(spark, FEED[5:], "bar_updates"))
+    assert reopened.raw.pending_deliveries() == []
     run(reopened, resume=True)
     assert_same_outputs(reopened, of_history_and_feed)
 
 
+def test_piled_up_patches_are_compacted(spark, warehouse, of_history_and_feed):
+    apply_delivery(warehouse, "all", table(spark, FEED, "bar_updates"), max_patches=1)
+    assert not list(Path(warehouse.root).rglob("_patch=*"))
+    assert_same_outputs(warehouse, of_history_and_feed)
+
+
+def test_every_patched_table_equals_its_definition_on_dirty_data(spark, odd_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), BUCKETS)
+    run(warehouse, read_table(spark, odd_dir, "raw_bars"), stop_after="training")
+    feed = read_table(spark, odd_dir, "bar_updates")
+    is_january = F.col("date").startswith("2025-01").eqNullSafe(True)
+    is_high = F.col("seq") > 300
+    for number, part in enumerate([is_high, ~is_high & ~is_january, ~is_high & is_january]):
+        apply_delivery(warehouse, str(number), feed.where(part))
+
+    warehouse.create_temp_views()
+    stages = {"clean": "clean_bars", "features": "feature_table", "training": "training_set"}
+    for name in (*stages, *warehouse.views):
+        expected = defined_result(stages.get(name, name), odd_dir, raw_bars="history_and_feed")
+        assert_same_rows(spark.table(name), expected)
+
+
 def test_mistaken_arguments_are_refused(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path / "nothing"))
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), BUCKETS)
     with pytest.raises(ValueError, match="no stage or output"):
         run(warehouse, stop_after="views/hourly")
     with pytest.raises(ValueError, match="needs a source"):
