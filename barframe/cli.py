@@ -13,16 +13,21 @@ from barframe.queries.catalogue import all_queries
 from barframe.schemas import INPUT_SCHEMAS
 from barframe.session import create_session
 from barframe.sources.bucketing import buckets_for
+from barframe.sources.completion import UnfinishedOutputError
 from barframe.sources.csv_files import read_download_folder
 from barframe.streaming.refresh import RefreshJob
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except (FileExistsError, FileNotFoundError, UnfinishedOutputError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _session() -> SparkSession:

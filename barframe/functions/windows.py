@@ -1,10 +1,13 @@
 """Window expressions over a table of time series."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONG_FRAME = 40
+
 
 @dataclass(frozen=True)
 class Series:
@@ -80,20 +83,29 @@ class Series:
         return F.expr(f"CASE WHEN ({value}) IS NOT NULL THEN {total} END")
 
     def rolling_mean(self, value: str, rows: int) -> Column:
-        """The mean of the last ``rows`` values; null unless all of them exist."""
-        return self._rolling("avg", value, rows)
+        """The mean of the last ``rows`` values; null unless all of them exist.
+
+        Spark sums a sliding frame afresh for every row, so a long one is put together from the
+        sums of a short one.
+        """
+        part = 1
+        if rows > _LONG_FRAME:
+            part = max(size for size in range(1, math.isqrt(rows) + 1) if rows % size == 0)
+        if part == 1:
+            return F.expr(self._rolling("avg", value, rows))
+        total = self._rolling("sum", value, part)
+        parts = [f"lag({total}, {back}) {self._over()}" for back in range(0, rows, part)]
+        return F.expr(f"({' + '.join(parts)}) / {rows}")
 
     def rolling_std(self, value: str, rows: int) -> Column:
         """The sample deviation of the last ``rows`` values; null unless all of them exist."""
-        return self._rolling("stddev_samp", value, rows)
+        return F.expr(self._rolling("stddev_samp", value, rows))
 
-    def _rolling(self, function: str, value: str, rows: int) -> Column:
+    def _rolling(self, function: str, value: str, rows: int) -> str:
         if rows < 1:
             raise ValueError(f"a rolling window needs at least one row, got {rows}")
         over = self._over(f"ROWS {rows - 1} PRECEDING")
-        return F.expr(
-            f"CASE WHEN count({value}) {over} = {rows} THEN {function}({value}) {over} END"
-        )
+        return f"CASE WHEN count({value}) {over} = {rows} THEN {function}({value}) {over} END"
 
     def _over(self, frame: str = "") -> str:
         keys = ", ".join(f"`{key}`" for key in self.keys)

@@ -11,14 +11,14 @@ from barframe.sources.parquet import save_parquet
 
 logger = logging.getLogger(__name__)
 
-_SCORE_STEPS = 100_000
+_SCORE_STEPS = 10_000
 _LEAST_PROBABILITY = 1e-15
 
 
 def evaluate(scored: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
     """``row_count``, ``accuracy``, ``log_loss`` and ``auc``, overall or for each of ``groups``.
 
-    The ROC curve is taken from counts per score at five decimals, with ties counting half, so
+    The ROC curve is taken from counts per score at four decimals, with ties counting half, so
     only those counts are sorted and never the rows. ``auc`` is null unless both labels occur.
     """
     likelihood = f"greatest(IF({label} = 1, {score}, 1 - {score}), {_LEAST_PROBABILITY})"

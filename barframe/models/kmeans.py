@@ -4,13 +4,20 @@ MLlib's DataFrame estimator starts at random and can end with empty clusters. St
 split makes the result repeatable and never worse than that split.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 Centre = tuple[float, ...]
 
+_SETTLED_SHARE = 0.995
+# Points that differ only by floating-point noise could otherwise change places for ever.
+_MAX_STEPS = 100
+
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The index of the centre nearest to a row's point; the lowest of equally near ones."""
@@ -19,27 +26,30 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 
 def fit_kmeans(
-    points: DataFrame, columns: Sequence[str], start: Column, clusters: int, settled: float = 0.995
+    points: DataFrame, columns: Sequence[str], start: Column, clusters: int
 ) -> tuple[Column, dict[int, Centre]]:
-    """Refine the assignment ``start`` until the share ``settled`` of the points stays put.
+    """Refine the assignment ``start`` until nearly all points are nearest to their own mean.
 
     Returns the final assignment and each of its clusters' mean. There are ``clusters`` of them
     unless there are fewer distinct points. ``points`` is read once per step.
     """
     assignment = start
     means, _ = _step(points, columns, assignment, assignment)
-    while means:
+    if not means:
+        return assignment, means
+    for _ in range(_MAX_STEPS):
         centres = list(dict.fromkeys(means.values()))
         while len(centres) < clusters and (outlier := _farthest_point(points, columns, centres)):
             centres.append(outlier)
-        own_centre = F.create_map(
-            *[F.lit(n) for label, mean in means.items() for n in (label, centres.index(mean))]
-        )[assignment]
+        places = ", ".join(f"{label}, {centres.index(mean)}" for label, mean in means.items())
+        own_centre = F.expr(f"map({places})")[assignment]
         nearest = nearest_centre(columns, centres)
         next_means, share_unmoved = _step(points, columns, nearest, own_centre)
-        if share_unmoved >= settled and len(next_means) <= len(means) <= len(centres):
+        if share_unmoved >= _SETTLED_SHARE and centres == list(means.values()):
             break
         assignment, means = nearest, next_means
+    else:
+        logger.warning("k-means has not settled after %d steps", _MAX_STEPS)
     return assignment, means
 
 

@@ -20,7 +20,7 @@ from barframe.sources.scratch import materialise
 REGIME_AXES = {
     "momentum": "rsi_14 / 100",
     "band_position": "(close - bb_lower) / (bb_upper - bb_lower)",
-    "activity": "volume / (volume + ma_vol_7d)",
+    "activity": "coalesce(try_divide(volume, volume + ma_vol_7d), 0)",
 }
 _NARROWEST_BAND = 1e-6
 

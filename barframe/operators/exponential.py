@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.windows import DAILY, Series
 
-_LARGEST_FACTOR = 1e200
+_LARGEST_FACTOR = 1e100
 _NEGLIGIBLE_WEIGHT = 1e-30
 
 

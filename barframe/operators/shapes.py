@@ -23,7 +23,7 @@ from barframe.sources.scratch import materialise
 
 ship_with_tasks(__name__)
 
-SHAPES_PER_CELL = 128
+SHAPES_PER_CELL = 256
 TARGET_RECALL = 0.98
 
 # These bound what is collected and broadcast, at 16 MB for shapes of 30 days.

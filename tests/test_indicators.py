@@ -65,6 +65,15 @@ def test_exponential_means_stay_exact_far_beyond_one_block(spark, spans):
         np.testing.assert_allclose(got[name], pd.Series(closes).ewm(span=mean.span).mean(), 1e-12)
 
 
+def test_long_rolling_means_need_every_value_of_their_window(spark):
+    closes = pd.Series(random_walk(500)).mask(lambda values: values.index == 230)
+    rows = zip(["A"] * 500, weekdays(500), closes.replace(np.nan, None))
+    days = table(spark, rows, "symbol STRING, date DATE, close DOUBLE")
+    got = columns(days.withColumns({str(n): DAILY.rolling_mean("close", n) for n in (53, 200)}))
+    for n in (53, 200):
+        np.testing.assert_allclose(np.array(got[str(n)], float), closes.rolling(n).mean(), 1e-12)
+
+
 def test_impossible_window_lengths_are_refused(spark):
     with pytest.raises(ValueError, match="span above 1"):
         features.with_ema(clean_table(spark, []), span=1)

@@ -1,5 +1,6 @@
 """Runs, restarts and refreshes end with the outputs of one uninterrupted run over all the data."""
 
+import re
 import shutil
 from pathlib import Path
 from unittest.mock import Mock
@@ -192,6 +193,8 @@ def test_the_command_line_goes_from_a_csv_file_to_a_refreshed_export(spark, tmp_
     main(["run", root, "--csv", str(download)])
     assert Warehouse(spark, root).export.read().count() == 15
     main(["stream", root, "--inbox", inbox])
+    (delivery,) = Warehouse(spark, root).raw.delivery_names()
+    assert re.fullmatch(r"[0-9a-f-]{36}\.1", delivery)
     main(["status", root])
     assert "export    stale" in capsys.readouterr().out
     main(["resume", root])
