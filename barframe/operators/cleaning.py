@@ -125,32 +125,37 @@ def clean_bars(
     the prices and the volume, such as ``adj_close``, pass through and are null on filled days.
     ``partitions`` fixes the number of tasks that the series are spread over.
     """
-    return clean_first_bars(first_bars(raw, order, series), series=series, partitions=partitions)
+    return clean_first_bars(_spread(first_bars(raw, order, series), series, partitions), series)
 
 
-def clean_first_bars(
-    history: DataFrame,
-    feed: DataFrame | None = None,
-    symbols: DataFrame | None = None,
-    series: Series = DAILY,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Finish cleaning the :func:`first_bars` of a history, and of a feed that came after it.
+def clean_first_bars(winners: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Finish cleaning the result of :func:`first_bars` or :func:`merge_feed`."""
+    return fill_calendar(_usable(winners).drop("feed_seq"), series)
 
-    The feed only adds days that the history never delivered, validly or not, and only the columns
-    that the history has. ``symbols`` limits the work to the symbols that it lists, once each.
-    """
 
-    def spread(bars: DataFrame) -> DataFrame:
-        if symbols is not None:
-            bars = of_symbols(bars, symbols)
-        return bars if partitions is None else bars.repartition(partitions, *series.keys)
+def first_feed_bars(feed: DataFrame) -> DataFrame:
+    """The :func:`first_bars` of feed messages, each with its ``feed_seq``. Works on a stream."""
+    return first_bars(feed.selectExpr("*", "seq AS feed_seq").drop("received_at"))
 
-    # Each side is spread on its own, so that a history saved in buckets stays where it lies.
-    winners = spread(history)
-    if feed is not None:
-        winners = _prefer_history(winners, spread(feed), series)
-    return fill_calendar(_usable(winners), series)
+
+def merge_feed(known: DataFrame, feed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add :func:`first_feed_bars` to the first bars of a history, or to an earlier merge.
+
+    A day of the history always stays, valid or not; otherwise the lowest ``feed_seq`` wins. So
+    merges can come in any order and be repeated. Columns that the history lacks are left out.
+    """
+    surplus = set(feed.columns) - {*known.columns, "feed_seq"}
+    # Each side is spread on its own, so that bars which were saved in buckets stay where they lie.
+    offers = _spread(known, DAILY, partitions).unionByName(
+        _spread(feed.drop(*surplus), DAILY, partitions), allowMissingColumns=True
+    )
+    # A day has at most two offers, and the sort that filling needs anyway can settle them.
+    in_turn = Window.partitionBy("symbol").orderBy("date", F.asc_nulls_first("feed_seq"))
+    return (
+        offers.withColumn("_previous", F.lag("date").over(in_turn))
+        .where("_previous IS DISTINCT FROM date")
+        .drop("_previous")
+    )
 
 
 def of_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -177,18 +182,8 @@ def _first_rows(
     return groups.agg(*map(F.expr, [first, *counted])).select("*", "_first.*").drop("_first")
 
 
-def _prefer_history(history: DataFrame, feed: DataFrame, series: Series) -> DataFrame:
-    """Settle the at most two offers of a day in the sort that filling needs anyway."""
-    later = feed.drop(*set(feed.columns) - set(history.columns))
-    offers = history.selectExpr("*", "false AS _from_feed").unionByName(
-        later.selectExpr("*", "true AS _from_feed"), allowMissingColumns=True
-    )
-    in_turn = Window.partitionBy(*series.keys).orderBy(series.time, "_from_feed")
-    return (
-        offers.withColumn("_previous", F.lag(series.time).over(in_turn))
-        .where(f"_previous IS DISTINCT FROM {series.time}")
-        .drop("_from_feed", "_previous")
-    )
+def _spread(bars: DataFrame, series: Series, partitions: int | None) -> DataFrame:
+    return bars if partitions is None else bars.repartition(partitions, *series.keys)
 
 
 def _usable(judged: DataFrame) -> DataFrame:

@@ -4,14 +4,20 @@ The clean, feature and training stages are bucketed by symbol, so nothing after
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barframe.concurrency import map_concurrently
 from barframe.operators.charts import CHARTS
-from barframe.operators.cleaning import clean_first_bars, first_bars
+from barframe.operators.cleaning import (
+    clean_bars,
+    clean_first_bars,
+    first_bars,
+    first_feed_bars,
+    merge_feed,
+)
 from barframe.operators.labels import training_set
 from barframe.operators.tails import continuable_features
 from barframe.operators.views import VIEWS
@@ -38,29 +44,24 @@ def save_raw(warehouse: Warehouse, source: DataFrame) -> None:
     warehouse.raw.overwrite(parse_files(source))
 
 
-def first_history_bars(warehouse: Warehouse) -> DataFrame:
-    """The first arrival of each day in the saved history. Its extra columns play no part."""
+def first_raw_bars(warehouse: Warehouse) -> DataFrame:
+    """The first arrival of each day in the history and all deliveries, without extra columns."""
     history = warehouse.raw.history()
     order = ("seq",) if "seq" in history.columns else LINE_ORDER
     known = [name for name in BAR_COLUMNS if name in history.columns]
-    return first_bars(history.selectExpr(*order, *known), order)
-
-
-def first_feed_bars(
-    warehouse: Warehouse, buckets: Collection[int] | None = None
-) -> DataFrame | None:
-    """The first arrival of each day over all deliveries; ``None`` if there has been none."""
-    names = warehouse.raw.delivery_names()
-    return first_bars(warehouse.raw.deliveries(names, buckets)) if names else None
+    winners = first_bars(history.selectExpr(*order, *known), order)
+    if names := warehouse.raw.delivery_names():
+        feed = first_feed_bars(warehouse.raw.deliveries(names))
+        return merge_feed(winners, feed, warehouse.buckets)
+    return winners.repartition(warehouse.buckets, "symbol")
 
 
 def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Clean the raw stage, or a table of ``raw`` bars that is already stored somewhere else."""
     if raw is None:
-        history, feed = first_history_bars(warehouse), first_feed_bars(warehouse)
+        warehouse.clean.overwrite(clean_first_bars(first_raw_bars(warehouse)))
     else:
-        history, feed = first_bars(raw), None
-    warehouse.clean.overwrite(clean_first_bars(history, feed, partitions=warehouse.buckets))
+        warehouse.clean.overwrite(clean_bars(raw, partitions=warehouse.buckets))
 
 
 def save_features(warehouse: Warehouse) -> None:

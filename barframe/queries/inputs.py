@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barframe.operators.cleaning import clean_bars, clean_first_bars, first_bars, valid_bars
+from barframe.operators.cleaning import (
+    clean_bars,
+    clean_first_bars,
+    first_bars,
+    first_feed_bars,
+    merge_feed,
+    of_symbols,
+    valid_bars,
+)
 from barframe.operators.features import (
     add_features,
     with_moving_averages,
@@ -58,9 +66,9 @@ def fed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars of history and feed together, for the symbols that the feed mentions."""
     history = first_bars(read_table(spark, data_dir, "raw_bars"))
-    feed = first_bars(read_table(spark, data_dir, "bar_updates"))
-    symbols = fed_symbols(spark, data_dir)
-    return clean_first_bars(history, feed, symbols, partitions=buckets(spark, data_dir))
+    touched = of_symbols(history, fed_symbols(spark, data_dir))
+    feed = first_feed_bars(read_table(spark, data_dir, "bar_updates"))
+    return clean_first_bars(merge_feed(touched, feed, buckets(spark, data_dir)))
 
 
 def time_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ class RawStage:
     """A history and the named feed deliveries after it, in one partition each.
 
     The history is saved without a shuffle, because one symbol can hold a large share of its rows.
-    ``first_bars`` is a deduplicated copy of it, laid out by symbol, that the first refresh makes.
+    ``first_bars`` holds each day's winning bar, laid out by symbol; refreshes make and keep it.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
@@ -31,6 +31,7 @@ class RawStage:
         self.first_bars = SymbolTable(spark, f"{path}/_derived/first_bars", buckets)
         self._files = Files(spark)
         self._history_folder = f"{path}/delivery=history"
+        self._recent_path = f"{path}/_derived/recent_deliveries.json"
 
     def is_complete(self) -> bool:
         """Whether the history was written to its end."""
@@ -48,20 +49,27 @@ class RawStage:
     def add_delivery(self, name: str, bars: DataFrame) -> None:
         """Save a delivery, replacing one of the same name."""
         folder = self._feed_folder(name)
+        recent = sorted({name, *self.pending_deliveries()})
+        self._files.write_record(self._recent_path, {"deliveries": recent})
         # A rebalance gathers each bucket's rows but splits an oversized bucket over several tasks.
         rows = bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
         _overwrite(rows, folder, "bucket")
         completion.mark_finished(folder, rows)
 
     def delivery_names(self) -> list[str]:
-        """The deliveries that were saved to their end."""
-        return _names(completion.finished_folders(self.spark, self.path, f"{_FEED_FOLDER}*"))
+        """All deliveries that were saved to their end."""
+        folders = completion.finished_folders(self.spark, self.path, f"{_FEED_FOLDER}*")
+        return [folder.rpartition(_FEED_FOLDER)[2] for folder in folders]
 
     def pending_deliveries(self) -> list[str]:
-        """The saved deliveries that are not marked as applied."""
-        marks = self._files.glob(self.path, f"{_FEED_FOLDER}*/{_APPLIED}")
-        applied = set(_names(mark.rpartition("/")[0] for mark in marks))
-        return [name for name in self.delivery_names() if name not in applied]
+        """The saved deliveries that are not marked as applied, found without listing the rest."""
+        recent = self._files.read_record(self._recent_path) or {"deliveries": []}
+        return [
+            name
+            for name in recent["deliveries"]
+            if completion.is_finished(self.spark, self._feed_folder(name))
+            and not self.is_applied(name)
+        ]
 
     def deliveries(self, names: Iterable[str], buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of one or more deliveries, or their rows in the given buckets."""
@@ -91,10 +99,6 @@ class RawStage:
         return f"{self.path}/{_FEED_FOLDER}{name}"
 
 
-def _names(feed_folders: Iterable[str]) -> list[str]:
-    return [folder.rpartition(_FEED_FOLDER)[2] for folder in feed_folders]
-
-
 def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
     writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(partition).save(path)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barframe.operators.cleaning import clean_first_bars, first_bars, has_key
+from barframe.operators.cleaning import (
+    clean_first_bars,
+    first_bars,
+    first_feed_bars,
+    has_key,
+    merge_feed,
+)
 from barframe.operators.latest import latest_indicators
 from barframe.schemas import BAR_KEY
 from barframe.sources.bucketing import settle_buckets, symbol_bucket
@@ -38,7 +44,7 @@ class IndicatorStateJob(StreamJob):
         self.recent_history.overwrite(_from_resume_point(bars, self.latest.read(), "left"))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"latest": for_each_revision(first_bars(stream).where(has_key()), self._save)}
+        return {"latest": for_each_revision(first_feed_bars(stream).where(has_key()), self._save)}
 
     def read(self) -> DataFrame:
         return self.latest.read().drop("resume")
@@ -50,7 +56,9 @@ class IndicatorStateJob(StreamJob):
         if late_buckets:
             whole = _from_resume_point(self.history.read(late_buckets), touched.where("is_late"))
             history = history.unionByName(whole)
-        clean = clean_first_bars(history, _from_resume_point(self.feed.read(revision), touched))
+        feed = _from_resume_point(self.feed.read(revision), touched)
+        tasks = min(self.history.buckets, self.spark.sparkContext.defaultParallelism)
+        clean = clean_first_bars(merge_feed(history, feed, tasks))
         # A touched symbol without values has lost its last valid bar.
         values = touched.select("symbol").join(latest_indicators(clean, touched), "symbol", "left")
         self.latest.upsert(values, F.isnull("date"), revision)
