@@ -5,12 +5,9 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.models import direction, structure, volatility
-from barframe.models.logistic import LogisticModel
-from barframe.operators.calendar import date_bounds
-from barframe.operators.features import add_features, with_average_true_range, with_moving_averages
+from barframe.operators.features import with_average_true_range, with_moving_averages
+from barframe.plans.scoring import DirectionScorer
 from barframe.queries import inputs
-from barframe.schemas import BAR_KEY
-from barframe.sources.keyed_table import KeyedTable
 from barframe.sources.scratch import new_folder
 
 HELD_OUT_FROM = datetime.date(2024, 7, 1)
@@ -37,18 +34,10 @@ def direction_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the days that the feed adds with a saved model that was fitted on the history."""
-    folder = new_folder(spark, "daily-scores")
-    model_path = f"{folder}/model.json"
-    direction.fit_direction_model(inputs.training(spark, data_dir)).save(spark, model_path)
-    scores = KeyedTable(spark, f"{folder}/scores", BAR_KEY)
-    scores.upsert(
-        direction.score_new_days(
-            LogisticModel.load(spark, model_path),
-            add_features(inputs.clean_after_feed(spark, data_dir)),
-            date_bounds(inputs.clean(spark, data_dir)),
-        )
-    )
-    return scores.read()
+    scorer = DirectionScorer(spark, new_folder(spark, "daily-scores"))
+    scorer.fit(inputs.clean(spark, data_dir))
+    scorer.score(inputs.clean_after_feed(spark, data_dir))
+    return scorer.read()
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,20 @@ _MISSING_NAMES = f"array_except(array{REQUIRED_COLUMNS}, header)"
 _OTHER_NAMES = f"array_remove(array_except(header, array{_KNOWN_COLUMNS}), '')"
 
 
-def read_download_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Load a CSV file, or the CSV files of a folder, as a table of files.
+def read_download_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    """Load a CSV file, or the CSV files of a folder, as a table or a stream of files.
 
     ``file_id`` rises with the second in which a file was last modified, and a hash of the path
     tells the files of one second apart. A file therefore keeps its id from run to run.
     """
+    reader = spark.readStream if as_stream else spark.read
     return (
-        spark.read.format("binaryFile")
+        reader.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("pathGlobFilter", "*.csv")
         .load(path)
         .selectExpr(
-            "shiftleft(unix_seconds(modificationTime), 31) + pmod(xxhash64(path), 2147483648)"
+            "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33)"
             " AS file_id",
             "substring_index(path, '/', -1) AS file_name",
             "modificationTime AS received_at",

@@ -5,9 +5,10 @@ from pathlib import Path
 from barframe.operators.cleaning import clean_bars
 from barframe.plans.bar_stores import CorrectedBarStore, DownloadedHistoryStore, FirstBarStore
 from barframe.plans.derived_stores import PeriodSummaryStore, SnapshotStore, TrainingStore
+from barframe.plans.scoring import DirectionScorer
 from barframe.sources.tables import read_table
 from barframe.streaming.replay import split_deliveries
-from tests.builders import bar, columns, day, series, table
+from tests.builders import bar, clean_table, columns, day, series, table
 from tests.comparison import assert_same_rows, defined_result
 
 
@@ -72,6 +73,16 @@ def test_training_rows_are_inserted_updated_and_removed(spark, tmp_path):
     assert store.export.read().count() == 5
 
 
+def test_scoring_again_fills_in_outcomes_and_doubles_nothing(spark, tmp_path):
+    closes = [20 + step % 3 for step in range(53)]
+    scorer = DirectionScorer(spark, str(tmp_path))
+    scorer.fit(clean_table(spark, series(closes[:50])))
+    scorer.score(clean_table(spark, series(closes[:52])))
+    assert columns(scorer.read())["actual_up"] == [0, None]
+    DirectionScorer(spark, str(tmp_path)).score(clean_table(spark, series(closes)))
+    assert columns(scorer.read())["actual_up"] == [0, 1, None]
+
+
 def test_rerunning_a_day_replaces_only_its_snapshot(spark, odd_dir, tmp_path):
     history, feed = (read_table(spark, odd_dir, name) for name in ("raw_bars", "bar_updates"))
     store = SnapshotStore(spark, str(tmp_path))

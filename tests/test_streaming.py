@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from barframe.operators.cleaning import clean_bars
 from barframe.operators.features import add_features
 from barframe.queries import inputs
+from barframe.sources.csv_files import read_download_folder
 from barframe.sources.tables import read_table
 from barframe.streaming.downloads import CsvIngestJob
 from barframe.streaming.feed import FirstBarsJob, SpikeAlertJob, WeeklyVolumeJob
@@ -120,3 +121,14 @@ def test_a_file_that_is_delivered_twice_is_ingested_once(spark, odd_dir, tmp_pat
     deliver(job, files)
     assert_same_rows(job.read().drop("extras"), defined_result("stream_csv_ingest", odd_dir))
     assert columns(job.refused(), "file_id")["file_id"] == [0, 1, 2, 3, 4, 5, 16]
+
+
+def test_files_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    job = CsvIngestJob(spark, str(tmp_path / "job"))
+    for symbol in "AB":
+        content = "date,open,high,low,close,volume\n2024-01-02,1,2,1,2,5"
+        (downloads / f"{symbol}_2024_2024.csv").write_text(content)
+        job.drain(read_download_folder(spark, str(downloads), as_stream=True))
+    assert columns(job.read(), "symbol")["symbol"] == ["A", "B"]

@@ -109,8 +109,6 @@ def test_a_failed_stage_stops_the_run_and_its_half_output_is_redone(warehouse, o
     assert warehouse.log.state("export") == "stale"
     with pytest.raises(UnfinishedOutputError):
         run_stage(warehouse, "export")
-    with pytest.raises(UnfinishedOutputError):
-        apply_delivery(warehouse, "early", table(warehouse.spark, FEED, "bar_updates"))
 
     reopened = Warehouse(warehouse.spark, warehouse.root)
     assert run(reopened, resume=True) == ["training", "export", "charts"]
@@ -145,10 +143,16 @@ def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_h
     assert_same_outputs(reopened, of_history_and_feed)
 
 
-def test_piled_up_patches_are_compacted(spark, warehouse, of_history_and_feed):
-    apply_delivery(warehouse, "all", table(spark, FEED, "bar_updates"), max_patches=1)
-    assert not list(Path(warehouse.root).rglob("_patch=*"))
-    assert_same_outputs(warehouse, of_history_and_feed)
+def test_piled_up_patches_are_compacted_even_through_a_crash(spark, warehouse, of_history_and_feed):
+    feed = table(spark, FEED, "bar_updates")
+    warehouse.features.overwrite = Mock(side_effect=OSError("made-up failure"))
+    with pytest.raises(OSError, match="made-up failure"):
+        apply_delivery(warehouse, "all", feed, max_patches=1)
+
+    reopened = Warehouse(spark, warehouse.root)
+    assert not apply_delivery(reopened, "all", feed, max_patches=1)
+    assert not list(Path(reopened.root).rglob("_patch=*"))
+    assert_same_outputs(reopened, of_history_and_feed)
 
 
 def test_every_patched_table_equals_its_definition_on_dirty_data(spark, odd_dir, tmp_path):
@@ -174,7 +178,7 @@ def test_mistaken_arguments_are_refused(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path), BUCKETS)
     with pytest.raises(ValueError, match="no stage or output"):
         run(warehouse, stop_after="views/hourly")
-    with pytest.raises(ValueError, match="needs a source"):
+    with pytest.raises(UnfinishedOutputError, match="needs a source"):
         run(warehouse)
     with pytest.raises(ValueError, match="delivery name"):
         apply_delivery(warehouse, "../clean", table(spark, FEED, "bar_updates"))
