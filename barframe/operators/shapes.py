@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barframe.functions.windows import DAILY
 from barframe.operators.calendar import fill_calendar
-from barframe.operators.lookups import look_up
+from barframe.operators.lookups import BROADCAST_ROWS, look_up
 from barframe.shipping import ship_with_tasks
 from barframe.sources.scratch import materialise
 
@@ -26,10 +26,12 @@ ship_with_tasks(__name__)
 SHAPES_PER_CELL = 256
 TARGET_RECALL = 0.98
 
-# These bound what is collected and broadcast, at 16 MB for shapes of 30 days.
+# This bounds the centres that are collected and broadcast, at 16 MB for shapes of 30 days.
 _MAX_CELLS = 65_536
+# Enough trials to measure the recall to about half a percent.
 _TRIAL_SEARCHES = 400
 _MIN_PROBES = 8
+# These bound a task's memory.
 _SEARCHES_PER_TASK = 100_000
 _DISTANCES_PER_STEP = 4_000_000
 # Shapes that agree to this many decimals are searched as one. It moves a distance by under 1e-6.
@@ -87,9 +89,10 @@ def similar_shapes(
             )
         )
     )
+    matches = materialise(matches, "shape-matches")
     others = f"slice(filter(matches, match -> match.neighbour != symbol), 1, {neighbours})"
     return (
-        look_up(symbols.drop("shape"), materialise(matches, "shape-matches"), ["shape_id"], 100_000)
+        look_up(symbols.drop("shape"), matches, ["shape_id"], BROADCAST_ROWS // wanted)
         .selectExpr("symbol", f"posexplode({others}) AS (index, match)")
         .selectExpr("symbol", "index + 1 AS place", "match.neighbour", "match.distance")
     )
@@ -107,8 +110,10 @@ def _distinct_shapes(symbols: DataFrame, wanted: int) -> DataFrame:
 
 
 class _CellIndex:
-    """Distinct shapes, filed under sampled centres. Dense regions draw more centres, which keeps
-    the cells about equally full."""
+    """Distinct shapes, filed under centres that are sampled by their hash.
+
+    Dense regions draw more centres, which keeps the cells about equally full.
+    """
 
     def __init__(self, shapes: DataFrame, shapes_per_cell: int, wanted: int) -> None:
         self.shapes = shapes

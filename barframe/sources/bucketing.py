@@ -52,6 +52,11 @@ def symbol_bucket(buckets: int) -> Column:
     return F.expr(f"pmod(hash(symbol), {buckets})")
 
 
+def touched_buckets(rows: DataFrame, buckets: int) -> list[int]:
+    """The buckets that hold any of the rows' symbols."""
+    return [bucket for (bucket,) in rows.select(symbol_bucket(buckets)).distinct().collect()]
+
+
 def in_buckets(buckets: Collection[int]) -> Column:
     """A filter on the column ``bucket``, by which tables are also partitioned."""
     return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")

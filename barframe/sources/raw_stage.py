@@ -1,15 +1,13 @@
 """The raw stage: bars as they were delivered, from which everything else can be rebuilt."""
 
 import re
-from collections.abc import Collection, Iterable
-from itertools import chain
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.sources import completion
-from barframe.sources.bucketing import in_buckets, symbol_bucket
 from barframe.sources.files import Files
-from barframe.sources.parquet import parquet_writer
+from barframe.sources.parquet import ParquetTable, parquet_writer
 from barframe.sources.symbol_table import SymbolTable
 
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9._-]+")
@@ -18,16 +16,15 @@ _APPLIED = "_applied.json"
 
 
 class RawStage:
-    """A history and the named feed deliveries after it, in one partition each.
+    """A history and the named feed deliveries after it, in one Parquet partition each.
 
-    The history is saved without a shuffle, because one symbol can hold a large share of its rows.
+    Raw rows are saved without a shuffle, because one symbol can hold a large share of them.
     ``first_bars`` holds each day's winning bar, laid out by symbol; refreshes make and keep it.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.spark = spark
         self.path = path
-        self.buckets = buckets
         self.first_bars = SymbolTable(spark, f"{path}/_derived/first_bars", buckets)
         self._files = Files(spark)
         self._history_folder = f"{path}/delivery=history"
@@ -39,7 +36,13 @@ class RawStage:
 
     def overwrite(self, history: DataFrame) -> None:
         """Start afresh from a history, without any feed delivery."""
-        _overwrite(history.selectExpr("*", "'history' AS delivery"), self.path, "delivery")
+        (
+            parquet_writer(history.selectExpr("*", "'history' AS delivery"))
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("delivery")
+            .save(self.path)
+        )
         completion.mark_finished(self._history_folder, history)
 
     def history(self) -> DataFrame:
@@ -48,13 +51,14 @@ class RawStage:
 
     def add_delivery(self, name: str, bars: DataFrame) -> None:
         """Save a delivery, replacing one of the same name."""
-        folder = self._feed_folder(name)
+        delivery = ParquetTable(self.spark, self._feed_folder(name))
         recent = sorted({name, *self.pending_deliveries()})
         self._files.write_record(self._recent_path, {"deliveries": recent})
-        # A rebalance gathers each bucket's rows but splits an oversized bucket over several tasks.
-        rows = bars.withColumn("bucket", symbol_bucket(self.buckets)).hint("rebalance", "bucket")
-        _overwrite(rows, folder, "bucket")
-        completion.mark_finished(folder, rows)
+        delivery.overwrite(bars)
+
+    def deliveries(self, names: Iterable[str]) -> DataFrame:
+        """The rows of one or more deliveries."""
+        return self._read([self._feed_folder(name) for name in names])
 
     def delivery_names(self) -> list[str]:
         """All deliveries that were saved to their end."""
@@ -71,16 +75,6 @@ class RawStage:
             and not self.is_applied(name)
         ]
 
-    def deliveries(self, names: Iterable[str], buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows of one or more deliveries, or their rows in the given buckets."""
-        rows = self._read([self._feed_folder(name) for name in names])
-        return (rows if buckets is None else rows.where(in_buckets(buckets))).drop("bucket")
-
-    def buckets_of(self, names: Iterable[str]) -> set[int]:
-        """The buckets in which the named deliveries have rows."""
-        folders = [self._files.glob(self._feed_folder(name), "bucket=*") for name in names]
-        return {int(folder.rpartition("=")[2]) for folder in chain.from_iterable(folders)}
-
     def mark_applied(self, name: str) -> None:
         """Record that all later stages reflect a delivery."""
         self._files.write_record(f"{self._feed_folder(name)}/{_APPLIED}", {"delivery": name})
@@ -90,15 +84,10 @@ class RawStage:
         return self._files.read_record(f"{self._feed_folder(name)}/{_APPLIED}") is not None
 
     def _read(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
-        return reader.option("basePath", self.path).parquet(*folders).drop("delivery")
+        schema = completion.finished_schema(self.spark, folders[0])
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _feed_folder(self, name: str) -> str:
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery name takes letters, digits and . _ - only, got {name!r}")
         return f"{self.path}/{_FEED_FOLDER}{name}"
-
-
-def _overwrite(rows: DataFrame, path: str, partition: str) -> None:
-    writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(partition).save(path)

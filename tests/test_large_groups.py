@@ -1,13 +1,17 @@
 """The paths that take over when a group or a dimension is too large give the same results."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from barframe.operators import comovement, shapes
 from barframe.operators.graphs import connected_components
+from barframe.operators.intraday import bar_indicators
 from barframe.operators.lookups import look_up
 from barframe.operators.medians import aggregate_with_median
 from barframe.queries import inputs
+from barframe.schemas import OHLCV
 from barframe.sources.tables import read_table
 from tests.builders import table
 from tests.comparison import assert_same_rows, defined_result
@@ -32,11 +36,37 @@ def test_narrowed_medians_are_exact(spark):
     assert medians == pytest.approx({key: np.median(groups[key]) for key in groups}, rel=1e-15)
 
 
-def test_a_salted_lookup_equals_a_broadcast_one_and_spreads_the_hot_key(spark):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id % 50, 1)) AS key")
-    dimension = spark.range(40).selectExpr("id AS key", "id * 10 AS value")
-    salted = look_up(rows, dimension.hint("merge"), ["key"], broadcast_rows=30, rows_per_salt=100)
+@pytest.fixture
+def rigid_spark(spark):
+    """A session that neither broadcasts unasked nor merges small tasks, so that skew shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
+
+def largest_task_share(rows) -> float:
+    placed = rows.selectExpr("*", "spark_partition_id() AS task")
+    tasks = Counter(row.task for row in placed.collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_a_salted_lookup_equals_a_broadcast_one_and_spreads_the_hot_key(rigid_spark):
+    rows = rigid_spark.range(6000).selectExpr("id", "IF(id < 3000, 7, nullif(id % 50, 1)) AS key")
+    dimension = rigid_spark.range(70).selectExpr("id + 5 AS key", "id * 10 AS value")
+    salted = look_up(rows, dimension, ["key"], broadcast_rows=60, rows_per_salt=100)
     assert_same_rows(salted, look_up(rows, dimension, ["key"]))
+    assert largest_task_share(salted) < 0.3
+
+
+def test_one_long_intraday_series_is_spread_over_the_tasks(rigid_spark):
+    bars = rigid_spark.range(40_000).selectExpr(
+        "id AS seq",
+        "IF(id < 39000, 'LONG', 'SHORT') AS symbol",
+        "timestamp_millis(id * 100) AS bar_time",
+        *[f"double(id % 7 + 1) AS {name}" for name in OHLCV],
+    )
+    assert largest_task_share(bar_indicators(bars, block_rows=1000)) < 0.3
 
 
 def test_a_peer_group_gives_the_same_correlations_in_tiles(spark, odd_dir):
