@@ -14,7 +14,7 @@ from barframe.schemas import INPUT_SCHEMAS
 from barframe.session import create_session
 from barframe.sources.bucketing import buckets_for
 from barframe.sources.completion import UnfinishedOutputError
-from barframe.sources.csv_files import read_download_folder
+from barframe.sources.csv_files import files_as_feed, read_download_folder
 from barframe.streaming.refresh import RefreshJob
 
 
@@ -54,9 +54,12 @@ def _rerun(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Fold a Parquet delivery of new bars into the stages and views."""
+    """Fold newer CSV downloads or a Parquet delivery of the feed into the stages and views."""
     spark = _session()
-    bars = spark.read.schema(INPUT_SCHEMAS["bar_updates"]).parquet(options.bars)
+    if options.csv:
+        bars = files_as_feed(read_download_folder(spark, options.csv))
+    else:
+        bars = spark.read.schema(INPUT_SCHEMAS["bar_updates"]).parquet(options.bars)
     apply_delivery(Warehouse(spark, options.warehouse), options.name, bars)
 
 
@@ -111,13 +114,13 @@ def _parser() -> argparse.ArgumentParser:
         if command not in (_query, _list):
             commands[name].add_argument("warehouse", help="the folder that holds all outputs")
 
-    source = commands["run"].add_mutually_exclusive_group(required=True)
-    source.add_argument("--csv", help="a SYMBOL_*.csv file, or a folder of them")
-    source.add_argument("--bars", help="a Parquet table of raw bars, numbered by arrival in seq")
+    for name in ("run", "refresh"):
+        source = commands[name].add_mutually_exclusive_group(required=True)
+        source.add_argument("--csv", help="a SYMBOL_*.csv file, or a folder of them")
+        source.add_argument("--bars", help="a Parquet table of bars, numbered by arrival in seq")
     commands["run"].add_argument("--buckets", type=int, help="default: from the input's size")
     commands["run"].add_argument("--stop-after", help="a stage, or one output as views/daily_trend")
     commands["rerun"].add_argument("stage", choices=[name for name in STAGES if name != "raw"])
-    commands["refresh"].add_argument("--bars", required=True, help="the delivery")
     commands["refresh"].add_argument("--name", required=True, help="each name is applied once")
     commands["stream"].add_argument("--inbox", required=True, help="the folder to watch")
     commands["stream"].add_argument("--every", help="such as '5 minutes'; default: stop when idle")

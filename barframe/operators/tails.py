@@ -11,7 +11,7 @@ from barframe.functions.dates import FIRST_DAY, calendar_parts
 from barframe.functions.windows import DAILY
 from barframe.operators.cleaning import keep_traded
 from barframe.operators.features import TREND_ROWS, running_state, with_indicators
-from barframe.schemas import FEATURES
+from barframe.schemas import BAR_KEY, FEATURES
 
 # The part of the running state that the features themselves do not show.
 STATE_COLUMNS = ("_row_count", "_ema_26")
@@ -19,22 +19,37 @@ STATE_COLUMNS = ("_row_count", "_ema_26")
 RUN_IN_DAYS = TREND_ROWS // 5 * 7
 
 
-def find_cuts(saved: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """For each symbol of the typed ``new_bars``, its last traded day before the earliest of them.
+def won_days(known: DataFrame, offered: DataFrame, buckets: int) -> DataFrame:
+    """The symbol and date of the ``offered`` feed bars that no ``known`` first bar beats.
+
+    Corrections and days that are downloaded again lose, and must not pull a cut into the past.
+    A bar that is known already still counts, since the refresh that brought it may have died.
+    """
+    earliest = offered.groupBy("symbol").agg(F.expr("min(date) AS cut"))
+    rivals = from_cut(known, earliest).selectExpr(*BAR_KEY, "feed_seq", "false AS is_new")
+    offers = offered.selectExpr(*BAR_KEY, "feed_seq", "true AS is_new")
+    is_won = "every(feed_seq IS NOT NULL) AND min(feed_seq) = min(feed_seq) FILTER (WHERE is_new)"
+    return (
+        rivals.unionByName(offers.repartition(buckets, "symbol"))
+        .groupBy(*BAR_KEY)
+        .agg(F.expr(f"{is_won} AS is_won"))
+        .where("is_won")
+        .drop("is_won")
+    )
+
+
+def find_cuts(saved: DataFrame, changed_days: DataFrame) -> DataFrame:
+    """For each symbol of ``changed_days``, its last traded day before the earliest of them.
 
     The filled days after that day and its own label can change; nothing earlier can. A symbol
     without such a day is cut at the very start.
     """
-    earliest = new_bars.groupBy("symbol").agg(F.expr("min(date) AS earliest")).dropna()
-    last_traded = (
+    earliest = changed_days.groupBy("symbol").agg(F.expr("min(date) AS earliest")).dropna()
+    return (
         keep_traded(saved)
-        .join(earliest, "symbol")
-        .where("date < earliest")
+        .join(earliest.hint("shuffle_hash"), "symbol", "right")
         .groupBy("symbol")
-        .agg(F.expr("max(date) AS cut"))
-    )
-    return earliest.join(last_traded, "symbol", "left").selectExpr(
-        "symbol", f"coalesce(cut, {FIRST_DAY}) AS cut"
+        .agg(F.expr(f"max(IF(date < earliest, date, {FIRST_DAY})) AS cut"))
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barframe.functions import csv_text
 from barframe.functions.numbers import decimal_number
-from barframe.operators.cleaning import is_complete, typed_bars
+from barframe.functions.windows import DAILY
+from barframe.operators.cleaning import first_arrivals, is_complete, typed_bars
 from barframe.schemas import BAR_COLUMNS, MEASURES, OHLCV
 
 REQUIRED_COLUMNS = ("date", *OHLCV)
@@ -112,6 +113,18 @@ def parse_files(files: DataFrame) -> DataFrame:
     return typed_bars(numbers).selectExpr(*LINE_ORDER, *BAR_COLUMNS, "extras")
 
 
+def files_as_feed(files: DataFrame) -> DataFrame:
+    """Each file's first line per day as a feed message, with the ``file_id`` for its ``seq``."""
+    lines = parse_files(files).drop("extras")
+    return first_arrivals(lines, ["line_no"], DAILY.split_by("file_id")).selectExpr(
+        "file_id AS seq",
+        "timestamp(NULL) AS received_at",
+        "symbol",
+        "string(date) AS date",
+        *MEASURES,
+    )
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file with its status and how many of its lines are unusable or repeated."""
     days = (

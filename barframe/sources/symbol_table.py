@@ -65,7 +65,11 @@ class SymbolTable:
     def _apply_patches(
         self, saved: DataFrame, folders: list[str], buckets: Collection[int] | None
     ) -> DataFrame:
-        """Keep each row that no later patch cuts off. The saved rows are not shuffled for it."""
+        """Keep each row that no later patch cuts off.
+
+        A task looks its rows up in a hash table of its own symbols' cuts, so bucketed rows are
+        neither shuffled nor sorted for it.
+        """
         reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
         patches = reader.option("basePath", self._patches).parquet(*folders)
         if buckets is not None:
@@ -75,10 +79,11 @@ class SymbolTable:
             "symbol AS _of", "_cut", "_patch AS _by"
         )
         added = self._spread(patches.where("_cut IS NULL").drop("_cut", "bucket"))
+        is_cut_off = F.expr("symbol = _of AND date >= _cut AND _patch < _by")
         return (
             saved.selectExpr("*", "0 AS _patch")
             .unionByName(added)
-            .join(cuts, F.expr("symbol = _of AND date >= _cut AND _patch < _by"), "left_anti")
+            .join(cuts.hint("shuffle_hash"), is_cut_off, "left_anti")
             .drop("_patch")
         )
 

@@ -8,6 +8,8 @@ import pytest
 from barframe.queries import market, profiling
 from tests.comparison import defined_result
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request) -> str:

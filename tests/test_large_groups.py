@@ -16,6 +16,8 @@ from barframe.sources.tables import read_table
 from tests.builders import table
 from tests.comparison import assert_same_rows, defined_result
 
+pytestmark = pytest.mark.slow
+
 
 def test_narrowed_medians_are_exact(spark):
     rng = np.random.default_rng(3)

@@ -18,6 +18,8 @@ from barframe.schemas import FEATURES, NUMERIC_COLUMNS
 from tests.builders import clean_table, series, table
 from tests.comparison import defined_result
 
+pytestmark = pytest.mark.slow
+
 KEY = ["symbol", "date"]
 
 

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from barframe.operators.cleaning import clean_bars
 from barframe.plans.bar_stores import CorrectedBarStore, DownloadedHistoryStore, FirstBarStore
 from barframe.plans.derived_stores import PeriodSummaryStore, SnapshotStore, TrainingStore
@@ -11,6 +13,8 @@ from barframe.streaming.replay import split_deliveries
 from tests.builders import bar, clean_table, columns, day, series, table
 from tests.comparison import assert_same_rows, defined_result
 
+pytestmark = pytest.mark.slow
+
 
 def test_a_merge_inserts_new_days_once_and_sets_unreadable_rows_aside(spark, tmp_path):
     store = FirstBarStore(spark, str(tmp_path))

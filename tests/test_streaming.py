@@ -19,6 +19,8 @@ from barframe.streaming.rollups import DailyBarJob, FeedHealthJob
 from tests.builders import NOON, bar, columns, series, table
 from tests.comparison import assert_same_rows, defined_result
 
+pytestmark = pytest.mark.slow
+
 FEED_JOBS = {
     "stream_first_bars": FirstBarsJob,
     "stream_weekly_volume": WeeklyVolumeJob,

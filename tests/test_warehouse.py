@@ -19,6 +19,8 @@ from barframe.sources.tables import read_table
 from tests.builders import bar, columns, series, table, weekdays
 from tests.comparison import assert_same_rows, defined_result
 
+pytestmark = pytest.mark.slow
+
 BUCKETS = 3
 
 
@@ -57,6 +59,13 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def patched_dates(warehouse: Warehouse) -> list:
+    """The dates of the feature rows that the last refresh wrote."""
+    saved = warehouse.features
+    folder = f"{saved.path}/_refreshes/patches/_patch={saved.patch_count()}"
+    return columns(warehouse.spark.read.parquet(folder).dropna(subset="date"))["date"]
+
+
 def full_run(spark, folder: Path, bars: list[dict]) -> Warehouse:
     warehouse = Warehouse(spark, str(folder), BUCKETS)
     run(warehouse, table(spark, bars, "raw_bars"))
@@ -124,8 +133,7 @@ def test_deliveries_in_any_order_and_twice_equal_a_rebuild(spark, warehouse, of_
     assert not apply_delivery(warehouse, "later", later)
     assert files_of_the_run < files == data_files(warehouse.root)
 
-    last_patch = spark.read.parquet(f"{warehouse.features.path}/_refreshes/patches/_patch=2")
-    assert columns(last_patch.dropna(subset="date"))["date"] == weekdays(48)[34:]
+    assert patched_dates(warehouse) == weekdays(48)[34:]
     assert run(warehouse, resume=True) == ["views", "export", "charts"]
     assert_same_outputs(warehouse, of_history_and_feed)
 
@@ -186,15 +194,28 @@ def test_mistaken_arguments_are_refused(spark, warehouse, tmp_path):
         CHARTS["volatility_spikes"].points(warehouse.features.read())
 
 
+def write_download(path: Path, bars: list[dict]) -> str:
+    names = ["date", "open", "high", "low", "close", "adj_close", "volume"]
+    lines = [[str(row[name]) for name in names] for row in bars if row["symbol"] == "A"]
+    path.write_text("\n".join(map(",".join, [names, *lines])))
+    return str(path)
+
+
+def test_a_repeated_download_recomputes_only_from_its_new_days(spark, warehouse, tmp_path):
+    same = write_download(tmp_path / "A_same.csv", HISTORY)
+    main(["refresh", warehouse.root, "--csv", same, "--name", "same"])
+    assert warehouse.features.patch_count() == 0
+
+    longer = write_download(tmp_path / "A_longer.csv", HISTORY + FEED[1:])
+    main(["refresh", warehouse.root, "--csv", longer, "--name", "longer"])
+    assert patched_dates(warehouse) == weekdays(48)[44:]
+
+
 def test_the_command_line_goes_from_a_csv_file_to_a_refreshed_export(spark, tmp_path, capsys):
-    download = tmp_path / "A_2024_2025.csv"
     root, inbox = str(tmp_path / "out"), str(tmp_path / "in")
-    names = ["date", "open", "high", "low", "close", "adj_close", "volume"]
-    lines = [[str(row[name]) for name in names] for row in HISTORY if row["symbol"] == "A"]
-    download.write_text("\n".join(map(",".join, [names, *lines])))
     table(spark, FEED, "bar_updates").write.parquet(inbox)
 
-    main(["run", root, "--csv", str(download)])
+    main(["run", root, "--csv", write_download(tmp_path / "A_2024_2025.csv", HISTORY)])
     assert Warehouse(spark, root).export.read().count() == 15
     main(["stream", root, "--inbox", inbox])
     (delivery,) = Warehouse(spark, root).raw.delivery_names()
