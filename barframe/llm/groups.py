@@ -19,6 +19,28 @@ def uniform(random_bits: Column) -> Column:
     return F.shiftright(random_bits, 11) / 2.0**53 + 0.5
 
 
+def salted(rows: DataFrame, spread_by: Column) -> DataFrame:
+    """Add a ``_salt``, of which there are as many as tasks. ``spread_by`` must vary in a group."""
+    salts = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+
+
+def group_salts() -> Column:
+    """The aggregate ``_salts``: those that a group's :func:`salted` rows have."""
+    return F.collect_set("_salt").alias("_salts")
+
+
+def join_salted(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Left-join :func:`salted` rows to one row per ``key`` that has their :func:`group_salts`.
+
+    That row is repeated only for the salts in use, so a large group is spread over all tasks
+    while a small one costs nothing extra. ``key`` must not be null, but may be a struct of nulls.
+    """
+    per_salt = groups.withColumn("_salt", F.explode("_salts")).drop("_salts")
+    # Spark's size estimate ignores the repetition, so it must not choose a broadcast.
+    return rows.join(per_salt.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,
@@ -28,21 +50,11 @@ def with_group_totals(
 ) -> DataFrame:
     """Set the aggregates ``totals`` of each row's group beside the row.
 
-    Each task reduces its own rows first. The totals come back through a salted join, and are
-    repeated only for the salts that the group's rows have, so a large group is spread over all
-    tasks while a small one costs nothing extra. ``spread_by`` must vary within a group. ``key``
-    must not be null, but may be a struct of nulls. Groups that fail ``having`` get nulls.
+    Each task reduces its own rows first, and the totals come back through a salted join. Groups
+    that fail ``having`` get nulls. ``rows`` is read twice.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    per_salt = (
-        salted.groupBy(key)
-        .agg(*totals, F.collect_set("_salt").alias("_salt"))
-        .where(having)
-        .withColumn("_salt", F.explode("_salt"))
-    )
-    # Spark's size estimate ignores the repetition, so it must not choose a broadcast.
-    return salted.join(per_salt.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    rows = salted(rows, spread_by)
+    return join_salted(rows, rows.groupBy(key).agg(*totals, group_salts()).where(having), key)
 
 
 def numbered(

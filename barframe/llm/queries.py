@@ -3,17 +3,21 @@
 They return counts and digests in place of texts, so that two runs are cheap to compare.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barframe.llm import chat, mixing, personal_data, quality, sharding
+from barframe.llm import chat, language, mixing, packing, personal_data, quality, sharding, toxicity
 from barframe.llm.exact_dedup import find_exact_duplicates
+from barframe.llm.near_dedup import find_near_duplicates
 from barframe.llm.tables import read_corpus_table
 from barframe.llm.text import single_spaced, text_or_empty
 
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents it links with."""
+    groups = find_near_duplicates(_documents(spark, data_dir).select("doc_id", "text"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and digest the turns and replies read back from those."""
 
@@ -125,5 +135,49 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies, in sequences of 1,024 tokens."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    pieces = packing.cut_into_pieces(docs, tokenizer_path()).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    )
+    return packing.pack_pieces(pieces)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of a fifth of them."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = _in_fold(0, folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.train_toxicity_model(docs, labels).score(docs)
+    return scored.select("doc_id", held_out, "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, by a model that never sees a quarter of them.
+
+    ``lang_accepted`` is the same language, or ``und`` where the text is too far from it.
+    """
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, folds=4)
+    model = language.train_language_model(docs.where(~held_out))
+    return model.predict(docs.select("doc_id", "text")).select(
+        "doc_id",
+        held_out,
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        F.col("language").alias("lang_accepted"),
+    )
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The byte-level tokenizer in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """``held_out``: whether the checksum of a row's id falls in a fold. A null id is in none."""
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}").alias("held_out")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
