@@ -1 +1,5 @@
 """Models fitted on the feature and training tables."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its steps before it settled. No unfinished model is ever returned."""

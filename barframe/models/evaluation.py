@@ -11,26 +11,38 @@ from barframe.sources.parquet import save_parquet
 
 logger = logging.getLogger(__name__)
 
-_SCORE_STEPS = 10_000
+# Scores are sorted in bands this narrow on the log-odds scale, which also spreads tiny ones.
+_BANDS_PER_LOGIT = 1000
 _LEAST_PROBABILITY = 1e-15
 
 
 def evaluate(scored: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
     """``row_count``, ``accuracy``, ``log_loss`` and ``auc``, overall or for each of ``groups``.
 
-    The ROC curve is taken from counts per score at four decimals, with ties counting half, so
-    only those counts are sorted and never the rows. ``auc`` is null unless both labels occur.
+    ``auc`` is exact, with ties counting half, and null unless both labels occur. Each band of
+    scores is ranked by itself, and only the bands' counts meet in one task.
     """
-    likelihood = f"greatest(IF({label} = 1, {score}, 1 - {score}), {_LEAST_PROBABILITY})"
-    steps = scored.groupBy(*groups, F.expr(f"floor({score} * {_SCORE_STEPS}) AS step")).agg(
+    least = _LEAST_PROBABILITY
+    likelihood = f"greatest(IF({label} = 1, {score}, 1 - {score}), {least})"
+    log_odds = f"ln(greatest(score, {least}) / greatest(1 - score, {least}))"
+    scores = scored.groupBy(*groups, F.expr(f"{score} AS score")).agg(
         F.expr(f"count_if({label} = 1) AS ones"),
         F.expr(f"count_if({label} = 0) AS zeros"),
         F.expr(f"count_if(({score} >= 0.5) = ({label} = 1)) AS hits"),
         F.expr(f"-sum(ln({likelihood})) AS loss"),
     )
-    ordered_pairs = "sum(ones * (zeros_so_far - zeros / 2))"
+    bands = (
+        scores.withColumn("band", F.expr(f"floor({log_odds} * {_BANDS_PER_LOGIT})"))
+        .withColumn("zeros_so_far", Series((*groups, "band"), "score").so_far("sum(zeros)"))
+        .groupBy(*groups, "band")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("ones", "zeros", "hits", "loss")],
+            F.expr("sum(ones * (zeros_so_far - zeros / 2)) AS pairs_within"),
+        )
+    )
+    ordered_pairs = "sum(pairs_within + double(ones) * (zeros_so_far - zeros))"
     return (
-        steps.withColumn("zeros_so_far", Series(tuple(groups), "step").so_far("sum(zeros)"))
+        bands.withColumn("zeros_so_far", Series(tuple(groups), "band").so_far("sum(zeros)"))
         .groupBy(*groups)
         .agg(
             F.expr("coalesce(sum(ones + zeros), 0) AS row_count"),

@@ -4,19 +4,16 @@ MLlib's DataFrame estimator starts at random and can end with empty clusters. St
 split makes the result repeatable and never worse than that split.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
+from barframe.models import NotConvergedError
 
 Centre = tuple[float, ...]
 
 _SETTLED_SHARE = 0.995
-# Points that differ only by floating-point noise could otherwise change places for ever.
-_MAX_STEPS = 100
 
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
@@ -26,18 +23,19 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 
 def fit_kmeans(
-    points: DataFrame, columns: Sequence[str], start: Column, clusters: int
+    points: DataFrame, columns: Sequence[str], start: Column, clusters: int, max_steps: int = 1000
 ) -> tuple[Column, dict[int, Centre]]:
     """Refine the assignment ``start`` until nearly all points are nearest to their own mean.
 
     Returns the final assignment and each of its clusters' mean. There are ``clusters`` of them
-    unless there are fewer distinct points. ``points`` is read once per step.
+    unless there are fewer distinct points. ``points`` is read once per step. Points that differ
+    only by rounding could change places for ever, so after ``max_steps`` this raises an error.
     """
     assignment = start
     means, _ = _step(points, columns, assignment, assignment)
     if not means:
         return assignment, means
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         centres = list(dict.fromkeys(means.values()))
         while len(centres) < clusters and (outlier := _farthest_point(points, columns, centres)):
             centres.append(outlier)
@@ -46,11 +44,9 @@ def fit_kmeans(
         nearest = nearest_centre(columns, centres)
         next_means, share_unmoved = _step(points, columns, nearest, own_centre)
         if share_unmoved >= _SETTLED_SHARE and centres == list(means.values()):
-            break
+            return assignment, means
         assignment, means = nearest, next_means
-    else:
-        logger.warning("k-means has not settled after %d steps", _MAX_STEPS)
-    return assignment, means
+    raise NotConvergedError(f"k-means has not settled after {max_steps} steps")
 
 
 def _step(

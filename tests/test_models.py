@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barframe.models import direction, structure
+from barframe.models import NotConvergedError, direction, structure
 from barframe.models.evaluation import evaluate
 from barframe.models.kmeans import fit_kmeans
-from barframe.models.logistic import LogisticModel
+from barframe.models.logistic import LogisticModel, fit_logistic
 from barframe.operators.features import add_features
 from barframe.queries import models
 from barframe.schemas import FEATURES, NUMERIC_COLUMNS
@@ -233,3 +233,20 @@ def test_metrics(spark):
     (metrics,) = evaluate(table(spark, rows, "label INT, p DOUBLE"), "label", "p").collect()
     loss = -np.log([0.9, 0.5, 0.5, 0.8, 0.2]).mean()
     assert tuple(metrics) == pytest.approx((5, 3 / 5, loss, 4 / 6))
+
+
+@pytest.mark.parametrize("lowest, span", [(0, 1e-5), (0.3, 1e-9), (0, 1)])
+def test_the_auc_is_that_of_the_ranks_however_close_the_scores(spark, lowest, span):
+    rng = np.random.default_rng(0)
+    levels = pd.Series(rng.integers(301, size=2000) / 300)
+    labels, scores = (rng.random(2000) < levels).astype(int), lowest + span * levels
+    scored = table(spark, zip(labels, scores), "label INT, p DOUBLE")
+    assert evaluate(scored, "label", "p").first().auc == pytest.approx(auc(labels, scores), 1e-12)
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark):
+    points = spark.range(200).selectExpr("double(id) AS x", "int(id % 7 < id / 30) AS label")
+    with pytest.raises(NotConvergedError):
+        fit_kmeans(points, ["x"], F.expr("int(x > 0)"), clusters=2, max_steps=1)
+    with pytest.raises(NotConvergedError):
+        fit_logistic(points, {"x": "x"}, "label", penalty=1e-4, max_steps=1)
