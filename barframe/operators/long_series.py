@@ -1,30 +1,65 @@
 """Indicators on series that are too long for one task.
 
-No step here brings a whole series together. Rows are numbered from counts per time slice, cut into
-blocks of equal length, and each block is computed on its own after a run-in that is longer than
-any indicator remembers. On-balance volume never forgets, so it is carried from block to block.
+A series of up to one block is computed in one piece. No step brings a longer one together: its rows
+are numbered from counts per time slice and cut into blocks of equal length, and each block is
+computed on its own after a run-in that is longer than any indicator remembers. On-balance volume
+never forgets, so it is carried from block to block.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barframe.functions.dates import utc_date
 from barframe.functions.windows import Series
 from barframe.operators.features import MEMORY_ROWS, with_indicators, with_moves
+from barframe.operators.lookups import look_up
 from barframe.sources.scratch import materialise
 
-SLICE_SECONDS = 60
 BLOCK_ROWS = 25_000
 
 
-def with_row_number(
-    rows: DataFrame, series: Series, name: str, slice_seconds: int = SLICE_SECONDS
+def with_indicators_in_blocks(
+    bars: DataFrame, series: Series, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Number each series' rows from 1 in order of its timestamp.
+    """Add ``bar_no`` and the columns of :func:`barframe.operators.features.with_indicators`.
 
-    A task sorts one time slice of a series, or sums one series' counts per slice.
+    ``bars`` is computed once.
     """
+    dated = materialise(bars, "bars").withColumn("_day", utc_date(series.time))
+    widths = slice_widths(dated, series, block_rows)
+    if widths.isEmpty():
+        return _in_one_piece(dated.drop("_day"), series)
+    marked = look_up(dated, materialise(widths, "slice-widths"), [*series.keys, "_day"])
+    short = marked.where("_width IS NULL").drop("_day", "_width")
+    sliced = marked.where("_width IS NOT NULL").selectExpr(
+        "* EXCEPT (_day, _width)", f"struct(_day, unix_micros({series.time}) div _width) AS _slice"
+    )
+    numbered = materialise(_with_bar_number(sliced, series), "numbered-bars")
+    return _in_one_piece(short, series).unionByName(_in_blocks(numbered, series, block_rows))
+
+
+def slice_widths(dated: DataFrame, series: Series, block_rows: int) -> DataFrame:
+    """For each ``_day`` of the long series, the ``_width`` in microseconds of about one block.
+
+    So a quiet day is a slice or two, and only a crowded one is cut further.
+    """
+    micros = f"unix_micros({series.time})"
+    span = f"max({micros}) - min({micros}) + 1"
+    return (
+        dated.groupBy(*series.keys, "_day")
+        .agg(
+            F.expr("count(*) AS _rows"),
+            F.expr(f"ceil(({span}) / ceil(count(*) / {block_rows})) AS _width"),
+        )
+        .withColumn("_rows", Series(series.keys, "_day").whole("sum(_rows)"))
+        .where(f"_rows > {block_rows}")
+        .drop("_rows")
+    )
+
+
+def _with_bar_number(sliced: DataFrame, series: Series) -> DataFrame:
+    """Number each series from 1. A task sorts one slice, or sums one series' counts per slice."""
     slices = Series(series.keys, "_slice")
-    sliced = rows.selectExpr("*", f"unix_seconds({series.time}) div {slice_seconds} AS _slice")
     offsets = (
         sliced.groupBy(*slices.row_key)
         .count()
@@ -33,16 +68,16 @@ def with_row_number(
     return (
         sliced.withColumn("_within", series.split_by("_slice").position())
         .join(offsets, list(slices.row_key))
-        .withColumn(name, F.expr("coalesce(_earlier, 0) + _within + 1"))
+        .withColumn("bar_no", F.expr("coalesce(_earlier, 0) + _within + 1"))
         .drop("_slice", "_earlier", "_within")
     )
 
 
-def with_indicators_in_blocks(
-    bars: DataFrame, series: Series, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """Add ``bar_no`` and the columns of :func:`barframe.operators.features.with_indicators`."""
-    numbered = materialise(with_row_number(bars, series, "bar_no"), "numbered-bars")
+def _in_one_piece(bars: DataFrame, series: Series) -> DataFrame:
+    return with_indicators(bars, series).withColumn("bar_no", F.expr("bigint(position) + 1"))
+
+
+def _in_blocks(numbered: DataFrame, series: Series, block_rows: int) -> DataFrame:
     own_part = f"(bar_no - 1) div {block_rows}"
     last_part = f"(bar_no - 1 + {MEMORY_ROWS}) div {block_rows}"
     parts = numbered.selectExpr(

@@ -1,17 +1,17 @@
 """Finding symbols whose recent closes have a similar shape.
 
 Comparing every symbol with every other does not scale, so the search uses an inverted file. A
-sample of the shapes serves as cell centres, each shape is filed under its nearest centre, and a
-search looks only in the cells nearest to it. How many cells that takes depends on the data, so it
-is measured: a second sample is searched exhaustively first.
+sample of the shapes serves as cell centres, each shape is filed once under its nearest centre, and
+a search looks only in the cells nearest to it. The centres are found through an index of the same
+kind, so there are as many levels as the data needs and nothing is compared with all centres. How
+many cells a search takes depends on the data, so it is measured on a sample first.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +26,6 @@ ship_with_tasks(__name__)
 SHAPES_PER_CELL = 256
 TARGET_RECALL = 0.98
 
-# This bounds the centres that are collected and broadcast, at 16 MB for shapes of 30 days.
-_MAX_CELLS = 65_536
 # Enough trials to measure the recall to about half a percent.
 _TRIAL_SEARCHES = 400
 _MIN_PROBES = 8
@@ -36,6 +34,7 @@ _SEARCHES_PER_TASK = 100_000
 _DISTANCES_PER_STEP = 4_000_000
 # Shapes that agree to this many decimals are searched as one. It moves a distance by under 1e-6.
 _DECIMALS = 7
+_MATCHES = "shape_id STRING, found STRING, distance DOUBLE"
 
 
 def price_shapes(valid_bars: DataFrame, days: int = 30) -> DataFrame:
@@ -77,9 +76,11 @@ def similar_shapes(
     # A symbol finds itself too, so every step keeps one match more than is asked for.
     wanted = neighbours + 1
     distinct = materialise(_distinct_shapes(symbols, wanted), "distinct-shapes")
-    index = _CellIndex(distinct, shapes_per_cell, wanted)
+    points = distinct.drop("symbols")
+    index = _CellIndex(points, shapes_per_cell)
     matches = (
-        index.search(distinct, index.probes_for(recall))
+        index.search(points, index.size, wanted, index.probes_for(recall, wanted))
+        .join(distinct.selectExpr("shape_id AS found", "symbols"), "found")
         .selectExpr("shape_id", "distance", "explode(symbols) AS neighbour")
         .groupBy("shape_id")
         .agg(
@@ -110,80 +111,95 @@ def _distinct_shapes(symbols: DataFrame, wanted: int) -> DataFrame:
 
 
 class _CellIndex:
-    """Distinct shapes, filed under centres that are sampled by their hash.
+    """Distinct shapes, filed under centres that are sampled by their hash and indexed in turn.
 
-    Dense regions draw more centres, which keeps the cells about equally full.
+    Dense regions draw more centres, which keeps the cells about equally full. The top level is a
+    single cell, no larger than what a search reads anyway.
     """
 
-    def __init__(self, shapes: DataFrame, shapes_per_cell: int, wanted: int) -> None:
+    def __init__(self, shapes: DataFrame, shapes_per_cell: int, level: int = 0) -> None:
+        if shapes_per_cell < 2:
+            raise ValueError(f"a cell needs room for two shapes, got {shapes_per_cell}")
         self.shapes = shapes
-        self.wanted = wanted
         self.size = shapes.count()
-        self.cells = min(_MAX_CELLS, max(1, math.ceil(self.size / shapes_per_cell)))
-        sample = shapes.orderBy("shape_id").limit(self.cells).select("shape").collect()
-        self.centres = shapes.sparkSession.sparkContext.broadcast(
-            np.array([row.shape for row in sample])
-        )
-
-    def probes_for(self, recall: float) -> int:
-        """How many of the nearest cells hold the share ``recall`` of a sample's true neighbours."""
-        fewest = max(_MIN_PROBES, self.wanted)
-        if recall >= 1 or self.cells <= fewest:
+        self.centres = None
+        self.filed = shapes.withColumn("cell", F.lit(""))
+        if self.size > _MIN_PROBES * shapes_per_cell:
+            sample = shapes.where(f"pmod(xxhash64(shape_id, {level}), {shapes_per_cell}) = 0")
+            sample = sample.union(shapes.orderBy("shape_id").limit(1)).distinct()
+            self.centres = _CellIndex(materialise(sample, "centres"), shapes_per_cell, level + 1)
+            self.filed = materialise(self._in_cells(shapes, self.size, 1, _MIN_PROBES), "cells")
+        self.cells = self.centres.size if self.centres else 1
+
+    def probes_for(self, recall: float, wanted: int) -> int:
+        """How many cells it takes to find the share ``recall`` of a sample's true neighbours."""
+        probes = max(_MIN_PROBES, wanted)
+        if recall >= 1 or self.cells <= probes:
             return self.cells
         trials = self.shapes.orderBy(F.desc("shape_id")).limit(_TRIAL_SEARCHES)
-        true_neighbours = self.search(trials, self.cells, _TRIAL_SEARCHES).where("distance > 0")
-        depth = true_neighbours.agg(F.percentile_approx("probe", recall)).first()[0]
-        return max(fewest, depth + 1)
-
-    def search(self, queries: DataFrame, probes: int, query_count: int | None = None) -> DataFrame:
-        """Each query's nearest shapes among those in its ``probes`` nearest cells."""
-        visits_per_cell = (query_count or self.size) * probes / self.cells
+        trials = materialise(trials, "trials")
+        truth = materialise(self._scan_all(trials, wanted).where("distance > 0"), "true-neighbours")
+        while probes < self.cells:
+            found = self.search(trials, _TRIAL_SEARCHES, wanted, probes)
+            if truth.join(found, ["shape_id", "found"]).count() >= recall * truth.count():
+                break
+            probes += probes // 2
+        return probes
+
+    def search(self, queries: DataFrame, count: int, wanted: int, probes: int) -> DataFrame:
+        """For each of ``count`` queries, the nearest shapes ``found`` in its nearest cells."""
+        visits_per_cell = count * min(probes, self.cells) / self.cells
         lanes = max(1, math.ceil(visits_per_cell / _SEARCHES_PER_TASK))
-        visits = _with_cells(queries.drop("symbols"), self.centres, probes).selectExpr(
-            "*", f"pmod(hash(shape_id), {lanes}) AS lane"
+        visits = self._in_cells(queries, count, probes, probes).selectExpr(
+            "*", f"pmod(hash(shape_id), {lanes}) AS lane", "true AS is_visit"
         )
-        filed = _with_cells(self.shapes, self.centres, 1).selectExpr(
-            "*", f"explode(sequence(0, {lanes - 1})) AS lane"
-        )
-        wanted = self.wanted
-        closeness = Window.partitionBy("shape_id").orderBy("distance", "symbols")
-        return (
-            visits.unionByName(filed, allowMissingColumns=True)
-            .groupBy("cell", "lane")
-            .applyInArrow(
-                lambda rows: _search_cell(rows, wanted),
-                "shape_id STRING, probe INT, distance DOUBLE, symbols ARRAY<STRING>",
-            )
-            .withColumn("closeness", F.row_number().over(closeness))
-            .where(f"closeness <= {wanted}")
+        filed = self.filed.selectExpr(
+            "*", f"explode(sequence(0, {lanes - 1})) AS lane", "false AS is_visit"
         )
 
+        def search_cell(rows: pa.Table) -> pa.Table:
+            is_visit = rows["is_visit"].to_numpy()
+            return _matches(rows.filter(is_visit), rows.filter(~is_visit), wanted)
+
+        cells = visits.unionByName(filed).groupBy("cell", "lane")
+        return _closest(cells.applyInArrow(search_cell, _MATCHES), wanted)
+
+    def _in_cells(self, queries: DataFrame, count: int, cells: int, probes: int) -> DataFrame:
+        """Repeat each query for its nearest cells."""
+        if self.centres is None:
+            return queries.withColumn("cell", F.lit(""))
+        nearest = self.centres.search(queries, count, cells, probes)
+        return queries.join(nearest.selectExpr("shape_id", "found AS cell"), "shape_id")
+
+    def _scan_all(self, trials: DataFrame, wanted: int) -> DataFrame:
+        """The exact neighbours of a few queries, which travel to the shapes."""
+        queries = trials.toArrow()
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _matches(queries, pa.table(batch), wanted).to_batches()
 
-def _with_cells(shapes: DataFrame, centres: Broadcast, count: int) -> DataFrame:
-    """Repeat each shape for its nearest cells, with ``probe`` 0 for the nearest ``cell``."""
+        return _closest(self.shapes.mapInArrow(scan, _MATCHES), wanted)
 
-    @F.pandas_udf("array<int>")
-    def nearest_cells(shape: pd.Series) -> pd.Series:
-        return pd.Series(list(_nearest(np.stack(shape), centres.value, count)))
 
-    return shapes.select("*", F.posexplode_outer(nearest_cells("shape")).alias("probe", "cell"))
+def _closest(matches: DataFrame, wanted: int) -> DataFrame:
+    closeness = F.row_number().over(Window.partitionBy("shape_id").orderBy("distance", "found"))
+    return matches.withColumn("place", closeness).where(f"place <= {wanted}").drop("place")
 
 
-def _search_cell(rows: pa.Table, wanted: int) -> pa.Table:
-    visits, filed = rows.filter(rows["symbols"].is_null()), rows.filter(rows["symbols"].is_valid())
-    width = len(rows["shape"][0])
-    queries, candidates = (
+def _matches(queries: pa.Table, candidates: pa.Table, wanted: int) -> pa.Table:
+    width = len((queries if len(queries) else candidates)["shape"][0])
+    from_points, to_points = (
         side["shape"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        for side in (visits, filed)
+        for side in (queries, candidates)
     )
-    nearest = _nearest(queries, candidates, wanted)
+    nearest = _nearest(from_points, to_points, wanted)
     query, candidate = np.repeat(np.arange(len(queries)), nearest.shape[1]), nearest.ravel()
     return pa.table(
         {
-            "shape_id": visits["shape_id"].take(query),
-            "probe": visits["probe"].take(query),
-            "distance": np.linalg.norm(queries[query] - candidates[candidate], axis=1),
-            "symbols": filed["symbols"].take(candidate),
+            "shape_id": queries["shape_id"].take(query),
+            "found": candidates["shape_id"].take(candidate),
+            "distance": np.linalg.norm(from_points[query] - to_points[candidate], axis=1),
         }
     )
 

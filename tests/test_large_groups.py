@@ -7,7 +7,8 @@ import pytest
 
 from barframe.operators import comovement, shapes
 from barframe.operators.graphs import connected_components
-from barframe.operators.intraday import bar_indicators
+from barframe.operators.intraday import INTRADAY, bar_indicators
+from barframe.operators.long_series import slice_widths
 from barframe.operators.lookups import look_up
 from barframe.operators.medians import aggregate_with_median
 from barframe.queries import inputs
@@ -38,15 +39,6 @@ def test_narrowed_medians_are_exact(spark):
     assert medians == pytest.approx({key: np.median(groups[key]) for key in groups}, rel=1e-15)
 
 
-@pytest.fixture
-def rigid_spark(spark):
-    """A session that neither broadcasts unasked nor merges small tasks, so that skew shows."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    return session
-
-
 def largest_task_share(rows) -> float:
     placed = rows.selectExpr("*", "spark_partition_id() AS task")
     tasks = Counter(row.task for row in placed.collect())
@@ -71,6 +63,17 @@ def test_one_long_intraday_series_is_spread_over_the_tasks(rigid_spark):
     assert largest_task_share(bar_indicators(bars, block_rows=1000)) < 0.3
 
 
+def test_only_the_crowded_days_of_long_series_are_cut_into_slices(spark):
+    seconds = "CASE WHEN id < 1000 THEN id WHEN id < 1050 THEN 86400 + id ELSE id * 60 END"
+    bars = spark.range(1100).selectExpr(
+        "IF(id < 1050, 'LONG', 'SHORT') AS symbol",
+        f"timestamp_seconds({seconds}) AS bar_time",
+        f"({seconds}) div 86400 AS _day",
+    )
+    widths = slice_widths(bars, INTRADAY, block_rows=100)
+    assert sorted(widths.collect()) == [("LONG", 0, 99_900_001), ("LONG", 1, 49_000_001)]
+
+
 def test_a_peer_group_gives_the_same_correlations_in_tiles(spark, odd_dir):
     returns = comovement.daily_returns(inputs.valid(spark, odd_dir))
     instruments = read_table(spark, odd_dir, "instruments")
@@ -89,13 +92,14 @@ def test_components_follow_chains_of_any_length(spark, max_edges):
     assert all(component == first[node[0]] for node, component in got.items())
 
 
-def test_the_shape_search_finds_true_neighbours_among_many_cells_and_copies(spark):
+@pytest.mark.parametrize("cell_size", [20, 10], ids=["two levels", "three levels"])
+def test_the_shape_search_finds_true_neighbours_among_many_cells_and_copies(spark, cell_size):
     walks = np.random.default_rng(5).normal(size=(3000, 30)).cumsum(axis=1)
     walks[:1000] = walks[0]
     points = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, ddof=1, keepdims=True)
     rows = [(str(n), point) for n, point in enumerate(points.tolist())]
     found = shapes.similar_shapes(
-        table(spark, rows, "symbol STRING, shape ARRAY<DOUBLE>"), shapes_per_cell=20
+        table(spark, rows, "symbol STRING, shape ARRAY<DOUBLE>"), shapes_per_cell=cell_size
     ).toPandas()
 
     symbol, neighbour = found.symbol.astype(int), found.neighbour.astype(int)
