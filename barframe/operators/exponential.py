@@ -23,16 +23,27 @@ _LARGEST_FACTOR = 1e100
 _NEGLIGIBLE_WEIGHT = 1e-30
 
 
+class Level(NamedTuple):
+    """A value, and its ``change`` since the row before."""
+
+    value: str
+    change: str
+
+
 class ExponentialMean(NamedTuple):
     """The mean of ``value``, a column name or SQL expression that is never null.
 
     To continue an earlier computation, let a series' first value be the mean reached so far, and
     give the number of rows behind that mean as the expression ``head_rows``.
+
+    Given the value's ``level``, only the mean's distance from it is summed, out of the changes.
+    Rounding errors then follow the moves instead of the price, and a flat series has none.
     """
 
     value: str
     span: float
     head_rows: str = "1"
+    level: Level | None = None
 
     @property
     def decay(self) -> float:
@@ -92,13 +103,19 @@ def _with_layer(
     for index, (name, mean) in enumerate(layer.items()):
         decay, factor, total = f"{mean.decay!r}D", f"_factor_{index}", f"_sum_{index}"
         head_decay = f"pow({decay}, {mean.head_rows})"
-        weight = f"IF(_block + _slot = 0, (1 - {head_decay}) / (1 - {decay}), {factor})"
+        unused = f"IF(_block = 0, {head_decay}, 0)"
+        base, term = "0", f"({mean.value}) * {factor}"
+        if mean.level:
+            # A change leaves all earlier values behind, so it counts with their combined weight.
+            base = mean.level.value
+            term = f"{mean.level.change} * ({unused} - {decay} * {factor}) / (1 - {decay})"
+        first_term = f"(({mean.value}) - {base}) * (1 - {head_decay}) / (1 - {decay})"
         handed_on = f"IF(_slot = {block_rows - 1}, {total} / {factor} * {decay}, NULL)"
         carried = f"coalesce(last({handed_on}, true) OVER ({earlier}), 0)"
-        all_weights = f"({factor} - IF(_block = 0, {head_decay}, 0)) / (1 - {decay})"
+        all_weights = f"({factor} - {unused}) / (1 - {decay})"
         factors[factor] = f"pow({decay}, -_slot)"
-        sums[total] = f"sum(({mean.value}) * {weight}) OVER ({in_block})"
-        results[name] = f"({total} + {carried}) / ({all_weights})"
+        sums[total] = f"sum(IF(_block + _slot = 0, {first_term}, {term})) OVER ({in_block})"
+        results[name] = f"{base} + ({total} + {carried}) / ({all_weights})"
     for step in (factors, sums):
         rows = rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in step.items()])
     means = {name: F.expr(formula) for name, formula in results.items()}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from barframe.functions import indicators
 from barframe.functions.dates import calendar_parts
 from barframe.functions.windows import DAILY, Series
-from barframe.operators.exponential import ExponentialMean, with_exponential_means
-from barframe.schemas import FEATURES
+from barframe.operators.exponential import ExponentialMean, Level, with_exponential_means
+from barframe.schemas import FEATURES, MEASURES
 
 # The feature table's window lengths and spans, in rows.
 TREND_ROWS = 30
@@ -138,10 +138,11 @@ def with_macd(
     """
 
     def mean(name: str, value: str, span: int) -> tuple[str, ExponentialMean]:
+        level = Level("close", "close_diff") if value == "close" else None
         if start is None:
-            return name, ExponentialMean(value, span)
+            return name, ExponentialMean(value, span, level=level)
         continued = f"coalesce(IF(position = 0, {start}.{name}, NULL), {value})"
-        return name, ExponentialMean(continued, span, _rows_at_start(start))
+        return name, ExponentialMean(continued, span, _rows_at_start(start), level)
 
     line = f"ema_{fast} - ema_{slow}"
     return with_exponential_means(
@@ -176,10 +177,25 @@ def running_state(start: str | None = None) -> Column:
 
 
 def add_features(clean: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Append the 19 volatility, trend, momentum, volume, lag and calendar features."""
-    columns = [f"`{name}`" for name in (*clean.columns, *FEATURES)]
-    days = with_indicators(clean, series).withColumns(calendar_parts(series.time))
-    return days.selectExpr(*columns)
+    """Append the 19 volatility, trend, momentum, volume, lag and calendar features.
+
+    All other columns come back unchanged, even if they are named like an intermediate value.
+    """
+    days, columns = set_aside(clean, series)
+    days = with_indicators(days, series).withColumns(calendar_parts(series.time))
+    return days.selectExpr(*columns, *FEATURES)
+
+
+def set_aside(clean: DataFrame, series: Series = DAILY) -> tuple[DataFrame, list[str]]:
+    """Give private names to the columns that no indicator reads.
+
+    Also returns the expressions that select the original columns again, less any old features.
+    """
+    names = [name for name in clean.columns if name not in FEATURES]
+    others = [name for name in names if name not in (*series.row_key, *MEASURES)]
+    private = {name: f"_aside_{index}" for index, name in enumerate(others)}
+    restored = [f"`{private.get(name, name)}` AS `{name}`" for name in names]
+    return clean.withColumnsRenamed(private), restored
 
 
 def _rows_at_start(start: str | None) -> str:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barframe.functions.windows import DAILY
-from barframe.operators import features, intraday, spikes, views
+from barframe.operators import features, intraday, signals, spikes, views
 from barframe.operators.cleaning import clean_bars
 from barframe.operators.exponential import ExponentialMean, with_exponential_means
 from barframe.operators.labels import training_set, with_label
@@ -94,6 +94,21 @@ def test_rising_falling_and_flat_series(spark):
     assert training_set(days, unknown=None).count() == 20
 
 
+@pytest.mark.parametrize("close", [2_500_000.0, 9_876_543.21])
+def test_a_flat_series_fires_no_signal_however_high_its_price(spark, close):
+    days = features.add_features(clean_table(spark, series([close] * 1500)))
+    assert days.where("macd != 0 OR macd_signal != 0 OR ema_10 != close").isEmpty()
+    assert signals.signal_events(days).isEmpty()
+
+
+def test_columns_named_like_intermediate_values_come_back_unchanged(spark):
+    clean = clean_table(spark, series(random_walk(40)))
+    names = ["position", "gain", "close_diff", "ema_12", "std_20", "_row"]
+    mine = [f"'mine' AS {name}" for name in names]
+    days = features.add_features(clean.selectExpr("*", *mine, "0 AS rsi_14"))
+    assert_same_rows(days, features.add_features(clean).selectExpr(*BAR_COLUMNS, *mine, *FEATURES))
+
+
 def test_filled_days_leave_the_training_set_only_through_the_adjusted_close(spark):
     raw = table(spark, [row for row in series(range(10, 50)) if row["seq"] != 34], "raw_bars")
     days = features.add_features(clean_bars(raw))
