@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 FIRST_DAY = "DATE '0001-01-01'"
 
 _ISO_DAY = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
+_ISO_INSTANT = rf"{_ISO_DAY}[ T]{_CLOCK}:[0-5][0-9][+-]{_CLOCK}\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -23,6 +25,25 @@ def trading_date(text: str) -> Column:
     return F.expr(f"CASE WHEN {day} RLIKE '{_ISO_DAY}' THEN try_cast({day} AS DATE) END")
 
 
+def bar_instant(text: str, zone: str) -> Column:
+    """The instant of a date text with a time and an offset, or a bare day's first in ``zone``.
+
+    Any other text gives null.
+    """
+
+    def number(start: int, digits: int = 2) -> str:
+        return f"try_cast(substring({text}, {start}, {digits}) AS INT)"
+
+    day = trading_date(text)
+    clock = f"{number(12)} * 3600 + {number(15)} * 60 + {number(18)}"
+    offset = f"({number(21)} * 3600 + {number(24)} * 60) * IF(substr({text}, 20, 1) = '-', -1, 1)"
+    seconds = F.unix_date(day).cast("long") * 86_400 + F.expr(f"{clock} - {offset}")
+    midnight = f"try_make_timestamp({number(1, 4)}, {number(6)}, {number(9)}, 0, 0, 0, {zone})"
+    return F.when(F.expr(f"{text} RLIKE r'{_ISO_INSTANT}'"), F.timestamp_seconds(seconds)).when(
+        day.isNotNull() & (F.length(text) == 10), F.expr(midnight)
+    )
+
+
 def utc_date(instant: str) -> Column:
     """The UTC calendar day of a timestamp."""
     micros = f"unix_micros({instant})"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
-from barframe.functions.dates import trading_date, utc_date
+from barframe.functions.dates import local_date, trading_date
 from barframe.functions.numbers import finite
 from barframe.functions.windows import DAILY, Series
 from barframe.operators.calendar import fill_calendar
@@ -23,13 +23,13 @@ def cast_measures(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: finite(name) for name in MEASURES if name in present})
 
 
-def with_trading_date(bars: DataFrame, column: str = "date") -> DataFrame:
-    """Turn the date column into a DATE: text by the day it spells, an instant by its UTC day."""
+def with_trading_date(bars: DataFrame, column: str = "date", time_zone: str = "UTC") -> DataFrame:
+    """Make the date column a DATE: text by the day it spells, an instant by its day in a zone."""
     data_type = bars.schema[column].dataType
     if isinstance(data_type, StringType):
         day = trading_date(column)
     elif isinstance(data_type, TimestampType):
-        day = utc_date(column)
+        day = local_date(column, repr(time_zone))
     else:
         day = F.to_date(column)
     return bars.withColumn(column, day)
@@ -118,13 +118,16 @@ def clean_bars(
     order: Sequence[str] = ("seq",),
     series: Series = DAILY,
     partitions: int | None = None,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Deduplicate and validate raw bars, and fill every business day between them.
 
     ``order`` names the columns that tell which row arrived first. Columns other than the key,
     the prices and the volume, such as ``adj_close``, pass through and are null on filled days.
-    ``partitions`` fixes the number of tasks that the series are spread over.
+    ``partitions`` fixes the number of tasks that the series are spread over. Dates that come as
+    instants need the exchange's ``time_zone``: east of UTC, its midnight is still the day before.
     """
+    raw = with_trading_date(raw, series.time, time_zone)
     return clean_first_bars(_spread(first_bars(raw, order, series), series, partitions), series)
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from barframe.functions.dates import is_time_zone, local_date
+from barframe.functions.dates import bar_instant, is_time_zone, local_date
+from barframe.functions.windows import DAILY
+from barframe.operators.cleaning import clean_first_bars, first_bars
 from barframe.operators.lookups import look_up
+from barframe.schemas import BAR_KEY, MEASURES
 
 UNKNOWN = "unknown"
 
@@ -23,10 +26,28 @@ def symbol_time_zones(instruments: DataFrame, exchanges: DataFrame) -> DataFrame
     return instruments.join(zones, "exchange_code").select("symbol", "time_zone")
 
 
+def with_time_zone(rows: DataFrame, time_zones: DataFrame) -> DataFrame:
+    """Add the ``time_zone`` of the symbol's exchange, or UTC if it has none."""
+    return look_up(rows, time_zones, ["symbol"]).fillna({"time_zone": "UTC"})
+
+
 def with_local_date(rows: DataFrame, time_zones: DataFrame, instant: str) -> DataFrame:
     """Add ``date``, the day of ``instant`` on the symbol's exchange, or in UTC if it has none."""
-    return (
-        look_up(rows, time_zones, ["symbol"])
-        .withColumn("date", local_date(instant, "coalesce(time_zone, 'UTC')"))
-        .drop("time_zone")
-    )
+    zoned = with_time_zone(rows, time_zones)
+    return zoned.withColumn("date", local_date(instant, "time_zone")).drop("time_zone")
+
+
+def stamp_by_instant(raw: DataFrame, time_zones: DataFrame) -> DataFrame:
+    """Turn the ``date`` text of raw bars into an instant, null if it is none, beside their zone."""
+    return with_time_zone(raw, time_zones).withColumn("date", bar_instant("date", "time_zone"))
+
+
+def clean_stamped_bars(stamped: DataFrame, partitions: int) -> DataFrame:
+    """Clean bars whose ``date`` is an instant, each on its day in its own ``time_zone``.
+
+    A day keeps the ``seq`` of its bar, which is null if the day is filled.
+    """
+    series = DAILY.split_by("time_zone")
+    dated = stamped.withColumns({"date": local_date("date", "time_zone"), "turn": stamped["seq"]})
+    winners = first_bars(dated, ["turn"], series).repartition(partitions, "symbol")
+    return clean_first_bars(winners, series).select(*BAR_KEY, "time_zone", "seq", *MEASURES)

@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from barframe.functions import dates
 from barframe.functions.windows import Series
@@ -9,7 +10,7 @@ from barframe.operators.features import with_volatility
 from barframe.operators.interpolation import interpolate
 from barframe.operators.labels import with_label
 from barframe.queries import inputs
-from tests.builders import bar, columns, day, table
+from tests.builders import bar, columns, day, series, table
 from tests.comparison import assert_same_rows
 
 JANUARY = [
@@ -134,3 +135,10 @@ def test_a_single_series_needs_no_key_and_keeps_extra_columns(january):
 def test_arrival_order_may_take_several_columns(january):
     raw = january.selectExpr("*", "IF(seq = 3, 0, 1) AS file_id")
     assert columns(cleaning.clean_bars(raw, order=("file_id", "seq")))["close"][0] == 77
+
+
+def test_instants_at_midnight_east_of_utc_keep_their_mondays(spark):
+    raw = table(spark, series(range(1, 11)), "raw_bars")
+    stamped = raw.withColumn("date", F.expr("timestamp(date || ' 00:00:00+08:00')"))
+    local = cleaning.clean_bars(stamped, time_zone="Asia/Taipei")
+    assert_same_rows(local, cleaning.clean_bars(raw))
