@@ -12,6 +12,7 @@ from barframe.functions.numbers import decimal_number
 from barframe.functions.windows import DAILY
 from barframe.operators.cleaning import first_arrivals, is_complete, typed_bars
 from barframe.schemas import BAR_COLUMNS, MEASURES, OHLCV
+from barframe.sources.folders import read_files
 
 REQUIRED_COLUMNS = ("date", *OHLCV)
 LINE_ORDER = ("file_id", "line_no")
@@ -22,24 +23,29 @@ _OTHER_NAMES = f"array_remove(array_except(header, array{_KNOWN_COLUMNS}), '')"
 
 
 def read_download_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """Load a CSV file, or the CSV files of a folder, as a table or a stream of files.
+    """Load a file, or every file under a folder, as a table of downloads.
+
+    No file is passed over, whatever its name or size; those that hold no bars end up among the
+    refused. With ``as_stream``, Spark's file source watches the folder instead, and that never
+    sees empty files or names that start with a dot or an underscore.
 
     ``file_id`` rises with the second in which a file was last modified, and a hash of the path
     tells the files of one second apart. A file therefore keeps its id from run to run.
     """
-    reader = spark.readStream if as_stream else spark.read
-    return (
-        reader.format("binaryFile")
-        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .selectExpr(
-            "shiftleft(unix_seconds(modificationTime), 31) + shiftrightunsigned(xxhash64(path), 33)"
-            " AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "modificationTime AS received_at",
-            "string(content) AS content",
+    if as_stream:
+        files = (
+            spark.readStream.format("binaryFile")
+            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+            .load(path, recursiveFileLookup=True)
+            .withColumnRenamed("modificationTime", "modified")
         )
+    else:
+        files = read_files(spark, path)
+    return files.selectExpr(
+        "shiftleft(unix_seconds(modified), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modified AS received_at",
+        "string(content) AS content",
     )
 
 
@@ -115,14 +121,28 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def files_as_feed(files: DataFrame) -> DataFrame:
     """Each file's first line per day as a feed message, with the ``file_id`` for its ``seq``."""
-    lines = parse_files(files).drop("extras")
-    return first_arrivals(lines, ["line_no"], DAILY.split_by("file_id")).selectExpr(
+    return first_arrivals(parse_files(files), ["line_no"], DAILY.split_by("file_id")).selectExpr(
         "file_id AS seq",
         "timestamp(NULL) AS received_at",
         "symbol",
         "string(date) AS date",
         *MEASURES,
+        "extras",
+    )
+
+
+def ingestion_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per file with its size and status, and the totals of its ingested ``lines``."""
+    totals = lines.groupBy("file_id").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("min(date) AS first_date"),
+        F.expr("max(date) AS last_date"),
+        F.expr("sum(close) AS close_sum"),
+        F.expr("sum(volume) AS volume_sum"),
     )
+    size = "bigint(coalesce(octet_length(content), 0)) AS size_bytes"
+    checked = check_files(files).selectExpr("file_id", "file_name", "symbol", size, "status")
+    return checked.join(totals, "file_id", "left").fillna({"row_count": 0})
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -48,8 +48,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(path)
     )
-    for file in rows.inputFiles()[:1]:
-        _check_header(Files(spark).first_line(unquote(file)), schema.names, path)
+    # The Java array stays in the JVM, where the public method would copy every name over.
+    if files := rows._jdf.inputFiles():
+        _check_header(Files(spark).first_line(unquote(files[0])), schema.names, path)
     return rows
 
 

@@ -72,13 +72,19 @@ def test_the_audit_counts_a_line_under_each_of_its_faults(spark):
     assert tuple(audit) == (0, "ok", None, True, 3, 1, 2, 1)
 
 
-def test_a_folder_of_downloads_is_numbered_from_old_to_new(spark, tmp_path):
-    for modified, name in enumerate(["Z_1.csv", "A_2.csv", "M N_3.csv", "notes.txt"], start=1):
-        (tmp_path / name).write_text(HEADER)
-        os.utime(tmp_path / name, (modified, modified))
-    got = columns(read_download_folder(spark, str(tmp_path)), "file_id")
-    assert got["file_name"] == ["Z_1.csv", "A_2.csv", "M N_3.csv"]
-    assert got["content"] == [HEADER] * 3
+def test_every_file_of_a_folder_is_read_and_numbered_from_old_to_new(spark, tmp_path):
+    names = ["Z_1.csv", "A_2.CSV", "M N%20_3.csv", ".INX_4.csv", "_5.csv", "notes.txt", "NIL_6.csv"]
+    contents = [HEADER] * 6 + [""]
+    folder = tmp_path / "my 100% downloads"
+    for modified, (name, content) in enumerate(zip(names, contents), start=1):
+        path = folder / ("nested" if modified % 2 else "") / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+        os.utime(path, (modified, modified))
+    downloads = read_download_folder(spark, str(folder))
+    got = columns(downloads, "file_id")
+    assert (got["file_name"], got["content"]) == (names, contents)
+    assert columns(refused_files(downloads), "file_id")["reason"] == ["no_rows"] * 6 + ["empty"]
 
 
 def test_a_view_reads_back_bit_for_bit(spark, tmp_path):
