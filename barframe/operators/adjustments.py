@@ -7,20 +7,26 @@ from barframe.functions.windows import DAILY, Series
 from barframe.schemas import PRICES
 
 
-def adjust_prices(clean: DataFrame, min_change: float = 0.001, series: Series = DAILY) -> DataFrame:
-    """Put all four prices on the basis of the adjusted close.
+def with_adjustment_factor(clean: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Add ``factor``, the ratio of adjusted to traded close.
 
-    A day without a usable ratio of adjusted to traded close takes the nearest earlier ``factor``,
-    else the nearest later one, else 1. ``is_adjustment`` marks a factor that moved by more than
-    the fraction ``min_change``, which rounding in the source does not reach.
+    A day without a usable ratio takes the nearest earlier one, else the nearest later one, else 1.
     """
     own = "IF(adj_close > 0 AND close > 0, try_divide(adj_close, close), NULL)"
     factor = F.coalesce(
-        series.so_far("last(own_factor, true)"), series.whole("first(own_factor, true)"), F.lit(1.0)
+        series.so_far("last(factor, true)"), series.whole("first(factor, true)"), F.lit(1.0)
     )
+    return clean.withColumn("factor", F.expr(own)).withColumn("factor", factor)
+
+
+def adjust_prices(clean: DataFrame, min_change: float = 0.001, series: Series = DAILY) -> DataFrame:
+    """Put all four prices on the basis of the adjusted close.
+
+    ``is_adjustment`` marks a ``factor`` that moved by more than the fraction ``min_change``, which
+    rounding in the source does not reach.
+    """
     return (
-        clean.selectExpr("*", f"{own} AS own_factor")
-        .withColumn("factor", factor)
+        with_adjustment_factor(clean, series)
         .withColumn("previous", series.previous("factor"))
         .selectExpr(
             *series.row_key,

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barframe.functions.dates import calendar_parts, month_end, week_end
 from barframe.operators import features, labels
+from barframe.operators.as_of import with_latest_features
+from barframe.operators.instruments import with_local_date
 from barframe.operators.intraday import bar_indicators
 from barframe.queries import inputs
 from barframe.schemas import BAR_KEY
@@ -77,3 +79,15 @@ def target_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators bar by bar on intraday series of any length."""
     return bar_indicators(read_table(spark, data_dir, "intraday_bars"))
+
+
+def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intraday bar beside its symbol's latest daily indicators from before that day."""
+    bars = read_table(spark, data_dir, "intraday_bars").select("seq", "symbol", "bar_time").dropna()
+    dated = with_local_date(bars, inputs.time_zones(spark, data_dir), "bar_time")
+    values = ("ma_close_30d", "rsi_14", "macd", "macd_signal", "bb_upper", "bb_lower", "atr_14")
+    daily = inputs.features(spark, data_dir)
+    age = "datediff(date, feature_date) AS age_days"
+    return with_latest_features(dated, daily, ["close AS daily_close", *values]).selectExpr(
+        "seq", *BAR_KEY, "feature_date", age, "daily_close", *values
+    )

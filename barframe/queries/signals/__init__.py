@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators import signals, trends
-from barframe.operators.features import with_average_true_range
+from barframe.operators.backtest import trend_portfolio
+from barframe.operators.features import with_average_true_range, with_moving_averages
 from barframe.operators.stops import trailing_stops
 from barframe.queries import inputs, views
 from barframe.schemas import BAR_KEY
@@ -29,6 +30,11 @@ def trend_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.window_sweep(inputs.clean(spark, data_dir))
 
 
+def trend_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day trend signal as one portfolio of all symbols, against being always invested."""
+    return trend_portfolio(with_moving_averages(inputs.clean(spark, data_dir)))
+
+
 def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend, MACD, band and RSI signals as one table of dated events."""
     events = signals.signal_events(inputs.features(spark, data_dir))
