@@ -7,12 +7,13 @@ from barframe.operators.labels import training_set
 from barframe.operators.views import daily_trend, monthly_summary, volatility_spikes, weekly_summary
 from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import run, run_stage
-from barframe.plans.warehouse import Warehouse
+from barframe.plans.warehouse import Options, Warehouse
 from barframe.session import create_session
 from barframe.sources.csv_files import read_download_folder
 
 __all__ = [
     "DAILY",
+    "Options",
     "Series",
     "Warehouse",
     "add_features",

@@ -5,14 +5,16 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import STAGES, run, run_stage
-from barframe.plans.warehouse import Warehouse
+from barframe.plans.stages import report_refused
+from barframe.plans.warehouse import Options, Warehouse
 from barframe.queries.catalogue import all_queries
 from barframe.schemas import INPUT_SCHEMAS
 from barframe.session import create_session
-from barframe.sources.bucketing import buckets_for
+from barframe.sources.bucketing import buckets_for, recorded_buckets
 from barframe.sources.completion import UnfinishedOutputError
 from barframe.sources.csv_files import files_as_feed, read_download_folder
 from barframe.streaming.refresh import RefreshJob
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileExistsError, FileNotFoundError, UnfinishedOutputError) as error:
+    except (FileExistsError, FileNotFoundError, UnfinishedOutputError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -39,12 +41,16 @@ def _run(options: argparse.Namespace) -> None:
     spark = _session()
     path = options.csv or options.bars
     source = read_download_folder(spark, path) if options.csv else spark.read.parquet(path)
-    warehouse = Warehouse(spark, options.warehouse, options.buckets or buckets_for(spark, path))
+    root = options.warehouse
+    buckets = options.buckets or recorded_buckets(spark, root) or buckets_for(spark, path)
+    extras = dict(column.rsplit(":", 1) for column in options.extra)
+    chosen = Options(options.time_zone, extras, options.export_keys, not options.no_refresh)
+    warehouse = Warehouse(spark, root, buckets, None if chosen == Options() else chosen)
     run(warehouse, source, stop_after=options.stop_after)
 
 
 def _resume(options: argparse.Namespace) -> None:
-    """Finish the stages that are missing, unfinished or stale, and publish patched views."""
+    """Finish the stages that are missing, unfinished or stale."""
     run(Warehouse(_session(), options.warehouse), resume=True)
 
 
@@ -54,20 +60,31 @@ def _rerun(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Fold newer CSV downloads or a Parquet delivery of the feed into the stages and views."""
+    """Fold newer CSV downloads or a Parquet delivery of the feed into every output."""
     spark = _session()
+    warehouse = Warehouse(spark, options.warehouse)
     if options.csv:
-        bars = files_as_feed(read_download_folder(spark, options.csv))
+        files = read_download_folder(spark, options.csv)
+        apply_delivery(warehouse, options.name, files_as_feed(files))
+        report_refused(files, f"{warehouse.refused_files_path}-{options.name}")
     else:
-        bars = spark.read.schema(INPUT_SCHEMAS["bar_updates"]).parquet(options.bars)
-    apply_delivery(Warehouse(spark, options.warehouse), options.name, bars)
+        bars = spark.read.schema(_feed_schema(warehouse)).parquet(options.bars)
+        apply_delivery(warehouse, options.name, bars)
+
+
+def _feed_schema(warehouse: Warehouse) -> StructType:
+    """A Parquet feed has the columns of a Parquet history, such as its kind of date."""
+    history = warehouse.raw.history().schema
+    fields = [*StructType.fromDDL(INPUT_SCHEMAS["bar_updates"])]
+    fields += history.fields if "seq" in history.names else []
+    return StructType(list({field.name: field for field in fields}.values()))
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Fold in the Parquet files of new bars that land in a folder."""
     spark = _session()
     job = RefreshJob(Warehouse(spark, options.warehouse))
-    feed = spark.readStream.schema(INPUT_SCHEMAS["bar_updates"]).parquet(options.inbox)
+    feed = spark.readStream.schema(_feed_schema(job.warehouse)).parquet(options.inbox)
     if options.every:
         job.start(feed, processingTime=options.every)
         spark.streams.awaitAnyTermination()
@@ -76,8 +93,8 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rebuild all outputs from the raw stage, as plain folders without patches."""
-    compact(Warehouse(_session(), options.warehouse))
+    """Rebuild all outputs from the raw stage, merging settled quarters or changing the buckets."""
+    compact(Warehouse(_session(), options.warehouse), options.buckets)
 
 
 def _status(options: argparse.Namespace) -> None:
@@ -120,6 +137,13 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--bars", help="a Parquet table of bars, numbered by arrival in seq")
     commands["run"].add_argument("--buckets", type=int, help="default: from the input's size")
     commands["run"].add_argument("--stop-after", help="a stage, or one output as views/daily_trend")
+    commands["run"].add_argument("--time-zone", default="UTC", help="for dates given as instants")
+    commands["run"].add_argument(
+        "--extra", action="append", default=[], metavar="NAME:TYPE", help="a column to carry along"
+    )
+    commands["run"].add_argument("--export-keys", action="store_true", help="export symbol, date")
+    commands["run"].add_argument("--no-refresh", action="store_true", help="no delivery follows")
+    commands["compact"].add_argument("--buckets", type=int, help="default: as before")
     commands["rerun"].add_argument("stage", choices=[name for name in STAGES if name != "raw"])
     commands["refresh"].add_argument("--name", required=True, help="each name is applied once")
     commands["stream"].add_argument("--inbox", required=True, help="the folder to watch")

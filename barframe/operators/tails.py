@@ -7,14 +7,17 @@ and the running indicators their state.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.functions.dates import FIRST_DAY, calendar_parts
+from barframe.functions.dates import calendar_parts
 from barframe.functions.windows import DAILY
 from barframe.operators.cleaning import keep_traded
-from barframe.operators.features import TREND_ROWS, running_state, with_indicators
-from barframe.schemas import BAR_KEY, FEATURES
-
-# The part of the running state that the features themselves do not show.
-STATE_COLUMNS = ("_row_count", "_ema_26")
+from barframe.operators.features import TREND_ROWS, running_state, set_aside, with_indicators
+from barframe.operators.labels import with_label
+from barframe.operators.spikes import with_spike_flag
+from barframe.schemas import BAR_KEY, FEATURES, LABEL, OHLCV
+
+SAVED_LABEL = f"_{LABEL}"
+# Saved beside the features: the part of the running state that they do not show, and the label.
+HIDDEN_COLUMNS = ("_row_count", "_ema_26", SAVED_LABEL)
 # Six weeks hold the longest window, and the whole week and month that a cut falls in.
 RUN_IN_DAYS = TREND_ROWS // 5 * 7
 
@@ -38,26 +41,35 @@ def won_days(known: DataFrame, offered: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def find_cuts(saved: DataFrame, changed_days: DataFrame) -> DataFrame:
+def last_traded_days(clean: DataFrame) -> DataFrame:
+    """The ``date`` of each symbol's last traded day in every quarter."""
+    quarters = keep_traded(clean).groupBy("symbol", F.expr("trunc(date, 'quarter')"))
+    return quarters.agg(F.expr("max(date) AS date")).select(*BAR_KEY)
+
+
+def first_unsettled_day(bars: DataFrame) -> DataFrame:
+    """The one ``date`` from which the next deliveries are likely to need saved rows.
+
+    It follows the end of the live series, whatever a few mistyped dates or delisted symbols say.
+    """
+    ends = bars.groupBy("symbol").agg(F.expr("max(date) AS date"))
+    return ends.selectExpr(f"date_sub(percentile_approx(date, 0.9), {RUN_IN_DAYS}) AS date")
+
+
+def find_cuts(traded_days: DataFrame, changed_days: DataFrame) -> DataFrame:
     """For each symbol of ``changed_days``, its last traded day before the earliest of them.
 
     The filled days after that day and its own label can change; nothing earlier can. A symbol
-    without such a day is cut at the very start.
+    without such a day has no earlier row either, and is cut at that earliest day.
     """
-    earliest = changed_days.groupBy("symbol").agg(F.expr("min(date) AS earliest")).dropna()
+    earliest = changed_days.groupBy("symbol").agg(F.expr("min(date) AS earliest"))
     return (
-        keep_traded(saved)
-        .join(earliest.hint("shuffle_hash"), "symbol", "right")
+        traded_days.join(earliest.hint("shuffle_hash"), "symbol", "right")
         .groupBy("symbol")
-        .agg(F.expr(f"max(IF(date < earliest, date, {FIRST_DAY})) AS cut"))
+        .agg(F.expr("coalesce(max(date) FILTER (WHERE date < earliest), min(earliest)) AS cut"))
     )
 
 
-def cut_at_start(cuts: DataFrame) -> DataFrame:
-    """The same symbols, cut at the very start."""
-    return cuts.selectExpr("symbol", f"{FIRST_DAY} AS cut")
-
-
 def from_cut(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """The deduplicated rows of the cut symbols, from their cut on."""
     return rows.join(cuts, "symbol").where("date >= cut").drop("cut")
@@ -69,31 +81,31 @@ def run_in(saved: DataFrame, cuts: DataFrame) -> DataFrame:
     return saved.join(cuts, "symbol").where(days_before).drop("cut")
 
 
-def spliced(saved: DataFrame, new_rows: DataFrame, cuts: DataFrame, buckets: int) -> DataFrame:
-    """The whole series of the cut symbols: saved rows before the cut and new ones from it on.
-
-    The new rows join the ``buckets`` of the saved ones, which stay where they lie.
-    """
-    earlier = saved.join(cuts, "symbol").where("date < cut").drop("cut")
-    return earlier.unionByName(from_cut(new_rows, cuts).repartition(buckets, "symbol"))
+def changed_flags(saved: DataFrame, new_days: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The rows of the spike view that are ``new_days``, or whose flag those flip."""
+    earlier = saved.join(cuts, "symbol").where("date < cut")
+    series = earlier.selectExpr(*BAR_KEY, "volatility_abs", "is_spike AS was_spike").unionByName(
+        new_days.select(*BAR_KEY, "volatility_abs"), allowMissingColumns=True
+    )
+    return with_spike_flag(series).where("NOT is_spike <=> was_spike").select(*saved.columns)
 
 
 def continuable_features(clean: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The feature table with :data:`STATE_COLUMNS`, so that it can be continued from any row.
+    """The feature table with :data:`HIDDEN_COLUMNS`, so that it can be continued from any row.
 
     ``earlier`` is the :func:`run_in` of such a table, and ``clean`` then starts at the cuts. The
-    run-in rows come back too, but with windows that are not full.
+    run-in rows come back too, but only their prices, volumes and ranges are of use.
     """
-    days, start = clean, None
+    (days, columns), start = set_aside(clean), None
     if earlier is not None:
-        states = earlier.selectExpr(
-            "*", "_row_count - 1 AS position", "_ema_26 AS ema_26", "_ema_26 + macd AS ema_12"
-        ).select(*clean.columns, running_state().alias("_state"))
+        hidden = ["_row_count - 1 AS position", "_ema_26 AS ema_26", "_ema_26 + macd AS ema_12"]
+        states = earlier.selectExpr(*BAR_KEY, *OHLCV, *FEATURES, *hidden)
+        states = states.select(*BAR_KEY, *OHLCV, running_state().alias("_state"))
         start = "_start"
-        days = states.unionByName(clean, allowMissingColumns=True)
+        days = states.unionByName(days, allowMissingColumns=True)
         days = days.withColumn(start, DAILY.so_far("first(_state)"))
     return (
-        with_indicators(days, start=start)
+        with_indicators(with_label(days), start=start)
         .withColumns({**calendar_parts(), "_row_count": running_state(start)["row_count"]})
-        .selectExpr(*clean.columns, *FEATURES, "_row_count", "ema_26 AS _ema_26")
+        .selectExpr(*columns, *FEATURES, "_row_count", "ema_26 _ema_26", f"{LABEL} {SAVED_LABEL}")
     )

@@ -71,8 +71,6 @@ VIEWS: dict[str, Callable[..., DataFrame]] = {
     "weekly_summary": weekly_summary,
     "monthly_summary": monthly_summary,
 }
-# The views in which a new day can change any earlier row of its series.
-WHOLE_SERIES_VIEWS = ("volatility_spikes",)
 
 
 def weekly_volume(clean: DataFrame, series: Series = DAILY) -> DataFrame:

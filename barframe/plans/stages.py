@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barframe.concurrency import map_concurrently
+from barframe.functions.numbers import decimal_number
+from barframe.operators import tails
 from barframe.operators.charts import CHARTS
 from barframe.operators.cleaning import (
     clean_bars,
@@ -17,16 +19,18 @@ from barframe.operators.cleaning import (
     first_bars,
     first_feed_bars,
     merge_feed,
+    with_trading_date,
 )
-from barframe.operators.labels import training_set
-from barframe.operators.tails import continuable_features
 from barframe.operators.views import VIEWS
 from barframe.plans.warehouse import Warehouse
-from barframe.schemas import BAR_COLUMNS
+from barframe.schemas import BAR_COLUMNS, LABEL
 from barframe.sources.csv_files import LINE_ORDER, parse_files, refused_files
 
 logger = logging.getLogger(__name__)
 
+# A hidden column beside the extra ones: true, or null if the row's source left one of them empty.
+_HAS_EXTRAS = "_has_extras"
+
 
 def save_raw(warehouse: Warehouse, source: DataFrame) -> None:
     """Save the history from a table of bars with a ``seq``, or from a table of CSV files.
@@ -36,37 +40,62 @@ def save_raw(warehouse: Warehouse, source: DataFrame) -> None:
     if "content" not in source.columns:
         warehouse.raw.overwrite(source)
         return
+    writes = [
+        lambda: report_refused(source, warehouse.refused_files_path),
+        lambda: warehouse.raw.overwrite(parse_files(source)),
+    ]
+    map_concurrently(warehouse.spark, lambda write: write(), writes)
+
+
+def report_refused(files: DataFrame, path: str) -> None:
+    """Save the list of the files that give no bars, and warn if there are any."""
     refused = Observation()
-    report = refused_files(source).observe(refused, F.expr("count(*) AS files"))
-    report.write.mode("overwrite").parquet(warehouse.refused_files_path)
+    report = refused_files(files).observe(refused, F.expr("count(*) AS files"))
+    report.write.mode("overwrite").parquet(path)
     if count := refused.get.get("files"):
-        logger.warning("%d files gave no bars; see %s", count, warehouse.refused_files_path)
-    warehouse.raw.overwrite(parse_files(source))
+        logger.warning("%d files gave no bars; see %s", count, path)
 
 
 def first_raw_bars(warehouse: Warehouse) -> DataFrame:
-    """The first arrival of each day in the history and all deliveries, without extra columns."""
+    """The first arrival of each day in the history and all deliveries."""
     history = warehouse.raw.history()
     order = ("seq",) if "seq" in history.columns else LINE_ORDER
-    known = [name for name in BAR_COLUMNS if name in history.columns]
-    winners = first_bars(history.selectExpr(*order, *known), order)
+    winners = first_bars(_as_configured(warehouse, history, order), order)
     if names := warehouse.raw.delivery_names():
-        feed = first_feed_bars(warehouse.raw.deliveries(names))
+        feed = first_delivered(warehouse, warehouse.raw.deliveries(names))
         return merge_feed(winners, feed, warehouse.buckets)
+    winners = winners.selectExpr("*", "bigint(NULL) AS feed_seq")
     return winners.repartition(warehouse.buckets, "symbol")
 
 
+def first_delivered(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The first arrival of each day among feed rows."""
+    return first_feed_bars(_as_configured(warehouse, feed, ["seq"]))
+
+
 def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Clean the raw stage, or a table of ``raw`` bars that is already stored somewhere else."""
-    if raw is None:
-        warehouse.clean.overwrite(clean_first_bars(first_raw_bars(warehouse)))
+    options, stage = warehouse.options, warehouse.raw
+    if raw is not None:
+        clean = clean_bars(raw, partitions=warehouse.buckets, time_zone=options.time_zone)
+        warehouse.clean.overwrite(clean)
+    elif options.refreshable:
+        dated = with_trading_date(stage.history(), time_zone=options.time_zone)
+        dated = dated.select("symbol", "date")
+        if names := stage.delivery_names():
+            feed = with_trading_date(stage.deliveries(names), time_zone=options.time_zone)
+            dated = dated.union(feed.select("symbol", "date"))
+        warehouse.periods.start_at(tails.first_unsettled_day(dated))
+        stage.first_bars.overwrite(first_raw_bars(warehouse))
+        warehouse.clean.overwrite(clean_first_bars(stage.first_bars.read(with_hidden=True)))
+        stage.last_traded.overwrite(tails.last_traded_days(warehouse.clean.read()))
     else:
-        warehouse.clean.overwrite(clean_bars(raw, partitions=warehouse.buckets))
+        warehouse.clean.overwrite(clean_first_bars(first_raw_bars(warehouse)))
 
 
 def save_features(warehouse: Warehouse) -> None:
     """Add the features to the clean stage."""
-    warehouse.features.overwrite(continuable_features(warehouse.clean.read()))
+    warehouse.features.overwrite(tails.continuable_features(warehouse.clean.read(with_hidden=True)))
 
 
 def save_views(warehouse: Warehouse, names: Iterable[str] = VIEWS) -> None:
@@ -90,10 +119,38 @@ def save_charts(warehouse: Warehouse, names: Iterable[str] = CHARTS) -> None:
 
 
 def save_training(warehouse: Warehouse) -> None:
-    """Label the feature stage and keep its complete rows."""
-    warehouse.training.overwrite(training_set(warehouse.features.read()))
+    """Keep the complete rows of the feature stage, with their labels."""
+    features = warehouse.features.read(with_hidden=True)
+    warehouse.training.overwrite(training_rows(warehouse, features))
+
+
+def training_rows(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+    """The training rows among saved features, which come with their hidden columns."""
+    labelled = features.withColumnRenamed(tails.SAVED_LABEL, LABEL).drop(*tails.HIDDEN_COLUMNS)
+    required = [name for name in labelled.columns if name not in warehouse.options.extra_columns]
+    return labelled.dropna(subset=required).drop(_HAS_EXTRAS)
 
 
 def save_export(warehouse: Warehouse) -> None:
     """Export the training stage as CSV."""
     warehouse.export.overwrite(warehouse.training.read())
+
+
+def _as_configured(warehouse: Warehouse, raw: DataFrame, order: Iterable[str]) -> DataFrame:
+    """Raw rows on their trading day, with the bar columns and the warehouse's extra columns."""
+    extras, are_filled = {}, []
+    for name, kind in warehouse.options.extra_columns.items():
+        value, is_offered = F.lit(None), F.lit(False)
+        if name in raw.columns:
+            value, is_offered = F.col(f"`{name}`"), F.lit(True)
+        elif "extras" in raw.columns:
+            text = f"nullif(try_element_at(extras, {name!r}), '')"
+            value = decimal_number(text) if kind.upper() == "DOUBLE" else F.expr(text)
+            is_offered = F.map_contains_key("extras", name).eqNullSafe(True)
+        extras[name] = value.try_cast(kind)
+        are_filled.append(extras[name].isNotNull() | ~is_offered)
+    if extras:
+        extras[_HAS_EXTRAS] = F.when(F.array_min(F.array(*are_filled)), True)
+    known = [name for name in BAR_COLUMNS if name in raw.columns]
+    kept = raw.select(*order, *known, *(value.alias(name) for name, value in extras.items()))
+    return with_trading_date(kept, time_zone=warehouse.options.time_zone)

@@ -1,6 +1,7 @@
 """The folder that holds every output of a run, and the record of how far each stage got."""
 
 import datetime
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from barframe.operators.charts import CHARTS
 from barframe.schemas import VIEW_SCHEMAS
 from barframe.sources.bucketing import settle_buckets
-from barframe.sources.export import CsvExport
 from barframe.sources.files import Files
-from barframe.sources.parquet import ParquetTable
+from barframe.sources.periods import Periods, Reach
 from barframe.sources.raw_stage import RawStage
-from barframe.sources.symbol_table import CsvSymbolTable, SymbolTable
+from barframe.sources.symbol_table import CsvSymbolTable, DerivedSymbolTable, SymbolTable
+
+
+@dataclass(frozen=True)
+class Options:
+    """How a warehouse treats its input. They are chosen when it is made, and saved with it.
+
+    - ``time_zone`` places dates that come as instants on their trading day.
+    - ``extra_columns`` maps further input columns to their SQL types. They are carried through to
+      the export, and a row whose source has such a column but no value in it is incomplete.
+    - ``export_keys`` keeps symbol and date in the export.
+    - ``refreshable`` makes a run save what deliveries need, and keep the recent quarters in files
+      of their own. Without it, each output holds a symbol's whole series in one file.
+    """
+
+    time_zone: str = "UTC"
+    extra_columns: dict[str, str] = field(default_factory=dict)
+    export_keys: bool = False
+    refreshable: bool = True
 
 
 class StageLog:
     """A JSON record of each stage's ``state``.
 
     A stage is ``running``, ``stopped``, ``failed`` or ``finished``. A finished one turns ``stale``
-    when its input changes, or ``patched`` when a refresh has updated its rows but not yet the
-    files that it publishes.
+    when its input changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -45,27 +62,44 @@ class StageLog:
 class Warehouse:
     """The saved stages, views, chart data and export under one root folder.
 
-    ``buckets`` is needed to create a warehouse and stays fixed for its life; an existing one keeps
-    its own number.
+    ``buckets`` is needed to create a warehouse. An existing one knows its own number and options,
+    and refuses others; :func:`barframe.plans.refresh.compact` changes the number.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        buckets: int | None = None,
+        options: Options | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.buckets = buckets = settle_buckets(spark, root, buckets)
+        self.options = self._settle_options(options)
+        self.periods = periods = Periods(spark, f"{root}/periods.json")
         self.log = StageLog(spark, f"{root}/status")
-        self.raw = RawStage(spark, f"{root}/raw", buckets)
-        self.clean = SymbolTable(spark, f"{root}/clean", buckets)
-        self.features = SymbolTable(spark, f"{root}/features", buckets)
-        self.training = SymbolTable(spark, f"{root}/training", buckets)
+        self.raw = RawStage(spark, f"{root}/raw", buckets, periods)
+        self.clean = SymbolTable(spark, f"{root}/clean", buckets, periods)
+        self.features = SymbolTable(spark, f"{root}/features", buckets, periods)
+        self.training = SymbolTable(spark, f"{root}/training", buckets, periods)
         self.views = {
-            name: CsvSymbolTable(spark, f"{root}/views/{name}", buckets, schema)
+            name: CsvSymbolTable(spark, f"{root}/views/{name}", buckets, schema, periods)
             for name, schema in VIEW_SCHEMAS.items()
         }
-        self.charts = {name: ParquetTable(spark, f"{root}/charts/{name}") for name in CHARTS}
-        self.export = CsvExport(spark, f"{root}/export")
+        self.charts = {
+            name: DerivedSymbolTable(spark, f"{root}/charts/{name}", buckets, periods)
+            for name in CHARTS
+        }
+        self.export = CsvSymbolTable(
+            spark, f"{root}/export", buckets, periods=periods, keep_keys=self.options.export_keys
+        )
         self.refused_files_path = f"{root}/refused_files"
 
+    def reach(self, rows: DataFrame, date: str) -> Reach:
+        """The partitions that can hold the rows' symbols from the expression ``date`` on."""
+        return self.periods.reach(rows, date, self.buckets)
+
     def tables(self) -> dict[str, DataFrame]:
         """The saved clean, feature and training stages and the four views, by name."""
         stages = {"clean": self.clean, "features": self.features, "training": self.training}
@@ -75,3 +109,13 @@ class Warehouse:
         """Make :meth:`tables` available to SQL in this session, as they are now."""
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
+
+    def _settle_options(self, proposed: Options | None) -> Options:
+        files, path = Files(self.spark), f"{self.root}/options.json"
+        record = files.read_record(path)
+        options = Options(**record) if record else proposed or Options()
+        if proposed not in (None, options):
+            raise ValueError(f"{self.root} was made with {options}")
+        if not record:
+            files.write_record(path, asdict(options))
+        return options

@@ -19,7 +19,7 @@ from barframe.operators.features import (
 )
 from barframe.operators.instruments import symbol_time_zones
 from barframe.operators.labels import training_set
-from barframe.plans.warehouse import Warehouse
+from barframe.plans.warehouse import Options, Warehouse
 from barframe.sources.bucketing import buckets_for
 from barframe.sources.scratch import new_folder
 from barframe.sources.tables import read_table, table_path
@@ -82,6 +82,9 @@ def buckets(spark: SparkSession, data_dir: str, source: str = "raw_bars") -> int
     return buckets_for(spark, table_path(data_dir, source))
 
 
-def new_warehouse(spark: SparkSession, data_dir: str, source: str = "raw_bars") -> Warehouse:
+def new_warehouse(
+    spark: SparkSession, data_dir: str, source: str = "raw_bars", options: Options | None = None
+) -> Warehouse:
     """An empty warehouse that is sized for one of the input tables."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), buckets(spark, data_dir, source))
+    folder = new_folder(spark, "warehouse")
+    return Warehouse(spark, folder, buckets(spark, data_dir, source), options)

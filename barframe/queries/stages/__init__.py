@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barframe.operators.charts import CHARTS
+from barframe.operators.instruments import clean_stamped_bars, stamp_by_instant
 from barframe.operators.stacking import stack_tables
 from barframe.plans import stages, totals
-from barframe.plans.run import run
-from barframe.plans.warehouse import Warehouse
+from barframe.plans.run import run, run_stage
+from barframe.plans.warehouse import Options, Warehouse
 from barframe.queries import inputs
+from barframe.sources.csv_files import ingestion_ledger
+from barframe.sources.download_archive import read_download_archive, write_download_archive
+from barframe.sources.scratch import new_folder
 from barframe.sources.tables import read_table
 
+_ONE_RUN = Options(refreshable=False)
+
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the downloaded CSV files by their headers and save the raw stage."""
@@ -18,6 +24,16 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.history().drop("extras")
 
 
+def download_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the downloads as real files, ingest that folder, and account for every file in it."""
+    folder = new_folder(spark, "downloads")
+    write_download_archive(read_table(spark, data_dir, "bar_files"), folder)
+    files = read_download_archive(spark, folder)
+    warehouse = inputs.new_warehouse(spark, data_dir, "bar_files")
+    stages.save_raw(warehouse, files)
+    return ingestion_ledger(files, warehouse.raw.history())
+
+
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each symbol's deduplicated, validated and gap-free business-day series."""
     warehouse = inputs.new_warehouse(spark, data_dir)
@@ -25,6 +41,15 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.clean.read()
 
 
+def clean_timestamped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save raw bars stamped by instant, and clean them on each exchange's own trading days."""
+    warehouse = inputs.new_warehouse(spark, data_dir)
+    raw = read_table(spark, data_dir, "raw_bars")
+    stages.save_raw(warehouse, stamp_by_instant(raw, inputs.time_zones(spark, data_dir)))
+    warehouse.clean.overwrite(clean_stamped_bars(warehouse.raw.history(), warehouse.buckets))
+    return warehouse.clean.read()
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean bars with all 19 features."""
     return _saved_features(spark, data_dir).features.read()
@@ -67,16 +92,27 @@ def features_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.export.read()
 
 
+def keyed_export_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the downloads' notes and dividends through a run, and export them with the keys."""
+    extras = {"note": "STRING", "dividends": "DOUBLE"}
+    options = Options(extra_columns=extras, export_keys=True, refreshable=False)
+    warehouse = inputs.new_warehouse(spark, data_dir, "bar_files", options)
+    run(warehouse, read_table(spark, data_dir, "bar_files"), stop_after="features")
+    for stage in ("training", "export"):
+        run_stage(warehouse, stage)
+    return warehouse.export.read()
+
+
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the downloaded CSV files, and total what was saved."""
-    warehouse = inputs.new_warehouse(spark, data_dir, "bar_files")
+    warehouse = inputs.new_warehouse(spark, data_dir, "bar_files", _ONE_RUN)
     run(warehouse, read_table(spark, data_dir, "bar_files"))
     return totals.control_totals(warehouse)
 
 
 def resume_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run halfway through its views, resume it from the folder alone, and count the rows."""
-    interrupted = inputs.new_warehouse(spark, data_dir)
+    interrupted = inputs.new_warehouse(spark, data_dir, options=_ONE_RUN)
     run(interrupted, read_table(spark, data_dir, "raw_bars"), stop_after="views/daily_trend")
     warehouse = Warehouse(spark, interrupted.root)
     run(warehouse, resume=True)

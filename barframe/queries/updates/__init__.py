@@ -1,16 +1,20 @@
 """Tables that are saved from the history and then brought up to date with the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barframe.functions.dates import utc_date
 from barframe.operators.calendar import fill_calendar
 from barframe.operators.cleaning import of_symbols
-from barframe.operators.features import add_features, with_volatility
-from barframe.operators.labels import training_set
+from barframe.operators.features import with_volatility
 from barframe.operators.spikes import flag_revisions
 from barframe.plans.bar_stores import CorrectedBarStore, DownloadedHistoryStore, FirstBarStore
 from barframe.plans.derived_stores import PeriodSummaryStore, SnapshotStore, TrainingStore
-from barframe.plans.refresh import apply_delivery
+from barframe.plans.ledger import PublicationLedger
+from barframe.plans.refresh import apply_delivery, recompute_tails
 from barframe.plans.run import run
+from barframe.plans.stages import training_rows
+from barframe.plans.warehouse import Warehouse
 from barframe.queries import inputs
 from barframe.schemas import BAR_KEY
 from barframe.sources.csv_files import first_downloads
@@ -20,12 +24,21 @@ from barframe.sources.tables import read_table
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the feed into the saved stages and views, and return the feature table."""
-    warehouse = inputs.new_warehouse(spark, data_dir)
-    run(warehouse, read_table(spark, data_dir, "raw_bars"))
+    warehouse = _run_history(spark, data_dir)
     apply_delivery(warehouse, "updates", read_table(spark, data_dir, "bar_updates"))
     return warehouse.features.read()
 
 
+def publish_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed month by month, and keep a ledger of what the files held each time."""
+    ledger = PublicationLedger(_run_history(spark, data_dir))
+    feed = read_table(spark, data_dir, "bar_updates")
+    month = F.trunc(utc_date("received_at"), "month")
+    for (delivery,) in sorted(feed.select(month).distinct().collect()):
+        ledger.publish(delivery, feed.where(month == delivery))
+    return ledger.read()
+
+
 def history_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each symbol's first download, then replace its history by any newer usable one."""
     files = read_table(spark, data_dir, "bar_files")
@@ -55,18 +68,21 @@ def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved weekly and monthly summaries up to date, and tell which periods changed."""
-    store = PeriodSummaryStore(spark, new_folder(spark, "period-summaries"))
-    store.load(inputs.clean(spark, data_dir))
-    store.upsert(inputs.clean_after_feed(spark, data_dir))
+    warehouse = _run_history(spark, data_dir, stop_after="features")
+    store = PeriodSummaryStore(spark, new_folder(spark, "period-summaries"), warehouse.buckets)
+    store.load(warehouse.clean.read())
+    changed = recompute_tails(warehouse, read_table(spark, data_dir, "bar_updates"))
+    store.upsert(changed.features, changed.cuts)
     return store.read()
 
 
 def training_set_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the saved training table up to date, and tell which labels the feed overturned."""
-    store = TrainingStore(spark, new_folder(spark, "training"))
-    before_feed = store.load(inputs.training(spark, data_dir))
-    refreshed = training_set(add_features(inputs.clean_after_feed(spark, data_dir)))
-    store.upsert(inputs.fed_symbols(spark, data_dir), refreshed)
+    warehouse = _run_history(spark, data_dir, stop_after="features")
+    store = TrainingStore(spark, new_folder(spark, "training"), warehouse.buckets)
+    before_feed = store.load(training_rows(warehouse, warehouse.features.read(with_hidden=True)))
+    changed = recompute_tails(warehouse, read_table(spark, data_dir, "bar_updates"))
+    store.upsert(changed.cuts, training_rows(warehouse, changed.features))
     return store.compared_with(before_feed).selectExpr(
         *BAR_KEY, "action", "close", "rsi_14", "obv", "old_target_up", "target_up"
     )
@@ -85,3 +101,9 @@ def daily_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "raw_bars")
     store.record(history, read_table(spark, data_dir, "bar_updates"))
     return store.read()
+
+
+def _run_history(spark: SparkSession, data_dir: str, stop_after: str | None = None) -> Warehouse:
+    warehouse = inputs.new_warehouse(spark, data_dir)
+    run(warehouse, read_table(spark, data_dir, "raw_bars"), stop_after=stop_after)
+    return warehouse

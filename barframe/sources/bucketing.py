@@ -19,44 +19,52 @@ from barframe.sources.files import Files
 # The feature table is about five times the size of its compressed input.
 _INPUT_BYTES_PER_BUCKET = 64 << 20
 _SMALLEST_USEFUL_BUCKET = 256 << 10
-# Spark's default limit for a bucketed table.
-_MOST_BUCKETS = 100_000
+_LAYOUT = "layout.json"
 
 
 def buckets_for(spark: SparkSession, input_path: str) -> int:
     """How many buckets suit an input: files of a few hundred MB, and work for all cores."""
     size = Files(spark).size(input_path)
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_USEFUL_BUCKET)
-    return min(max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET)), _MOST_BUCKETS)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(1, busy_cores, math.ceil(size / _INPUT_BYTES_PER_BUCKET)), allowed)
 
 
 def settle_buckets(spark: SparkSession, folder: str, proposed: int | None) -> int:
-    """The number of buckets of the tables under a folder. The first proposal stays for good.
+    """The number of buckets of the tables under a folder. A conflicting proposal is refused.
 
     Only an empty folder is taken on, so that no overwrite can hit somebody else's files.
     """
-    files, path = Files(spark), f"{folder}/layout.json"
-    layout = files.read_record(path)
-    if layout is not None:
-        return layout["buckets"]
+    recorded = recorded_buckets(spark, folder)
+    if recorded is not None:
+        if proposed not in (None, recorded):
+            raise ValueError(f"{folder} has {recorded} buckets, not {proposed}")
+        return recorded
     if proposed is None:
         raise FileNotFoundError(f"{folder} holds no tables yet; a new one needs a bucket count")
-    if files.glob(folder, "*"):
+    if Files(spark).glob(folder, "*"):
         raise FileExistsError(f"{folder} already holds other files; choose an empty folder")
-    files.write_record(path, {"buckets": proposed})
+    record_buckets(spark, folder, proposed)
     return proposed
 
 
+def recorded_buckets(spark: SparkSession, folder: str) -> int | None:
+    """The number of buckets that a folder has been given, if any."""
+    return (Files(spark).read_record(f"{folder}/{_LAYOUT}") or {}).get("buckets")
+
+
+def record_buckets(spark: SparkSession, folder: str, buckets: int) -> None:
+    """Give a folder a number of buckets. The tables that it holds must then be written again."""
+    if buckets < 1:
+        raise ValueError(f"there must be at least one bucket, got {buckets}")
+    Files(spark).write_record(f"{folder}/{_LAYOUT}", {"buckets": buckets})
+
+
 def symbol_bucket(buckets: int) -> Column:
     """A row's bucket, by the hash that Spark's bucketing and ``repartition`` use too."""
     return F.expr(f"pmod(hash(symbol), {buckets})")
 
 
-def touched_buckets(rows: DataFrame, buckets: int) -> list[int]:
-    """The buckets that hold any of the rows' symbols."""
-    return [bucket for (bucket,) in rows.select(symbol_bucket(buckets)).distinct().collect()]
-
-
 def in_buckets(buckets: Collection[int]) -> Column:
     """A filter on the column ``bucket``, by which tables are also partitioned."""
     return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")

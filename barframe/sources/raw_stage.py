@@ -1,6 +1,8 @@
 """The raw stage: bars as they were delivered, from which everything else can be rebuilt."""
 
+import functools
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barframe.sources import completion
 from barframe.sources.files import Files
 from barframe.sources.parquet import ParquetTable, parquet_writer
+from barframe.sources.periods import Periods
 from barframe.sources.symbol_table import SymbolTable
 
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9._-]+")
@@ -19,13 +22,15 @@ class RawStage:
     """A history and the named feed deliveries after it, in one Parquet partition each.
 
     Raw rows are saved without a shuffle, because one symbol can hold a large share of them.
-    ``first_bars`` holds each day's winning bar, laid out by symbol; refreshes make and keep it.
+    Two tables beside them spare a refresh from reading the past: ``first_bars`` holds each day's
+    winning bar, and ``last_traded`` each symbol's last traded day of every quarter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int, periods: Periods) -> None:
         self.spark = spark
         self.path = path
-        self.first_bars = SymbolTable(spark, f"{path}/_derived/first_bars", buckets)
+        self.first_bars = SymbolTable(spark, f"{path}/_derived/first_bars", buckets, periods)
+        self.last_traded = SymbolTable(spark, f"{path}/_derived/last_traded", buckets)
         self._files = Files(spark)
         self._history_folder = f"{path}/delivery=history"
         self._recent_path = f"{path}/_derived/recent_deliveries.json"
@@ -84,8 +89,12 @@ class RawStage:
         return self._files.read_record(f"{self._feed_folder(name)}/{_APPLIED}") is not None
 
     def _read(self, folders: list[str]) -> DataFrame:
-        schema = completion.finished_schema(self.spark, folders[0])
-        return self.spark.read.schema(schema).parquet(*folders)
+        """Deliveries may differ in their extra columns, so there is one scan for each schema."""
+        by_schema = defaultdict(list)
+        for folder in folders:
+            by_schema[completion.finished_schema(self.spark, folder)].append(folder)
+        scans = (self.spark.read.schema(key).parquet(*paths) for key, paths in by_schema.items())
+        return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
     def _feed_folder(self, name: str) -> str:
         if not _DELIVERY_NAME.fullmatch(name):

@@ -1,119 +1,136 @@
-"""Saved tables of whole series, whose ends can be replaced without rewriting them.
+"""Saved tables of whole series, whose ends can be replaced without rewriting the rest.
 
-As written by a run, a table is an ordinary Parquet or CSV folder, partitioned by ``bucket``, a
-hash of the symbol. A refresh leaves those files alone and adds a patch: new rows for some symbols
-from a cut date on. Readers in this library apply the patches. Other tools skip them, and so see
-the table as of its last overwrite.
+A table is at all times an ordinary Parquet or CSV folder that any tool can read. It is partitioned
+by ``bucket``, a hash of the symbol, and by ``period``, which keeps recent quarters apart from the
+settled history. A refresh swaps in new files for just the partitions that it reaches.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barframe.schemas import BAR_KEY
 from barframe.sources import bucketing, completion
 from barframe.sources.csv_tables import csv_writer, in_time_order, read_csv
-from barframe.sources.parquet import ParquetTable, parquet_writer
+from barframe.sources.parquet import parquet_writer
+from barframe.sources.partitions import has_lost_partitions, replacing_partitions
+from barframe.sources.periods import Periods, Reach, within
+
+_PARTITIONS = ("bucket", "period")
 
 
 class SymbolTable:
     """A Parquet table that Spark reads already spread by symbol, so windows need no shuffle."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int, periods: Periods | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.buckets = buckets
-        self._patches = f"{path}/_refreshes/patches"
+        self.periods = periods or Periods(spark)
 
     def is_complete(self) -> bool:
-        """Whether the last overwrite ran to its end."""
-        return completion.is_finished(self.spark, self.path)
+        """Whether the last overwrite ran to its end, and no crash has cost a partition since."""
+        is_finished = completion.is_finished(self.spark, self.path)
+        return is_finished and not has_lost_partitions(self.spark, self.path)
 
-    def read(self, buckets: Collection[int] | None = None, with_hidden: bool = False) -> DataFrame:
-        """The current rows, or those of some buckets. Columns that start with ``_`` are hidden."""
+    def read(self, reach: Reach | None = None, with_hidden: bool = False) -> DataFrame:
+        """All rows, or those of some partitions. Columns that start with ``_`` are hidden."""
         schema = completion.finished_schema(self.spark, self.path)
         rows = self._scan(schema)
-        # An empty table has no partition to take the column from.
-        if buckets is not None and "bucket" in rows.columns:
-            rows = rows.where(bucketing.in_buckets(buckets))
-        rows = rows.drop("bucket")
-        if folders := self._patch_folders():
-            rows = self._apply_patches(rows, folders, buckets)
+        # An empty table has no partition to take the columns from.
+        if reach is not None and "bucket" in rows.columns:
+            rows = rows.where(within(reach))
         hidden = [] if with_hidden else [name for name in schema.names if name.startswith("_")]
-        return rows.drop(*hidden)
+        return rows.drop(*_PARTITIONS, *hidden)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, patches included."""
-        self._save(self._spread(rows).withColumn("bucket", bucketing.symbol_bucket(self.buckets)))
+        """Replace the whole table."""
+        self._save(self._partitioned(rows), "static")
         completion.mark_finished(self.path, rows)
 
-    def patch(self, cuts: DataFrame, rows: DataFrame) -> None:
-        """Replace each ``symbol`` in ``cuts``, from its ``cut`` date on, by ``rows``."""
-        folder = f"{self._patches}/_patch={self.patch_count() + 1}"
-        markers = cuts.selectExpr("symbol", "cut AS _cut")
-        patch = rows.unionByName(markers, allowMissingColumns=True)
-        ParquetTable(self.spark, folder).overwrite(patch)
+    def replace(self, reach: Reach, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions in ``reach``, from which they may be read."""
 
-    def patch_count(self) -> int:
-        """The number of finished patches since the last overwrite."""
-        return len(self._patch_folders())
+        def is_reached(partition: str) -> bool:
+            bucket, period = (int(name.partition("=")[2]) for name in partition.split("/"))
+            return bucket in reach and period >= reach[bucket]
 
-    def _patch_folders(self) -> list[str]:
-        return completion.finished_folders(self.spark, self._patches, "_patch=*")
+        with replacing_partitions(self.spark, self.path, "bucket=*/period=*", is_reached):
+            self._save(self._partitioned(rows), "dynamic")
 
-    def _apply_patches(
-        self, saved: DataFrame, folders: list[str], buckets: Collection[int] | None
-    ) -> DataFrame:
-        """Keep each row that no later patch cuts off.
+    def spliced(self, reach: Reach, cuts: DataFrame, tails: DataFrame) -> DataFrame:
+        """The rows in ``reach``, with ``tails`` in place of each symbol's from its ``cut`` on.
 
         A task looks its rows up in a hash table of its own symbols' cuts, so bucketed rows are
-        neither shuffled nor sorted for it.
+        copied without a shuffle.
         """
-        reader = self.spark.read.schema(completion.finished_schema(self.spark, folders[0]))
-        patches = reader.option("basePath", self._patches).parquet(*folders)
-        if buckets is not None:
-            patches = patches.withColumn("bucket", bucketing.symbol_bucket(self.buckets))
-            patches = patches.where(bucketing.in_buckets(buckets))
-        cuts = patches.where("_cut IS NOT NULL").selectExpr(
-            "symbol AS _of", "_cut", "_patch AS _by"
-        )
-        added = self._spread(patches.where("_cut IS NULL").drop("_cut", "bucket"))
-        is_cut_off = F.expr("symbol = _of AND date >= _cut AND _patch < _by")
-        return (
-            saved.selectExpr("*", "0 AS _patch")
-            .unionByName(added)
-            .join(cuts.hint("shuffle_hash"), is_cut_off, "left_anti")
-            .drop("_patch")
-        )
+        cuts = cuts.selectExpr("symbol AS _of", "cut AS _cut").hint("shuffle_hash")
+        stored = self.read(reach, with_hidden=True)
+        kept = stored.join(cuts, F.expr("symbol = _of AND date >= _cut"), "left_anti")
+        return kept.unionByName(self._spread(tails))
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        places = {"bucket": bucketing.symbol_bucket(self.buckets), "period": self.periods.of()}
+        return self._spread(rows).withColumns(places)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """One task per bucket. Spark skips the shuffle for rows that already lie that way."""
         return rows.repartition(self.buckets, "symbol")
 
-    def _save(self, rows: DataFrame) -> None:
-        writer = _by_bucket(parquet_writer(rows))
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        writer = _overwriting(parquet_writer(rows), mode)
         bucketing.save_bucketed(self.spark, writer, self.path, self.buckets)
 
     def _scan(self, schema: StructType) -> DataFrame:
         return bucketing.read_bucketed(self.spark, self.path, schema, self.buckets)
 
 
-class CsvSymbolTable(SymbolTable):
-    """Headed CSV files with a declared schema, each symbol's rows together and in date order."""
+class DerivedSymbolTable(SymbolTable):
+    """Parquet that is made row by row from another such table, and so lies in place already."""
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int, schema: str) -> None:
-        super().__init__(spark, path, buckets)
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        _overwriting(parquet_writer(rows), mode).save(self.path)
+
+    def _scan(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path)
+
+
+class CsvSymbolTable(SymbolTable):
+    """Headed CSV files, each of which holds a symbol's rows together and in date order.
+
+    They are read with the declared ``schema``, or else with the one that they were written with.
+    Without ``keep_keys`` the files leave out symbol and date.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: int,
+        schema: str | None = None,
+        periods: Periods | None = None,
+        keep_keys: bool = True,
+    ) -> None:
+        super().__init__(spark, path, buckets, periods)
         self.schema = schema
+        self._left_out = () if keep_keys else BAR_KEY
 
-    def _save(self, rows: DataFrame) -> None:
-        _by_bucket(csv_writer(in_time_order(rows, "bucket"))).save(self.path)
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        ordered = in_time_order(rows, *_PARTITIONS).drop(*self._left_out)
+        _overwriting(csv_writer(ordered), mode).save(self.path)
 
     def _scan(self, schema: StructType) -> DataFrame:
-        rows = read_csv(self.spark, self.path, StructType.fromDDL(self.schema))
+        schema = StructType.fromDDL(self.schema) if self.schema else schema
+        fields = [field for field in schema if field.name not in self._left_out]
+        rows = read_csv(self.spark, self.path, StructType(fields))
         # Spark reads an empty field as null, and a saved symbol is never null.
-        return rows.fillna({"symbol": ""})
+        return rows if self._left_out else rows.fillna({"symbol": ""})
 
 
-def _by_bucket(writer: DataFrameWriter) -> DataFrameWriter:
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket")
+def _overwriting(writer: DataFrameWriter, mode: str) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*_PARTITIONS)

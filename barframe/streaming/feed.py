@@ -21,7 +21,7 @@ def winning_bars(feed: DataFrame, copies: str | None = None) -> DataFrame:
 
 
 class FirstBarsJob(StreamJob):
-    """Keeps one valid bar per symbol and day, and quarantines the unusable messages.
+    """Keeps one valid bar per symbol and day, and quarantines each unusable message once.
 
     A lower ``seq`` that comes later replaces the day's bar, or removes it if it is invalid.
     """
@@ -32,7 +32,7 @@ class FirstBarsJob(StreamJob):
         self.quarantine_path = f"{folder}/quarantine"
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        quarantine = unusable_rows(stream).writeStream.format("parquet")
+        quarantine = unusable_rows(stream).dropDuplicates(["seq"]).writeStream.format("parquet")
         return {
             "bars": for_each_revision(winning_bars(stream), self._save),
             "quarantine": quarantine.option("path", self.quarantine_path),

@@ -1,5 +1,7 @@
 """Serving each symbol's newest indicator values from the live feed."""
 
+import math
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,80 +12,85 @@ from barframe.operators.cleaning import (
     first_feed_bars,
     has_key,
     merge_feed,
+    of_symbols,
 )
 from barframe.operators.latest import latest_indicators
-from barframe.schemas import BAR_KEY
-from barframe.sources.bucketing import settle_buckets, symbol_bucket
+from barframe.schemas import BAR_KEY, OHLCV
+from barframe.sources.bucketing import in_buckets, settle_buckets, symbol_bucket
 from barframe.sources.keyed_table import KeyedTable
-from barframe.sources.parquet import ParquetTable, save_parquet
+from barframe.sources.parquet import save_parquet
+from barframe.sources.periods import all_periods
 from barframe.sources.symbol_table import SymbolTable
 from barframe.streaming.job import StreamJob, for_each_revision
 
+_BAR = ("date", *OHLCV, "is_usable", "feed_seq")
+
 
 class IndicatorStateJob(StreamJob):
     """Publishes a symbol's newest values after every batch that touches it.
 
-    A symbol normally continues from its saved resume point, over a few dozen recent bars. Only a
-    bar for a day that had already settled makes the job read that symbol's whole history again.
+    Beside its values, a symbol's row holds a resume point and the few dozen bars since, which is
+    all that it takes to continue. Only a bar for a day that had already settled makes the job read
+    the history and the earlier feed, and then only that symbol's bucket of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
-        buckets = settle_buckets(spark, folder, buckets)
-        self.history = SymbolTable(spark, f"{folder}/history", buckets)
-        self.recent_history = ParquetTable(spark, f"{folder}/recent_history")
-        self.feed = KeyedTable(spark, f"{folder}/feed", BAR_KEY)
-        self.latest = KeyedTable(spark, f"{folder}/latest", ["symbol"])
+        self.buckets = settle_buckets(spark, folder, buckets)
+        self.history = SymbolTable(spark, f"{folder}/history", self.buckets)
+        # The feed is rarely read and never folded; the values are read by every batch.
+        self.feed = KeyedTable(
+            spark, f"{folder}/feed", ["bucket", *BAR_KEY], math.inf, partition_by="bucket"
+        )
+        self.latest = KeyedTable(spark, f"{folder}/latest", ["symbol"], max_changes=4)
 
     def load(self, history: DataFrame) -> None:
         """Publish the values of raw history. Call this once, before the first start."""
-        self.history.overwrite(first_bars(history))
-        bars = self.history.read()
-        clean = clean_first_bars(bars)
-        self.latest.overwrite(latest_indicators(clean))
-        self.recent_history.overwrite(_from_resume_point(bars, self.latest.read(), "left"))
+        firsts = first_bars(history).selectExpr("*", "bigint(NULL) AS feed_seq")
+        self.history.overwrite(firsts.select("symbol", *_BAR))
+        self.latest.overwrite(_states(self.history.read().where(has_key())))
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"latest": for_each_revision(first_feed_bars(stream).where(has_key()), self._save)}
 
     def read(self) -> DataFrame:
-        return self.latest.read().drop("resume")
+        return self.latest.read().where("date IS NOT NULL").drop("resume", "bars")
 
     def _save(self, winners: DataFrame, revision: int) -> None:
-        self.feed.upsert(winners, revision=revision)
+        winners = winners.select("symbol", *_BAR, symbol_bucket(self.buckets).alias("bucket"))
+        self.feed.upsert(winners.repartition(self.buckets, "symbol"), revision=revision)
         touched, late_buckets = self._touched_symbols(revision)
-        history = _from_resume_point(self.recent_history.read(), touched.where("NOT is_late"))
+        known = touched.where("NOT is_late").selectExpr("symbol", "inline(bars)")
         if late_buckets:
-            whole = _from_resume_point(self.history.read(late_buckets), touched.where("is_late"))
-            history = history.unionByName(whole)
-        feed = _from_resume_point(self.feed.read(revision), touched)
-        tasks = min(self.history.buckets, self.spark.sparkContext.defaultParallelism)
-        clean = clean_first_bars(merge_feed(history, feed, tasks))
-        # A touched symbol without values has lost its last valid bar.
-        values = touched.select("symbol").join(latest_indicators(clean, touched), "symbol", "left")
-        self.latest.upsert(values, F.isnull("date"), revision)
+            earlier_feed = self.feed.read(revision).where(in_buckets(late_buckets)).drop("bucket")
+            past = self.history.read(all_periods(late_buckets)).unionByName(earlier_feed)
+            known = known.unionByName(of_symbols(past.where(has_key()), touched.where("is_late")))
+        tasks = min(self.buckets, self.spark.sparkContext.defaultParallelism)
+        bars = merge_feed(known, self.feed.changes(revision), tasks)
+        self.latest.upsert(_states(bars, touched), revision=revision)
 
     def _touched_symbols(self, revision: int) -> tuple[DataFrame, list[int]]:
-        """The batch's symbols with the resume points that still hold, and the others' buckets."""
+        """The batch's symbols with the states that still hold, and the other symbols' buckets."""
         is_late = "coalesce(earliest <= resume.settled_until, false)"
         late = Observation()
         touched = (
             self.feed.changes(revision)
-            .groupBy("symbol")
+            .groupBy("bucket", "symbol")
             .agg(F.expr("min(date) AS earliest"))
             .join(self.latest.read(revision - 1), "symbol", "left")
-            .selectExpr("symbol", f"{is_late} AS is_late", f"IF({is_late}, NULL, resume) AS resume")
-            .withColumn("bucket", symbol_bucket(self.history.buckets))
+            .withColumn("is_late", F.expr(is_late))
             .observe(late, F.expr("collect_set(IF(is_late, bucket, NULL)) AS buckets"))
+            .selectExpr("symbol", "is_late", "IF(is_late, NULL, resume) AS resume", "bars")
         )
         saved = save_parquet(touched, f"{self.folder}/touched_symbols")
         return saved, late.get.get("buckets") or []
 
 
-def _from_resume_point(bars: DataFrame, symbols: DataFrame, how: str = "inner") -> DataFrame:
-    """The bars from their symbol's resume point on; all of them if it has none."""
+def _states(bars: DataFrame, resume_points: DataFrame | None = None) -> DataFrame:
+    """Each symbol's newest values, null if it has no valid bar, and its unsettled ``bars``."""
     return (
-        bars.join(symbols.selectExpr("symbol", "resume.date AS resume_date"), "symbol", how)
-        .where("resume_date IS NULL OR date >= resume_date")
-        .drop("resume_date")
+        bars.groupBy("symbol")
+        .agg(F.collect_list(F.struct(*_BAR)).alias("bars"))
+        .join(latest_indicators(clean_first_bars(bars), resume_points), "symbol", "left")
+        .withColumn("bars", F.expr("filter(bars, x -> resume IS NULL OR x.date >= resume.date)"))
     )

@@ -36,7 +36,9 @@ class FeedHealthJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, usual_delay_days: int = 1) -> None:
         super().__init__(spark, folder)
         self.usual_delay_days = usual_delay_days
-        self.messages = KeyedTable(spark, f"{folder}/messages", ["received_date", "seq"])
+        self.messages = KeyedTable(
+            spark, f"{folder}/messages", ["received_date", "seq"], partition_by="received_date"
+        )
         self.days = KeyedTable(spark, f"{folder}/days", ["received_date"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -78,7 +80,9 @@ class DailyBarJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, time_zones: DataFrame) -> None:
         super().__init__(spark, folder)
         self.time_zones = time_zones
-        self.intraday = KeyedTable(spark, f"{folder}/intraday", [*BAR_KEY, "bar_time"])
+        self.intraday = KeyedTable(
+            spark, f"{folder}/intraday", [*BAR_KEY, "bar_time"], partition_by="date"
+        )
         self.daily = KeyedTable(spark, f"{folder}/daily", BAR_KEY)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -91,7 +95,7 @@ class DailyBarJob(StreamJob):
         dated = with_local_date(winners, self.time_zones, "bar_time")
         bars = _upsert_and_read_days(self.intraday, dated, revision, "date")
         touched = self.intraday.changes(revision).select(*BAR_KEY).distinct()
-        totals = roll_up_days(bars.join(touched, list(BAR_KEY), "left_semi"))
+        # Totalling comes before the join, so that no symbol's day is ever gathered bar by bar.
+        days = touched.join(roll_up_days(bars), list(BAR_KEY), "left")
         # A touched day without a total has lost its last valid bar.
-        days = touched.join(totals, list(BAR_KEY), "left")
         self.daily.upsert(days, F.isnull("bar_count"), revision)

@@ -1,8 +1,10 @@
 """The physical plans have the shape that large inputs need."""
 
 import contextlib
+import datetime
 import io
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +14,15 @@ from barframe.operators.features import add_features
 from barframe.operators.labels import training_set
 from barframe.operators.quality import rejected_rows
 from barframe.operators.views import VIEWS
+from barframe.plans.derived_stores import PeriodSummaryStore, TrainingStore
 from barframe.queries import inputs, market, quality, signals, views
 from barframe.sources.csv_tables import in_time_order
+from barframe.sources.keyed_table import KeyedTable
+from barframe.sources.periods import all_periods
 from barframe.sources.symbol_table import SymbolTable
 from barframe.sources.tables import read_table
+from barframe.streaming.rollups import DailyBarJob
+from tests.builders import NOON, bar, clean_table, series, table
 
 
 def plan_of(rows) -> str:
@@ -24,6 +31,19 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def paths_to(rows, leaf: str) -> list[str]:
+    """For each plan line that contains ``leaf``, the operators above it, from the nearest on."""
+    ancestors, paths = [], []
+    for line in plan_of(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = [(level, text) for level, text in ancestors if level < depth]
+        if leaf in line:
+            paths.append("\n".join(text for _, text in reversed(ancestors)))
+        ancestors.append((depth, line))
+    assert paths, plan_of(rows)
+    return paths
+
+
 def shuffle_keys(rows) -> list[str]:
     """The keys of each shuffle, from the last one to the first."""
     found = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(rows))
@@ -67,9 +87,10 @@ def test_nothing_that_is_built_on_a_saved_stage_shuffles(spark, sample_dir, tmp_
     for rows in (export, *(view(features) for view in VIEWS.values())):
         assert shuffle_keys(rows) == [] and "Bucketed: true" in plan_of(rows)
 
-    patched = stage.read().where("date > '2024-12-01'")
-    stage.patch(patched.groupBy("symbol").agg(F.min("date").alias("cut")), patched)
-    above_the_saved_rows = plan_of(add_features(stage.read())).partition("Bucketed: true")[0]
+    tails = stage.read().where("date > '2024-12-01'")
+    cuts = tails.groupBy("symbol").agg(F.min("date").alias("cut"))
+    spliced = stage.spliced(all_periods(range(3)), cuts, tails)
+    above_the_saved_rows = plan_of(add_features(spliced)).partition("Bucketed: true")[0]
     assert "Exchange" not in above_the_saved_rows
 
 
@@ -91,3 +112,40 @@ def test_rejected_rows_are_never_gathered_by_day(spark, sample_dir):
 
 def test_the_text_of_earnings_releases_is_not_read(spark, sample_dir):
     assert "summary" not in plan_of(market.spike_event_alignment(spark, sample_dir))
+
+
+def test_an_intraday_batch_reads_its_day_and_totals_it_before_the_shuffle(rigid_spark, tmp_path):
+    no_zones = table(rigid_spark, [], "symbol STRING, time_zone STRING")
+    job = DailyBarJob(rigid_spark, str(tmp_path), no_zones)
+    job.daily.upsert = Mock()
+    for revision, days in [(1, (0, 1, 2)), (2, (2.1,))]:
+        bars = [bar(0, None, 1, bar_time=NOON + datetime.timedelta(n)) for n in days]
+        job._save(table(rigid_spark, bars, "intraday_bars"), revision)
+    totals = job.daily.upsert.call_args.args[0]
+
+    for above_the_bars in paths_to(totals, "FileScan parquet [symbol#"):
+        below_the_shuffle = re.split(r"hashpartitioning\(symbol#\d+, date#\d+, \d+", above_the_bars)
+        assert "HashAggregate" in below_the_shuffle[0]
+    for other_day in tmp_path.glob("intraday/*/*/date=2025-01-0[23]/part-*"):
+        other_day.write_text("made unreadable for the test")
+    assert [row.bar_count for row in totals.collect()] == [2]
+
+
+def test_upserts_shuffle_only_the_changed_ends_of_their_stores(rigid_spark, tmp_path, monkeypatch):
+    clean = clean_table(rigid_spark, series(range(10, 60)))
+    training = clean.selectExpr("*", "0L AS target_up")
+    cuts = clean.where("close = 55").selectExpr("symbol", "date AS cut")
+    periods = PeriodSummaryStore(rigid_spark, str(tmp_path / "periods"), 3)
+    samples = TrainingStore(rigid_spark, str(tmp_path / "training"), 3)
+    periods.load(clean)
+    samples.load(training)
+    upsert = Mock(wraps=KeyedTable.upsert)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *args, **options: upsert(*args, **options))
+    for _ in range(2):
+        periods.upsert(clean, cuts)
+        samples.upsert(cuts, training)
+
+    for call in upsert.call_args_list:
+        (above_the_store,) = paths_to(call.args[1], "Bucketed: true")
+        assert re.search(r"Join.*>= cut#", above_the_store.partition("Exchange")[0])
+    assert "Exchange" not in paths_to(in_time_order(samples.table.read()), "Bucketed: true")[0]

@@ -10,6 +10,7 @@ from barframe.sources import scratch
 from barframe.sources.bucketing import symbol_bucket
 from barframe.sources.completion import UnfinishedOutputError
 from barframe.sources.keyed_table import KeyedTable
+from barframe.sources.periods import Periods, all_periods
 from barframe.sources.symbol_table import SymbolTable
 from tests.builders import clean_table, columns, day, series, table
 from tests.comparison import assert_same_rows
@@ -61,33 +62,37 @@ def test_an_overwrite_that_fails_while_writing_is_not_taken_for_a_table(spark, t
         saved.read()
 
 
-def test_patches_replace_the_ends_of_series_and_leave_the_files_alone(spark, tmp_path):
-    def patch(symbol, start, closes):
+def test_the_ends_of_series_are_replaced_in_plain_files_and_settled_ones_stay(spark, tmp_path):
+    def splice(symbol, start, closes):
         cuts = table(spark, [(symbol, day(start))], "symbol STRING, cut DATE")
-        saved.patch(cuts, clean_table(spark, series(closes, start=start, symbol=symbol)))
-
-    bars = clean_table(spark, [row for name in "ABC" for row in series([1, 2, 3, 4], symbol=name)])
-    saved = SymbolTable(spark, str(tmp_path / "it's 100% mine"), 3)
-    saved.overwrite(bars)
-    patch("A", "2024-01-03", [30, 40, 50])
-    patch("A", "2024-01-04", [400])
-    patch("B", "2024-01-01", [])
-    patch("D", "2024-01-01", [7])
-
-    current = columns(saved.read(), "symbol", "date")
-    assert "".join(current["symbol"]) == "AAAACCCCD"
-    assert current["close"] == [1, 2, 30, 400, 1, 2, 3, 4, 7]
+        reach = periods.reach(cuts, "cut", 3)
+        tail = clean_table(spark, series(closes, start=start, symbol=symbol))
+        saved.replace(reach, saved.spliced(reach, cuts, tail))
+
+    periods = Periods(spark, str(tmp_path / "periods.json"))
+    periods.start_at(table(spark, [(day("2024-02-01"),)], "date DATE"))
+    saved = SymbolTable(spark, str(tmp_path / "it's 100% mine"), 3, periods)
+    bars = [row for name in "ABC" for row in series(range(5), start="2023-12-29", symbol=name)]
+    saved.overwrite(clean_table(spark, bars))
+    settled = set(Path(saved.path).glob("*/period=0/part-*"))
+    splice("A", "2024-01-03", [30] * 70)
+    splice("A", "2024-01-04", [400])
+    splice("B", "2024-01-01", [])
+    splice("D", "2024-01-01", [7])
+
+    current = columns(spark.read.parquet(saved.path), "symbol", "date")
+    assert "".join(current["symbol"]) == "AAAAABCCCCCD"
+    assert current["close"] == [0, 1, 2, 30, 400, 0, 0, 1, 2, 3, 4, 7]
+    assert settled == set(Path(saved.path).glob("*/period=0/part-*")) != set()
     for bucket in range(3):
-        assert_same_rows(saved.read([bucket]), saved.read().where(symbol_bucket(3) == bucket))
-    assert_same_rows(spark.read.parquet(saved.path).drop("bucket"), bars)
-    saved.overwrite(bars)
-    assert saved.patch_count() == 0
+        own = saved.read().where(symbol_bucket(3) == bucket)
+        assert_same_rows(saved.read(all_periods([bucket])), own)
 
 
 def test_a_relative_path_means_the_working_directory(spark, tmp_path):
     saved = SymbolTable(spark, os.path.relpath(tmp_path / "bars"), 2)
     saved.overwrite(clean_table(spark, series([1, 2])))
-    assert saved.read().count() == 2 and list(tmp_path.glob("bars/bucket=*/*.parquet"))
+    assert saved.read().count() == 2 and list(tmp_path.glob("bars/bucket=*/*/*.parquet"))
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 

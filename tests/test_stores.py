@@ -47,7 +47,7 @@ def test_downloads_load_in_any_order(spark, odd_dir, tmp_path):
 
 
 def test_only_changed_periods_are_written(spark, tmp_path):
-    store = PeriodSummaryStore(spark, str(tmp_path))
+    store = PeriodSummaryStore(spark, str(tmp_path), buckets=2)
     store.load(clean_bars(table(spark, series(range(7)), "raw_bars")))
     longer = clean_bars(table(spark, series(range(12)), "raw_bars"))
     store.upsert(longer)
@@ -61,7 +61,7 @@ def test_training_rows_are_inserted_updated_and_removed(spark, tmp_path):
         dated = [(symbol, day(f"2024-01-0{n}"), obv, label) for symbol, n, obv, label in rows]
         return table(spark, dated, "symbol STRING, date DATE, obv DOUBLE, target_up BIGINT")
 
-    store = TrainingStore(spark, str(tmp_path))
+    store = TrainingStore(spark, str(tmp_path), buckets=2)
     start = store.load(
         training(("A", 1, 1, 1), ("A", 2, 1, 1), ("A", 3, 1, 1), ("A", 4, 1, 0), ("B", 8, 1, 0))
     )
@@ -96,3 +96,7 @@ def test_rerunning_a_day_replaces_only_its_snapshot(spark, odd_dir, tmp_path):
     replaced = {file.parent.name for file in before - set(Path(tmp_path).rglob("part-*"))}
     assert replaced == {"run_date=2024-12-22"}
     assert_same_rows(store.read(), defined_result("daily_run_snapshots", odd_dir))
+
+    others = store.read().where("run_date != '2024-12-22'").toArrow()
+    store.record(history, feed.limit(0), [day("2024-12-22")])
+    assert_same_rows(store.read(), others)

@@ -8,12 +8,15 @@ from pyspark.errors import StreamingQueryException
 
 from barframe.operators.cleaning import clean_bars
 from barframe.operators.features import add_features
+from barframe.plans.run import run
+from barframe.plans.warehouse import Warehouse
 from barframe.queries import inputs
 from barframe.sources.csv_files import read_download_folder
 from barframe.sources.tables import read_table
 from barframe.streaming.downloads import CsvIngestJob
 from barframe.streaming.feed import FirstBarsJob, SpikeAlertJob, WeeklyVolumeJob
 from barframe.streaming.indicators import IndicatorStateJob
+from barframe.streaming.refresh import RefreshJob
 from barframe.streaming.replay import deliver, split_deliveries
 from barframe.streaming.rollups import DailyBarJob, FeedHealthJob
 from tests.builders import NOON, bar, columns, series, table
@@ -55,13 +58,27 @@ def test_feed_jobs(spark, odd_dir, tmp_path, monkeypatch, name):
     assert_same_rows(job.read(), defined_result(name, odd_dir))
 
 
-def test_indicators_continue_without_the_history_until_a_settled_day_changes(spark, tmp_path):
+def test_a_warehouse_publishes_every_batch_of_the_feed(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    run(warehouse, read_table(spark, odd_dir, "raw_bars"))
+    job = RefreshJob(warehouse)
+    deliver_backwards_with_a_crash(job, read_table(spark, odd_dir, "bar_updates"), monkeypatch)
+
+    expected = defined_result("streaming_refresh", odd_dir)
+    assert_same_rows(job.read().select(expected.column_names), expected)
+    training = defined_result("training_set", odd_dir, raw_bars="history_and_feed")
+    published = spark.read.parquet(warehouse.training.path)
+    assert_same_rows(published.select(training.column_names), training)
+
+
+def test_indicators_continue_without_the_past_until_a_settled_day_changes(spark, tmp_path):
     bars = series([50 + (step * 7) % 13 for step in range(160)])
     old_gap, recent_gap = bars.pop(10), bars.pop(95)
     job = IndicatorStateJob(spark, str(tmp_path), buckets=2)
     known = bars[:100]
     job.load(table(spark, known, "raw_bars"))
     job.history.read = Mock(wraps=job.history.read)
+    job.feed.read = Mock(wraps=job.feed.read)
 
     deliveries = [[recent_gap, *bars[100:130]], bars[130:], [old_gap]]
     for delivery, history_reads in zip(deliveries, (0, 0, 1)):
@@ -71,7 +88,8 @@ def test_indicators_continue_without_the_history_until_a_settled_day_changes(spa
         (values,) = job.read().drop("symbol", "date").collect()
         expected = rebuilt.assign(row_count=len(rebuilt)).sort_values("date").iloc[-1]
         assert values.asDict() == pytest.approx(dict(expected[list(values.asDict())]), rel=1e-10)
-        assert job.history.read.call_count == history_reads
+        assert job.history.read.call_count == job.feed.read.call_count == history_reads
+        assert len(job.latest.read().first().bars) <= 41
 
 
 def test_a_symbol_vanishes_when_its_only_bar_is_beaten_by_an_invalid_one(spark, tmp_path):
@@ -106,10 +124,11 @@ def test_an_alert_is_withdrawn_when_a_calm_bar_with_a_lower_seq_follows(spark, t
     assert job.read().count() == 0
 
 
-def test_unusable_messages_are_quarantined_whole(spark, tmp_path):
+def test_unusable_messages_are_quarantined_whole_and_once(spark, tmp_path):
     job = FirstBarsJob(spark, str(tmp_path))
     rows = [bar(1, "2024-02-03", 1), bar(2, "n/a", 2), bar(3, "2024-02-05", 3, volume=0)]
-    deliver(job, table(spark, rows, "bar_updates"))
+    for _ in range(2):
+        deliver(job, table(spark, rows * 2, "bar_updates"))
     quarantined = columns(spark.read.parquet(job.quarantine_path), "seq")
     assert quarantined["reason"] == ["bad_date", "not_traded"]
     assert quarantined["date"] == ["n/a", "2024-02-05"]

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from barframe.cli import main
 from barframe.concurrency import map_concurrently
 from barframe.operators.charts import CHARTS
-from barframe.plans.refresh import apply_delivery
+from barframe.operators.tails import from_cut
+from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import STAGES, run, run_stage
-from barframe.plans.warehouse import Warehouse
+from barframe.plans.warehouse import Options, Warehouse
 from barframe.sources.completion import UnfinishedOutputError
+from barframe.sources.symbol_table import CsvSymbolTable
 from barframe.sources.tables import read_table
 from tests.builders import bar, columns, series, table, weekdays
 from tests.comparison import assert_same_rows, defined_result
@@ -44,9 +46,17 @@ FEED = [
 
 
 def outputs(warehouse: Warehouse) -> list:
+    """What an ordinary Parquet or CSV reader finds in every output's folder."""
+
+    def read_plainly(saved):
+        reader = warehouse.spark.read
+        if isinstance(saved, CsvSymbolTable):
+            reader = reader.format("csv").schema(saved.read().schema).option("header", True)
+        return reader.load(saved.path).drop("bucket", "period", "feed_seq").toArrow()
+
     derived = [stage for stage in STAGES.values() if stage.reads]
     tables = [saved for stage in derived for saved in stage.outputs(warehouse)]
-    return map_concurrently(warehouse.spark, lambda saved: saved.read().toArrow(), tables)
+    return map_concurrently(warehouse.spark, read_plainly, tables)
 
 
 def assert_same_outputs(warehouse: Warehouse, expected: list) -> None:
@@ -59,11 +69,13 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
-def patched_dates(warehouse: Warehouse) -> list:
-    """The dates of the feature rows that the last refresh wrote."""
-    saved = warehouse.features
-    folder = f"{saved.path}/_refreshes/patches/_patch={saved.patch_count()}"
-    return columns(warehouse.spark.read.parquet(folder).dropna(subset="date"))["date"]
+def recomputed(warehouse: Warehouse) -> dict[str, list]:
+    """The feature rows that the last refresh computed."""
+    features, cuts = (
+        warehouse.spark.read.parquet(f"{warehouse.root}/last_refresh/{name}")
+        for name in ("features", "cuts")
+    )
+    return columns(from_cut(features, cuts))
 
 
 def full_run(spark, folder: Path, bars: list[dict]) -> Warehouse:
@@ -126,20 +138,19 @@ def test_a_failed_stage_stops_the_run_and_its_half_output_is_redone(warehouse, o
 
 def test_deliveries_in_any_order_and_twice_equal_a_rebuild(spark, warehouse, of_history_and_feed):
     later, earlier = (table(spark, rows, "bar_updates") for rows in (FEED[3:], FEED[:4]))
-    files_of_the_run = data_files(warehouse.root)
     assert apply_delivery(warehouse, "later", later)
     assert apply_delivery(warehouse, "earlier", earlier)
     files = data_files(warehouse.root)
     assert not apply_delivery(warehouse, "later", later)
-    assert files_of_the_run < files == data_files(warehouse.root)
+    assert files == data_files(warehouse.root)
 
-    assert patched_dates(warehouse) == weekdays(48)[34:]
-    assert run(warehouse, resume=True) == ["views", "export", "charts"]
+    assert recomputed(warehouse)["date"] == weekdays(48)[34:]
+    assert run(warehouse, resume=True) == []
     assert_same_outputs(warehouse, of_history_and_feed)
 
 
 def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_history_and_feed):
-    warehouse.training.patch = Mock(side_effect=OSError("made-up failure"))
+    warehouse.training.replace = Mock(side_effect=OSError("made-up failure"))
     with pytest.raises(OSError, match="made-up failure"):
         apply_delivery(warehouse, "first", table(spark, FEED[:5], "bar_updates"))
 
@@ -147,23 +158,85 @@ def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_h
     assert reopened.raw.pending_deliveries() == ["first"]
     apply_delivery(reopened, "second", table(spark, FEED[5:], "bar_updates"))
     assert reopened.raw.pending_deliveries() == []
-    run(reopened, resume=True)
     assert_same_outputs(reopened, of_history_and_feed)
 
 
-def test_piled_up_patches_are_compacted_even_through_a_crash(spark, warehouse, of_history_and_feed):
+def test_a_partition_that_a_crash_loses_mid_swap_is_rebuilt(spark, warehouse, of_history_and_feed):
+    def die_mid_swap(rows, mode):
+        for partition in Path(warehouse.features.path).glob("bucket=*/period=*"):
+            shutil.rmtree(partition)
+        raise OSError("made-up failure")
+
     feed = table(spark, FEED, "bar_updates")
-    warehouse.features.overwrite = Mock(side_effect=OSError("made-up failure"))
+    warehouse.features._save = die_mid_swap
     with pytest.raises(OSError, match="made-up failure"):
-        apply_delivery(warehouse, "all", feed, max_patches=1)
+        apply_delivery(warehouse, "all", feed)
 
     reopened = Warehouse(spark, warehouse.root)
-    assert not apply_delivery(reopened, "all", feed, max_patches=1)
-    assert not list(Path(reopened.root).rglob("_patch=*"))
+    assert not reopened.features.is_complete()
+    assert apply_delivery(reopened, "all", feed)
     assert_same_outputs(reopened, of_history_and_feed)
 
 
-def test_every_patched_table_equals_its_definition_on_dirty_data(spark, odd_dir, tmp_path):
+def test_compacting_changes_the_number_of_buckets(spark, warehouse, of_history_and_feed):
+    apply_delivery(warehouse, "first", table(spark, FEED[:5], "bar_updates"))
+    with pytest.raises(ValueError, match="has 3 buckets, not 2"):
+        Warehouse(spark, warehouse.root, buckets=2)
+    compacted = compact(warehouse, buckets=2)
+    assert {path.name[-1] for path in Path(warehouse.root).rglob("bucket=*")} == {"0", "1"}
+
+    rest = table(spark, FEED[5:], "bar_updates")
+    with pytest.raises(ValueError, match="has 2 buckets, not 3"):
+        apply_delivery(warehouse, "rest", rest)
+    apply_delivery(compacted, "rest", rest)
+    assert_same_outputs(compacted, of_history_and_feed)
+
+
+def test_deliveries_touch_neither_other_symbols_nor_settled_files(spark, tmp_path):
+    history = series(zigzag(200, 7)) + series(zigzag(200, 5), first_seq=200, symbol="IDLE")
+    history[20]["high"] += 5
+    warehouse = Warehouse(spark, str(tmp_path), buckets=1)
+    run(warehouse, table(spark, history, "raw_bars"))
+    settled = set(tmp_path.rglob("period=0/part-*")) - data_files(warehouse.raw.last_traded.path)
+    for file in settled:
+        if "volatility_spikes" not in file.parts:
+            # Damaged for the test, so that reading any row fails. The header stays readable.
+            file.with_name(f".{file.name}.crc").unlink()
+            file.write_bytes(file.read_bytes().partition(b"\n")[0] + b"\ndamaged")
+
+    calm, *_, wild = series(zigzag(203, 7), first_seq=1000)[200:]
+    apply_delivery(warehouse, "calm", table(spark, [calm], "bar_updates"))
+    assert recomputed(warehouse)["symbol"] == ["A"] * 2 and all(map(Path.exists, settled))
+    assert warehouse.views["volatility_spikes"].read().where("is_spike").count() == 1
+
+    # A wild day and the filled one before it lift the threshold above the old, settled spike.
+    apply_delivery(warehouse, "wild", table(spark, [{**wild, "high": 500}], "bar_updates"))
+    assert recomputed(warehouse)["symbol"] == ["A"] * 3
+    assert all(file.exists() != ("volatility_spikes" in file.parts) for file in settled)
+    points = columns(warehouse.charts["volatility_spikes"].read().where("series = 'spike'"))
+    assert points["date"] == weekdays(203)[-2:]
+
+
+def test_a_zone_extra_columns_and_keys_hold_through_a_refresh(spark, tmp_path):
+    def stamped(rows):
+        bars = table(spark, rows, "raw_bars").selectExpr("*", "nullif(seq, 31) AS gain", "1 unused")
+        return bars.withColumn("date", F.expr("timestamp(date || ' 00:00:00+08:00')"))
+
+    bars, root = series(zigzag(36, 4)), str(tmp_path / "out")
+    stamped(bars[:35]).write.parquet(history := str(tmp_path / "history"))
+    stamped(bars[35:]).write.parquet(monday := str(tmp_path / "monday"))
+    options = ["--time-zone", "Asia/Taipei", "--extra", "gain:BIGINT", "--export-keys"]
+    main(["run", root, "--bars", history, *options])
+    main(["refresh", root, "--bars", monday, "--name", "monday"])
+
+    exported = columns(Warehouse(spark, root).export.read())
+    assert exported["gain"] == [29, 30, 32, 33, 34, 35] and "unused" not in exported
+    assert exported["date"] == [weekdays(36)[n] for n in exported["gain"]]
+    with pytest.raises(ValueError, match="was made with"):
+        Warehouse(spark, root, options=Options())
+
+
+def test_every_refreshed_table_equals_its_definition_on_dirty_data(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), BUCKETS)
     run(warehouse, read_table(spark, odd_dir, "raw_bars"), stop_after="training")
     feed = read_table(spark, odd_dir, "bar_updates")
@@ -204,11 +277,11 @@ def write_download(path: Path, bars: list[dict]) -> str:
 def test_a_repeated_download_recomputes_only_from_its_new_days(spark, warehouse, tmp_path):
     same = write_download(tmp_path / "A_same.csv", HISTORY)
     main(["refresh", warehouse.root, "--csv", same, "--name", "same"])
-    assert warehouse.features.patch_count() == 0
+    assert recomputed(warehouse)["date"] == []
 
     longer = write_download(tmp_path / "A_longer.csv", HISTORY + FEED[1:])
     main(["refresh", warehouse.root, "--csv", longer, "--name", "longer"])
-    assert patched_dates(warehouse) == weekdays(48)[44:]
+    assert recomputed(warehouse)["date"] == weekdays(48)[44:]
 
 
 def test_the_command_line_goes_from_a_csv_file_to_a_refreshed_export(spark, tmp_path, capsys):
@@ -221,6 +294,5 @@ def test_the_command_line_goes_from_a_csv_file_to_a_refreshed_export(spark, tmp_
     (delivery,) = Warehouse(spark, root).raw.delivery_names()
     assert re.fullmatch(r"[0-9a-f-]{36}\.1", delivery)
     main(["status", root])
-    assert "export    stale" in capsys.readouterr().out
-    main(["resume", root])
+    assert capsys.readouterr().out.count("finished") == len(STAGES)
     assert Warehouse(spark, root).export.read().count() == 19 + 4
