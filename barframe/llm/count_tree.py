@@ -10,12 +10,14 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from barframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 LINKS = "node BIGINT, root BIGINT, links BIGINT"
+CLIQUES = "node BIGINT, copies BIGINT, settled BIGINT"
 
 _FAN_OUT = 8
 # With more shingles per group than this, the counts of unrelated sets begin to look alike.
@@ -55,8 +57,7 @@ def join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, slabs = (tile[name].to_numpy() for name in ("node", "copies", "slab"))
     block, low, high = (tile[name][0].as_py() for name in ("block", "low_slab", "high_slab"))
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-    sizes = np.array([len(shingles) for shingles in sets])
+    sets, sizes = _sets_and_sizes(tile)
     groups = max(1, int(sizes.mean()) // _SHINGLES_PER_GROUP)
     counts = [np.bincount((hashes % groups).view(np.int64), minlength=groups) for hashes in sets]
     points = np.array(counts, np.int32)
@@ -82,6 +83,31 @@ def join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def find_clique(slab: pa.Table, min_percent: int) -> pa.Table:
+    """The sets of a slab that lie so near its consensus that any two of them must link.
+
+    The consensus holds the shingles that most sets have. Two sets share all of it but what either
+    lacks, so each may use up half of the distance that the threshold allows. The clique is named,
+    in ``settled``, by a negative hash of the consensus, on which the slabs of one group agree.
+    """
+    sets, sizes = _sets_and_sizes(slab)
+    distinct, items, holders = np.unique(
+        np.concatenate(sets), return_inverse=True, return_counts=True
+    )
+    is_usual = 2 * holders > len(sets)
+    consensus = distinct[is_usual]
+    shared = np.add.reduceat(is_usual[items], np.cumsum(sizes) - sizes, dtype=np.int64)
+    distances = 100 * (len(consensus) - shared) + min_percent * (sizes - shared)
+    is_near = 2 * distances <= (100 - min_percent) * len(consensus)
+    name = np.full(len(sets), -1 - (xxhash.xxh3_64_intdigest(consensus) >> 1))
+    return slab.select(["node", "copies"]).append_column("settled", [name]).filter(is_near)
+
+
+def _sets_and_sizes(members: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    sets = [np.frombuffer(shingles, np.uint64) for shingles in members["shingles"].to_pylist()]
+    return sets, np.array([len(shingles) for shingles in sets])
+
+
 class _SharedItems:
     """Sets as bitmaps over the items that at least two of them hold."""
 

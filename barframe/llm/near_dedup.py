@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barframe.llm.components import component_roots
-from barframe.llm.count_tree import LINKS, join_tile
+from barframe.llm.count_tree import CLIQUES, LINKS, find_clique, join_tile
 from barframe.llm.groups import group_salts, join_salted, salted, with_group_totals
 from barframe.llm.rows import bundle, fetch, keyed, row_key, save_with_serials, unbundle
 from barframe.llm.shingle_blocks import blocked_shingle_sets
@@ -35,9 +35,10 @@ def find_near_duplicates(
     ``min_percent``. Shingles are compared by 64-bit hashes; beyond that nothing is approximate.
     ``component_id`` is the smallest ``doc_id`` that links reach, and that one row is ``kept``.
 
-    ``n_links`` counts the other rows that a row links with, copies included. Counting them takes
-    time in the square of a group of near copies. Without ``count_links`` the column is left out,
-    and sets that are known to be connected are not compared, so such a group takes linear time.
+    ``n_links`` counts the other rows that a row links with, copies included. In a large group of
+    near copies, those close to the group's consensus are counted without being compared; the rest
+    have to meet all others. Without ``count_links`` the column is left out and no two sets that are
+    known to be connected are compared, so that even a loose group takes linear time.
 
     Texts are shingled whole. One that is null or has no word has an empty set and links with
     nothing. Repeated rows link with each other and one of them is kept. Null ids count as largest.
@@ -64,8 +65,7 @@ def find_near_duplicates(
     )
     nodes = materialise(sets.drop("shingles").join(copies, "digest"), "jaccard-nodes")
 
-    search = _BlockSearch(nodes, sets, min_percent, slab_weight)
-    links = search.all_links() if count_links else search.connecting_links()
+    links = _BlockSearch(nodes, sets, min_percent, slab_weight).links(count_links)
     linked = (
         links.groupBy("node")
         .agg(F.sum("links").alias("links"))
@@ -111,41 +111,52 @@ class _BlockSearch:
             # Decimal shares add up to the same number of slabs when a task is run again.
             f"CAST({share} AS DECIMAL(10, 9)) AS slab_share",
         )
-        self._shingles = sets.where("shingles IS NOT NULL").select("node", "shingles")
+        self._shingles = sets.select("node", "shingles").dropna().hint("merge")
         self._min_percent = percent
 
-    def all_links(self) -> DataFrame:
-        """Let every slab of a block meet every other."""
-        return self._join(_cut_into_slabs(self._members.withColumn("is_open", F.lit(True))))
+    def links(self, count_all: bool) -> DataFrame:
+        """Find all links, or else just enough of them to give the same components.
 
-    def connecting_links(self) -> DataFrame:
-        """Find enough links to give the same components.
-
-        All slabs first meet only the first one. In a large group of near copies that connects
-        nearly everything, and only the members outside the block's largest component are left to
-        meet all others.
+        Before the slabs of a large block meet each other, a pass in linear time settles most of
+        its members: as a clique, or by the components that meeting only the first slab gives.
         """
         slabs = _cut_into_slabs(self._members.withColumn("is_open", F.lit(True)))
         slabs = materialise(slabs, "jaccard-slabs")
-        links = self._join(slabs.withColumn("open_slabs", F.lit(1)))
-        unfinished = slabs.where("slabs > 1").select(self._members.columns)
-        if unfinished.isEmpty():
-            return links
-        labelled = unfinished.join(_roots(links), "node", "left")
-        labelled = labelled.withColumn("root", F.coalesce("root", "node"))
-        labelled = salted(materialise(labelled, "jaccard-labels"), F.col("node"))
-        largest = labelled.groupBy("block", "root").count().groupBy("block")
-        largest = largest.agg(F.expr("max(struct(count, root)).root AS largest"))
-        blocks = labelled.groupBy("block").agg(group_salts()).join(largest, "block")
-        rest = join_salted(labelled, blocks, "block").selectExpr("*", "root != largest AS is_open")
-        return links.union(self._join(_cut_into_slabs(materialise(rest, "jaccard-rest"))))
+        large = slabs.where("slabs > 1")
+        if large.isEmpty():
+            return self._join(slabs)
+        if count_all:
+            settled, unfinished = self._cliques(large), self._members
+            links = settled.select("node", "root", "links")
+        else:
+            links = self._join(slabs.withColumn("open_slabs", F.lit(1)))
+            roots = _roots(links)
+            roots = roots.union(roots.selectExpr("root AS node", "root").distinct())
+            settled = roots.selectExpr("node", "-1 - root AS settled")
+            unfinished = large.select(self._members.columns)
+        return links.union(self._join(_cut_into_slabs(_mark_open(unfinished, settled))))
+
+    def _cliques(self, slabs: DataFrame) -> DataFrame:
+        """At most one clique for each node, with its smallest node and the links within it."""
+        min_percent = self._min_percent
+        cliques = materialise(
+            slabs.join(self._shingles, "node")
+            .groupBy("block", "slab")
+            .applyInArrow(lambda slab: find_clique(slab, min_percent), CLIQUES)
+            .groupBy("node", "copies")
+            .agg(F.min("settled").alias("settled")),
+            "jaccard-cliques",
+        )
+        totals = [F.min("node").alias("root"), F.sum("copies").alias("documents")]
+        counted = with_group_totals(cliques, "settled", totals, F.col("node"))
+        return materialise(counted.selectExpr("*", "documents - copies AS links"), "jaccard-links")
 
     def _join(self, slabs: DataFrame) -> DataFrame:
         """Join each of a block's first ``open_slabs`` with all of its ``slabs``."""
         min_percent = self._min_percent
         partners = "explode(sequence(0, if(slab < open_slabs, slabs, open_slabs) - 1)) AS partner"
         links = (
-            slabs.join(self._shingles.hint("merge"), "node")
+            slabs.join(self._shingles, "node")
             .selectExpr("node", "copies", "blocks", "shingles", "block", "slab", partners)
             .selectExpr("*", "least(slab, partner) low_slab", "greatest(slab, partner) high_slab")
             .groupBy("block", "low_slab", "high_slab")
@@ -154,6 +165,25 @@ class _BlockSearch:
         return materialise(links, "jaccard-links")
 
 
+def _mark_open(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add ``is_open``, false for a block's largest party of members that need not meet each other.
+
+    Two sets are left to the lowest block that they share. A ``settled`` group, whose name is
+    negative, simply counts as one more block of its nodes.
+    """
+    homed = (
+        members.join(settled.select("node", "settled"), "node", "left")
+        .withColumn("blocks", F.expr("array_compact(array_prepend(blocks, settled))"))
+        .withColumn("home", F.expr("nullif(array_min(blocks), block)"))
+    )
+    homed = salted(materialise(homed, "jaccard-homes"), F.col("node"))
+    parties = homed.dropna(subset="home").groupBy("block", "home").count()
+    largest = parties.groupBy("block").agg(F.expr("max(struct(count, home)).home AS largest"))
+    blocks = homed.groupBy("block").agg(group_salts()).join(largest, "block", "left")
+    is_open = F.expr("coalesce(home != largest, true)")
+    return materialise(join_salted(homed, blocks, "block").withColumn("is_open", is_open), "open")
+
+
 def _cut_into_slabs(members: DataFrame) -> DataFrame:
     """Give each member a ``slab``. The open members' slabs come first.
 

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from barframe.llm import near_dedup
 from barframe.llm.components import component_roots
 from barframe.llm.count_tree import CountTree
 from barframe.llm.near_dedup import find_near_duplicates
@@ -73,6 +74,13 @@ def test_skipping_connected_sets_loses_no_component(spark, rows, fewer_partition
     assert tally(found.collect(), *columns) == Counter(row[:4] for row in by_all_pairs(rows))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "join_tile", None)
+    rows = [(i, f"{prose(0, 60)} ending{i}") for i in range(3000)]
+    found = find_near_duplicates(documents(spark, rows)).collect()
+    assert tally(found, "n_shingles", "component_id", "n_links") == {(57, 0, 2999): 3000}
+
+
 def test_the_tree_returns_exactly_the_points_within_the_bound():
     draw = np.random.default_rng(0)
     centres = draw.poisson(3, (30, 64))
@@ -91,5 +99,12 @@ def test_a_shuffled_chain_becomes_one_star(spark):
     assert sorted(roots.collect()) == [*((node, 0) for node in range(1, 20)), (101, 100)]
 
 
+def test_texts_without_words_stay_apart_when_there_are_no_others(spark):
+    found = find_near_duplicates(documents(spark, [(1, None), (2, None), (3, " ")]))
+    assert sorted(row[:1] + row[3:] for row in found.collect()) == [
+        (doc_id, 0, doc_id, True, 0) for doc_id in (1, 2, 3)
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barframe.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import assert_extras_survive, documents, tally, with_clashing_columns
+from tests.llm.corpus import assert_extras_survive, documents, with_clashing_columns
 
 SOURCES = {"hot": 600, "mid": 250, None: 120, "rare": 31}
 
