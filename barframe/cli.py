@@ -93,7 +93,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rebuild all outputs from the raw stage, merging settled quarters or changing the buckets."""
+    """Rebuild all outputs from the raw stage, merging settled months or changing the buckets."""
     compact(Warehouse(_session(), options.warehouse), options.buckets)
 
 

@@ -4,7 +4,7 @@ That day is the series' ``cut``. Everything before it stays, and lends the windo
 and the running indicators their state.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barframe.functions.dates import calendar_parts
@@ -41,10 +41,10 @@ def won_days(known: DataFrame, offered: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def last_traded_days(clean: DataFrame) -> DataFrame:
-    """The ``date`` of each symbol's last traded day in every quarter."""
-    quarters = keep_traded(clean).groupBy("symbol", F.expr("trunc(date, 'quarter')"))
-    return quarters.agg(F.expr("max(date) AS date")).select(*BAR_KEY)
+def last_traded_days(clean: DataFrame, period: Column) -> DataFrame:
+    """The ``date`` of each symbol's last traded day in every ``period``."""
+    periods = keep_traded(clean).groupBy("symbol", period)
+    return periods.agg(F.expr("max(date) AS date")).select(*BAR_KEY)
 
 
 def first_unsettled_day(bars: DataFrame) -> DataFrame:

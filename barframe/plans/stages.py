@@ -88,7 +88,8 @@ def save_clean(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
         warehouse.periods.start_at(tails.first_unsettled_day(dated))
         stage.first_bars.overwrite(first_raw_bars(warehouse))
         warehouse.clean.overwrite(clean_first_bars(stage.first_bars.read(with_hidden=True)))
-        stage.last_traded.overwrite(tails.last_traded_days(warehouse.clean.read()))
+        last_days = tails.last_traded_days(warehouse.clean.read(), warehouse.periods.of())
+        stage.last_traded.overwrite(last_days)
     else:
         warehouse.clean.overwrite(clean_first_bars(first_raw_bars(warehouse)))
 

@@ -23,7 +23,7 @@ class Options:
     - ``extra_columns`` maps further input columns to their SQL types. They are carried through to
       the export, and a row whose source has such a column but no value in it is incomplete.
     - ``export_keys`` keeps symbol and date in the export.
-    - ``refreshable`` makes a run save what deliveries need, and keep the recent quarters in files
+    - ``refreshable`` makes a run save what deliveries need, and keep the recent months in files
       of their own. Without it, each output holds a symbol's whole series in one file.
     """
 

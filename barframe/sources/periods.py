@@ -12,13 +12,13 @@ from barframe.sources.files import Files
 Reach = Mapping[int, int]
 
 SETTLED = 0
-_NEVER = 1_000_000
+_NEVER = 1_000_000_000
 # After that the last period stays open, so that a mistyped year cannot make thousands of files.
-_YEARS_OF_QUARTERS = 10
+_YEARS_OF_MONTHS = 10
 
 
 class Periods:
-    """All rows before a first quarter are period 0; each later quarter is one, such as 20244.
+    """All rows before a first month are period 0; each later month is one, such as 202412.
 
     New periods begin as time passes, so new bars never force old files to be written again. Until
     :meth:`start_at` has been called, or without a ``record_path``, everything is period 0.
@@ -29,16 +29,16 @@ class Periods:
         self._record_path = record_path
 
     def start_at(self, dates: DataFrame) -> None:
-        """Take the first quarter from a table of one ``date``. Tables must then be overwritten."""
-        first = dates.selectExpr(_quarter("date")).first()[0]
-        Files(self._spark).write_record(self._record_path, {"first_quarter": first or _NEVER})
+        """Take the first month from a table of one ``date``. Tables must then be overwritten."""
+        first = dates.selectExpr(_month("date")).first()[0]
+        Files(self._spark).write_record(self._record_path, {"first_month": first or _NEVER})
 
     def of(self, date: str = "date") -> Column:
         """The period of a date expression."""
         record = self._record_path and Files(self._spark).read_record(self._record_path)
-        first, quarter = record["first_quarter"] if record else _NEVER, _quarter(date)
-        last = first + 10 * _YEARS_OF_QUARTERS
-        return F.expr(f"IF({quarter} < {first}, {SETTLED}, least({quarter}, {last}))")
+        first, month = record["first_month"] if record else _NEVER, _month(date)
+        last = first + 100 * _YEARS_OF_MONTHS
+        return F.expr(f"IF({month} < {first}, {SETTLED}, least({month}, {last}))")
 
     def reach(self, rows: DataFrame, date: str, buckets: int) -> Reach:
         """The buckets of the rows' symbols, each from the period of its earliest ``date`` on."""
@@ -59,5 +59,5 @@ def within(reach: Reach) -> Column:
     return condition
 
 
-def _quarter(date: str) -> str:
-    return f"year({date}) * 10 + quarter({date})"
+def _month(date: str) -> str:
+    return f"year({date}) * 100 + month({date})"

@@ -23,7 +23,7 @@ class RawStage:
 
     Raw rows are saved without a shuffle, because one symbol can hold a large share of them.
     Two tables beside them spare a refresh from reading the past: ``first_bars`` holds each day's
-    winning bar, and ``last_traded`` each symbol's last traded day of every quarter.
+    winning bar, and ``last_traded`` each symbol's last traded day of every period.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int, periods: Periods) -> None:

@@ -1,7 +1,7 @@
 """Saved tables of whole series, whose ends can be replaced without rewriting the rest.
 
 A table is at all times an ordinary Parquet or CSV folder that any tool can read. It is partitioned
-by ``bucket``, a hash of the symbol, and by ``period``, which keeps recent quarters apart from the
+by ``bucket``, a hash of the symbol, and by ``period``, which keeps recent months apart from the
 settled history. A refresh swaps in new files for just the partitions that it reaches.
 """
 

@@ -70,7 +70,7 @@ def test_the_ends_of_series_are_replaced_in_plain_files_and_settled_ones_stay(sp
         saved.replace(reach, saved.spliced(reach, cuts, tail))
 
     periods = Periods(spark, str(tmp_path / "periods.json"))
-    periods.start_at(table(spark, [(day("2024-02-01"),)], "date DATE"))
+    periods.start_at(table(spark, [(day("2024-01-15"),)], "date DATE"))
     saved = SymbolTable(spark, str(tmp_path / "it's 100% mine"), 3, periods)
     bars = [row for name in "ABC" for row in series(range(5), start="2023-12-29", symbol=name)]
     saved.overwrite(clean_table(spark, bars))
