@@ -49,7 +49,9 @@ def fetch(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Identical documents are reduced to one before the shuffle, so they neither multiply in the
     join nor crowd a task.
     """
-    distinct = docs.select(row_key(docs).alias("_key"), bundle(docs)).dropDuplicates(["_key"])
+    # A saved key has nullable fields. Were the join to cast to those, it would shuffle again.
+    key = row_key(docs).cast(wanted.schema["_key"].dataType).alias("_key")
+    distinct = docs.select(key, bundle(docs)).dropDuplicates(["_key"])
     return unbundle(wanted.select("_key").join(distinct.hint("merge"), "_key"))
 
 
