@@ -4,6 +4,7 @@ The scaling follows Wang and Manning, "Baselines and Bigrams" (2012): an n-gram
 finds telling needs only a small weight, so the penalty spares it and falls on the noise.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ NGRAM_LENGTHS = (3, 4, 5, 6)
 _HASH_BITS = 22
 # An n-gram that has nothing to do with the label reaches this G statistic once in a thousand.
 _LEAST_EVIDENCE = 10.83
+# In a large sample even a slight lean is significant. Such n-grams are scaled to almost nothing,
+# yet they are common and would fill the matrix. So one class must hold an n-gram twice as often.
+_LEAST_RATIO = math.log(2)
 # Features shrink with the root of a text's length, counted from this much, and are near 1 for a
 # text of the usual length.
 _LEAST_CHARACTERS, _USUAL_CHARACTERS = 200, 2000
@@ -149,31 +153,32 @@ def _telling_ngrams(sample: DataFrame, max_features: int) -> Vocabulary:
         (clean - F.col("in_clean"), (1 - share) * clean),
     ]
     terms = [F.when(seen > 0, 2 * seen * F.log(seen / due)).otherwise(0) for seen, due in cells]
+    # Smoothing both rates by the same amount keeps a rare n-gram neutral, however rare a class is.
+    toxic_rate = F.col("in_toxic") / toxic + 2 / total
+    clean_rate = F.col("in_clean") / clean + 2 / total
     counts = (
-        sample.mapInArrow(_count_by_class, "hash BIGINT, in_clean BIGINT, in_toxic BIGINT")
+        sample.mapInArrow(_count_by_class, "hash BIGINT, in_clean INT, in_toxic INT")
         .groupBy("hash")
         .agg(F.expr("sum(in_clean) AS in_clean"), F.expr("sum(in_toxic) AS in_toxic"))
         .withColumn("evidence", sum(terms))
-        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .withColumn("ratio", F.log(toxic_rate / clean_rate))
+        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.abs("ratio") >= _LEAST_RATIO))
         .orderBy(F.desc("evidence"), "hash")
         .limit(max_features)
         .toArrow()
     )
-    # Smoothing both rates by the same amount keeps a rare n-gram neutral, however rare a class is.
-    toxic_rate = counts["in_toxic"].to_numpy() / toxic + 2 / total
-    clean_rate = counts["in_clean"].to_numpy() / clean + 2 / total
-    return Vocabulary(counts["hash"].to_numpy(), np.log(toxic_rate / clean_rate))
+    return Vocabulary(counts["hash"].to_numpy(), counts["ratio"].to_numpy())
 
 
 def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each n-gram of a task, the number of its clean and toxic texts that hold it."""
-    counts = np.zeros((2, 1 << _HASH_BITS), np.int64)
+    counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for batch in batches:
         labels = batch["toxic"].to_numpy()
         for part in small_slices(batch["text"]):
             ngrams = hashed_ngrams(batch["text"][part], NGRAM_LENGTHS, _HASH_BITS)
             rows, hashes, _ = count_ngrams(ngrams, _HASH_BITS)
-            np.add.at(counts.reshape(-1), labels[part][rows] << _HASH_BITS | hashes, 1)
+            np.add.at(counts.reshape(-1), labels[part][rows] << _HASH_BITS | hashes, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, *counts[:, seen]], ["hash", "in_clean", "in_toxic"])
 
