@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.groups import uniform
@@ -20,47 +20,53 @@ NGRAM_LENGTHS = (1, 2, 3)
 
 _HASH_BITS = 14
 _DIMENSIONS = 1 << _HASH_BITS
+# Even a word or two should come this near to their own language.
+_LEAST_ATTAINABLE_COSINE = 0.3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit ``centroids``, each with its language and the cosine distance that it reaches."""
+    """The weight of each hashed n-gram, and unit ``centroids`` with their ``languages``."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: tuple[str, ...]
-    radii: np.ndarray
 
-    def predict(self, docs: DataFrame) -> DataFrame:
+    def predict(self, docs: DataFrame, max_distance: float = 0.35) -> DataFrame:
         """Add ``nearest_lang``, the cosine ``score`` of its centroid, and ``language``.
 
-        ``language`` is the nearest one, or ``und`` if the text lies beyond that centroid's radius,
-        as one in an unknown language does. Only the text enters, all of it, so repeated rows agree.
-        Equally near centroids go to the first language by name. If the text is null or has no
-        letter, or the model knows no language, both are ``und`` and the score is 0. Columns named
-        like the results are replaced.
+        ``language`` is the nearest one, or ``und`` if the text is further than ``max_distance``
+        from it, as one in an unknown language is. Chance keeps a short text away from every
+        centroid, so the distance is the share of its attainable cosine that a text misses.
+
+        Only the text enters, all of it, so repeated rows agree. Equally near centroids go to the
+        first language by name. If the text is null or has no letter, or the model knows no
+        language, both are ``und`` and the score is 0. Columns named like the results are replaced.
         """
         idf, centroids = self.idf, self.centroids
 
-        @F.arrow_udf("STRUCT<centroid: BIGINT, score: DOUBLE>")
+        @F.arrow_udf("STRUCT<centroid: BIGINT, score: DOUBLE, distance: DOUBLE>")
         def nearest(texts: pa.Array) -> pa.Array:
             cosines = np.zeros((len(texts), max(len(centroids), 1)))
+            attainable = np.ones(len(texts))
             for part in small_slices(texts):
-                cosines[part, : len(centroids)] = _unit_vectors(texts[part], idf) @ centroids.T
+                vectors, attainable[part] = _unit_vectors(texts[part], idf)
+                cosines[part, : len(centroids)] = vectors @ centroids.T
             # Rounding hides the last bits, which vary with the shape of a matrix product.
-            fields = [cosines.argmax(axis=1), cosines.max(axis=1).round(6).clip(0, 1)]
-            return pa.StructArray.from_arrays(fields, ["centroid", "score"])
+            scores = cosines.max(axis=1).round(6).clip(0, 1)
+            fields = [cosines.argmax(axis=1), scores, 1 - scores / attainable]
+            return pa.StructArray.from_arrays(fields, ["centroid", "score", "distance"])
 
         name = F.get(F.lit(list(self.languages)).cast("array<string>"), "match.centroid")
-        radius = F.get(F.lit(self.radii.tolist()).cast("array<double>"), "match.centroid")
-        is_near = F.col("has_letter") & (1 - F.col("match.score") <= radius)
+        name = F.coalesce(F.when(F.col("has_letter"), name), F.lit(UNDETERMINED))
         matched = docs.select(
             bundle(docs), _has_letter().alias("has_letter"), nearest("text").alias("match")
         )
+        is_far = F.col("match.distance") > max_distance
         results = {
-            "nearest_lang": F.coalesce(F.when(F.col("has_letter"), name), F.lit(UNDETERMINED)),
+            "nearest_lang": name,
             "score": F.when(F.col("has_letter"), F.col("match.score")).otherwise(0.0),
-            "language": F.when(is_near, name).otherwise(UNDETERMINED),
+            "language": F.when(is_far, UNDETERMINED).otherwise(name),
         }
         return unbundle(matched.withColumns(results), *results)
 
@@ -70,51 +76,46 @@ def train_language_model(
     centroids_per_language: int = 4,
     max_rows_per_language: int = 600,
     max_languages: int = 256,
-    least_closeness: float = 0.5,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null language or without a letter are ignored.
 
     Document frequencies are counted over all rows. Each language's centroids are then clustered
-    from a random sample of at most ``max_rows_per_language``, in which repeated rows may repeat. A
-    centroid reaches as far as ``least_closeness`` times the cosine of its remoter members, the
-    fifth percentile. Having more than ``max_languages``, which bounds the model, is an error.
-    Without any row, the model knows no language.
+    from a random sample of at most ``max_rows_per_language``, in which repeated rows may repeat.
+    Having more than ``max_languages``, which bounds the model, is an error. Without any row, the
+    model knows no language.
     """
     known = docs.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter())
-    sizes = dict(known.groupBy("lang").count().limit(max_languages + 1).collect())
+    known = known.withColumn("lot", uniform(F.xxhash64(F.lit(seed), "doc_id", "text")))
+    sizes = known.groupBy("lang").agg(F.expr("count(*) AS rows"), F.expr("min(lot) AS lowest_lot"))
+    sizes = sizes.limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
     if not sizes:
-        return LanguageModel(np.ones(_DIMENSIONS), np.empty((0, _DIMENSIONS)), (), np.empty(0))
-    idf = _inverse_document_frequencies(known, sum(sizes.values()))
+        return LanguageModel(np.ones(_DIMENSIONS), np.empty((0, _DIMENSIONS)), ())
+    idf = _inverse_document_frequencies(known, sum(size.rows for size in sizes))
 
     @F.arrow_udf("binary")
     def vector(texts: pa.Array) -> pa.Array:
-        parts = (_unit_vectors(texts[part], idf) for part in small_slices(texts))
+        parts = (_unit_vectors(texts[part], idf)[0] for part in small_slices(texts))
         return pa.array([row.tobytes() for rows in parts for row in rows.astype(np.float16)])
 
     def cluster(sample: pa.Table) -> pa.Table:
         rows = sample.sort_by("rank")["vector"].to_pylist()
         vectors = np.array([np.frombuffer(row, np.float16) for row in rows], np.float32)
-        centroids, remote = _spherical_kmeans(vectors, centroids_per_language)
-        languages = sample["lang"][: len(centroids)]
-        return pa.table({"lang": languages, "centroid": list(centroids), "remote": remote})
+        centroids = _spherical_kmeans(vectors, centroids_per_language)
+        return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": list(centroids)})
 
     clusters = (
-        _sample(known, sizes, max_rows_per_language, seed)
+        _sample(known, sizes, max_rows_per_language)
         .select("lang", "rank", vector("text").alias("vector"))
         .groupBy("lang")
-        .applyInArrow(cluster, "lang STRING, centroid ARRAY<FLOAT>, remote DOUBLE")
+        .applyInArrow(cluster, "lang STRING, centroid ARRAY<FLOAT>")
         .toArrow()
         .sort_by("lang")
     )
-    return LanguageModel(
-        idf,
-        np.stack(clusters["centroid"].to_numpy()).astype(np.float64),
-        tuple(clusters["lang"].to_pylist()),
-        1 - least_closeness * clusters["remote"].to_numpy(),
-    )
+    centroids = np.stack(clusters["centroid"].to_numpy()).astype(np.float64)
+    return LanguageModel(idf, centroids, tuple(clusters["lang"].to_pylist()))
 
 
 def _has_letter() -> Column:
@@ -136,16 +137,15 @@ def _inverse_document_frequencies(docs: DataFrame, total: int) -> np.ndarray:
     return np.log((1 + total) / (1 + holders)) + 1
 
 
-def _sample(docs: DataFrame, sizes: dict[str, int], rows: int, seed: int) -> DataFrame:
-    """Thin each language to a little over ``rows`` where it lies, so that only those shuffle."""
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, (rows + 50) / n)))
-    lot = uniform(F.xxhash64(F.lit(seed), "doc_id", "text"))
-    # A language that is one much-repeated row would draw a single lot, and mostly lose.
-    lowest = docs.groupBy("lang").agg(F.min(lot).alias("lowest"))
-    drawn = docs.join(F.broadcast(lowest), "lang").where(
-        lot <= F.greatest(shares[F.col("lang")], "lowest")
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(lot))
+def _sample(docs: DataFrame, sizes: list[Row], rows: int) -> DataFrame:
+    """Thin each language to a little over ``rows`` where it lies, so that only those shuffle.
+
+    The lowest lot always wins, or a language of one much-repeated row would mostly be lost.
+    """
+    shares = F.lit([max((rows + 50) / size.rows, size.lowest_lot) for size in sizes])
+    share = F.map_from_arrays(F.lit([size.lang for size in sizes]), shares)[F.col("lang")]
+    drawn = docs.where(F.col("lot") <= share)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
     return drawn.withColumn("rank", rank).where(F.col("rank") <= rows)
 
 
@@ -153,16 +153,23 @@ def _count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return count_ngrams(hashed_ngrams(texts, NGRAM_LENGTHS, _HASH_BITS), _HASH_BITS)
 
 
-def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> np.ndarray:
+def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' vectors, and the cosine that each would reach with its own language's profile.
+
+    A count's variance is about the count itself, so that much of its square is noise.
+    """
     rows, hashes, counts = _count(texts)
-    weights = (1 + np.log(counts)) * idf[hashes]
+    # Plain counts let the larger part of a mixed text decide; damped ones favour the richer part.
+    weights = counts * idf[hashes]
+    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
     vectors = np.zeros((len(texts), _DIMENSIONS))
-    vectors[rows, hashes] = weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-    return vectors
+    vectors[rows, hashes] = weights
+    signal = np.bincount(rows, weights**2 * (1 - 1 / counts), len(texts))
+    return vectors, np.sqrt(signal).clip(_LEAST_ATTAINABLE_COSINE)
 
 
-def _spherical_kmeans(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, list[float]]:
-    """Unit centroids of shuffled vectors, and the fifth percentile of their members' cosines."""
+def _spherical_kmeans(vectors: np.ndarray, clusters: int) -> np.ndarray:
+    """At most so many unit centroids of shuffled vectors, refined until the fit stops rising."""
     centroids, fit = vectors[:clusters], -1.0
     while True:
         cosines = vectors @ centroids.T
@@ -171,5 +178,5 @@ def _spherical_kmeans(vectors: np.ndarray, clusters: int) -> tuple[np.ndarray, l
         centroids = members.astype(np.float32) @ vectors
         centroids /= np.linalg.norm(centroids, axis=1, keepdims=True).clip(1e-30)
         if closeness.mean() <= fit + 1e-6:
-            return centroids, [float(np.quantile(closeness[own], 0.05)) for own in members]
+            return centroids
         fit = closeness.mean()

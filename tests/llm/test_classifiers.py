@@ -93,6 +93,12 @@ def test_distant_texts_are_rejected_and_those_without_letters_have_no_language(s
     assert languages.predict(documents(spark, [])).collect() == []
 
 
+def test_an_unknown_language_is_rejected_but_a_short_text_is_not(spark, languages):
+    unknown = prose(0, 200, ("fa", "we", "do", "lin", "ty"))
+    docs = documents(spark, [(0, unknown), (1, prose(0, 2, SCRIPTS[0][1]))])
+    assert [row.language for row in sorted(languages.predict(docs).collect())] == ["und", "aa"]
+
+
 def test_a_model_without_training_rows_knows_no_language(spark):
     model = train_language_model(documents(spark, []))
     (row,) = model.predict(documents(spark, [(1, "words")])).collect()
