@@ -51,8 +51,8 @@ def join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     """Link the sets of one slab of a block with those of another, or with each other.
 
     No pair is returned. Each linked ``node`` gets the smallest node that the tile connects it
-    with as its ``root``, and the number of documents that it ``links`` with. Two sets that share
-    several blocks are left to the lowest of those, so every link counts once.
+    with as its ``root``, and the number of documents that it ``links`` with. Two sets are left to
+    the lowest block that they share and are not both guests in, so every link counts once.
     """
     tile = tile.sort_by("node")
     nodes, copies, slabs = (tile[name].to_numpy() for name in ("node", "copies", "slab"))
@@ -65,13 +65,19 @@ def join_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     indexed = np.flatnonzero(slabs == low)
     tree = CountTree(points[indexed])
     shingles = _SharedItems(sets)
-    lower_blocks = _SharedItems([blocks[blocks < block] for blocks in tile["blocks"].to_numpy()])
+    is_guest = tile["is_guest"].to_numpy()
+    lower_blocks, lower_visits = (
+        _SharedItems([blocks[blocks < block] for blocks in tile[name].to_numpy()])
+        for name in ("blocks", "guest_in")
+    )
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for probe in np.flatnonzero(slabs == high):
         others = indexed[tree.candidates(points[probe], min_percent)]
         if low == high:
             others = others[others < probe]
-        others = others[lower_blocks.count(probe, others) == 0]
+        if is_guest[probe]:
+            others = others[~is_guest[others]]
+        others = others[lower_blocks.count(probe, others) == lower_visits.count(probe, others)]
         shared = shingles.count(probe, others)
         others = others[_is_similar(shared, sizes[probe] + sizes[others], min_percent)]
         if len(others):

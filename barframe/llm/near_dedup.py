@@ -107,10 +107,11 @@ class _BlockSearch:
             "node",
             "copies",
             "blocks",
+            "guest_in",
             "explode(blocks) AS block",
             # Decimal shares add up to the same number of slabs when a task is run again.
             f"CAST({share} AS DECIMAL(10, 9)) AS slab_share",
-        )
+        ).withColumn("is_guest", F.expr("array_contains(guest_in, block)"))
         self._shingles = sets.select("node", "shingles").dropna().hint("merge")
         self._min_percent = percent
 
@@ -155,9 +156,10 @@ class _BlockSearch:
         """Join each of a block's first ``open_slabs`` with all of its ``slabs``."""
         min_percent = self._min_percent
         partners = "explode(sequence(0, if(slab < open_slabs, slabs, open_slabs) - 1)) AS partner"
+        member = ("node", "copies", "blocks", "guest_in", "shingles", "block", "is_guest", "slab")
         links = (
             slabs.join(self._shingles, "node")
-            .selectExpr("node", "copies", "blocks", "shingles", "block", "slab", partners)
+            .selectExpr(*member, partners)
             .selectExpr("*", "least(slab, partner) low_slab", "greatest(slab, partner) high_slab")
             .groupBy("block", "low_slab", "high_slab")
             .applyInArrow(lambda tile: join_tile(tile, min_percent), LINKS)
@@ -168,36 +170,41 @@ class _BlockSearch:
 def _mark_open(members: DataFrame, settled: DataFrame) -> DataFrame:
     """Add ``is_open``, false for a block's largest party of members that need not meet each other.
 
-    Two sets are left to the lowest block that they share. A ``settled`` group, whose name is
-    negative, simply counts as one more block of its nodes.
+    The guests are one party, named after the block itself. Those whose home, the lowest block that
+    they are no guest in, lies below this one have met there, and are another. A ``settled`` group,
+    whose name is negative, simply counts as one more block of its nodes.
     """
+    own_parties = "array_compact(array(if(home < block, home, NULL), if(is_guest, block, NULL)))"
     homed = (
         members.join(settled.select("node", "settled"), "node", "left")
         .withColumn("blocks", F.expr("array_compact(array_prepend(blocks, settled))"))
-        .withColumn("home", F.expr("nullif(array_min(blocks), block)"))
+        .withColumn("home", F.expr("array_min(array_except(blocks, guest_in))"))
+        .withColumn("parties", F.expr(own_parties))
     )
     homed = salted(materialise(homed, "jaccard-homes"), F.col("node"))
-    parties = homed.dropna(subset="home").groupBy("block", "home").count()
-    largest = parties.groupBy("block").agg(F.expr("max(struct(count, home)).home AS largest"))
+    parties = homed.selectExpr("block", "explode(parties) AS party")
+    sizes = parties.groupBy("block", "party").count()
+    largest = sizes.groupBy("block").agg(F.expr("max(struct(count, party)).party AS largest"))
     blocks = homed.groupBy("block").agg(group_salts()).join(largest, "block", "left")
-    is_open = F.expr("coalesce(home != largest, true)")
+    is_open = F.expr("NOT coalesce(array_contains(parties, largest), false)")
     return materialise(join_salted(homed, blocks, "block").withColumn("is_open", is_open), "open")
 
 
 def _cut_into_slabs(members: DataFrame) -> DataFrame:
     """Give each member a ``slab``. The open members' slabs come first.
 
-    Blocks with a single member or without an open one have nothing to compare and are left out.
+    Blocks with a single member, only guests or no open member have nothing to compare and are left
+    out.
     """
     totals = [
-        F.expr("count(*) AS members"),
+        F.expr("count(*) > 1 AND NOT every(is_guest) AS has_pairs"),
         F.expr("bigint(ceil(sum(if(is_open, slab_share, 0)))) AS open_slabs"),
         F.expr("bigint(ceil(sum(if(is_open, 0, slab_share)))) AS closed_slabs"),
     ]
     lot = "xxhash64(node)"
     return (
         with_group_totals(members, "block", totals, F.col("node"))
-        .where("members > 1 AND open_slabs > 0")
+        .where("has_pairs AND open_slabs > 0")
         .selectExpr(
             "*",
             "open_slabs + closed_slabs AS slabs",

@@ -7,6 +7,11 @@ the block of one text that holds it, and a set joins the blocks of those first s
 have that many shingles of their own and join none, whatever boilerplate they hold, while a group of
 near copies meets in two or three blocks.
 
+In the smaller of two similar sets, the shared shingle comes earlier still: among the first
+n - ceil(2 * t * n / (1 + t)) + 1. A set is only a guest in the blocks of its later shingles, and two
+guests need not meet. That spares pages which fill one template with too much text of their own to
+link with each other.
+
 Texts are dealt into chunks and shingles into buckets. A chunk reports each of its shingles once,
 so a passage that a third of the corpus holds crowds no bucket. Reports and replies travel as packed
 records, one row per chunk and bucket.
@@ -34,7 +39,10 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _REPORT = np.dtype([("code", "<u4"), ("holder", "u1")])
 _REPLY = np.dtype([("code", "<u4"), ("chunks", "<u4"), ("block", "<i8")])
 _MESSAGES = "receiver BIGINT, sender BIGINT, records BINARY"
-_SETS = "digest BINARY, node BIGINT, size BIGINT, blocks ARRAY<BIGINT>, shingles BINARY"
+_SETS = """
+    digest BINARY, node BIGINT, size BIGINT,
+    blocks ARRAY<BIGINT>, guest_in ARRAY<BIGINT>, shingles BINARY
+"""
 
 
 def blocked_shingle_sets(
@@ -42,8 +50,9 @@ def blocked_shingle_sets(
 ) -> DataFrame:
     """For each distinct ``digest`` of ``texts``: a unique ``node``, its set's ``size``, ``blocks``.
 
-    A set that is in any block also has its ``shingles``, as sorted 64-bit hashes. ``text_bytes``,
-    the size of all texts, sets the number of chunks and has no bearing on which sets meet.
+    A set that is in any block also has those that it is only a ``guest_in``, and its ``shingles``,
+    as sorted 64-bit hashes. ``text_bytes``, the size of all texts, sets the number of chunks and
+    has no bearing on which sets meet.
     """
     parts = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _CHUNK_BYTES))
 
@@ -129,13 +138,17 @@ class _Chunk:
         shingle_of[self.order] = np.repeat(np.arange(len(self.counts)), self.counts)
 
         prefixes = self.sizes * (100 - min_percent) // 100 + 1
+        short_prefixes = self.sizes * (100 - min_percent) // (100 + min_percent) + 1
         unshared = np.bincount(self.holders, rarity[shingle_of] == 0, len(self.sets))
         ends = np.cumsum(self.sizes)
-        blocks_of, shingles_of = [None] * len(self.sets), [None] * len(self.sets)
+        blocks_of, guest_in, shingles_of = ([None] * len(self.sets) for _ in range(3))
         for row in np.flatnonzero((unshared < prefixes) & (self.sizes > 0)):
             own = shingle_of[ends[row] - self.sizes[row] : ends[row]]
             rarest = own[np.lexsort((blocks[own], rarity[own]))[: prefixes[row]]]
-            blocks_of[row] = np.unique(blocks[rarest][rarity[rarest] > 0])
+            first_shared = int(unshared[row])
+            blocks_of[row] = np.unique(blocks[rarest[first_shared:]])
+            hosted = blocks[rarest[first_shared : short_prefixes[row]]]
+            guest_in[row] = np.setdiff1d(blocks_of[row], hosted)
             shingles_of[row] = self.sets[row].tobytes()
         return pa.table(
             {
@@ -143,6 +156,7 @@ class _Chunk:
                 "node": self.number << 32 | np.arange(len(self.sets)),
                 "size": self.sizes,
                 "blocks": pa.array(blocks_of, pa.list_(pa.int64())),
+                "guest_in": pa.array(guest_in, pa.list_(pa.int64())),
                 "shingles": pa.array(shingles_of, pa.binary()),
             }
         )
