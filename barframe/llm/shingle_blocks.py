@@ -8,9 +8,9 @@ have that many shingles of their own and join none, whatever boilerplate they ho
 near copies meets in two or three blocks.
 
 In the smaller of two similar sets, the shared shingle comes earlier still: among the first
-n - ceil(2 * t * n / (1 + t)) + 1. A set is only a guest in the blocks of its later shingles, and two
-guests need not meet. That spares pages which fill one template with too much text of their own to
-link with each other.
+n - ceil(2 * t * n / (1 + t)) + 1. A set is only a guest in the blocks of its later shingles, and
+two guests need not meet. That spares pages which fill one template with too much text of their own
+to link with each other.
 
 Texts are dealt into chunks and shingles into buckets. A chunk reports each of its shingles once,
 so a passage that a third of the corpus holds crowds no bucket. Reports and replies travel as packed

@@ -51,6 +51,8 @@ def rows():
     texts += [f"{boilerplate} {prose(seed, seed % 40)}" for seed in range(100, 170)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 160, 10)]
     texts += [prose(seed, seed % 30) for seed in range(200, 260)]
+    # One template of 60 shingles: two pages link if they add at most 20 between them.
+    texts += [f"{prose(7, 64)} {prose(seed, seed % 22)}" for seed in range(300, 344)]
     # Sets of 12, 9 and 8 shingles: exactly on the threshold, and just under it.
     texts += [prose(4, 16), prose(4, 13), prose(5, 16), prose(5, 12)]
     texts += ["One  Two", "one\ttwo\n", "É a", "é a", "a b", "a b", "x " * 50, "x " * 5]
@@ -81,6 +83,13 @@ def test_a_large_group_of_close_copies_is_counted_without_any_tile(spark, monkey
     assert tally(found, "n_shingles", "component_id", "n_links") == {(57, 0, 2999): 3000}
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "join_tile", None)
+    rows = [(i, f"{prose(0, 104)} page{i} {prose(i + 1, 16)}") for i in range(3000)]
+    found = find_near_duplicates(documents(spark, rows)).collect()
+    assert tally(found, "n_shingles", "kept", "n_links") == {(117, True, 0): 3000}
+
+
 def test_the_tree_returns_exactly_the_points_within_the_bound():
     draw = np.random.default_rng(0)
     centres = draw.poisson(3, (30, 64))
