@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barframe.llm.groups import uniform
-from barframe.llm.ngrams import count_ngrams, hashed_ngrams, small_slices
+from barframe.llm.ngrams import count_ngrams, small_slices
 from barframe.llm.rows import bundle, unbundle
 from barframe.shipping import ship_with_tasks
 
@@ -150,7 +150,7 @@ def _sample(docs: DataFrame, sizes: list[Row], rows: int) -> DataFrame:
 
 
 def _count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return count_ngrams(hashed_ngrams(texts, NGRAM_LENGTHS, _HASH_BITS), _HASH_BITS)
+    return count_ngrams(texts, NGRAM_LENGTHS, _HASH_BITS)
 
 
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,8 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 # Slices this small keep the working arrays in the processor's cache.
 _SLICE_BYTES = 1 << 17
 _SLICE_ROWS = 64
+# Hashing needs some 50 bytes a character, so a longer text is counted stretch by stretch.
+_STRETCH_CHARACTERS = 1 << 19
 
 
 def small_slices(texts: pa.Array) -> Iterator[slice]:
@@ -26,17 +28,45 @@ def small_slices(texts: pa.Array) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def hashed_ngrams(texts: pa.Array, lengths: Sequence[int], bits: int) -> np.ndarray:
-    """One number per n-gram occurrence: its text's row, shifted left by ``bits``, plus its hash.
+def count_ngrams(
+    texts: pa.Array, lengths: Sequence[int], bits: int, is_wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the hash and the count of each text's distinct n-grams, ordered by row and hash.
 
     Texts are lower-cased, and whatever is no letter or accent parts the words. An n-gram lies
     within one word and the blanks around it, so a text without letters or accents has none.
+    Hashes have ``bits`` bits, and ``is_wanted`` may tell for each of them whether to count it.
     """
+    mask = (1 << bits) - 1
+    distinct = counts = np.empty(0, np.int64)
+    for rows, codes in _stretches(texts, overlap=max(lengths)):
+        ngrams = _hash_ngrams(rows << bits, codes, lengths, bits)
+        if is_wanted is not None:
+            ngrams = ngrams[is_wanted[ngrams & mask]]
+        found, occurrences = np.unique(ngrams, return_counts=True)
+        if len(distinct):
+            found, places = np.unique(np.append(distinct, found), return_inverse=True)
+            occurrences = np.bincount(places, np.append(counts, occurrences)).astype(np.int64)
+        distinct, counts = found, occurrences
+    return distinct >> bits, distinct & mask, counts
+
+
+def _stretches(texts: pa.Array, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the letter at each position of the texts. The letters run on by ``overlap``."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
-    codes = _letters("".join(padded) + " " * max(lengths))
-    rows = np.repeat(np.arange(len(padded)) << bits, [len(text) for text in padded])
-    is_letter, size = codes != _BLANK, len(rows)
+    bounds = np.cumsum([0, *map(len, padded)])
+    joined = "".join([*padded, " " * overlap])
+    for start in range(0, bounds[-1], _STRETCH_CHARACTERS):
+        end = start + _STRETCH_CHARACTERS
+        rows = np.repeat(np.arange(len(padded)), np.diff(bounds.clip(start, end)))
+        yield rows, _letters(joined[start : end + overlap])
+
 
+def _hash_ngrams(
+    rows: np.ndarray, codes: np.ndarray, lengths: Sequence[int], bits: int
+) -> np.ndarray:
+    """One number per n-gram occurrence: the shifted row in which it starts, plus its hash."""
+    is_letter, size = codes != _BLANK, len(rows)
     found = []
     hashes, is_unbroken = np.zeros(size, np.uint32), np.ones(size, bool)
     for length in range(1, max(lengths) + 1):
@@ -50,12 +80,6 @@ def hashed_ngrams(texts: pa.Array, lengths: Sequence[int], bits: int) -> np.ndar
     return np.concatenate(found)
 
 
-def count_ngrams(ngrams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the hash and the count of each distinct value of :func:`hashed_ngrams`."""
-    distinct, counts = np.unique(ngrams, return_counts=True)
-    return distinct >> bits, distinct & ((1 << bits) - 1), counts
-
-
 def _letters(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
     table = np.full(codes.max() + 1, _BLANK, np.uint32)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barframe.llm.ngrams import count_ngrams, hashed_ngrams, small_slices
+from barframe.llm.ngrams import count_ngrams, small_slices
 from barframe.llm.text import text_or_empty
 from barframe.shipping import ship_with_tasks
 from barframe.sources.scratch import materialise
@@ -46,11 +46,9 @@ class Vocabulary:
         """The texts as a sparse matrix: the row, the column and the value of each entry."""
         column_of = np.full(1 << _HASH_BITS, -1, np.int32)
         column_of[self.hashes] = np.arange(len(self.hashes))
-        entries = [np.empty((3, 0), np.int64)]
+        is_known, entries = column_of >= 0, [np.empty((3, 0), np.int64)]
         for part in small_slices(texts):
-            ngrams = hashed_ngrams(texts[part], NGRAM_LENGTHS, _HASH_BITS)
-            known = ngrams[column_of[ngrams & ((1 << _HASH_BITS) - 1)] >= 0]
-            rows, hashes, counts = count_ngrams(known, _HASH_BITS)
+            rows, hashes, counts = count_ngrams(texts[part], NGRAM_LENGTHS, _HASH_BITS, is_known)
             entries.append(np.stack([rows + part.start, column_of[hashes], counts]))
         rows, columns, counts = np.concatenate(entries, axis=1)
         lengths = pc.utf8_length(texts).fill_null(0).to_numpy()[rows] + _LEAST_CHARACTERS
@@ -176,8 +174,7 @@ def _count_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         labels = batch["toxic"].to_numpy()
         for part in small_slices(batch["text"]):
-            ngrams = hashed_ngrams(batch["text"][part], NGRAM_LENGTHS, _HASH_BITS)
-            rows, hashes, _ = count_ngrams(ngrams, _HASH_BITS)
+            rows, hashes, _ = count_ngrams(batch["text"][part], NGRAM_LENGTHS, _HASH_BITS)
             np.add.at(counts.reshape(-1), labels[part][rows] << _HASH_BITS | hashes, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([seen, *counts[:, seen]], ["hash", "in_clean", "in_toxic"])
