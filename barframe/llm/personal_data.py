@@ -5,6 +5,8 @@ possessive and start only at the beginning of a run, which keeps Java's matcher
 call stack on texts such as a megabyte of digits.
 """
 
+import codecs
+import operator
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -186,13 +188,47 @@ def find_personal_data(
     return docs.withColumn("spans", F.concat(*found))
 
 
+def mask_spans(found: DataFrame) -> DataFrame:
+    """Replace the ``spans`` of :func:`find_personal_data` in ``text`` by labels like ``<EMAIL>``.
+
+    Overlapping spans vanish together, under the label of the first and then the longest of them.
+    A text without spans, also a null or empty one, stays as it is, and so do all other columns.
+    ``spans`` therefore still refers to the original text.
+    """
+
+    def masked(code_points: Column, spans: Column, covered: Column) -> Column:
+        def labelled(span: Column, index: Column) -> Column:
+            clear_from = F.coalesce(F.get(covered, index - 1), F.lit(0))
+            label = F.format_string("<%s>", F.upper(span["kind"]))
+            clear = _excerpt(code_points, clear_from, span["start"])
+            return F.when(span["start"] >= clear_from, F.concat(clear, label))
+
+        rest = F.substr("text", F.element_at(covered, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, labelled), ""), rest)
+
+    def mask(spans: Column) -> Column:
+        covered = _running(F.greatest, spans["end"])
+        return _let(
+            _code_points(F.col("text")),
+            lambda code_points: _let(covered, lambda ends: masked(code_points, spans, ends)),
+        )
+
+    ordered = "sort_array(transform(spans, s -> struct(s.start, -s.end AS rank, s.end, s.kind)))"
+    text = F.when(F.size("spans") > 0, _let(F.expr(ordered), mask)).otherwise(F.col("text"))
+    return found.withColumn("text", text)
+
+
 def _spans(text: Column, recogniser: Recogniser, min_score: float) -> Column:
     """Locate the matches by cutting the text into pieces: gap, match, gap, ..., gap."""
 
     def locate(matches: Column) -> Column:
         gaps = F.split(text, recogniser.pattern)
         pairs = F.zip_with(gaps, matches, lambda gap, match: F.array(gap, match))
-        spans = _let(F.array_compact(F.flatten(pairs)), lambda cut: _confirm(cut, recogniser))
+        pieces = F.array_compact(F.flatten(pairs))
+        spans = _let(
+            _code_points(text),
+            lambda code_points: _let(pieces, lambda cut: _confirm(code_points, cut, recogniser)),
+        )
         return F.when(F.exists(matches, recogniser.is_valid), spans)
 
     matches = F.regexp_extract_all(text, F.lit(recogniser.pattern), 0)
@@ -202,33 +238,42 @@ def _spans(text: Column, recogniser: Recogniser, min_score: float) -> Column:
     return F.coalesce(spans, F.array().cast(SPANS_TYPE))
 
 
-def _confirm(pieces: Column, recogniser: Recogniser) -> Column:
+def _confirm(code_points: Column, pieces: Column, recogniser: Recogniser) -> Column:
     """The scored spans of the valid matches, which are the pieces at odd indices."""
 
     def span(ends: Column, index: Column) -> Column:
+        start, end = ends[index - 1], ends[index]
+        score = _let(_context(code_points, start, end), lambda near: _score(near, recogniser))
         return F.struct(
             F.lit(recogniser.kind).alias("kind"),
-            ends[index - 1].alias("start"),
-            ends[index].alias("end"),
-            _let(_context(pieces, index), lambda near: _score(near, recogniser)).alias("score"),
+            start.alias("start"),
+            end.alias("end"),
+            score.alias("score"),
         )
 
     proposed = F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2))
     confirmed = F.filter(proposed, lambda index: recogniser.is_valid(pieces[index]))
     return _let(
-        _running_sums(F.transform(pieces, lambda piece: F.length(piece))),
+        _running(operator.add, F.transform(pieces, lambda piece: F.length(piece))),
         lambda ends: F.transform(confirmed, lambda index: span(ends, index)),
     )
 
 
-def _context(pieces: Column, index: Column) -> Column:
-    """The text on both sides of a piece. Taking it by offset would rescan the whole text."""
-    reach = 2 * CONTEXT_CHARACTERS
-    earlier = F.least(index, F.lit(reach))
-    before = F.array_join(F.slice(pieces, index - earlier + 1, earlier), "")
-    after = F.array_join(F.slice(pieces, index + 2, reach), "")
-    width = F.lit(CONTEXT_CHARACTERS)
-    return F.concat_ws(" ", F.right(before, width), F.left(after, width))
+def _context(code_points: Column, start: Column, end: Column) -> Column:
+    """The text on both sides of a span."""
+    before = _excerpt(code_points, F.greatest(start - CONTEXT_CHARACTERS, F.lit(0)), start)
+    return F.concat_ws(" ", before, _excerpt(code_points, end, end + CONTEXT_CHARACTERS))
+
+
+def _code_points(text: Column) -> Column:
+    """Four bytes a character. Cutting a string or an array by offset would rescan all of it."""
+    return F.encode(text, "UTF-32")
+
+
+def _excerpt(code_points: Column, start: Column, end: Column) -> Column:
+    """The text between two offsets. The decoder takes the added byte order mark, not the text's."""
+    excerpt = F.substring(code_points, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), excerpt), "UTF-32")
 
 
 def _score(context: Column, recogniser: Recogniser) -> Column:
@@ -244,15 +289,17 @@ def _score(context: Column, recogniser: Recogniser) -> Column:
     return F.round(F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0)), 4)
 
 
-def _running_sums(values: Column) -> Column:
-    """Prefix sums by doubling, in n log n steps; appending to an array would take n squared."""
+def _running(combine: Callable[[Column, Column], Column], values: Column) -> Column:
+    """Running sums or maxima of counts, in n log n steps; appending would take n squared."""
+
+    def with_earlier(totals: Column, step: Column) -> Column:
+        def earlier(index: Column) -> Column:
+            return F.coalesce(F.get(totals, index - F.pow(2, step).cast("int")), F.lit(0))
 
-    def add_earlier(sums: Column, step: Column) -> Column:
-        distance = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(totals, lambda total, index: combine(total, earlier(index)))
 
     steps = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
-    return F.aggregate(steps, values, add_earlier)
+    return F.aggregate(steps, values, with_earlier)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from barframe.llm.personal_data import find_personal_data
+from barframe.llm.personal_data import find_personal_data, mask_spans
 from tests.llm.corpus import assert_extras_survive, documents, runs_python, with_clashing_columns
 
 CARD = "4111 1111 1111 1111"
@@ -75,6 +75,25 @@ def test_very_long_texts_neither_overflow_the_stack_nor_take_quadratic_time(spar
     assert spans[3][0].end == 400_003 and spans[4][-1][1:3] == (159_994, 159_999)
 
 
+def test_masking_removes_every_span_and_nothing_else(spark):
+    expected = {
+        None: None,
+        "": "",
+        "nothing here": "nothing here",
+        f"😀 a@b.c\ufeff and {CARD}, é": "😀 <EMAIL>\ufeff and <CARD>, é",
+        "1.2.3.4 then a@b.c": "<IP> then <EMAIL>",
+        "1.2.3.4@5.6.7.8.org!": "<EMAIL>!",
+        f"to a@b.c-{CARD} now": "to <EMAIL> now",
+        "é a@b.c " * 100_000: "é <EMAIL> " * 100_000,
+    }
+    docs = with_clashing_columns(documents(spark, enumerate(expected)), "s")
+    masked = mask_spans(find_personal_data(docs))
+    rows = sorted(masked.collect())
+    assert [row.text for row in rows] == list(expected.values())
+    assert_extras_survive(rows)
+    assert not runs_python(masked)
+
+
 def test_odd_rows_and_columns(spark):
     odd = [(None, None, None, None), (1, ""), (2, "a@b.c"), (2, "a@b.c")]
     found = find_personal_data(with_clashing_columns(documents(spark, odd), "spans"))
