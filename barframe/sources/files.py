@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,28 +49,37 @@ class Files:
             stream.close()
         return head.partition(b"\n")[0].decode()
 
-    def write_record(self, path: str, record: dict[str, Any]) -> None:
-        """Write a JSON record, replacing any earlier one and creating missing folders."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file, replacing any earlier one and creating missing folders."""
         system, target = self._resolve(path)
         stream = system.create(target, True)
         try:
-            stream.write(json.dumps(record, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_record(self, path: str) -> dict[str, Any] | None:
-        """Read a JSON record; ``None`` if it is absent or its writer died before the end."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         system, target = self._resolve(path)
         if not system.exists(target):
-            return None
+            raise FileNotFoundError(f"{path} does not exist")
         stream = system.open(target)
         try:
-            return json.loads(stream.readAllBytes())
-        except json.JSONDecodeError:
-            return None
+            return stream.readAllBytes()
         finally:
             stream.close()
 
+    def write_record(self, path: str, record: dict[str, Any]) -> None:
+        """Write a JSON record, replacing any earlier one and creating missing folders."""
+        self.write_bytes(path, json.dumps(record, indent=2).encode())
+
+    def read_record(self, path: str) -> dict[str, Any] | None:
+        """Read a JSON record; ``None`` if it is absent or its writer died before the end."""
+        try:
+            return json.loads(self.read_bytes(path))
+        except (FileNotFoundError, json.JSONDecodeError):
+            return None
+
     def make_temporary_folder(self, parent: str) -> str:
         """Make a new folder under ``parent`` that goes, with its contents, when Spark exits."""
         path = f"{parent}/barframe-temporary-{uuid.uuid4().hex}"
@@ -77,6 +88,16 @@ class Files:
         system.deleteOnExit(target)
         return path
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that goes, with its contents, when the block ends."""
+        path = self.make_temporary_folder(parent)
+        try:
+            yield path
+        finally:
+            system, target = self._resolve(path)
+            system.delete(target, True)
+
     def _resolve(self, path: str) -> tuple[Any, Any]:
         target = self._path_class(path)
         return target.getFileSystem(self._configuration), target

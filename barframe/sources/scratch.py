@@ -4,6 +4,9 @@ import functools
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -40,13 +45,29 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a plain scan of them.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the planner
-    the true size of the result. The table lasts until the application ends.
+    the true size of the result. The table lasts until the application ends, or else the
+    enclosing block of :func:`temporary_tables`.
     """
     spark = rows.sparkSession
-    folder = Files(spark).make_temporary_folder(shared_folder(spark))
+    folder = Files(spark).make_temporary_folder(_block_folder.get() or shared_folder(spark))
     return save_parquet(rows, f"{folder}/{purpose}")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materialises within the block, once the block ends.
+
+    A long job thus holds the working tables of one step at a time. What is computed from them
+    must be saved elsewhere before the end.
+    """
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="barframe-", ignore_cleanup_errors=True)

@@ -101,6 +101,26 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_a_block_removes_only_the_tables_that_were_made_in_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(scratch.SHARED_FOLDER_SETTING, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("somebody else's")
+
+    def saved():
+        return sorted(marker.parent.name for marker in tmp_path.rglob("_SUCCESS"))
+
+    scratch.materialise(session.range(1), "before")
+    with pytest.raises(ZeroDivisionError), scratch.temporary_tables(session):
+        with scratch.temporary_tables(session):
+            scratch.materialise(session.range(1), "inner")
+        scratch.materialise(session.range(1), "outer")
+        assert saved() == ["before", "outer"]
+        raise ZeroDivisionError
+    scratch.materialise(session.range(1), "after")
+    assert saved() == ["after", "before"] and (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
