@@ -12,7 +12,7 @@ from barframe.functions.numbers import decimal_number
 from barframe.functions.windows import DAILY
 from barframe.operators.cleaning import first_arrivals, is_complete, typed_bars
 from barframe.schemas import BAR_COLUMNS, MEASURES, OHLCV
-from barframe.sources.folders import read_files
+from barframe.sources.folders import PASSED_OVER, read_files
 
 REQUIRED_COLUMNS = ("date", *OHLCV)
 LINE_ORDER = ("file_id", "line_no")
@@ -27,7 +27,7 @@ def read_download_folder(spark: SparkSession, path: str, as_stream: bool = False
 
     No file is passed over, whatever its name or size; those that hold no bars end up among the
     refused. With ``as_stream``, Spark's file source watches the folder instead, and that never
-    sees empty files or names that start with a dot or an underscore.
+    sees the :func:`passed_over_downloads`.
 
     ``file_id`` rises with the second in which a file was last modified, and a hash of the path
     tells the files of one second apart. A file therefore keeps its id from run to run.
@@ -41,6 +41,15 @@ def read_download_folder(spark: SparkSession, path: str, as_stream: bool = False
         )
     else:
         files = read_files(spark, path)
+    return _as_downloads(files)
+
+
+def passed_over_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """The empty downloads, and those under a name that starts with a dot or an underscore."""
+    return _as_downloads(read_files(spark, path, where=PASSED_OVER))
+
+
+def _as_downloads(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "shiftleft(unix_seconds(modified), 31) + shiftrightunsigned(xxhash64(path), 33) AS file_id",
         "substring_index(path, '/', -1) AS file_name",

@@ -23,13 +23,16 @@ ship_with_tasks(__name__)
 _BYTES_PER_TASK = 64 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPENING_BYTES = 1 << 20
+# The files that Spark's readers skip. To them, a name with an equals sign is a partition.
+PASSED_OVER = "size = 0 OR relative_path RLIKE '(^|/)([.][^/]*|_[^/=]*)(/|$)'"
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, where: str = "true") -> DataFrame:
     """A file, or all under a folder: ``path``, ``relative_path``, ``modified`` and ``content``.
 
     The subfolders are listed by tasks. The list is saved, so that files which land later cannot
-    slip into a task that is run again.
+    slip into a task that is run again. Only files whose ``size`` and ``relative_path`` meet the
+    condition ``where`` are opened.
     """
     system, root = _file_system(spark, path)
     top = system.get_file_info(root)
@@ -53,18 +56,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
     tops = small_table(spark, [(entry.path,) for entry in entries], "path STRING")
     listed = tops.mapInArrow(list_files, "path STRING, micros BIGINT, size BIGINT")
-    listed = materialise(listed, "file-list")
+    listed = listed.selectExpr("*", f"substring(path, {len(root) + 2}) AS relative_path")
+    listed = materialise(listed.where(where), "file-list")
     work = listed.selectExpr(f"sum(size + {_OPENING_BYTES})").first()[0] or 0
     return (
         listed.drop("size")
         .repartition(work // _BYTES_PER_TASK + 1, "path")
-        .mapInArrow(read, "path STRING, micros BIGINT, content BINARY")
-        .selectExpr(
-            "path",
-            f"substring(path, {len(root) + 2}) AS relative_path",
-            "timestamp_micros(micros) AS modified",
-            "content",
-        )
+        .mapInArrow(read, "path STRING, micros BIGINT, relative_path STRING, content BINARY")
+        .selectExpr("path", "relative_path", "timestamp_micros(micros) AS modified", "content")
     )
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barframe.schemas import PARSED_LINES, REFUSED_FILES
-from barframe.sources.csv_files import parse_files, refused_files
+from barframe.sources.csv_files import (
+    parse_files,
+    passed_over_downloads,
+    read_download_folder,
+    refused_files,
+)
+from barframe.sources.scratch import temporary_tables
 from barframe.streaming.job import StreamJob
 
 
@@ -28,6 +34,19 @@ class CsvIngestJob(StreamJob):
             "refused": refused.writeStream.format("parquet").option("path", self.refused_path),
         }
 
+    def drain_folder(self, path: str) -> None:
+        """Ingest or refuse every file that has landed under a folder since the last call.
+
+        Spark's file source skips empty and hidden files, so those are copied into an inbox that
+        the same queries watch. A download must therefore be complete before it enters the folder,
+        under any name. A job's checkpoints suit either this method or :meth:`drain`, not both.
+        """
+        watched = read_download_folder(self.spark, path, as_stream=True)
+        inbox = f"{self.folder}/passed_over"
+        with temporary_tables(self.spark):
+            passed_over_downloads(self.spark, path).write.mode("append").parquet(inbox)
+        self.drain(watched.unionByName(self.spark.readStream.schema(watched.schema).parquet(inbox)))
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(PARSED_LINES).parquet(self.raw_path)
 

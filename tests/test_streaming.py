@@ -153,3 +153,20 @@ def test_files_are_ingested_as_they_land_in_a_folder(spark, tmp_path):
         (downloads / f"{symbol}_2024_2024.csv").write_text(content)
         job.drain(read_download_folder(spark, str(downloads), as_stream=True))
     assert columns(job.read(), "symbol")["symbol"] == ["A", "B"]
+
+
+def test_draining_a_folder_accounts_once_for_empty_and_hidden_files(spark, tmp_path):
+    downloads, job = tmp_path / "downloads", CsvIngestJob(spark, str(tmp_path / "job"))
+    content = "date,open,high,low,close,volume\n2024-01-02,1,2,1,2,5"
+    arrivals = [
+        {"A_1_2.csv": content, ".INX_1_2.csv": content, "EMPTY_1_2.csv": ""},
+        {"_old/B_1_2.csv": content, "_day=1/C_1_2.CSV": content, "new/D_1_2.csv": "not found"},
+    ]
+    for files in arrivals:
+        for name, text in files.items():
+            (downloads / name).parent.mkdir(parents=True, exist_ok=True)
+            (downloads / name).write_text(text)
+        job.drain_folder(str(downloads))
+    assert sorted(row.symbol for row in job.read().collect()) == [".INX", "A", "B", "C"]
+    refused = sorted((row.symbol, row.reason) for row in job.refused().collect())
+    assert refused == [("D", "missing_columns"), ("EMPTY", "empty")]
