@@ -5,6 +5,8 @@ All but the last return whole rows of their input, with its columns unchanged. T
 docstrings say what becomes of nulls, empty texts and repeated rows. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from barframe.llm.near_dedup import drop_near_duplicates
 from barframe.llm.packing import cut_into_pieces, pack_pieces
 from barframe.llm.quality import drop_low_quality
 from barframe.llm.queries import SOURCE_WEIGHTS, tokenizer_path
+from barframe.llm.saved_stages import saved_stage
 from barframe.llm.tables import read_corpus_table
-from barframe.sources.scratch import materialise
+from barframe.sources.files import Files
+from barframe.sources.scratch import shared_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``, saving each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, saving each result as Parquet for the next.
+
+    Results under ``output`` are kept, and another run with that folder starts at the first stage
+    that is unfinished or whose input has changed. Without it they lie in the shared folder until
+    the application ends.
+    """
+    folder = output or Files(spark).make_temporary_folder(shared_folder(spark))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        docs = saved_stage(folder, name, docs, partial(stage, spark, docs, sf_dir))
     return docs

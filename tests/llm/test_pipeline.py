@@ -1,4 +1,7 @@
+import json
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -38,3 +41,39 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_run_starts_at_the_first_stage_that_is_unfinished_or_stale(spark, tmp_path, monkeypatch):
+    calls, working_files, output = [], [], tmp_path / "out"
+
+    def drop_nulls(spark, docs, sf_dir):
+        calls.append("drop_nulls")
+        working = materialise(docs, "working")
+        working_files.extend(Path(urlparse(file).path) for file in working.inputFiles())
+        return working.where("text IS NOT NULL")
+
+    def double(spark, docs, sf_dir):
+        calls.append("double")
+        dies = calls.count("double") == 1
+        return docs.where("raise_error('stopped') IS NULL") if dies else docs.union(docs)
+
+    def add_documents(*rows):
+        documents(spark, rows).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+
+    def run():
+        result = corpus_pipeline.run(spark, str(tmp_path), str(output))
+        return sorted(row.doc_id for row in result.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_nulls", drop_nulls), ("double", double)])
+    add_documents((1, "one"), (2, None))
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert run() == run() == [1, 1]
+    assert calls == ["drop_nulls", "double", "double"]
+
+    add_documents((3, "three"))
+    assert run() == [1, 1, 3, 3]
+    assert calls[3:] == ["drop_nulls", "double"]
+    record = json.loads((output / "drop_nulls.json").read_text())
+    assert (record["input"]["rows"], record["rows"]) == (3, 2)
+    assert working_files and not any(file.exists() for file in working_files)
