@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from barframe.llm import saved_models
 from barframe.llm.language import train_language_model
 from barframe.llm.toxicity import train_toxicity_model
 from barframe.sources.literals import small_table
@@ -108,3 +109,22 @@ def test_a_model_without_training_rows_knows_no_language(spark):
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 1"):
         train_language_model(documents(spark, [(1, "a", "aa"), (2, "b", "bb")]), max_languages=1)
+
+
+def test_a_saved_language_model_predicts_as_before(spark, languages, tmp_path):
+    docs = documents(spark, [(i, prose(i, 25, SCRIPTS[i][1])) for i in range(4)] + [(4, None)])
+    path = str(tmp_path / "languages.npz")
+    for model in (languages, train_language_model(documents(spark, []))):
+        saved_models.save_language_model(spark, model, path)
+        loaded = saved_models.load_language_model(spark, path)
+        assert sorted(loaded.predict(docs).collect()) == sorted(model.predict(docs).collect())
+
+
+def test_a_saved_toxicity_model_scores_as_before(spark, toxicity, tmp_path):
+    docs = documents(spark, [(i, _comment(i, i % 2)) for i in range(4)] + [(4, None)])
+    path = str(tmp_path / "toxicity.npz")
+    with pytest.raises(FileNotFoundError):
+        saved_models.load_toxicity_model(spark, path)
+    saved_models.save_toxicity_model(spark, toxicity, path)
+    loaded = saved_models.load_toxicity_model(spark, path)
+    assert sorted(loaded.score(docs).collect()) == sorted(toxicity.score(docs).collect())
