@@ -10,6 +10,7 @@ from barframe.sources.csv_files import (
     read_download_folder,
     refused_files,
 )
+from barframe.sources.files import Files
 from barframe.sources.scratch import temporary_tables
 from barframe.streaming.job import StreamJob
 
@@ -44,7 +45,10 @@ class CsvIngestJob(StreamJob):
         watched = read_download_folder(self.spark, path, as_stream=True)
         inbox = f"{self.folder}/passed_over"
         with temporary_tables(self.spark):
-            passed_over_downloads(self.spark, path).write.mode("append").parquet(inbox)
+            files = passed_over_downloads(self.spark, path)
+            if Files(self.spark).glob(inbox, "part-*"):
+                files = files.join(self.spark.read.parquet(inbox), "file_id", "left_anti")
+            files.write.mode("append").parquet(inbox)
         self.drain(watched.unionByName(self.spark.readStream.schema(watched.schema).parquet(inbox)))
 
     def read(self) -> DataFrame:

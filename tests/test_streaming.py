@@ -170,3 +170,4 @@ def test_draining_a_folder_accounts_once_for_empty_and_hidden_files(spark, tmp_p
     assert sorted(row.symbol for row in job.read().collect()) == [".INX", "A", "B", "C"]
     refused = sorted((row.symbol, row.reason) for row in job.refused().collect())
     assert refused == [("D", "missing_columns"), ("EMPTY", "empty")]
+    assert spark.read.parquet(f"{job.folder}/passed_over").count() == 3
