@@ -5,6 +5,8 @@ import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from barframe.cli import main
 from barframe.concurrency import map_concurrently
 from barframe.operators.charts import CHARTS
 from barframe.operators.tails import from_cut
+from barframe.plans import refresh
 from barframe.plans.refresh import apply_delivery, compact
 from barframe.plans.run import STAGES, run, run_stage
 from barframe.plans.warehouse import Options, Warehouse
@@ -149,6 +152,38 @@ def test_deliveries_in_any_order_and_twice_equal_a_rebuild(spark, warehouse, of_
     assert_same_outputs(warehouse, of_history_and_feed)
 
 
+def test_a_large_refresh_swaps_some_buckets_at_a_time_and_survives_a_crash_between_them(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def die_in_the_second_wave(reach, rows):
+        if warehouse.export.replace.call_count == 2:
+            raise OSError("made-up failure")
+        CsvSymbolTable.replace(warehouse.export, reach, rows)
+
+    monkeypatch.setattr(refresh, "_FEATURE_BYTES_PER_WAVE", 1)
+    warehouse.export.replace = Mock(side_effect=die_in_the_second_wave)
+    bars = FEED + [bar(2000 + n, "2024-03-04", 25, symbol=name) for n, name in enumerate("BCDEF")]
+    with pytest.raises(OSError, match="made-up failure"):
+        apply_delivery(warehouse, "all", table(spark, bars, "bar_updates"))
+    assert apply_delivery(warehouse, "all", table(spark, bars, "bar_updates"))
+
+    swapped = [list(call.args[0]) for call in warehouse.export.replace.call_args_list]
+    assert swapped == [[0], [1], [0], [1], [2]]
+    assert_same_outputs(warehouse, outputs(full_run(spark, tmp_path / "rebuilt", HISTORY + bars)))
+
+
+def test_gzipped_outputs_hold_the_same_rows_through_a_refresh(spark, tmp_path, of_history_and_feed):
+    warehouse = Warehouse(spark, str(tmp_path), BUCKETS, Options(compress_csv=True))
+    run(warehouse, table(spark, HISTORY, "raw_bars"))
+    apply_delivery(Warehouse(spark, warehouse.root), "all", table(spark, FEED, "bar_updates"))
+
+    assert {file.suffix for file in data_files(warehouse.root)} == {".gz", ".parquet"}
+    assert all(".zstd" in file.suffixes for file in data_files(warehouse.features.path))
+    assert_same_outputs(warehouse, of_history_and_feed)
+    files, rows = list(map(str, data_files(warehouse.export.path))), warehouse.export.read().count()
+    assert len(pd.concat(map(pd.read_csv, files))) == len(duckdb.read_csv(files)) == rows
+
+
 def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_history_and_feed):
     warehouse.training.replace = Mock(side_effect=OSError("made-up failure"))
     with pytest.raises(OSError, match="made-up failure"):
