@@ -1,7 +1,9 @@
 """Runs, restarts and refreshes end with the outputs of one uninterrupted run over all the data."""
 
+import os
 import re
 import shutil
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -184,6 +186,22 @@ def test_gzipped_outputs_hold_the_same_rows_through_a_refresh(spark, tmp_path, o
     assert len(pd.concat(map(pd.read_csv, files))) == len(duckdb.read_csv(files)) == rows
 
 
+def test_a_run_and_a_delivery_leave_no_shuffle_files_behind(spark, tmp_path):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files() -> set[str]:
+        names = (name for folder in folders for _, _, found in os.walk(folder) for name in found)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier, configured = shuffle_files(), spark.conf.get(setting)
+    apply_delivery(full_run(spark, tmp_path, HISTORY), "all", table(spark, FEED, "bar_updates"))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier and spark.conf.get(setting) == configured
+
+
 def test_the_next_delivery_completes_one_that_died_midway(spark, warehouse, of_history_and_feed):
     warehouse.training.replace = Mock(side_effect=OSError("made-up failure"))
     with pytest.raises(OSError, match="made-up failure"):
