@@ -149,3 +149,17 @@ def test_upserts_shuffle_only_the_changed_ends_of_their_stores(rigid_spark, tmp_
         (above_the_store,) = paths_to(call.args[1], "Bucketed: true")
         assert re.search(r"Join.*>= cut#", above_the_store.partition("Exchange")[0])
     assert "Exchange" not in paths_to(in_time_order(samples.table.read()), "Bucketed: true")[0]
+
+
+def test_revisions_of_the_training_table_are_compared_where_they_lie(rigid_spark, tmp_path):
+    days = clean_table(rigid_spark, series([1, 2, 3, 4]))
+    store = TrainingStore(rigid_spark, str(tmp_path), 3, compress_csv=True)
+    first = store.load(days.where("close < 4").selectExpr("*", "0L AS target_up"))
+    newer = days.where("close > 1").selectExpr("*", "bigint(close = 3) AS target_up")
+    store.upsert(days.select("symbol").distinct(), newer)
+
+    compared = store.compared_with(first)
+    assert not any("Exchange" in path for path in paths_to(compared, "Bucketed: true"))
+    actions = sorted(map(tuple, compared.select("close", "action").collect()))
+    assert actions == [(2, "kept"), (3, "relabelled"), (4, "inserted")]
+    assert store.export.read().count() == 3 and not list(tmp_path.glob("export/*.csv"))
