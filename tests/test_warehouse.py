@@ -122,6 +122,18 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, tmp_path,
     assert_same_outputs(warehouse, of_history)
 
 
+def test_a_stopped_stage_keeps_its_finished_outputs_unless_its_input_changes(warehouse):
+    trend = warehouse.views["daily_trend"].path
+    run_stage(warehouse, "views", last_part="daily_trend")
+    files = data_files(trend)
+    assert run(warehouse, resume=True, stop_after="views/volatility_spikes") == ["views"]
+    assert data_files(trend) == files
+
+    run_stage(warehouse, "features")
+    run(warehouse, resume=True, stop_after="views/daily_trend")
+    assert data_files(trend) and not data_files(trend) & files
+
+
 def test_a_failed_stage_stops_the_run_and_its_half_output_is_redone(warehouse, of_history):
     def die_halfway(rows):
         rows.limit(5).write.mode("overwrite").parquet(warehouse.training.path)
