@@ -116,3 +116,14 @@ def test_the_export_holds_each_symbol_in_date_order_without_its_keys(spark, tmp_
         lines += body
     assert [n for _, n in lines] == [str(n) for n in range(9)] * 5
     assert all(len({code for code, _ in lines[at : at + 9]}) == 1 for at in range(0, 45, 9))
+
+
+def test_a_large_file_of_numbers_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
+    rows = [("A", date, n / 7) for n, date in enumerate(weekdays(500))]
+    export = CsvSymbolTable(session, str(tmp_path), 1, keep_keys=False)
+    export.overwrite(table(session, rows, "symbol STRING, date DATE, close DOUBLE"))
+    read = export.read().selectExpr("close", "spark_partition_id() AS task").collect()
+    assert sorted(row.close for row in read) == [close for *_, close in rows]
+    assert len({row.task for row in read}) > 5
