@@ -1,10 +1,12 @@
 """Jobs keep their files compact, and their tasks small however large the input is."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from barframe.queries import inputs, streams
+from barframe.sources.files import Files
 from tests.builders import series, write_data_folder
 
 
@@ -25,3 +27,14 @@ def test_a_streamed_warehouse_stays_compressed(spark, data_dir, tmp_path, monkey
     monkeypatch.setattr(inputs, "new_folder", lambda *_: str(tmp_path))
     assert streams.streaming_refresh(spark, data_dir).count() == 40
     assert file_kinds(tmp_path / "views") == file_kinds(tmp_path / "export") == {".gz"}
+
+
+@pytest.mark.parametrize("gigabytes", [1, 6])
+def test_a_larger_input_gets_more_feature_tasks_rather_than_larger_ones(
+    spark, data_dir, monkeypatch, capsys, gigabytes
+):
+    monkeypatch.setattr(Files, "size", lambda *_: gigabytes * 10**9)
+    inputs.training(spark, data_dir).explain()
+    (tasks,) = re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\)", capsys.readouterr().out)
+    assert gigabytes * 1000 / int(tasks) < 10
+    assert inputs.new_warehouse(spark, data_dir).buckets == int(tasks)
