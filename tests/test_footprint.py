@@ -2,13 +2,19 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from barframe.queries import inputs, streams
+from barframe.queries.catalogue import all_queries
 from barframe.sources.files import Files
 from tests.builders import series, write_data_folder
 
+BUILT_ON_FEATURES = [
+    "direction_daily_scores",
+]
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
@@ -38,3 +44,14 @@ def test_a_larger_input_gets_more_feature_tasks_rather_than_larger_ones(
     (tasks,) = re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\)", capsys.readouterr().out)
     assert gigabytes * 1000 / int(tasks) < 10
     assert inputs.new_warehouse(spark, data_dir).buckets == int(tasks)
+
+
+@pytest.mark.parametrize("name", BUILT_ON_FEATURES)
+def test_a_query_spreads_a_large_input_over_small_buckets(spark, data_dir, monkeypatch, name):
+    repartition = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(Files, "size", lambda *_: 4000 * 10**6)
+    monkeypatch.setattr(type(spark.range(0)), "repartition", repartition)
+    with pytest.raises(InterruptedError):
+        all_queries()[name](spark, data_dir)
+    tasks, key = repartition.call_args.args
+    assert key == "symbol" and 4000 / tasks < 10
