@@ -14,6 +14,7 @@ from tests.builders import series, write_data_folder
 BUILT_ON_FEATURES = [
     "direction_daily_scores",
     "direction_forecast",
+    "direction_walk_forward",
 ]
 
 
