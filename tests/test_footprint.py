@@ -15,6 +15,7 @@ BUILT_ON_FEATURES = [
     "direction_daily_scores",
     "direction_forecast",
     "direction_walk_forward",
+    "feature_components",
 ]
 
 
