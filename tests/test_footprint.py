@@ -16,6 +16,7 @@ BUILT_ON_FEATURES = [
     "direction_forecast",
     "direction_walk_forward",
     "feature_components",
+    "feature_correlations",
 ]
 
 
