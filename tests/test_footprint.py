@@ -17,6 +17,7 @@ BUILT_ON_FEATURES = [
     "direction_walk_forward",
     "feature_components",
     "feature_correlations",
+    "feature_importance",
 ]
 
 
