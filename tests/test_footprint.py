@@ -18,6 +18,7 @@ BUILT_ON_FEATURES = [
     "feature_components",
     "feature_correlations",
     "feature_importance",
+    "indicator_regimes",
 ]
 
 
