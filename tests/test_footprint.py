@@ -19,6 +19,7 @@ BUILT_ON_FEATURES = [
     "feature_correlations",
     "feature_importance",
     "indicator_regimes",
+    "spike_risk",
 ]
 
 
