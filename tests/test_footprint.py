@@ -20,6 +20,7 @@ BUILT_ON_FEATURES = [
     "feature_importance",
     "indicator_regimes",
     "spike_risk",
+    "build_views",
 ]
 
 
