@@ -21,6 +21,7 @@ BUILT_ON_FEATURES = [
     "indicator_regimes",
     "spike_risk",
     "build_views",
+    "chart_series",
 ]
 
 
