@@ -22,6 +22,7 @@ BUILT_ON_FEATURES = [
     "spike_risk",
     "build_views",
     "chart_series",
+    "feature_table",
 ]
 
 
