@@ -23,6 +23,7 @@ BUILT_ON_FEATURES = [
     "build_views",
     "chart_series",
     "feature_table",
+    "period_summary_upsert",
 ]
 
 
