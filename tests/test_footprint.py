@@ -24,6 +24,7 @@ BUILT_ON_FEATURES = [
     "chart_series",
     "feature_table",
     "period_summary_upsert",
+    "training_set",
 ]
 
 
