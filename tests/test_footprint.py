@@ -25,6 +25,7 @@ BUILT_ON_FEATURES = [
     "feature_table",
     "period_summary_upsert",
     "training_set",
+    "training_set_unadjusted",
 ]
 
 
