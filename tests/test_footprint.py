@@ -26,6 +26,7 @@ BUILT_ON_FEATURES = [
     "period_summary_upsert",
     "training_set",
     "training_set_unadjusted",
+    "feature_quantiles",
 ]
 
 
