@@ -27,6 +27,7 @@ BUILT_ON_FEATURES = [
     "training_set",
     "training_set_unadjusted",
     "feature_quantiles",
+    "feature_profile",
 ]
 
 
