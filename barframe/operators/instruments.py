@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from barframe.functions.dates import bar_instant, is_time_zone, local_date
 from barframe.functions.windows import DAILY
-from barframe.operators.cleaning import clean_first_bars, first_bars
+from barframe.operators.cleaning import clean_first_bars, first_bars, spread_series
 from barframe.operators.lookups import look_up
 from barframe.schemas import BAR_KEY, MEASURES
 
@@ -49,5 +49,5 @@ def clean_stamped_bars(stamped: DataFrame, partitions: int) -> DataFrame:
     """
     series = DAILY.split_by("time_zone")
     dated = stamped.withColumns({"date": local_date("date", "time_zone"), "turn": stamped["seq"]})
-    winners = first_bars(dated, ["turn"], series).repartition(partitions, "symbol")
+    winners = spread_series(first_bars(dated, ["turn"], series), partitions)
     return clean_first_bars(winners, series).select(*BAR_KEY, "time_zone", "seq", *MEASURES)

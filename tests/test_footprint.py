@@ -4,12 +4,15 @@ import re
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from barframe.operators.cleaning import clean_bars
 from barframe.queries import inputs, streams
 from barframe.queries.catalogue import all_queries
+from barframe.session import allow_tasks
 from barframe.sources.files import Files
-from tests.builders import series, write_data_folder
+from tests.builders import arrow_table, series, write_data_folder
 
 BUILT_ON_FEATURES = [
     "direction_daily_scores",
@@ -29,6 +32,20 @@ BUILT_ON_FEATURES = [
     "feature_quantiles",
     "feature_profile",
 ]
+DEDUPLICATING = [
+    "feature_correlations",
+]
+TASK_SETTINGS = [
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+]
+
+
+@pytest.fixture(autouse=True)
+def default_task_settings(spark):
+    yield
+    for setting in TASK_SETTINGS:
+        spark.conf.unset(setting)
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +87,40 @@ def test_a_query_spreads_a_large_input_over_small_buckets(spark, data_dir, monke
         all_queries()[name](spark, data_dir)
     tasks, key = repartition.call_args.args
     assert key == "symbol" and 4000 / tasks < 10
+
+
+@pytest.mark.parametrize("name", DEDUPLICATING)
+def test_a_query_deduplicates_a_large_input_in_small_tasks(
+    spark, data_dir, monkeypatch, capsys, name
+):
+    def explain_and_stop(rows, *_):
+        rows.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(Files, "size", lambda *_: 4000 * 10**6)
+    monkeypatch.setattr(type(spark.range(0)), "repartition", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        all_queries()[name](spark, data_dir)
+    plan = capsys.readouterr().out
+    (tasks,) = re.findall(r"hashpartitioning\(symbol#\d+, date#\d+, (\d+)\)", plan)
+    assert 4000 / int(tasks) < 10
+
+
+def test_raw_bars_are_scanned_by_as_many_tasks_as_their_series_get(spark, tmp_path):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    for number in range(tasks):
+        bars = series([10, 11], first_seq=2 * number, symbol=f"S{number:04}")
+        pq.write_table(arrow_table(bars, "raw_bars"), tmp_path / f"{number}.parquet")
+    raw = spark.read.parquet(str(tmp_path)).selectExpr("*", "spark_partition_id() AS scanned_by")
+    clean = clean_bars(raw, partitions=tasks).collect()
+    assert len(clean) == 2 * tasks
+    assert len({row.scanned_by for row in clean}) == tasks
+
+
+def test_task_settings_are_raised_only_as_far_as_needed_and_never_lowered(spark):
+    allow_tasks(spark, 1)
+    assert [spark.conf.get(setting, None) for setting in TASK_SETTINGS] == [None, None]
+    spark.conf.set(TASK_SETTINGS[0], 9000)
+    for tasks in (5000, 4000):
+        allow_tasks(spark, tasks)
+    assert [spark.conf.get(setting) for setting in TASK_SETTINGS] == ["9000", "5000"]
