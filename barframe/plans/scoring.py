@@ -6,7 +6,7 @@ from barframe.models.direction import fit_direction_model, score_new_days
 from barframe.models.logistic import LogisticModel
 from barframe.operators.calendar import date_bounds
 from barframe.operators.features import add_features
-from barframe.operators.labels import training_set
+from barframe.operators.labels import training_set, with_next_close
 from barframe.schemas import BAR_KEY
 from barframe.sources.keyed_table import KeyedTable
 from barframe.sources.parquet import ParquetTable
@@ -23,7 +23,8 @@ class DirectionScorer:
 
     def fit(self, clean: DataFrame) -> None:
         """Fit the model on clean history and save it."""
-        fit_direction_model(training_set(add_features(clean))).save(self.spark, self.model_path)
+        features = add_features(with_next_close(clean))
+        fit_direction_model(training_set(features)).save(self.spark, self.model_path)
         self.last_known.overwrite(date_bounds(clean))
 
     def score(self, clean: DataFrame) -> None:
@@ -32,7 +33,8 @@ class DirectionScorer:
         A day that is scored again replaces its row, which fills in its outcome once that is known.
         """
         model = LogisticModel.load(self.spark, self.model_path)
-        self.scores.upsert(score_new_days(model, add_features(clean), self.last_known.read()))
+        features = add_features(with_next_close(clean))
+        self.scores.upsert(score_new_days(model, features, self.last_known.read()))
 
     def read(self) -> DataFrame:
         """All saved scores."""
