@@ -13,6 +13,7 @@ from tests.test_query_plans import paths_to, plan_of
 # How many of a query's Spark actions compute the features.
 FEATURE_PASSES = {
     "direction_daily_scores": 2,
+    "direction_forecast": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
