@@ -14,6 +14,7 @@ from tests.test_query_plans import paths_to, plan_of
 FEATURE_PASSES = {
     "direction_daily_scores": 2,
     "direction_forecast": 1,
+    "direction_walk_forward": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
