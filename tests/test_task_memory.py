@@ -15,6 +15,7 @@ FEATURE_PASSES = {
     "direction_daily_scores": 2,
     "direction_forecast": 1,
     "direction_walk_forward": 1,
+    "feature_importance": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
