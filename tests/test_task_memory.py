@@ -18,6 +18,7 @@ FEATURE_PASSES = {
     "feature_importance": 1,
     "indicator_regimes": 1,
     "build_views": 1,
+    "chart_series": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
