@@ -1,10 +1,13 @@
 """A task holds its rows once for every sort, so jobs sort series only while the rows are narrow."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from barframe.operators.exponential import ExponentialMean, in_blocks, with_exponential_means
 from barframe.operators.features import add_features
 from barframe.operators.labels import training_set, with_next_close
+from barframe.plans.stages import save_raw
+from barframe.plans.warehouse import Warehouse
 from barframe.queries.catalogue import all_queries
 from tests.builders import clean_table, series, write_data_folder
 from tests.comparison import assert_same_rows
@@ -19,6 +22,7 @@ FEATURE_PASSES = {
     "indicator_regimes": 1,
     "build_views": 1,
     "chart_series": 1,
+    "period_summary_upsert": 2,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
@@ -67,3 +71,11 @@ def test_a_mean_refuses_blocks_in_which_it_would_overflow_or_forget(spark, span)
     rows, blocks = in_blocks(clean_table(spark, series(CLOSES)), 1000)
     with pytest.raises(ValueError, match="do not suit mean"):
         with_exponential_means(rows, {"mean": ExponentialMean("close", span)}, series=blocks)
+
+
+def test_a_long_history_is_saved_in_pieces_that_tasks_can_share(spark, tmp_path):
+    history = spark.range(0, 600_000, 1, 1).selectExpr("id AS seq", "'A' AS symbol")
+    save_raw(Warehouse(spark, str(tmp_path), 3), history)
+    files = [pq.read_metadata(file) for file in tmp_path.rglob("part-*")]
+    pieces = [file.row_group(at).num_rows for file in files for at in range(file.num_row_groups)]
+    assert sum(pieces) == 600_000 and max(pieces) <= 250_000
