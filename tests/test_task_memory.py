@@ -23,6 +23,7 @@ FEATURE_PASSES = {
     "build_views": 1,
     "chart_series": 1,
     "period_summary_upsert": 2,
+    "training_set": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
