@@ -17,6 +17,8 @@ from barframe.sources.scratch import materialise
 _LEAST_DEVIATION = 1e-6
 _MOST_SHARED_VARIANCE = 0.9999
 
+_RANGE_WINDOWS = "_range_windows"
+
 
 def _log_share_of_threshold(value: str) -> str:
     return bounded(f"ln(greatest(try_divide({value}, next_threshold), 0) + 0.05)", limit=3)
@@ -33,22 +35,33 @@ SPIKE_PREDICTORS = {
 }
 
 
+def with_range_windows(ranges: DataFrame) -> DataFrame:
+    """Add what :func:`spike_risk` takes from the ranges of other days, as one private column.
+
+    Done before the features are added, this spares each task another sort of its wide rows. Only
+    the first call does any work.
+    """
+    if _RANGE_WINDOWS in ranges.columns:
+        return ranges
+    windows = F.struct(
+        DAILY.following("bigint(is_trailing_spike)").alias("next_spike"),
+        DAILY.following("trailing_threshold").alias("next_threshold"),
+        DAILY.rolling_mean("volatility_abs", 3).alias("range_3"),
+        DAILY.rolling_mean("volatility_abs", 10).alias("range_10"),
+    )
+    return with_trailing_spike_flag(ranges).select(*ranges.columns, windows.alias(_RANGE_WINDOWS))
+
+
 def spike_risk(features: DataFrame, held_out_from: datetime.date, folder: str) -> DataFrame:
     """Learn whether the next day is a spike by its own past, and score the held-out days.
 
     The model, the scores and their metrics are saved under ``folder``.
     """
+    columns = [name for name in features.columns if name != _RANGE_WINDOWS]
     days = (
-        with_trailing_spike_flag(features)
-        .withColumns(
-            {
-                "next_spike": DAILY.following("bigint(is_trailing_spike)"),
-                "next_threshold": DAILY.following("trailing_threshold"),
-                "range_3": DAILY.rolling_mean("volatility_abs", 3),
-                "range_10": DAILY.rolling_mean("volatility_abs", 10),
-            }
-        )
-        .dropna(subset=[*features.columns, "next_spike"])
+        with_range_windows(features)
+        .select(*columns, f"{_RANGE_WINDOWS}.*")
+        .dropna(subset=[*columns, "next_spike"])
     )
     samples = materialise(
         with_predictors(days, SPIKE_PREDICTORS, *BAR_KEY, "next_spike"), "spike-samples"

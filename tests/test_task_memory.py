@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
+from barframe.models.volatility import with_range_windows
 from barframe.operators.exponential import ExponentialMean, in_blocks, with_exponential_means
-from barframe.operators.features import add_features
+from barframe.operators.features import add_features, with_volatility
 from barframe.operators.labels import training_set, with_next_close
 from barframe.plans.stages import save_raw
 from barframe.plans.warehouse import Warehouse
@@ -20,6 +21,7 @@ FEATURE_PASSES = {
     "direction_walk_forward": 1,
     "feature_importance": 1,
     "indicator_regimes": 1,
+    "spike_risk": 1,
     "build_views": 1,
     "chart_series": 1,
     "period_summary_upsert": 2,
@@ -74,6 +76,15 @@ def test_a_mean_refuses_blocks_in_which_it_would_overflow_or_forget(spark, span)
         with_exponential_means(rows, {"mean": ExponentialMean("close", span)}, series=blocks)
 
 
+def test_range_windows_are_the_same_before_and_after_the_features(spark):
+    bars = series(CLOSES)
+    bars[35]["high"] += 10
+    clean = clean_table(spark, bars)
+    late = with_range_windows(add_features(clean))
+    early = with_range_windows(add_features(with_range_windows(with_volatility(clean))))
+    assert_same_rows(early.select(late.columns), late)
+
+
 def test_a_long_history_is_saved_in_pieces_that_tasks_can_share(spark, tmp_path):
     history = spark.range(0, 600_000, 1, 1).selectExpr("id AS seq", "'A' AS symbol")
     save_raw(Warehouse(spark, str(tmp_path), 3), history)
