@@ -19,6 +19,7 @@ FEATURE_PASSES = {
     "direction_daily_scores": 2,
     "direction_forecast": 1,
     "direction_walk_forward": 1,
+    "feature_components": 1,
     "feature_importance": 1,
     "indicator_regimes": 1,
     "spike_risk": 1,
