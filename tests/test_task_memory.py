@@ -25,6 +25,7 @@ FEATURE_PASSES = {
     "spike_risk": 1,
     "build_views": 1,
     "chart_series": 1,
+    "feature_table": 1,
     "period_summary_upsert": 2,
     "training_set": 1,
 }
