@@ -30,6 +30,7 @@ FEATURE_PASSES = {
     "training_set": 1,
     "training_set_unadjusted": 1,
     "feature_quantiles": 1,
+    "feature_profile": 1,
 }
 BAND_WINDOW = "stddev_samp(close"
 CLOSES = [20 + step % 4 for step in range(40)]
